@@ -49,10 +49,13 @@ def audit_csv_files(files: DataFrame) -> DataFrame:
 
 
 def infer_column_types(files: DataFrame) -> DataFrame:
-    """The narrowest of bigint, double and string that holds each column of each CSV file."""
+    """The narrowest of bigint, double and string that holds each column of each CSV file.
+
+    Every record counts, except those with more fields than the header.
+    """
     cells = split_csv(spread(files.select("file_id", "body"), "file_id")).select(
         "file_id",
-        "fields",
+        F.when(F.array_size("fields") <= F.array_size("header"), F.col("fields")).alias("fields"),
         F.posexplode(F.when(F.col("status") == "ok", F.col("header"))).alias("pos", "column_name"),
     )
     n_records, n_values = F.count("fields"), F.count("value")

@@ -46,7 +46,7 @@ AS_STORED_SQL = """left(id, 100) AS device_id, temp, noted_day AS noted_date,
 # The stages of the daily sensor job, as common table expressions.
 CLEANING_SQL = rf"""
 WITH raw AS (
-    SELECT *, lower(out_in) AS side,
+    SELECT *, translate(out_in, 'INOUT', 'inout') AS side,
         CASE WHEN regexp_full_match(noted_date, '\d\d?-\d\d?-\d{{4}} ([01]?\d|2[0-3]):[0-5]?\d')
               AND NOT contains(noted_date, '-0000 ')
              THEN try_strptime(noted_date, '%d-%m-%Y %H:%M') END AS noted_at,
