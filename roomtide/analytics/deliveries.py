@@ -15,7 +15,8 @@ from roomtide.functions.xml import xml_paths
 from roomtide.operators.filters import RECENT_DAYS
 from roomtide.operators.json_rows import explode_json_array
 from roomtide.operators.sequences import in_sequence
-from roomtide.operators.shaping import compute_once, lookup_join, spread, union_all
+from roomtide.operators.lookups import salted_join
+from roomtide.operators.shaping import compute_once, spread, union_all
 from roomtide.sources.csv_files import parse_sensor_csv, split_csv
 
 # Distinct-count sketches keep 2 ** this many hashes, for a standard error of 0.8%.
@@ -43,7 +44,7 @@ def audit_csv_files(files: DataFrame) -> DataFrame:
         .agg(*named(original=F.min("file_id"), copies=F.count("*")))
         .where(F.col("copies") > 1)
     )
-    return lookup_join(audited, repeated, ["digest"]).select(
+    return salted_join(audited, repeated, ["digest"], salt_by=["file_id"]).select(
         "file_id", "status", *counts, F.nullif("original", "file_id").alias("copy_of")
     )
 

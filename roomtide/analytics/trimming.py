@@ -11,7 +11,7 @@ from roomtide.functions.dates import timestamp_literal
 from roomtide.functions.numbers import finite_or_null
 from roomtide.operators.clipping import sigma_clip
 from roomtide.operators.filters import TRIM_LOWER, TRIM_UPPER, Bounds, percentile_bounds
-from roomtide.operators.quantiles import grouped_quantiles, labelled_quantiles
+from roomtide.operators.quantiles import beside_group_quantiles, labelled_quantiles
 from roomtide.operators.ranking import TOP_DAYS, extreme_days
 from roomtide.operators.readings import (
     indoor_readings,
@@ -23,7 +23,7 @@ from roomtide.operators.readings import (
     sided_readings,
     with_day,
 )
-from roomtide.operators.shaping import compute_once, lookup_join, small_frame
+from roomtide.operators.shaping import compute_once, small_frame
 from roomtide.operators.stats import daily_mean
 from roomtide.schemas import BIGINT, DOUBLE, INT, TEXT, columns
 
@@ -116,10 +116,10 @@ def trim_per_room(readings: DataFrame) -> DataFrame:
     """Trim each room by its own percentiles, and count what the overall trim keeps of it."""
     indoor = indoor_readings(readings)
     overall = percentile_bounds(indoor, "temp")
-    own = grouped_quantiles(indoor, ["room_id"], "temp", {"p5": TRIM_LOWER, "p95": TRIM_UPPER})
-    kept = F.when(F.col("temp").between(F.col("p5"), F.col("p95")), F.col("temp"))
+    own = {"p5": TRIM_LOWER, "p95": TRIM_UPPER}
+    kept = F.when(F.col("value").between(F.col("p5"), F.col("p95")), F.col("value"))
     return (
-        lookup_join(indoor, own, ["room_id"])
+        beside_group_quantiles(indoor, ["room_id"], "temp", own)
         .groupBy("room_id")
         .agg(
             *named(
@@ -128,7 +128,7 @@ def trim_per_room(readings: DataFrame) -> DataFrame:
                 p95=F.min("p95"),
                 n_kept=F.count(kept),
                 avg_temp=F.avg(kept),
-                n_kept_global=F.count_if(overall.contain("temp")),
+                n_kept_global=F.count_if(overall.contain("value")),
             )
         )
     )

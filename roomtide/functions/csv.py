@@ -38,8 +38,9 @@ def ends_inside_quotes(csv_record: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    bare = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"', "$1")
-    return F.when(field.startswith('"'), F.replace(bare, F.lit('""'), F.lit('"'))).otherwise(field)
+    inside, after = (F.regexp_extract(field, rf'(?s)"({_INSIDE_QUOTES})"(.*)', n) for n in (1, 2))
+    bare = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return F.when(field.startswith('"'), bare).otherwise(field)
 
 
 def csv_fields(csv_record: Column) -> Column:

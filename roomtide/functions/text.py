@@ -37,7 +37,9 @@ def strip_white_space(col: ColumnOrName) -> Column:
 
 def exceeds_length(col: ColumnOrName, limit: int) -> Column:
     """Whether ``varchar(limit)`` refuses the text. Surplus trailing spaces are harmless."""
-    return as_column(col).isNotNull() & (F.length(F.rtrim(col)) > limit)
+    # Counting bytes is free, and clears nearly every text before its characters are counted.
+    text = as_column(col)
+    return text.isNotNull() & (F.octet_length(text) > limit) & (F.length(F.rtrim(text)) > limit)
 
 
 def fit_length(col: ColumnOrName, limit: int) -> Column:

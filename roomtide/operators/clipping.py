@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from roomtide.functions.columns import named
 from roomtide.functions.numbers import is_finite
-from roomtide.operators.shaping import lookup_join
+from roomtide.operators.lookups import lookup_join, measured
 from roomtide.schemas import BIGINT, DOUBLE, INT, columns
 from roomtide.storage.scratch import checkpointed
 
@@ -60,7 +60,6 @@ def _clip_in_passes(
 ) -> DataFrame:
     """Clip large groups with one distributed aggregation per pass, until none changes."""
     value, weight, mean = map(F.col, ("value", "weight", "mean"))
-    counts = checkpointed(lookup_join(counts, groups.select(*keys), keys, "left_semi"))
 
     # Summing distances from the last mean, not the values themselves, avoids cancellation.
     shift = F.sum(weight * (value - mean)) / F.sum(weight)
@@ -77,7 +76,7 @@ def _clip_in_passes(
 
     settled = None
     clipping = groups.withColumns({"n_passes": F.lit(-1), "reach": F.lit(np.inf)})
-    while settled is None or not clipping.isEmpty():
+    while clipping is not None:
         state = (
             lookup_join(counts, clipping, keys, "inner")
             .where(F.abs(value - mean) <= F.col("reach"))
@@ -87,7 +86,7 @@ def _clip_in_passes(
             .drop("new_mean")
         )
         state = checkpointed(state if settled is None else state.unionByName(settled))
-        settled, clipping = state.where(is_settled), state.where(~is_settled)
+        settled, clipping = state.where(is_settled), measured(state.where(~is_settled))
     return settled.select(*keys, *CLIPPED.names)
 
 
@@ -117,10 +116,12 @@ def sigma_clip(
             mean=F.sum(F.col("weight") * F.col("value")) / F.sum("weight"),
         )
     )
-    large = checkpointed(sizes.where(F.col("n_distinct") > max_values_per_task).drop("n_distinct"))
-    if large.isEmpty():
+    large = sizes.where(F.col("n_distinct") > max_values_per_task).drop("n_distinct")
+    large = measured(checkpointed(large))
+    if large is None:
         return _clip_in_tasks(counts, keys, sigmas)
-    in_small_groups = lookup_join(counts, large.select(*keys), keys, "left_anti")
+    in_small_groups = lookup_join(counts, large, keys, "left_anti")
+    in_large_groups = checkpointed(lookup_join(counts, large, keys, "left_semi"))
     return _clip_in_tasks(in_small_groups, keys, sigmas).unionByName(
-        _clip_in_passes(counts, large, keys, sigmas)
+        _clip_in_passes(in_large_groups, large, keys, sigmas)
     )

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType, VarcharType
 from roomtide.functions.casts import cast_strict
 from roomtide.functions.dates import timestamp_literal, utc_now
 from roomtide.functions.text import exceeds_length, fit_length
+from roomtide.operators.shaping import compute_once
 
 
 class MissingColumns(ValueError):
@@ -56,7 +57,7 @@ def check_schema(
     """
     require_columns(df, schema.names)
     given = {field.name: field.dataType for field in df.schema}
-    fitted, failed = {}, {}
+    parsed, fitted, failed = {}, {}, {}
     for field in schema:
         name, dtype = field.name, field.dataType
         if isinstance(dtype, VarcharType):
@@ -65,10 +66,12 @@ def check_schema(
         elif given[name] != dtype:
             parse = (parsers or {}).get(name)
             text = F.col(name).cast("string")
-            fitted[name] = parse(text) if parse else cast_strict(text, dtype, "null")
+            parsed[f"_{name}"] = parse(text) if parse else cast_strict(text, dtype, "null")
+            fitted[name] = F.col(f"_{name}")
             failed[name] = fitted[name].isNull() & text.isNotNull()
     misfits = F.concat_ws(",", *(F.when(failed[name], name) for name in sorted(failed)))
-    checked = df.withColumns({**fitted, "failed_columns": misfits})
+    checked = compute_once(df, **parsed) if parsed else df
+    checked = checked.withColumns({**fitted, "failed_columns": misfits}).drop(*parsed)
     return checked.withColumn("failed_columns", F.nullif("failed_columns", F.lit("")))
 
 

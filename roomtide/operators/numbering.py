@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.functions.columns import ColumnOrName, named
-from roomtide.operators.shaping import lookup_join
+from roomtide.operators.lookups import lookup_join
 from roomtide.storage.scratch import Stage, checkpointed
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from roomtide.functions.columns import named
 from roomtide.functions.numbers import is_finite, within
-from roomtide.operators.shaping import lookup_join
+from roomtide.operators.lookups import lookup_join, measured
 from roomtide.storage.scratch import checkpointed
 
 # The number of cells that a pass splits a range into.
@@ -168,7 +168,7 @@ def _sorted_quantiles(
         *ranks, share = _place(F.col("n_values"), fraction)
         below, above = (F.get("ordered", rank.cast("int")) for rank in ranks)
         quantiles[name] = below + (above - below) * share
-    return groups.select(*keys, "n_values", *named(**quantiles))
+    return groups.withColumns(quantiles)
 
 
 def _zoomed_quantiles(
@@ -186,9 +186,9 @@ def _zoomed_quantiles(
     in_parent = Window.partitionBy(*keys, "start").orderBy("cell")
 
     cells = groups.withColumns({"n_values": size, "start": F.lit(0).cast("bigint")})
-    while not cells.where(low < high).isEmpty():
+    while (open_cells := measured(cells.where(low < high))) is not None:
         split = (
-            lookup_join(values, cells.where(low < high), keys, "inner")
+            lookup_join(values, open_cells, keys, "inner")
             .where(value.between(low, high))
             .groupBy(*keys, "n_values", "start", finer)
             .agg(*_cell_summary())
@@ -204,6 +204,21 @@ def _zoomed_quantiles(
     return cells.groupBy(*keys, "n_values").agg(*named(**quantiles))
 
 
+def _by_group_size(
+    df: DataFrame, keys: Sequence[str], col: str, probs: dict[str, float], max_sorted_group: int
+) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """The finite values, the quantiles of the small groups, and those of any large ones."""
+    fractions = dict(zip(probs, _fractions(list(probs.values()))))
+    values = df.where(is_finite(col)).select(*keys, F.col(col).cast("double").alias("value"))
+    sizes = values.groupBy(*keys).agg(*_cell_summary())
+    large = checkpointed(sizes.where(F.col("size") > max_sorted_group))
+    large_keys = measured(large.select(*keys))
+    if large_keys is None:
+        return values, _sorted_quantiles(values, keys, fractions), None
+    small = _sorted_quantiles(lookup_join(values, large_keys, keys, "left_anti"), keys, fractions)
+    return values, small, _zoomed_quantiles(values, large, keys, fractions)
+
+
 def grouped_quantiles(
     df: DataFrame,
     keys: Sequence[str],
@@ -216,13 +231,24 @@ def grouped_quantiles(
     There may be any number of groups of any size. They are counted first, and no task holds more
     than ``max_sorted_group`` values of one of them.
     """
-    fractions = dict(zip(probs, _fractions(list(probs.values()))))
-    values = df.where(is_finite(col)).select(*keys, F.col(col).cast("double").alias("value"))
-    sizes = values.groupBy(*keys).agg(*_cell_summary())
-    large = checkpointed(sizes.where(F.col("size") > max_sorted_group))
-    if large.isEmpty():
-        return _sorted_quantiles(values, keys, fractions)
-    in_small_groups = lookup_join(values, large.select(*keys), keys, "left_anti")
-    return _sorted_quantiles(in_small_groups, keys, fractions).unionByName(
-        _zoomed_quantiles(values, large, keys, fractions)
-    )
+    _, small, large = _by_group_size(df, keys, col, probs, max_sorted_group)
+    small = small.drop("ordered")
+    return small if large is None else small.unionByName(large)
+
+
+def beside_group_quantiles(
+    df: DataFrame,
+    keys: Sequence[str],
+    col: str,
+    probs: dict[str, float],
+    max_sorted_group: int = MAX_SORTED_GROUP,
+) -> DataFrame:
+    """Every finite ``value`` beside the row that ``grouped_quantiles`` gives for its group.
+
+    Small groups are unpacked where they were sorted. Only the few large ones need a join.
+    """
+    values, small, large = _by_group_size(df, keys, col, probs, max_sorted_group)
+    small = small.withColumn("value", F.explode("ordered")).drop("ordered")
+    if large is None:
+        return small
+    return small.unionByName(lookup_join(values, measured(large), keys, "inner"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roomtide.functions.columns import named
 from roomtide.functions.dates import epoch_minute, timestamp_literal
-from roomtide.operators.shaping import lookup_join
+from roomtide.operators.lookups import lookup_join
 
 
 def asof_join(

@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 
 from roomtide.functions.columns import record
 
+# An input with up to this many bytes per core is cheap to shuffle.
+SMALL_BYTES_PER_CORE = 16 * 2**20
+
 
 def compute_once(df: DataFrame, **cols: Column) -> DataFrame:
     """Add costly columns, such as parsed documents, that later steps must not recompute.
@@ -21,26 +24,26 @@ def compute_once(df: DataFrame, **cols: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(record(**cols))))
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Give every core work before a costly per-row step. Large inputs are left as they are."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys)
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's estimate of a frame's size, which for files is their size on disk. Runs no job."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
 
+def count_input_files(df: DataFrame) -> int:
+    """The number of files that a frame reads, without bringing their names into Python."""
+    return len(df._jdf.inputFiles())
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
-) -> DataFrame:
-    """Join ``rows`` to a lookup with few rows per key; a null key matches a null key.
 
-    Adaptive execution broadcasts the lookup if it turns out small, and otherwise splits a hot
-    key over several tasks. It can split only where both sides come straight from a shuffle.
-    Null-safe keys guarantee that, also when the lookup has just been grouped by them.
+def spread(df: DataFrame, *keys: str, bytes_per_task: int = 16 * 2**10) -> DataFrame:
+    """Share a small input of few files among the cores, before a step that is costly per row.
+
+    Any other input already has enough partitions and is left as it is.
     """
-    renamed = {key: f"lookup_{key}" for key in keys}
-    same_keys = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(lookup.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
+    cores, size = df.sparkSession.sparkContext.defaultParallelism, estimated_bytes(df)
+    tasks = min(cores, size // bytes_per_task)
+    if size > cores * SMALL_BYTES_PER_CORE or tasks <= max(count_input_files(df), 1):
+        return df
+    return df.repartition(tasks, *keys)
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:

@@ -9,7 +9,7 @@ from roomtide.functions.columns import named
 from roomtide.operators.conform import stamp_load_time
 from roomtide.operators.filters import RECENT_DAYS, filter_recent_days, filter_time_range
 from roomtide.operators.ranking import latest_per_key
-from roomtide.operators.shaping import lookup_join
+from roomtide.operators.lookups import salted_join
 from roomtide.operators.stats import TALLY, add_tallies, figures, tally
 from roomtide.schemas import (
     BIGINT,
@@ -95,7 +95,8 @@ def apply_corrections(
     history: DataFrame, edits: DataFrame, warehouse: Warehouse, loaded_at: datetime
 ) -> None:
     """Rebuild ``readings_corrected`` from all edits, and quarantine those that match no row."""
-    unmatched = lookup_join(edits, history.select("id"), ["id"], "left_anti")
+    unknown_ids = edits.select("id").distinct().join(history, "id", "left_anti")
+    unmatched = salted_join(edits, unknown_ids, ["id"], salt_by=["edit_id"], how="left_semi")
     reason = F.when(F.col("id").isNull(), "no_id").otherwise("unknown_id")
     warehouse[UNMATCHED_EDITS].replace(
         stamp_load_time(unmatched.withColumn("reason", reason), loaded_at)

@@ -15,6 +15,8 @@ from roomtide.schemas import TEXT, columns
 
 # Downloads per task that are held in memory before they go back to Spark.
 _CHUNK = 64
+# Addresses are tiny next to the work they stand for, so this much of them is worth a task.
+_URL_BYTES_PER_TASK = 1024
 
 
 def read_url(url: str, timeout: float) -> str:
@@ -68,6 +70,5 @@ def fetch_documents(
                     chunk = chunk.append_column("body", pa.array(bodies, pa.string()))
                     yield chunk.append_column("error", pa.array(errors, pa.string()))
 
-    return spread(urls, *urls.columns).mapInArrow(
-        download, columns(urls.schema, body=TEXT, error=TEXT)
-    )
+    shared_out = spread(urls, *urls.columns, bytes_per_task=_URL_BYTES_PER_TASK)
+    return shared_out.mapInArrow(download, columns(urls.schema, body=TEXT, error=TEXT))

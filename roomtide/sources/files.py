@@ -15,8 +15,13 @@ from roomtide.functions.columns import named
 from roomtide.functions.csv import missing_to_null
 from roomtide.functions.xml import TEXT_KEY
 from roomtide.operators.conform import conform_schema, require_columns
+from roomtide.operators.shaping import count_input_files, estimated_bytes
 from roomtide.session import configure
 
+# How much of a folder of documents one task takes on.
+BYTES_PER_TASK = 64 * 2**20
+FILES_PER_TASK = 2000
+
 
 def as_documents(files: DataFrame, id_col: str) -> DataFrame:
     """Turn a batch or stream of Spark's ``binaryFile`` rows into ids, ``path`` and ``body``.
@@ -33,7 +38,14 @@ def as_documents(files: DataFrame, id_col: str) -> DataFrame:
 
 def read_documents(spark: SparkSession, path: str, id_col: str = "doc_id") -> DataFrame:
     """One row per file of a folder; see ``as_documents``. Spark skips files of zero bytes."""
-    return as_documents(configure(spark).read.format("binaryFile").load(path), id_col)
+    files = configure(spark).read.format("binaryFile").load(path)
+    # Left alone, Spark would start a task for every 32 files, however small they are.
+    tasks = max(
+        spark.sparkContext.defaultParallelism,
+        estimated_bytes(files) // BYTES_PER_TASK,
+        count_input_files(files) // FILES_PER_TASK,
+    )
+    return as_documents(files.coalesce(tasks), id_col)
 
 
 def csv_scan(

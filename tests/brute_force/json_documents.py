@@ -85,12 +85,17 @@ def load(document):
     """A document's rows without their doc_id; None if it is rejected."""
     if validate(document)[0] not in ("ok", "no_pets"):
         return None
+    rows = lenient(document)
+    return [(pos, cut(name, 255), cut(species, 100), *rest) for pos, name, species, *rest in rows]
+
+
+def lenient(document):
     pets = [only(dict, pet) or {} for pet in pets_of(document) or []]
     return [
         (
             pos,
-            cut(text(pet.get("name")), 255),
-            cut(text(pet.get("species")), 100),
+            text(pet.get("name")),
+            text(pet.get("species")),
             dump(pet["favFoods"]) if "favFoods" in pet else None,
             integer(text(pet.get("birthYear"))),
             text(pet.get("photo")),

@@ -1,14 +1,37 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from roomtide.operators.shaping import small_frame
 from roomtide.schemas import INPUT_TABLES
+from roomtide.storage.warehouse import StoredTable
+
+
+def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[Sequence]) -> DataFrame:
+    """A frame of the given rows."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return small_frame(spark, schema, list(rows))
+
+
+def evaluate(
+    spark: SparkSession, function: Callable[[Column], Column], values: Sequence, dtype: str = "string"
+) -> list:
+    """Apply a column function to each of the values, keeping their order."""
+    inputs = frame(spark, f"value {dtype}", [(value,) for value in values])
+    return [result for (result,) in inputs.select(function(F.col("value"))).collect()]
+
+
+def stored_files(table: StoredTable) -> set[Path]:
+    """The data files of a table. Every write gives its files new names."""
+    return set(Path(table.folder.path).rglob("*.parquet"))
 
 
 def table_rows(data_dir: str, name: str) -> list[dict]:

@@ -28,6 +28,10 @@ EXPECTED = {
     "room_adjusted_daily_temps": (["reading_history"], readings.adjusted_days),
     "pets_json_load": (PETS, lambda docs: json_documents.table(docs, LOADED_AT)),
     "pet_document_validation": (PETS, each(lambda d: [(d["doc_id"], *json_documents.validate(d))])),
+    "pets_lenient_extract": (
+        PETS,
+        each(lambda doc: [(doc["doc_id"], *row) for row in json_documents.lenient(doc)]),
+    ),
     "json_element_fields": (PETS, json_documents.element_fields),
     "json_path_profile": (PETS, json_documents.profile),
     "pets_current_upsert": (PETS, json_documents.current_pets),
