@@ -15,8 +15,8 @@ from roomtide.functions.xml import xml_paths
 from roomtide.operators.filters import RECENT_DAYS
 from roomtide.operators.json_rows import explode_json_array
 from roomtide.operators.sequences import in_sequence
-from roomtide.operators.lookups import salted_join
-from roomtide.operators.shaping import compute_once, spread, union_all
+from roomtide.operators.lookups import hot_keys, salted_join
+from roomtide.operators.shaping import compute_once, spread, union_labelled
 from roomtide.sources.csv_files import parse_sensor_csv, split_csv
 
 # Distinct-count sketches keep 2 ** this many hashes, for a standard error of 0.8%.
@@ -154,20 +154,11 @@ def freshness(
     ``documents`` has the downloads of each ``doc_format``. Only digests of them are shuffled.
     """
     keys = ["source_id", "doc_format"]
-    downloads = union_all(
-        [
-            df.where(F.col("body").isNotNull()).select(
-                "source_id",
-                "fetched_at",
-                "doc_id",
-                *named(doc_format=F.lit(doc_format), digest=fingerprint("body")),
-            )
-            for doc_format, df in documents.items()
-        ]
-    )
+    fetched = union_labelled(documents, "doc_format")
+    downloads = fetched.where(F.col("body").isNotNull()).withColumn("digest", fingerprint("body"))
     is_unchanged = F.col("digest").eqNullSafe(F.col("previous.digest"))
     per_source = (
-        in_sequence(downloads, keys, ["fetched_at", "doc_id"], ["digest"])
+        in_sequence(downloads, keys, ["fetched_at", "doc_id"], hot_keys(fetched, keys), ["digest"])
         .groupBy(*keys)
         .agg(
             *named(

@@ -9,6 +9,7 @@ from roomtide.functions.columns import ColumnOrName, named, record
 from roomtide.functions.json import json_string
 from roomtide.functions.text import fingerprint
 from roomtide.operators.json_rows import explode_json_array, with_json_array
+from roomtide.operators.lookups import hot_keys
 from roomtide.operators.ranking import latest_per_key, top_k
 from roomtide.operators.sequences import in_sequence
 from roomtide.operators.shaping import compute_once, spread
@@ -44,7 +45,8 @@ def snapshot_changes(documents: DataFrame) -> DataFrame:
 
     pet = "struct<" + ", ".join(f"{name}:variant" for name in ("name", *TRACKED_MEMBERS)) + ">"
     snapshots = checkpointed(_snapshots(documents, pet, name_and_state))
-    ordered = in_sequence(snapshots, ["source_id"], DOWNLOAD_ORDER)
+    source = ["source_id"]
+    ordered = in_sequence(snapshots, source, DOWNLOAD_ORDER, hot_keys(documents, source))
 
     # A list takes part in two comparisons: as the newer side of one and the older of the next.
     as_newer = record(

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.schemas import BINARY, TEXT
+from roomtide.storage.scratch import checkpointed
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 SALTS = 16
+# A key with more rows than this is not left to one task.
+HOT_KEY_ROWS = 5000
 
 
 def lookup_join(
@@ -54,3 +57,9 @@ def measured(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFra
     if size is None:
         return None
     return F.broadcast(lookup) if size <= max_bytes else lookup
+
+
+def hot_keys(df: DataFrame, keys: Sequence[str], more_than: int = HOT_KEY_ROWS) -> DataFrame | None:
+    """The keys with more than so many rows, as a ``measured`` lookup; None if there are none."""
+    counts = df.groupBy(*keys).count()
+    return measured(checkpointed(counts.where(F.col("count") > more_than).drop("count")))

@@ -1,36 +1,50 @@
-"""``lag``, ``lead`` and ``row_number`` for keys too large for one task."""
+"""``lag``, ``lead`` and ``row_number`` where some keys are too large for one task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtide.functions.columns import named
+from roomtide.operators.lookups import lookup_join
 
 
 def in_sequence(
-    df: DataFrame, keys: Sequence[str], order_by: Sequence[str], carry: Sequence[str] = ()
+    df: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    hot: DataFrame | None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Add each row's ``position`` from 1 among its key's rows, and its two neighbours.
 
     ``previous`` and ``next`` are structs of the ``order_by`` and ``carry`` columns, null at the
-    ends. ``order_by`` must start with a time and tell a key's rows apart.
+    ends. ``order_by`` must start with a time, and rows that tie on it must be alike.
 
-    A window over the key alone would sort a hot key in one task. Rows are sorted per key and day
-    instead, and the days are stitched together from one summary row each.
+    Most keys go through a plain window. Those in ``hot``, as found by ``hot_keys``, are sorted
+    day by day instead, and the days are stitched together from one summary row each.
     """
-    rows = df.withColumns(
-        {
-            "_segment": F.struct(*keys, F.col(order_by[0]).cast("date").alias("_day")),
-            "_row": F.struct(*order_by, *carry),
-        }
-    )
-    days = Window.partitionBy(*(F.col("_segment")[key] for key in keys)).orderBy("_segment._day")
+    row = F.struct(*order_by, *carry)
+
+    def neighbours(*partition: str) -> list[Column]:
+        window = Window.partitionBy(*partition).orderBy(*order_by)
+        return named(
+            position=F.row_number().over(window).cast("bigint"),
+            previous=F.lag(row).over(window),
+            next=F.lead(row).over(window),
+        )
+
+    if hot is None:
+        return df.select("*", *neighbours(*keys))
+
+    key_day, day = [*keys, "_day"], F.col(order_by[0]).cast("date")
+    hot_rows = lookup_join(df, hot, keys, "left_semi").withColumn("_day", day)
+    days = Window.partitionBy(*keys).orderBy("_day")
     seams = (
-        rows.groupBy("_segment")
-        .agg(*named(size=F.count("*"), first=F.min("_row"), last=F.max("_row")))
+        hot_rows.groupBy(*key_day)
+        .agg(*named(size=F.count("*"), first=F.min(row), last=F.max(row)))
         .select(
-            "_segment",
+            *key_day,
             *named(
                 _rows_before=F.sum("size").over(days) - F.col("size"),
                 _before=F.lag("last").over(days),
@@ -38,12 +52,13 @@ def in_sequence(
             ),
         )
     )
-    one_day = Window.partitionBy("_segment").orderBy(*order_by)
-    return rows.join(seams, "_segment").select(
+    stitched = lookup_join(hot_rows.select("*", *neighbours(*key_day)), seams, key_day).select(
         *df.columns,
         *named(
-            position=F.col("_rows_before") + F.row_number().over(one_day),
-            previous=F.coalesce(F.lag("_row").over(one_day), "_before"),
-            next=F.coalesce(F.lead("_row").over(one_day), "_after"),
+            position=F.col("_rows_before") + F.col("position"),
+            previous=F.coalesce("previous", "_before"),
+            next=F.coalesce("next", "_after"),
         ),
     )
+    other_rows = lookup_join(df, hot, keys, "left_anti")
+    return other_rows.select("*", *neighbours(*keys)).unionByName(stitched)

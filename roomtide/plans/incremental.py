@@ -21,10 +21,10 @@ from roomtide.schemas import (
     TEXT,
     columns,
 )
-from roomtide.storage.tables import ByHash, ByPeriod, Table, quarantine_table
+from roomtide.storage.tables import ByPeriod, Table, quarantine_table
 from roomtide.storage.warehouse import Warehouse
 
-READINGS_LATEST = Table("readings_latest", SENSOR_READINGS, ByHash(("id",)))
+READINGS_LATEST = Table("readings_latest", SENSOR_READINGS, ByPeriod("landed_at"))
 READINGS_WITHOUT_ID = quarantine_table(READINGS_LATEST.name, SENSOR_READINGS)
 READINGS_CORRECTED = Table("readings_corrected", columns(READING_HISTORY, n_edits=BIGINT))
 UNMATCHED_EDITS = quarantine_table(READINGS_CORRECTED.name, READING_CORRECTIONS, layout=None)
@@ -47,7 +47,7 @@ def upsert_readings(
     """Merge raw readings into ``readings_latest``, where each id keeps its newest version.
 
     Deliveries may come in any order, and one that comes again changes nothing. Readings without
-    an id are quarantined.
+    an id are quarantined. Only the periods that gain or lose a reading are rewritten.
     """
 
     def keep_newest(stored: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def upsert_readings(
     delivery, has_id = delivery.select(*SENSOR_READINGS.names), F.col("id").isNotNull()
     nameless = delivery.where(~has_id).withColumn("reason", F.lit("no_id"))
     warehouse[READINGS_WITHOUT_ID].append(stamp_load_time(nameless, loaded_at), delivery_id)
-    warehouse[READINGS_LATEST].merge(delivery.where(has_id), keep_newest, delivery_id)
+    warehouse[READINGS_LATEST].merge(delivery.where(has_id), keep_newest, delivery_id, ["id"])
 
 
 def corrected_readings(history: DataFrame, edits: DataFrame) -> DataFrame:

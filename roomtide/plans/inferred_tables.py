@@ -1,124 +1,26 @@
 """Nested tables whose schema is inferred from the documents and widens with them.
 
-Spark's own inference gives up on a member whose shape varies and makes it one string, which a
-single odd document is enough to cause. Here the *profile*, the JSON types seen at each path,
-decides the schema by rules that lose nothing:
-
-* where an array was ever seen, a lone value counts as an array of one;
-* where only objects were seen there is a struct, with a field for every key;
-* only numbers or only booleans give a double or a boolean;
-* any other mix is text, with containers as JSON.
-
-Each load is a Parquet folder with the schema known at the time. A ledger keeps the profiles, and
-reading converts older loads to the newest schema.
+Each load is a Parquet folder in the schema known at the time. A ledger keeps the profiles, and
+reading converts older loads to the newest schema, so nothing is ever rewritten.
 """
 
-import json
-from collections import defaultdict
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType, VariantType
 
-from roomtide.functions.columns import bind, record
-from roomtide.functions.json import json_array, json_paths
+from roomtide.functions.columns import named
+from roomtide.functions.json import json_paths
 from roomtide.functions.xml import xml_to_json
+from roomtide.operators.inference import Profile, Shape, profile_documents
 from roomtide.operators.json_rows import with_document
 from roomtide.operators.shaping import compute_once, spread, union_all
-from roomtide.schemas import BIGINT, BOOLEAN, DOUBLE, INT, TEXT, columns
+from roomtide.schemas import BIGINT, INT, TEXT, columns
+from roomtide.storage.folders import Ledger
 from roomtide.storage.scratch import cached
 from roomtide.storage.warehouse import Warehouse
 
-# Documents with more distinct paths than this use keys as data, and make no sensible table.
-MAX_PATHS = 5000
-
-Profile = set[tuple[str, str]]
-
-
-class TooManyPaths(ValueError):
-    """The documents would need more columns than a table should have."""
-
-
-@dataclass
-class _Shape:
-    """The JSON types seen at one path, and the shapes of the members below it."""
-
-    types: set[str] = field(default_factory=set)
-    members: dict[str, "_Shape"] = field(default_factory=lambda: defaultdict(_Shape))
-    repeated: bool = False
-
-    @classmethod
-    def of(cls, profile: Profile) -> "_Shape":
-        root = cls(repeated=True)
-        for path, json_type in profile:
-            shape, steps = root, path.split("\n")
-            for key in steps[1::2]:
-                shape = shape.members[json.loads(key)]
-            if json_type == "array" and not steps[-1].endswith("[]"):
-                shape.repeated = True
-            elif json_type != "null":
-                shape.types.add(json_type)
-        return root
-
-    def fields(self) -> list[tuple[str, str, "_Shape"]]:
-        """Key, column name and shape of each member, if this is a struct.
-
-        Spark's column names ignore case, so a name that is taken gets underscores added.
-        """
-        taken, found = set(), []
-        for key in sorted(self.members, key=str.swapcase) if self.types == {"object"} else ():
-            name = key or "_"
-            while name.lower() in taken:
-                name += "_"
-            taken.add(name.lower())
-            found.append((key, name, self.members[key]))
-        return found
-
-    def item_type(self, by_key: bool = False) -> DataType:
-        """The type of one value here, its fields named as columns or by their JSON keys."""
-        if not self.fields():
-            return {("number",): DOUBLE, ("boolean",): BOOLEAN}.get(tuple(self.types), TEXT)
-        struct = StructType()
-        for key, name, member in self.fields():
-            item = member.item_type(by_key)
-            struct.add(key if by_key else name, ArrayType(item) if member.repeated else item)
-        return struct
-
-    def convert_item(self, value: Column) -> Column:
-        """Turn one variant into ``item_type``."""
-        if not self.fields():
-            return value.try_cast(self.item_type())
-
-        def build(given: Column) -> Column:
-            members = {name: shape.convert(given[name]) for _, name, shape in self.fields()}
-            return F.when(given.isNotNull(), record(**members))
-
-        # The first cast picks the members by their exact keys, and the second renames them.
-        by_key, by_name = (
-            StructType([StructField(names[i], VariantType()) for names in self.fields()])
-            for i in (0, 1)
-        )
-        return bind(value.try_cast(by_key).cast(by_name), build)
-
-    def convert(self, value: Column) -> Column:
-        """Turn a variant into one item, or into an array of them where this path repeats."""
-        if not self.repeated:
-            return self.convert_item(value)
-        lone = F.when(value.isNotNull() & ~F.is_variant_null(value), F.array(value))
-        return F.transform(F.coalesce(json_array(value), lone), lambda v: self.convert_item(v))
-
-
-def _profile(documents: DataFrame) -> Profile:
-    # A quoted key has no raw line break, so line breaks can frame it without ambiguity.
-    paths = json_paths("body", step=lambda key: f"\n{json.dumps(key)}\n")
-    seen = documents.select(F.inline(paths)).select("path", "json_type").distinct()
-    rows = seen.limit(MAX_PATHS + 1).collect()
-    if len(rows) > MAX_PATHS:
-        raise TooManyPaths(f"the documents have more than {MAX_PATHS} paths")
-    return set(map(tuple, rows))
-
 
 @dataclass(frozen=True)
 class InferredTable:
@@ -131,65 +33,63 @@ class InferredTable:
     warehouse: Warehouse
     name: str
 
-    def _loads(self) -> list[tuple[str, Profile]]:
-        notes = self.warehouse.ledger(f"inferred/{self.name}").records()
-        return [(note["folder"], set(map(tuple, note["profile"]))) for note in notes]
-
     def load_json(self, documents: DataFrame) -> None:
         """Add JSON documents (``doc_id``, ``body``), widening the schema as far as they need."""
-        loads = self._loads()
-        profile = _profile(documents) | (loads[-1][1] if loads else set())
-        parsed = with_document(documents.select("doc_id", "body"))
-        rows = compute_once(parsed, records=_Shape.of(profile).convert(F.col("document"))).select(
-            "doc_id",
-            F.posexplode_outer("records").alias("pos", "record"),
-            F.when(F.col("document").isNull(), F.col("body")).alias("malformed"),
-        )
-        folder = f"load-{uuid4().hex}"
-        rows.write.parquet((self.warehouse.root / self.name / folder).path)
-        note = {"folder": folder, "profile": sorted(profile)}
-        self.warehouse.ledger(f"inferred/{self.name}").append(note)
+        self._load(spread(documents, "doc_id").withColumn("json", F.col("body")))
 
     def load_xml(self, documents: DataFrame) -> None:
-        """Add XML documents, converted by the rules of ``xml_to_json``."""
-        # The marker keeps a body that is no XML from passing as JSON.
-        unreadable = F.concat(F.lit("not XML: "), "body")
-        converted = spread(documents, "doc_id").select(
-            "doc_id", F.coalesce(xml_to_json("body"), unreadable).alias("body")
-        )
-        with cached(converted):
-            self.load_json(converted)
+        """Add XML documents in the same way, converted by the rules of ``xml_to_json``."""
+        converted = compute_once(spread(documents, "doc_id"), json=xml_to_json("body"))
+        unreadable = F.when(F.col("json").isNull(), F.col("body")).alias("body")
+        with cached(converted.select("doc_id", "json", unreadable)) as converted_once:
+            self._load(converted_once)
 
     def read(self) -> DataFrame:
         """All loads in the newest schema, with their ``load_no`` from 1."""
-        loads = self._loads()
+        loads = [(note["folder"], Shape.of(_profile_in(note))) for note in self._loads.records()]
         if not loads:
             raise LookupError(f"nothing has been loaded into {self.name}")
-        newest = _Shape.of(loads[-1][1])
-        frames = []
-        for number, (folder, profile) in enumerate(loads, start=1):
-            shape = _Shape.of(profile)
+        frames, (_, newest) = [], loads[-1]
+        for number, (folder, shape) in enumerate(loads, start=1):
             schema = columns(doc_id=BIGINT, pos=INT, record=shape.item_type(), malformed=TEXT)
-            path = (self.warehouse.root / self.name / folder).path
-            rows = self.warehouse.spark.read.schema(schema).parquet(path)
-            if shape.item_type(by_key=True) != newest.item_type(by_key=True):
-                keyed = F.array(F.col("record").cast(shape.item_type(by_key=True)))
-                value = F.try_variant_get(F.parse_json(F.to_json(keyed)), "$[0]", "variant")
-                rows = rows.withColumn("record", newest.convert_item(value))
-            frames.append(rows.withColumn("load_no", F.lit(number)))
+            rows = self.warehouse.spark.read.schema(schema).parquet(self._path(folder))
+            widened = newest.widen(F.col("record"), shape)
+            frames.append(rows.withColumns({"record": widened, "load_no": F.lit(number)}))
         return union_all(frames)
 
     def describe(self) -> DataFrame:
         """For each path of ``record`` that holds values: their type, counts and first load."""
-        paths = json_paths(F.to_json(F.struct("record")))
+        path = F.regexp_replace("path", r"^\$\.", "").alias("path")
         return (
             self.read()
-            .select("load_no", F.inline(paths))
+            .select("load_no", F.inline(json_paths(F.to_json(F.struct("record")))))
             .where(~F.col("json_type").isin("object", "array", "null"))
-            .groupBy(F.substr("path", F.lit(len("$.") + 1)).alias("path"), "json_type")
+            .groupBy(path, "json_type")
             .agg(
-                F.sum("n_values").alias("n_values"),
-                F.count("*").alias("n_records"),
+                *named(n_values=F.sum("n_values"), n_records=F.count("*")),
                 F.min("load_no").alias("first_load"),
             )
         )
+
+    @property
+    def _loads(self) -> Ledger:
+        return self.warehouse.ledger(f"inferred/{self.name}")
+
+    def _path(self, folder: str) -> str:
+        return (self.warehouse.root / self.name / folder).path
+
+    def _load(self, documents: DataFrame) -> None:
+        profile = profile_documents(documents, "json") | _profile_in(self._loads.last())
+        records = Shape.of(profile).convert(F.col("document"))
+        rows = with_document(documents, "json").select(
+            "doc_id",
+            F.posexplode_outer(records).alias("pos", "record"),
+            F.when(F.col("document").isNull(), F.col("body")).alias("malformed"),
+        )
+        folder = f"load-{uuid4().hex}"
+        rows.write.parquet(self._path(folder))
+        self._loads.append({"folder": folder, "profile": sorted(profile)})
+
+
+def _profile_in(note: dict | None) -> Profile:
+    return set(map(tuple, note["profile"])) if note else set()

@@ -4,13 +4,13 @@ Each table takes one writer at a time. Parquet folders have no transactions: a r
 overlaps with a write may fail or miss rows.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from urllib.parse import quote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +22,9 @@ from roomtide.storage.tables import ByHash, ByLoad, ByPeriod, Table
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+# What Spark calls the folder of the rows whose partition column is null.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 class TableConflict(ValueError):
     """A table's folder holds something other than that table."""
@@ -97,32 +100,43 @@ class StoredTable:
         self._finish_stopped_merges()
         self._overwrite(rows, "static")
 
-    def merge(self, updates: DataFrame, combine: Combine, merge_id: str | None = None) -> None:
+    def merge(
+        self,
+        updates: DataFrame,
+        combine: Combine,
+        merge_id: str | None = None,
+        moving_key: Sequence[str] = (),
+    ) -> None:
         """Rewrite the folders that ``updates`` touches as ``combine(their rows, updates)``.
 
+        Where an update can supersede a row in another folder, ``moving_key`` names the columns
+        that the two share. Those folders are found by reading just these columns.
+
         The new rows are staged in full before any folder is replaced, and a merge that stops
         after that is completed from its stage by the next write. A ``merge_id`` is applied at
-        most once, so ``combine`` may add things up. ``updates`` is read twice.
+        most once, so ``combine`` may add things up. ``updates`` is read more than once.
         """
-        layout = self._layout(ByPeriod, ByHash)
+        folder_col = self._layout(ByPeriod, ByHash).field.name
         merge_id = merge_id or uuid4().hex
         self.ensure()
         self._finish_stopped_merges()
         if self._merges("applied").get(merge_id) is not None:
             return
 
-        folder_of_row = F.coalesce(F.col(layout.field.name).cast("string"), F.lit(""))
-        placed = updates.select(layout.value().alias(layout.field.name))
-        touched = [name for (name,) in placed.select(folder_of_row).distinct().collect()]
+        stored = self._read_files(self.folder)
+        affected = updates.select(self.table.layout.value().alias(folder_col))
+        if moving_key:
+            keys = updates.select(*moving_key).distinct()
+            affected = affected.union(stored.join(keys, list(moving_key), "semi").select(folder_col))
+        touched = self._folders_of(affected)
         if not touched:
             return
-        stored = self._read_files(self.folder).where(folder_of_row.isin(touched))
-        merged = self._in_layout(combine(stored.drop(layout.field.name), updates))
+        stored = stored.where(self._folder_name().isin(touched)).drop(folder_col)
 
         stage = ScratchFolder(self._stages)
-        merged.write.parquet(stage.folder.path)
-        self._merges("staged").put(stage.name, {"merge_id": merge_id})
-        self._publish(stage.name, merge_id)
+        self._in_layout(combine(stored, updates)).write.parquet(stage.folder.path)
+        self._merges("staged").put(stage.name, {"merge_id": merge_id, "folders": touched})
+        self._publish(stage.name)
         stage.discard()
 
     def register(self, catalog_name: str) -> None:
@@ -172,14 +186,30 @@ class StoredTable:
             writer = writer.partitionBy(self.table.layout.field.name)
         writer.parquet(self.folder.path)
 
-    def _publish(self, stage_name: str, merge_id: str) -> None:
-        # Rebalancing gathers a small folder's rows in one file and splits a large folder's.
-        staged = self._read_files(self._stages / stage_name)
-        self._overwrite(staged.hint("rebalance", self.table.layout.field.name), "dynamic")
-        self._merges("applied").put(merge_id, {"stage": stage_name})
+    def _folder_name(self) -> Column:
+        folder_col = self.table.layout.field.name
+        value = F.coalesce(F.col(folder_col).cast("string"), F.lit(_NULL_FOLDER))
+        return F.concat(F.lit(f"{folder_col}="), value)
+
+    def _folders_of(self, rows: DataFrame) -> list[str]:
+        folders = rows.select(self.table.layout.field.name).distinct()
+        return sorted(name for (name,) in folders.select(self._folder_name()).collect())
+
+    def _publish(self, stage_name: str) -> None:
+        merge = self._merges("staged").get(stage_name)
+        rows = self._read_files(self._stages / stage_name)
+        emptied = set(merge["folders"]) - set(self._folders_of(rows))
+        if isinstance(self.table.layout, ByPeriod):
+            # Periods are many and uneven, so every task would write a small file to each.
+            rows = rows.hint("rebalance", ByPeriod.field.name)
+        self._overwrite(rows, "dynamic")
+        for name in emptied:
+            no_rows = rows.select(*self.table.schema.names).limit(0)
+            no_rows.write.mode("overwrite").parquet((self.folder / name).path)
+        self._merges("applied").put(merge["merge_id"], {"stage": stage_name})
 
     def _finish_stopped_merges(self) -> None:
         for stage_name in self._stages.names():
-            staged = self._merges("staged").get(stage_name)
-            if staged and self._merges("applied").get(staged["merge_id"]) is None:
-                self._publish(stage_name, staged["merge_id"])
+            merge = self._merges("staged").get(stage_name)
+            if merge and self._merges("applied").get(merge["merge_id"]) is None:
+                self._publish(stage_name)

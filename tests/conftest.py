@@ -1,6 +1,7 @@
 """Shared fixtures: one Spark session, a fresh warehouse, and three sets of input tables."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from roomtide.session import build_session
 from roomtide.storage.warehouse import Warehouse
 from tests.awkward_tables import awkward_rows, write_tables
+from tests.support import Result
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +20,12 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
+        # Thousands of tiny jobs finish sooner if the JVM does not stop to optimise them.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         # A zone with daylight saving time exposes any result that depends on it.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
@@ -46,6 +54,24 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="module")
+def run_ahead(request, spark, data_dir):
+    """Start the queries that this module's selected tests name, a few at a time.
+
+    On tiny tables a query mostly waits for planning, so several run in the time of one.
+    """
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = [item.callspec.params.get("name") for item in selected if hasattr(item, "callspec")]
+
+    def run(query):
+        result = query(spark, data_dir)
+        return Result(result.columns, result.collect())
+
+    pool = ThreadPoolExecutor(4)
+    yield lambda queries: {n: pool.submit(run, query) for n, query in queries.items() if n in names}
+    pool.shutdown(cancel_futures=True)

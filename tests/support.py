@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow.parquet as pq
@@ -15,6 +16,13 @@ from roomtide.schemas import INPUT_TABLES
 from roomtide.storage.warehouse import StoredTable
 
 
+class Result(NamedTuple):
+    """A query's column names and rows."""
+
+    columns: list[str]
+    rows: list[tuple]
+
+
 def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[Sequence]) -> DataFrame:
     """A frame of the given rows."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -39,13 +47,13 @@ def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(Path(data_dir) / f"{name}.parquet").to_pylist()
 
 
-def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+def run_sql(sql: str, data_dir: str) -> Result:
     """The column names and rows that DuckDB gives for SQL over the input tables."""
     with duckdb.connect() as database:
         for name in INPUT_TABLES:
             database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         result = database.sql(sql)
-        return result.columns, result.fetchall()
+        return Result(result.columns, result.fetchall())
 
 
 def _sort_key(row: Sequence) -> tuple:
@@ -69,11 +77,11 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: Result, sql: str, data_dir: str) -> None:
     """Assert that a result has the columns and rows that its SQL states."""
-    names, rows = run_sql(sql, data_dir)
-    assert result.columns == names
-    assert_rows(result, rows)
+    expected = run_sql(sql, data_dir)
+    assert result.columns == expected.columns
+    assert_rows(result.rows, expected.rows)
 
 
 def final_plan(df: DataFrame) -> str:

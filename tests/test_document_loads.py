@@ -6,9 +6,10 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from roomtide.operators.inference import MAX_PATHS, TooManyPaths
 from roomtide.plans.feeds import download_and_load, download_sources
 from roomtide.plans.foods import FOOD_VERSIONS, load_foods, merge_food_versions
-from roomtide.plans.inferred_tables import MAX_PATHS, InferredTable, TooManyPaths
+from roomtide.plans.inferred_tables import InferredTable
 from roomtide.plans.payloads import load_extracts, load_payloads
 from roomtide.plans.pets import PETS, PETS_CURRENT, load_pets, upsert_pets
 from roomtide.queries.common import LOADED_AT
@@ -133,6 +134,17 @@ def test_an_inferred_table_widens_without_losing_earlier_values(spark, warehouse
     assert_rows(table.read().where("pos IS NULL").select("doc_id", "malformed"), [(2, "{")])
 
 
+def test_a_stray_scalar_does_not_flatten_the_objects_beside_it(spark, warehouse):
+    table = InferredTable(warehouse, "things")
+    for day, body in enumerate(['{"pet": 7}', '{"pet": {"a": "x"}}', '{"pet": "none"}'], start=1):
+        table.load_json(documents(spark, {day: body}))
+    assert [record["pet"] for record in records(table)] == [
+        {"_value": "7", "a": None},
+        {"_value": None, "a": "x"},
+        {"_value": "none", "a": None},
+    ]
+
+
 def test_a_lone_xml_element_joins_the_array_of_its_repeated_kind(spark, warehouse):
     table = InferredTable(warehouse, "catalogues")
     bodies = {1: "<p><food>a</food></p>", 2: "<p><food>b</food><food>c</food></p>", 3: "{}"}

@@ -54,11 +54,16 @@ EXPECTED = {
 }
 
 
+@pytest.fixture(scope="module")
+def running(run_ahead):
+    return run_ahead(QUERIES)
+
+
 @pytest.mark.parametrize("name", EXPECTED)
-def test_query_matches_brute_force(spark, data_dir, name):
+def test_query_matches_brute_force(running, data_dir, name):
     tables, work_out = EXPECTED[name]
     expected = work_out(*(table_rows(data_dir, table) for table in tables))
-    assert_rows(QUERIES[name](spark, data_dir), expected)
+    assert_rows(running[name].result().rows, expected)
 
 
 def test_sensor_table_refresh_stores_clean_rows_and_rankings_under_dense_ids(spark, data_dir):

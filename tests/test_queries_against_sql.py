@@ -6,6 +6,11 @@ from roomtide.queries.catalog import QUERIES, sql_of
 from tests.support import assert_matches_sql
 
 
+@pytest.fixture(scope="module")
+def running(run_ahead):
+    return run_ahead(QUERIES)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), sql_of(name), data_dir)
+def test_query_matches_its_sql(running, data_dir, name):
+    assert_matches_sql(running[name].result(), sql_of(name), data_dir)

@@ -104,6 +104,17 @@ def test_a_merge_rewrites_only_the_folders_it_touches_and_applies_once(spark, wa
     assert not list(Path(warehouse.root.path).glob("_stages/*/*"))
 
 
+@pytest.mark.parametrize("old_day", [JANUARY, None])
+def test_a_row_that_moves_leaves_its_old_folder_even_if_that_empties_it(spark, warehouse, old_day):
+    def supersede(stored, updates):
+        return stored.join(updates, "n", "left_anti").unionByName(updates)
+
+    table = warehouse[MONTHLY]
+    for day in (old_day, MARCH):
+        table.merge(counts(spark, (day, 1)), supersede, moving_key=["n"])
+    assert_rows(table.read(), [(MARCH, 1)])
+
+
 @pytest.mark.parametrize("next_merges", [["second", "third"], ["third", "second"]])
 def test_a_merge_that_stops_while_swapping_folders_is_completed(
     spark, warehouse, monkeypatch, next_merges
