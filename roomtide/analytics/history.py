@@ -43,7 +43,8 @@ def monthly_reports(history: DataFrame) -> DataFrame:
     """The full-history figures as they stood at the end of every month since the first load."""
     first, last = F.trunc("load_day", "month"), F.trunc(_last_load_day(history), "month")
     steps = F.sequence(F.lit(0), F.months_between(last, first).cast("int"))
-    return _past_reports(history, "month_start", F.transform(steps, lambda n: F.add_months(first, n)))
+    months = F.transform(steps, lambda n: F.add_months(first, n))
+    return _past_reports(history, "month_start", months)
 
 
 def daily_recent_reports(history: DataFrame, days: int = RECENT_DAYS) -> DataFrame:

@@ -9,8 +9,8 @@ from roomtide.functions.numbers import parse_double, parse_integer
 from roomtide.functions.text import strip_white_space
 from roomtide.functions.xml import child_entries, child_text
 from roomtide.operators.json_rows import explode_json_array
-from roomtide.operators.ranking import latest_per_key
 from roomtide.operators.lookups import salted_join
+from roomtide.operators.ranking import latest_per_key
 from roomtide.operators.shaping import compute_once, spread
 from roomtide.plans.foods import FAMILY_TAGS, explode_foods, with_foods
 from roomtide.plans.pets import PETS_KEY
@@ -73,5 +73,7 @@ def sodium_per_pet(pet_documents: DataFrame, food_documents: DataFrame) -> DataF
     return (
         salted_join(favourites, catalogue, ["food"], salt_by=["doc_id", "pos"])
         .groupBy("doc_id", "pos")
-        .agg(*named(n_foods=F.count("food"), n_matched=F.count("sodium"), avg_sodium=F.avg("sodium")))
+        .agg(
+            *named(n_foods=F.count("food"), n_matched=F.count("sodium"), avg_sodium=F.avg("sodium"))
+        )
     )

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.functions.columns import ColumnOrName, named, record
+from roomtide.functions.columns import ColumnOrName, record
 from roomtide.functions.json import json_string
 from roomtide.functions.text import fingerprint
 from roomtide.operators.json_rows import explode_json_array, with_json_array
@@ -13,6 +13,7 @@ from roomtide.operators.lookups import hot_keys
 from roomtide.operators.ranking import latest_per_key, top_k
 from roomtide.operators.sequences import in_sequence
 from roomtide.operators.shaping import compute_once, spread
+from roomtide.operators.sketches import frequent_items
 from roomtide.plans.pets import PETS_KEY
 from roomtide.storage.scratch import checkpointed
 
@@ -105,20 +106,10 @@ def favourite_foods(documents: DataFrame, k: int = TOP_FOODS) -> DataFrame:
 
 
 def frequent_foods(documents: DataFrame, share: float = 0.01) -> DataFrame:
-    """The foods with at least ``share`` of all mentions, and none with under half of that.
-
-    One pass fills a frequent-items sketch of fixed size, whose counts are off by less than a
-    twentieth of ``share``.
-    """
+    """The foods with at least ``share`` of all mentions, found by ``frequent_items``."""
     bodies = spread(documents.select("doc_id", "body"), "doc_id")
     pets = explode_json_array(bodies, "body", PETS_KEY, "struct<favFoods:array<variant>>")
     mentions = compute_once(pets, foods=food_names("element.favFoods")).select(
         F.explode("foods").alias("food")
     )
-    most, tracked = round(2 / share), min(round(100 / share), 1_000_000)
-    top = F.call_function("approx_top_k", F.col("food"), F.lit(most), F.lit(tracked))
-    return (
-        mentions.agg(*named(top=top, n_total=F.count("*")))
-        .select(F.inline("top").alias("food", "n_mentions"), "n_total")
-        .where(F.col("n_mentions") >= F.col("n_total") * (0.75 * share))
-    )
+    return frequent_items(mentions, "food", share).withColumnRenamed("n_rows", "n_mentions")

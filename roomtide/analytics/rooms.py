@@ -28,7 +28,8 @@ def extreme_days_per_room(history: DataFrame, k: int = TOP_DAYS) -> DataFrame:
 def regular_series(history: DataFrame, max_gap_days: int = MAX_GAP_DAYS) -> DataFrame:
     """Each room's daily means, with short gaps bridged by rows that have no readings."""
     series = fill_gaps(daily_mean(history, ROOM), ROOM, "noted_date", "avg_temp", max_gap_days)
-    return series.withColumn("n_readings", F.when(F.col("filled"), 0).otherwise(F.col("n_readings")))
+    n_readings = F.when(F.col("filled"), 0).otherwise(F.col("n_readings"))
+    return series.withColumn("n_readings", n_readings)
 
 
 def rolling_figures(history: DataFrame, days: int = RECENT_DAYS) -> DataFrame:

@@ -24,12 +24,13 @@ from roomtide.operators.readings import (
     with_day,
 )
 from roomtide.operators.shaping import compute_once, small_frame
+from roomtide.operators.sketches import quantile_sketches, sketched_quantile
 from roomtide.operators.stats import daily_mean
 from roomtide.schemas import BIGINT, DOUBLE, INT, TEXT, columns
 
 PERCENTS = (0, 1, 5, 25, 50, 75, 95, 99, 100)
-# An approximate percentile is off by at most one in this many ranks.
-APPROXIMATION_ACCURACY = 10_000
+# A sketch of this size puts a percentile within about 0.03% of its true rank.
+SKETCH_SIZE = 10_000
 
 
 def _limits(bounds: Bounds) -> tuple[Column, Column]:
@@ -150,12 +151,14 @@ def clip_per_room(readings: DataFrame) -> DataFrame:
     )
 
 
-def approximate_trim(readings: DataFrame, accuracy: int = APPROXIMATION_ACCURACY) -> DataFrame:
+def approximate_trim(readings: DataFrame, sketch_size: int = SKETCH_SIZE) -> DataFrame:
     """Trim by bounds from a single sketching pass; what they keep is then counted exactly."""
     indoor = indoor_readings(readings)
-    sketched = F.percentile_approx("temp", [TRIM_LOWER, TRIM_UPPER], accuracy)
-    n_readings, estimates = indoor.agg(F.count("*"), sketched).first()
-    bounds = Bounds(*(estimates or ()))
+    sketched = quantile_sketches(indoor, "temp", sketch_size).select(
+        "n_values", sketched_quantile(TRIM_LOWER), sketched_quantile(TRIM_UPPER)
+    )
+    n_readings, *estimates = sketched.first() or [0]
+    bounds = Bounds(*estimates)
     low, high = _limits(bounds)
     summary = indoor.where(bounds.contain("temp")).agg(
         *named(

@@ -51,7 +51,9 @@ def _nightly(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the loads and reports for one date, and audit the tables."""
     jobs = [job for job in nightly.JOBS if job.name in args.jobs]
     delay = timedelta(seconds=args.retry_delay)
-    _show(nightly.run_nightly(spark, args.input, args.output, args.run_date, jobs, retry_delay=delay))
+    _show(
+        nightly.run_nightly(spark, args.input, args.output, args.run_date, jobs, retry_delay=delay)
+    )
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -68,7 +70,8 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _download(spark: SparkSession, args: argparse.Namespace) -> None:
     """Download every feed source and append its pets or foods."""
-    sources, warehouse = read_table(spark, args.input, "feed_sources"), Warehouse(spark, args.output)
+    sources = read_table(spark, args.input, "feed_sources")
+    warehouse = Warehouse(spark, args.output)
     loaded_at, load_id = nightly.load_time(args.run_date), f"download-{args.run_date}"
     outcomes = download_and_load(sources, warehouse, loaded_at, load_id)
     _show(outcomes.groupBy("doc_format", "outcome").count())
@@ -98,7 +101,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     options = {"warehouse": Warehouse(spark, args.output), "every": args.every}
     if job is ingest.clean_readings:
         options["history"] = read_table(spark, args.input, "reading_history")
-    started = job(read_landed_rows(spark, table_path(args.input, name), INPUT_TABLES[name]), **options)
+    landed = read_landed_rows(spark, table_path(args.input, name), INPUT_TABLES[name])
+    started = job(landed, **options)
     for query in started if isinstance(started, list) else [started]:
         query.awaitTermination()
 
@@ -122,7 +126,11 @@ def build_parser() -> argparse.ArgumentParser:
     shared = {
         "--input": {"required": True, "help": "folder of the input tables"},
         "--output": {"required": True, "help": "folder of the warehouse"},
-        "--run-date": {"type": date.fromisoformat, "default": utc_now().date(), "help": "YYYY-MM-DD"},
+        "--run-date": {
+            "type": date.fromisoformat,
+            "default": utc_now().date(),
+            "help": "the day that counts as today, as YYYY-MM-DD",
+        },
     }
 
     def add(name: str, command: Command, *options: str) -> argparse.ArgumentParser:

@@ -66,12 +66,12 @@ def _fit(examples: DataFrame) -> np.ndarray:
 
 
 def forecast_daily_means(history: DataFrame, test_from: date, test_to: date) -> Forecast:
-    """Train on the days before ``test_from``, then forecast each test day from earlier days only."""
+    """Train on the days before ``test_from``, then forecast each test day from earlier days."""
     examples = checkpointed(_examples(history.where(F.col("noted_date") <= test_to)))
     weights = _fit(examples.where(F.col("noted_date") < test_from)).tolist()
     lean = sum(weight * F.col("pulls")[i] for i, weight in enumerate(weights))
     rows = examples.where(F.col("noted_date") >= test_from).select(
-        "location", "noted_date", "actual", "baseline", (F.col("baseline") + lean).alias("predicted")
+        "location", "noted_date", "actual", "baseline", *named(predicted=F.col("baseline") + lean)
     )
     errors = [F.avg(F.abs(F.col(guess) - F.col("actual"))) for guess in ("predicted", "baseline")]
     error, baseline_error = rows.agg(*errors).first()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from roomtide.functions.columns import named
 from roomtide.models.kmeans import kmeans
 from roomtide.operators.quantiles import grouped_quantiles
+from roomtide.operators.ranking import TIE_DECIMALS
 from roomtide.operators.readings import indoor_readings, timed_in_rooms
 from roomtide.storage.scratch import checkpointed
 
@@ -29,5 +30,5 @@ def heating_habits(readings: DataFrame, k: int = HABITS) -> DataFrame:
     curves = medians.groupBy("room_id").agg(*named(**by_part)).dropna(subset=PARTS)
 
     level = sum(map(F.col, PARTS)) / len(PARTS)
-    shape = {f"{name}_shape": F.col(name) - level for name in PARTS}
+    shape = {f"{name}_shape": F.round(F.col(name) - level, TIE_DECIMALS) for name in PARTS}
     return kmeans(checkpointed(curves.withColumns(shape)), list(shape), k).drop(*shape)

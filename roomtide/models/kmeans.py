@@ -71,10 +71,13 @@ def _to_centres(dims: Sequence[str], centres: np.ndarray) -> Column:
 def _assign(points: DataFrame, dims: Sequence[str], centres: np.ndarray) -> DataFrame:
     measured = points.withColumn("_gaps", _to_centres(dims, centres))
     nearest = (F.array_position("_gaps", F.array_min("_gaps")) - 1).cast("int")
-    return measured.withColumns({"cluster_id": nearest, "_cost": F.array_min("_gaps")}).drop("_gaps")
+    cost = F.array_min("_gaps")
+    return measured.withColumns({"cluster_id": nearest, "_cost": cost}).drop("_gaps")
 
 
-def _cluster_means(assigned: DataFrame, dims: Sequence[str]) -> tuple[np.ndarray, np.ndarray, float]:
+def _cluster_means(
+    assigned: DataFrame, dims: Sequence[str]
+) -> tuple[np.ndarray, np.ndarray, float]:
     """The means and sizes of the clusters that have points, and the total squared error."""
     clusters = assigned.groupBy("cluster_id").agg(F.sum("_cost"), F.count("*"), *map(F.avg, dims))
     table = np.array(sorted(clusters.collect()), dtype=float)

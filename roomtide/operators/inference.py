@@ -117,7 +117,9 @@ class Shape:
             return F.when(_is_present(value), record(**fields))
 
         # The first cast picks the members by their exact keys, and the second renames them.
-        picked = [m.shape.item_type() if m.shape._is_scalar else VariantType() for m in self._members]
+        picked = [
+            shape.item_type() if shape._is_scalar else VariantType() for *_, shape in self._members
+        ]
         keys, names, _ = zip(*self._members)
         by_key, by_name = (columns(**dict(zip(labels, picked))) for labels in (keys, names))
         return bind(value.try_cast(by_key).cast(by_name), build)

@@ -36,7 +36,7 @@ def salted_join(
     how: str = "left",
     salts: int = SALTS,
 ) -> DataFrame:
-    """``lookup_join`` for keys that are known to be lopsided and a lookup far smaller than ``rows``.
+    """``lookup_join`` for keys that are known to be lopsided and a lookup far smaller than rows.
 
     Every key's rows are dealt to ``salts`` tasks by the columns ``salt_by``, and the lookup is
     repeated for each. Adaptive execution splits further whatever is still too large.

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.functions.columns import ColumnOrName, named
-from roomtide.operators.lookups import lookup_join
+from roomtide.operators.lookups import MAX_BROADCAST_BYTES, lookup_join
 from roomtide.storage.scratch import Stage, checkpointed
 
 
@@ -40,8 +40,11 @@ def number_blocks(
         .sort_by("_block")
     )
     first_id = pc.subtract(pc.cumulative_sum(blocks["size"], start=start), blocks["size"])
-    shifts = pa.table({"_block": blocks["_block"], "_shift": pc.subtract(first_id, blocks["first"])})
-    shifted = lookup_join(stored, df.sparkSession.createDataFrame(shifts), ["_block"])
+    table = pa.table({"_block": blocks["_block"], "_shift": pc.subtract(first_id, blocks["first"])})
+    shifts = df.sparkSession.createDataFrame(table)
+    if table.nbytes <= MAX_BROADCAST_BYTES:
+        shifts = F.broadcast(shifts)
+    shifted = lookup_join(stored, shifts, ["_block"])
     return shifted.select((F.col("_position") + F.col("_shift")).alias(id_col), *df.columns)
 
 

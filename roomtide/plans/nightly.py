@@ -55,7 +55,7 @@ class Run:
 
     @property
     def outcomes(self) -> Ledger:
-        """One record per attempt: ``job``, ``attempt``, ``outcome`` and ``error``."""
+        """Each attempt or skip, with its ``job``, ``outcome`` and any ``error``."""
         return self.warehouse.ledger(f"nightly/{self.run_date}")
 
     def read(self, name: str) -> DataFrame:
@@ -113,11 +113,11 @@ def _attempt(job: Job, run: Run, retries: int, retry_delay: timedelta) -> bool:
         try:
             job.action(run)
         except Exception as error:
-            summary = f"{type(error).__name__}: {str(error).partition(chr(10))[0]}"
-            log.warning("attempt %d of job %s failed with %s", attempt, job.name, summary)
+            summary = f"{type(error).__name__}: {error}".splitlines()[0]
+            log.warning("job %s failed with %s", job.name, summary, exc_info=attempt > retries)
             run.outcomes.append({**note, "outcome": "failed", "error": summary})
         else:
-            run.outcomes.append({**note, "outcome": "succeeded", "error": None})
+            run.outcomes.append({**note, "outcome": "succeeded"})
             return True
     return False
 
@@ -143,7 +143,7 @@ def run_nightly(
         if job.name in done:
             continue
         if set(job.after) & set(unfinished):
-            run.outcomes.append({"job": job.name, "attempt": 0, "outcome": "skipped", "error": None})
+            run.outcomes.append({"job": job.name, "outcome": "skipped"})
             unfinished.append(job.name)
         elif not _attempt(job, run, retries, retry_delay):
             unfinished.append(job.name)

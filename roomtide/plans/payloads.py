@@ -97,7 +97,7 @@ load_payloads = DocumentLoad(
 
 
 def bundle_room_days(history: DataFrame, k: int = TOP_DAYS) -> DataFrame:
-    """Write one load payload per room and day: its readings, and the day if it ranks for the room."""
+    """One load payload per room and day: its readings, and the day if it ranks for the room."""
     keys = ["location", "noted_date"]
     readings = history.dropna(subset=keys).where(is_finite("temp"))
     ranked = extreme_days(daily_mean(readings, ["location"]), k, ["location"])

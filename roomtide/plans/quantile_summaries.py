@@ -5,8 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.functions.columns import named, record
-from roomtide.functions.numbers import is_finite
+from roomtide.functions.columns import record
+from roomtide.operators.sketches import (
+    merge_quantile_sketches,
+    quantile_sketches,
+    sketched_quantile,
+)
 from roomtide.schemas import BIGINT, BINARY, DATE, columns
 from roomtide.storage.tables import Table
 from roomtide.storage.warehouse import Warehouse
@@ -14,29 +18,23 @@ from roomtide.storage.warehouse import Warehouse
 DAILY_SKETCHES = Table(
     "daily_temp_sketches", columns(noted_date=DATE, n_values=BIGINT, sketch=BINARY)
 )
-# A KLL sketch of this size takes about 20 kB and is off by under half a percent of the ranks.
+# A sketch of this size takes about 20 kB and is off by under half a percent of the ranks.
 SKETCH_SIZE = 800
 
 
 def store_daily_sketches(history: DataFrame, warehouse: Warehouse) -> None:
-    """Rebuild ``daily_temp_sketches`` with one KLL sketch per day."""
-    readings = history.where(F.col("noted_date").isNotNull() & is_finite("temp"))
-    summary = named(n_values=F.count("*"), sketch=F.kll_sketch_agg_double("temp", SKETCH_SIZE))
-    warehouse[DAILY_SKETCHES].replace(readings.groupBy("noted_date").agg(*summary))
+    """Rebuild ``daily_temp_sketches`` with one quantile sketch per day."""
+    dated = history.where(F.col("noted_date").isNotNull())
+    warehouse[DAILY_SKETCHES].replace(quantile_sketches(dated, "temp", SKETCH_SIZE, ["noted_date"]))
 
 
 def monthly_quantiles(warehouse: Warehouse, percents: Sequence[int] = (5, 50, 95)) -> DataFrame:
     """Estimate each month's percentiles from the stored sketches alone."""
-    estimates = [
-        record(pct=F.lit(pct), temp=F.kll_sketch_get_quantile_double("sketch", F.lit(pct / 100)))
-        for pct in percents
-    ]
-    merged = F.kll_merge_agg_double("sketch", SKETCH_SIZE)
+    month_start = F.trunc("noted_date", "month")
+    days = warehouse[DAILY_SKETCHES].read().withColumn("month_start", month_start)
+    estimates = [record(pct=F.lit(pct), temp=sketched_quantile(pct / 100)) for pct in percents]
     return (
-        warehouse[DAILY_SKETCHES]
-        .read()
-        .groupBy(F.trunc("noted_date", "month").alias("month_start"))
-        .agg(*named(n_values=F.sum("n_values"), sketch=merged))
+        merge_quantile_sketches(days, SKETCH_SIZE, ["month_start"])
         .select("month_start", "n_values", F.inline(F.array(*estimates)))
         .select("month_start", "pct", "n_values", "temp")
     )

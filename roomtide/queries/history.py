@@ -117,7 +117,8 @@ gaps AS (
     FROM room_days WINDOW w AS (PARTITION BY location ORDER BY noted_date))
 SELECT *, false AS filled FROM room_days
 UNION ALL
-SELECT location, noted_date + step::INTEGER, avg_temp + (next_temp - avg_temp) * step / span, 0, true
+SELECT location, noted_date + step::INTEGER,
+    avg_temp + (next_temp - avg_temp) * step / span, 0, true
 FROM gaps, range(1, 8) AS steps(step) WHERE span <= 8 AND step < span"""
 
 

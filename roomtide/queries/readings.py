@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roomtide.analytics import deliveries, timelines, trimming
+from roomtide.analytics import arrivals, timelines, trimming
 from roomtide.plans.nightly import load_time
 from roomtide.queries.common import (
     BOUNDS_SQL,
@@ -174,4 +174,45 @@ def approx_percentile_trim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct readings and rooms per month of arrival, to watch redelivery."""
-    return deliveries.distinct_arrivals(read_table(spark, data_dir, "sensor_readings"))
+    return arrivals.distinct_arrivals(read_table(spark, data_dir, "sensor_readings"))
+
+
+def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days late readings land, which tells how far back the daily report must look."""
+    return arrivals.lateness(read_table(spark, data_dir, "sensor_readings"))
+
+
+DELIVERY_LATENESS_SQL = f"""{CLEANING_SQL}
+SELECT month_start, days_late, count(*) AS n_readings, share_covered
+FROM (
+    SELECT date_trunc('month', landed_at)::DATE AS month_start,
+        (landed_at::DATE - noted_day)::INTEGER AS days_late,
+        cume_dist() OVER (PARTITION BY month_start ORDER BY days_late) AS share_covered
+    FROM raw WHERE noted_at <= landed_at)
+GROUP BY ALL"""
+
+
+def conflicting_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings that were sent again with another temperature; the daily job counts both."""
+    return arrivals.conflicts(read_table(spark, data_dir, "sensor_readings"))
+
+
+CONFLICTING_RESENDS_SQL = """
+SELECT id, count(*) AS n_deliveries, min(temp) AS min_temp, max(temp) AS max_temp,
+    min(landed_at) AS first_landed, max(landed_at) AS last_landed
+FROM sensor_readings WHERE id IS NOT NULL AND isfinite(temp)
+GROUP BY id HAVING count(DISTINCT temp) > 1"""
+
+
+def room_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelt room names, which split a room's figures, each with the name that was meant."""
+    return arrivals.name_variants(read_table(spark, data_dir, "sensor_readings"))
+
+
+ROOM_NAME_VARIANTS_SQL = """
+SELECT room_id,
+    first(room_id) OVER (PARTITION BY lower(trim(room_id, ' ')) ORDER BY count(*) DESC, room_id)
+        AS usual_name,
+    count(*) AS n_rows
+FROM sensor_readings WHERE room_id IS NOT NULL
+GROUP BY room_id QUALIFY room_id <> usual_name"""

@@ -2,7 +2,7 @@
 
 ``csv_scan``, ``json_scan`` and ``xml_scan`` use Spark's own readers, for regular files that
 should load in full or not at all. ``read_documents`` hands over each file's whole text, for the
-jobs that must judge files one by one.
+jobs that accept or reject files one by one.
 """
 
 from collections.abc import Mapping

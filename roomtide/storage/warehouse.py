@@ -127,7 +127,8 @@ class StoredTable:
         affected = updates.select(self.table.layout.value().alias(folder_col))
         if moving_key:
             keys = updates.select(*moving_key).distinct()
-            affected = affected.union(stored.join(keys, list(moving_key), "semi").select(folder_col))
+            superseded = stored.join(keys, list(moving_key), "left_semi")
+            affected = affected.union(superseded.select(folder_col))
         touched = self._folders_of(affected)
         if not touched:
             return

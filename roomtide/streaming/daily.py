@@ -33,6 +33,8 @@ LIVE_RANKINGS = {kind: Table(f"live_{kind}_days", _RANKED_DAY) for kind in ("hot
 CLOSE_AFTER_DAYS = 8
 
 _SECONDS_PER_DAY = 24 * 60 * 60
+# Only tallies per day are shuffled, and every state partition costs a file per batch.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
 
 def _upsert_days(
@@ -45,7 +47,7 @@ def _upsert_days(
         warehouse[table].merge(changed, replace_days, batch_id)
 
     warehouse[table].ensure()
-    return start(tallies, warehouse, table.name, write, every, "update")
+    return start(tallies, warehouse, table.name, write, every, "update", _SMALL_STATE)
 
 
 def maintain_daily_stats(
@@ -80,7 +82,8 @@ def maintain_extreme_days(
 
     for table in LIVE_RANKINGS.values():
         warehouse[table].ensure()
-    return start(daily_mean(readings), warehouse, "live_rankings", write, every, "complete")
+    means = daily_mean(readings)
+    return start(means, warehouse, "live_rankings", write, every, "complete", _SMALL_STATE)
 
 
 def live_extreme_days(warehouse: Warehouse) -> DataFrame:

@@ -38,7 +38,12 @@ Load = Callable[[DataFrame, Warehouse, datetime, str], None]
 
 
 def _ingest(
-    load: Load, table: Table, stream: DataFrame, warehouse: Warehouse, clock: Clock, every: str | None
+    load: Load,
+    table: Table,
+    stream: DataFrame,
+    warehouse: Warehouse,
+    clock: Clock,
+    every: str | None,
 ) -> StreamingQuery:
     def write(batch: DataFrame, batch_id: str) -> None:
         load(batch, warehouse, clock(), batch_id)

@@ -44,7 +44,7 @@ ROOM_HOURS = Table("room_hours", columns(_HOUR, _HOUR_SUMS), ByPeriod("hour_star
 
 
 def _latest_two(stored: DataFrame, points: DataFrame) -> DataFrame:
-    """Each room's two latest times, from its stored state and new ``at``, ``temp``, ``n`` points."""
+    """Each room's two latest times, from its stored state and the points of a new batch."""
     remembered = F.array(
         record(at="last_at", temp="temp", n="n_readings"),
         record(at="previous_at", temp="previous_temp", n=F.lit(0).cast("bigint")),

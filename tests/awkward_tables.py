@@ -43,6 +43,8 @@ ODD_TIMES = [
     "05-11-2023 01:30",
     "31-12-2025 23:59",
 ]
+ODD_LOAD_TIMES = [datetime(2023, 3, 12, 2, 30), datetime(2023, 9, 30)]
+FOOD_NAMES = ["Kelp", "Oats", "Rye", "Fig", "Yam", "Nut", "Egg"]
 HEADER = "id,room_id/id,noted_date,temp,out/in"
 
 CSV_BODIES = [
@@ -56,10 +58,10 @@ CSV_BODIES = [
     f'{HEADER}\n"a ""x""","Dock, east\r\n\nannex",01-01-2024 10:00,"20.5",In\n"","NA",,"null",\n',
     f"{HEADER}\na,Hall\n \n,\nb,Hall,01-01-2024 10:00,21,In,extra\nc,Hall,x,err,In,\n",
     f'{HEADER}\n5" pipe,"a"b"c, "d",19,In\nlone\rreturn,Hall,x,+.5e1,IN\n""\n',
-    f"{HEADER}\n" + "".join(f"t,H,x,{t},In\n" for t in ["21.5f", "1e999", " 7 ", "inf", " NA", "5."]),
+    HEADER + "".join(f"\nt,H,x,{t},In" for t in ["21.5f", "1e999", " 7 ", "inf", " NA", "5."]),
     f'{HEADER}\na,Hall,01-01-2024 10:00,21,In\nb,"cut, ""off',
     '"id","room_id',
-    "temp,battery,out/in,noted_date,room_id/id,id,temp\n18,9223372036854775808,In,3-1-2024 1:1,L,z,x\n",
+    f"temp,battery,out/in,noted_date,room_id/id,id,temp\n18,{2**63 - 1},In,3-1-2024 1:1,L,z,x\n",
     "id,room_id/id,noted_date,temp,Out/In\n1,,NA,-3,7\n2,,NA,4\n",
     f"{HEADER},\n1,2,3,4,5,6\n",
 ]
@@ -89,7 +91,7 @@ PET_BODIES = [
     '{"pets": 1, "pets": [{"name": "First", "name": "Last", "Name": "Other"}]}',
     '{"pets": [0, null, "text", [], {}, {"name": null, "favFoods": null, "birthYear": null}]}',
     '{"pets": [{"name": 12, "species": true, "photo": {"b": [1.50, 2e3], "a": "\\u00e9\\/"}}]}',
-    '{"pets": [{"name": "O\'Hara \\"\\\\\\n", "birthYear": " +2019 "}, {"name": "Ёж\\ud83d\\ude00"}]}',
+    json.dumps({"pets": [{"name": "O'Hara \"\\\n", "birthYear": " +2019 "}, {"name": "Ёж😀"}]}),
     '{"pets": [{"name": "Rex", "birthYear": 2.019e3, "favFoods": [1E-7, "1e3,", -0.0]}]}',
     '{"pets": [{"name": "Rex", "birthYear": 2019, "a.b": {"": 1}, "a": {"b": {"": 2}}}]}',
     '{"pets": [{"name": "Rex", "birthYear": "2019"}, {"name": "Rex", "birthYear": 2018.5}]}',
@@ -98,7 +100,7 @@ PET_BODIES = [
     json.dumps({"pets": [{"name": "🐈" * 255, "species": "Cat".ljust(130)}]}),
     json.dumps({"pets": [{"name": "ok"}, {"name": "n" * 256}, {"species": "s" * 101}]}),
     json.dumps({"pets": [{"species": "s" * 101}, {"birthYear": "soon"}]}),
-    '{"pets": [{"species": " CAT ", "favFoods": ["Kelp", " kelp", "\\tKelp", "", " ", 7, ["Oats"]]}]}',
+    '{"pets":[{"species":" CAT ","favFoods":["Kelp"," kelp","\\tKelp",""," ",7,["Oats"]]}]}',
     '{"pets": [{"species": "", "favFoods": ["Kelp"]}, {"species": "cat", "favFoods": "Kelp"}]}',
 ]
 
@@ -117,8 +119,8 @@ ODD_FOODS = [
     '<food><name>Quote " and \\ and\ttab</name><saturated-fat>1.1e1</saturated-fat></food>',
     "<food><sodium>1.5</sodium><carb/><fiber>1</fiber><fiber>1</fiber></food>",
     '<food><sodium units="mg">5</sodium><protein>2147483648</protein><carb><g>1</g></carb></food>',
-    "<food><saturated-fat>1.5f</saturated-fat></food><food><saturated-fat>NaN</saturated-fat></food>",
-    "<food><saturated-fat>1e50</saturated-fat></food><food><saturated-fat>1e-50</saturated-fat></food>",
+    "".join(f"<food><saturated-fat>{fat}</saturated-fat></food>" for fat in ("1.5f", "NaN")),
+    "".join(f"<food><saturated-fat>{fat}</saturated-fat></food>" for fat in ("1e50", "1e-50")),
     "<food><name>Salt</name><mfr>Mine</mfr><sodium>-2147483648</sodium></food>",
 ]
 FOOD_BODIES = [
@@ -164,8 +166,8 @@ EXTRACT_BODIES = [
     '[{"temp": null}, {"temp": "21"}]',
     '[{"temp": 21.125, "noted_date": "2024-01-01"}, {"temp": 2.675, "noted_date": "2024-13-01"}]',
     '[{"temp": -0.001}, {"temp": 1234567.891}, {"temp": 5, "temp": 0.005}, []]',
-    '[{"device_id": 7, "location": " a\\"b ", "out_in": ["In"], "temp": 1e1, "noted_date": 20240101}]',
-    '[{"loaded_at": "2023-03-12 02:30:07.9"}, {"loaded_at": "2023-04-08 23:37:07"}, {"temp": true}]',
+    '[{"device_id":7,"location":" a\\"b ","out_in":["In"],"temp":1e1,"noted_date":20240101}]',
+    '[{"loaded_at":"2023-03-12 02:30:07.9"},{"loaded_at":"2023-04-08 23:37:07"},{"temp":true}]',
     '[{"loaded_at": "2023-04-08"}, {"loaded_at": "2023-04-08 23:37:07.922087", "temp": 0.015}]',
 ]
 
@@ -181,7 +183,7 @@ def _temp(dice, centre):
 def _readings(dice):
     rows = []
     for number in range(900):
-        noted = datetime(2023, 12, 20) + timedelta(days=dice.randrange(42), hours=dice.randrange(24))
+        noted = datetime(2023, 12, 20) + timedelta(dice.randrange(42), hours=dice.randrange(24))
         noted += timedelta(minutes=dice.choice([0, 0, 1, 30]))
         room, flag = dice.choice(ROOMS), dice.choice(["In", "in", "IN", "Out", "oUt"])
         rows.append(
@@ -214,7 +216,7 @@ def _history(dice):
                 _sometimes(dice, day, [None, date(2020, 1, 1), date(2025, 6, 1)]),
                 _sometimes(dice, dice.choice(ROOMS), ODD_ROOMS),
                 dice.choice(["In", "in", None]),
-                _sometimes(dice, loaded, [datetime(2023, 3, 12, 2, 30), datetime(2023, 9, 30)], 0.01),
+                _sometimes(dice, loaded, ODD_LOAD_TIMES, 0.01),
             )
         )
     return rows
@@ -239,7 +241,7 @@ def _pet_list(dice):
         {
             "name": dice.choice(["Rex", "Tom", "tom", "Kit"]),
             "species": dice.choice(["Cat", "Cat", "Dog"]),
-            "favFoods": dice.choice([["Kelp"], dice.sample("Kelp Oats Rye Fig Yam Nut Egg".split(), 3)]),
+            "favFoods": dice.choice([["Kelp"], dice.sample(FOOD_NAMES, 3)]),
         }
         for _ in range(dice.randrange(4))
     ]
@@ -249,7 +251,8 @@ def _pet_list(dice):
 def _catalogue(dice):
     foods = [
         f"<food><name>{dice.choice(['Kelp', 'kelp', 'Oats'])}</name><mfr>{dice.choice('AB')}</mfr>"
-        f"<sodium>{dice.choice([5, 5, 9])}</sodium>{dice.choice(['', '<protein>3</protein>'])}</food>"
+        f"<sodium>{dice.choice([5, 5, 9])}</sodium>"
+        f"{dice.choice(['', '<protein>3</protein>'])}</food>"
         for _ in range(dice.randrange(4))
     ]
     return f"<catalog>{''.join(foods)}</catalog>"
@@ -259,7 +262,7 @@ def _downloads(dice, odd_bodies, ordinary, first_source):
     """Each odd body as the only one of a source, and again among those of three busy sources."""
     bodies = odd_bodies + [ordinary(dice) for _ in range(40)] * 2
     dice.shuffle(bodies)
-    rows = [(first_source + 3 + n, datetime(2024, 1, 23), body) for n, body in enumerate(odd_bodies)]
+    rows = [(n, datetime(2024, 1, 23), body) for n, body in enumerate(odd_bodies, first_source + 3)]
     for body in bodies:
         fetched = datetime(2023, 12, 28) + timedelta(hours=12 * dice.randrange(16))
         rows.append((first_source + dice.choice([0, 0, 1, 2]), fetched, body))

@@ -166,13 +166,13 @@ def changes(documents):
         before, previous = {}, None
         for document in snapshots:
             now = {
-                pet["name"]: dump([pet.get(k) for k in ("species", "favFoods", "birthYear", "photo")])
+                pet["name"]: dump([*map(pet.get, ("species", "favFoods", "birthYear", "photo"))])
                 for _, _, pet in objects([document])
                 if isinstance(pet.get("name"), str)
             }
             for name in now.keys() | before.keys():
                 if now.get(name) != before.get(name):
-                    kind = "removed" if name not in now else "changed" if name in before else "added"
+                    kind = ("changed" if name in before else "added") if name in now else "removed"
                     yield document["doc_id"], name, source, document["fetched_at"], previous, kind
             before, previous = now, document["doc_id"]
 
@@ -201,9 +201,9 @@ def payload_rows(payload):
         if elements is not None and not isinstance(elements, list):
             return []
         for pos, element in enumerate(elements or []):
-            keys = ("id", "room_id/id", "out/in", "noted_date", "temp" if is_reading else "avg_temp")
+            keys = "id", "room_id/id", "out/in", "noted_date", "temp" if is_reading else "avg_temp"
             *texts, day, temp = (text(member(element, key)) for key in keys)
-            if (day is None) != (iso_date(day) is None) or (temp is None) != (decimal(temp) is None):
+            if [day, temp].count(None) != [iso_date(day), decimal(temp)].count(None):
                 return []
             device, room, flag = texts if is_reading else [None] * 3
             values = device, decimal(temp), iso_date(day), room, flag

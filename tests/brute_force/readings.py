@@ -62,7 +62,8 @@ def clipped_rooms(readings):
 
 
 def usable_history(history):
-    return [r for r in history if r["location"] is not None and r["noted_date"] and finite(r["temp"])]
+    placed = [r for r in history if r["location"] is not None and r["noted_date"]]
+    return [r for r in placed if finite(r["temp"])]
 
 
 def adjusted_days(history):

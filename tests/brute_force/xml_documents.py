@@ -69,7 +69,8 @@ def _failure(food, tag):
         return "blank", None
     if not (is_integer if is_whole else is_decimal)(content):
         return "not_a_number", content
-    return ("out_of_range", content) if (integer if is_whole else _single)(content) is None else None
+    value = integer(content) if is_whole else _single(content)
+    return ("out_of_range", content) if value is None else None
 
 
 def cast_failures(documents):

@@ -30,7 +30,10 @@ def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[Sequence
 
 
 def evaluate(
-    spark: SparkSession, function: Callable[[Column], Column], values: Sequence, dtype: str = "string"
+    spark: SparkSession,
+    function: Callable[[Column], Column],
+    values: Sequence,
+    dtype: str = "string",
 ) -> list:
     """Apply a column function to each of the values, keeping their order."""
     inputs = frame(spark, f"value {dtype}", [(value,) for value in values])

@@ -45,7 +45,8 @@ def on_day(day):
 
 
 def documents(spark, bodies_by_day):
-    return frame(spark, DOCUMENTS, [(day, 1, on_day(day), body) for day, body in bodies_by_day.items()])
+    rows = [(day, 1, on_day(day), body) for day, body in bodies_by_day.items()]
+    return frame(spark, DOCUMENTS, rows)
 
 
 @pytest.mark.parametrize(("load", "reasons"), REJECTED)
@@ -83,7 +84,7 @@ def test_a_late_catalogue_splits_a_version(spark, warehouse):
     late_and_repeated = {2: catalogue(Kelp=9), 3: on_time[3]}
     merge_food_versions(documents(spark, late_and_repeated), warehouse, "late")
     assert_rows(
-        warehouse[FOOD_VERSIONS].read().select("name", "version_no", "sodium", "valid_from", "valid_to"),
+        warehouse[FOOD_VERSIONS].read().drop("source_id", "carb", "fiber", "protein"),
         [
             ("Kelp", 1, 5, on_day(1), on_day(2)),
             ("Kelp", 2, 9, on_day(2), on_day(3)),

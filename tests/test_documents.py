@@ -27,7 +27,7 @@ def test_a_document_must_be_well_formed_as_a_whole(spark):
 def test_equal_values_are_written_the_same_way(spark):
     spellings = {
         '{ "b": 1, "a": 2,\n"b": 3 }': '{"a":2,"b":3}',
-        "[1.50, 2.0, 1e3, 25E-1, 1e-7, 1e21, -0]": "[1.5,2,1000,2.5,0.0000001," + "1" + "0" * 21 + ",0]",
+        "[1.50, 2.0, 1e3, 25E-1, 1e-7, 1e21, -0]": f"[1.5,2,1000,2.5,0.0000001,{10**21},0]",
         r'["é\/", "1e3,", "\"1e3]", 1e1]': r'["é/","1e3,","\"1e3]",10]',
     }
     assert evaluate(spark, normalise, list(spellings)) == list(spellings.values())

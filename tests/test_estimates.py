@@ -52,7 +52,8 @@ def test_monthly_quantiles_from_daily_sketches_are_close(spark, data_dir):
     expected = [(month, pct, len(months[month])) for month in months for pct in (5, 50, 95)]
     assert_rows([row[:3] for row in rows], expected)
     for row in rows:
-        assert_rank_within([r["temp"] for r in months[row.month_start]], row.temp, row.pct / 100, 0.02)
+        temps = [reading["temp"] for reading in months[row.month_start]]
+        assert_rank_within(temps, row.temp, row.pct / 100, 0.02)
 
 
 def test_distinct_counts_are_close(spark, data_dir):
@@ -94,7 +95,8 @@ def test_rooms_are_clustered_about_as_well_as_by_many_random_starts(spark, data_
     if rows:
         medians = np.array([row[1:5] for row in rows])
         shapes = medians - medians.mean(axis=1, keepdims=True)
-        labels, k = np.array([row.cluster_id for row in rows]), min(4, len(np.unique(shapes, axis=0)))
+        labels = np.array([row.cluster_id for row in rows])
+        k = min(4, len(np.unique(shapes, axis=0)))
         assert set(labels) == set(range(k))
         centres = np.array([shapes[labels == label].mean(axis=0) for label in labels])
         distances = np.linalg.norm(shapes - centres, axis=1)
@@ -106,7 +108,8 @@ def test_clusters_from_a_coarse_grid_are_good_and_do_not_depend_on_partitioning(
     dice = random.Random(2)
     points = [(dice.gauss(n % 3 * 3, 1), dice.gauss(0, 1)) for n in range(1500)] + [(900.0, 900.0)]
     df = frame(spark, "x double, y double", points)
-    runs = [sorted(kmeans(df.repartition(n), ["x", "y"], 4, max_cells=40).collect()) for n in (1, 5)]
+    clusterings = (kmeans(df.repartition(n), ["x", "y"], 4, max_cells=40) for n in (1, 5))
+    runs = [sorted(clustering.collect()) for clustering in clusterings]
     assert [row.cluster_id for row in runs[0]] == [row.cluster_id for row in runs[1]]
     cost = sum(row.distance**2 for row in runs[0])
     assert cost <= 1.05 * best_of_random_starts(np.array(points), 4)
@@ -142,7 +145,8 @@ def test_every_unflagged_and_held_out_reading_is_classified(spark, data_dir):
 def test_the_classifier_beats_the_best_threshold_without_seeing_held_out_flags(spark, sample_dir):
     training, others = flag_examples(sample_dir)
     ordered = sorted(example[3:] for example in training)
-    threshold = ordered[np.cumsum([1 if label == "out" else -1 for _, label in ordered]).argmax()][0]
+    gains = np.cumsum([1 if label == "out" else -1 for _, label in ordered])
+    threshold, _ = ordered[gains.argmax()]
     to_beat = mean((temp > threshold) == (label == "in") for *_, temp, label in others if label)
 
     raw = read_table(spark, sample_dir, "sensor_readings")
@@ -179,5 +183,6 @@ def test_the_forecast_beats_yesterdays_mean_without_looking_ahead(spark, sample_
 
     heat_wave = F.col("temp") + F.when(F.col("noted_date") >= turn, 30).otherwise(0)
     changed = forecast_daily_means(history.withColumn("temp", heat_wave), *JANUARY)
-    before, after = (f.rows.where(F.col("noted_date") <= turn).drop("actual") for f in (forecast, changed))
+    up_to_the_turn = F.col("noted_date") <= turn
+    before, after = (run.rows.where(up_to_the_turn).drop("actual") for run in (forecast, changed))
     assert_rows(after, before.collect())

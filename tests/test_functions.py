@@ -1,4 +1,4 @@
-"""Column functions for numbers, dates, text and CSV. The broken inputs are made up for the tests."""
+"""Column functions for numbers, dates, text and CSV. Broken inputs are made up for the tests."""
 
 import math
 from datetime import date, datetime

@@ -19,12 +19,16 @@ def night(day):
 
 def history(spark, *rows):
     """Stored readings of one room from (temp, noted_date, day of loading)."""
-    full = [(n, "d", temp, day, "Hall", "In", night(loaded)) for n, (temp, day, loaded) in enumerate(rows)]
+    full = [
+        (id_, "d", temp, day, "Hall", "In", night(loaded))
+        for id_, (temp, day, loaded) in enumerate(rows)
+    ]
     return frame(spark, READING_HISTORY, full)
 
 
 def test_an_older_version_of_a_reading_never_replaces_a_newer_one(spark, warehouse):
-    older, newer = (("a", "Hall", "x", temp, "In", night(day)) for temp, day in [(30.0, 1), (20.0, 2)])
+    older = ("a", "Hall", "x", 30.0, "In", night(1))
+    newer = ("a", "Hall", "x", 20.0, "In", datetime(2024, 7, 1))
     nameless = (None, *older[1:])
     for delivery_id, rows in [("2", [newer]), ("1", [older, nameless]), ("1", [older, nameless])]:
         delivery = frame(spark, SENSOR_READINGS, rows)
@@ -36,9 +40,10 @@ def test_an_older_version_of_a_reading_never_replaces_a_newer_one(spark, warehou
 
 def test_unmatched_edits_are_quarantined_and_edits_can_be_applied_twice(spark, warehouse):
     targets = [(0, None), (1, True), (1, False), (99, None), (None, None)]
-    rows = [(n, id_, night(n + 1), None, 25.0, withdrawn) for n, (id_, withdrawn) in enumerate(targets)]
+    rows = [(n, id_, night(n + 1), None, 25.0, gone) for n, (id_, gone) in enumerate(targets)]
     edits = frame(spark, READING_CORRECTIONS, rows)
-    incremental.apply_corrections(history(spark, *[(20.0, MAY, 1)] * 2), edits, warehouse, LOADED_AT)
+    stored = history(spark, (20.0, MAY, 1), (20.0, MAY, 1))
+    incremental.apply_corrections(stored, edits, warehouse, LOADED_AT)
 
     corrected = warehouse[incremental.READINGS_CORRECTED].read()
     assert_rows(corrected, [(0, "d", 25.0, MAY, "Hall", "In", night(1), 1)])

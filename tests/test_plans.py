@@ -93,5 +93,6 @@ def test_a_lookup_is_broadcast_only_if_measured_small(spark):
 
 def test_only_small_inputs_are_shuffled_to_fill_the_cores(spark):
     small, large = spark.range(0, 10**5, numPartitions=1), spark.range(10**12)
-    assert spread(small, "id").rdd.getNumPartitions() == min(spark.sparkContext.defaultParallelism, 48)
+    cores = spark.sparkContext.defaultParallelism
+    assert spread(small, "id", bytes_per_task=8).rdd.getNumPartitions() == cores
     assert spread(large, "id") is large

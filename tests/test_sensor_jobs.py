@@ -61,7 +61,8 @@ def files(spark, *bodies):
 
 
 def readings(spark, *ids, day=1):
-    return frame(spark, RAW_READING, [(id_, "Hall", f"{day}-3-2024 8:00", 21.0, "In") for id_ in ids])
+    rows = [(id_, "Hall", f"{day}-3-2024 8:00", 21.0, "In") for id_ in ids]
+    return frame(spark, RAW_READING, rows)
 
 
 @pytest.fixture(scope="module")
@@ -80,7 +81,8 @@ def test_days_are_ranked_by_the_trimmed_indoor_mean(refreshed):
 
 def test_the_full_report_previews_undated_readings_first(refreshed):
     report = store_report(refreshed, march(9))
-    assert [row.device_id for row in report.preview.collect()] == ["r11", "r05", "r06", "r04", "r02"]
+    previewed = [row.device_id for row in report.preview.collect()]
+    assert previewed == ["r11", "r05", "r06", "r04", "r02"]
     assert report.headline() == "6 readings on 3 days, mean 23.17, minimum 20.00, maximum 27.00"
 
 
@@ -95,7 +97,7 @@ def test_the_recent_report_includes_the_cutoff_day_and_is_stored_once(refreshed)
 def test_a_report_without_temperatures_has_no_statistics(refreshed):
     report = history_report(read_clean_readings(refreshed).drop("temp"))
     assert report.headline() == "6 readings"
-    assert report.table().columns[-2:] == ["loaded_at", "n_rows"]
+    assert report.table().first()[-5:] == (6, None, None, None, None)
 
 
 def test_missing_input_gives_no_report(spark, warehouse, tmp_path):
@@ -136,7 +138,8 @@ def test_a_stopped_refresh_blocks_reports_until_it_is_run_again(spark, warehouse
         store_report(warehouse, march(9))
 
     refresh_sensor_tables(readings(spark, "new", day=5), warehouse, LOADED_AT)
-    assert_rows(warehouse[READINGS_CLEAN].read(), [(1, "new", 21.0, march(5), "Hall", "In", LOADED_AT)])
+    only_the_new = [(1, "new", 21.0, march(5), "Hall", "In", LOADED_AT)]
+    assert_rows(warehouse[READINGS_CLEAN].read(), only_the_new)
     assert store_report(warehouse, march(9)).summary["n_rows"] == 1
 
 
@@ -171,7 +174,8 @@ def test_a_typed_load_quarantines_misfits_or_refuses_them_when_strict(spark, war
 
 
 def test_appended_readings_carry_the_time_of_their_load(spark, warehouse):
-    row, times = (1, "a", 21.0, march(1), "Hall", "In"), [datetime(2024, 4, 1), datetime(2024, 4, 2)]
+    row = (1, "a", 21.0, march(1), "Hall", "In")
+    times = [datetime(2024, 4, 1), datetime(2024, 4, 2)]
     for time in times:
         append_readings(frame(spark, READING_HISTORY, [(*row, LOADED_AT)]), warehouse, time)
     assert_rows(warehouse[READING_LOG].read(), [(*row, time) for time in times])
