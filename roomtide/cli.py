@@ -7,9 +7,8 @@ from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from roomtide.functions.dates import utc_now
+from roomtide.functions.dates import end_of_day, utc_now
 from roomtide.plans import nightly
 from roomtide.plans.feeds import LOAD_BY_FORMAT, download_and_load
 from roomtide.plans.reading_loads import refresh_from_csv
@@ -21,7 +20,7 @@ from roomtide.sources.files import read_documents
 from roomtide.sources.tables import read_table, table_path
 from roomtide.storage.database import DatabaseTable
 from roomtide.storage.warehouse import Warehouse
-from roomtide.streaming import daily, ingest, rooms
+from roomtide.streaming import closing, daily, ingest, rooms
 from roomtide.streaming.runner import read_landed_rows
 
 log = logging.getLogger(__name__)
@@ -36,7 +35,7 @@ STREAMS = {
     "room-state": ("sensor_readings", rooms.maintain_room_state),
     "room-hours": ("sensor_readings", rooms.maintain_room_hours),
     "daily-stats": ("reading_history", daily.maintain_daily_stats),
-    "timely-stats": ("reading_history", daily.maintain_timely_stats),
+    "timely-stats": ("reading_history", closing.maintain_timely_stats),
     "extreme-days": ("reading_history", daily.maintain_extreme_days),
 }
 
@@ -63,8 +62,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
         print(refresh_from_csv(read_documents(spark, args.files, "file_id"), warehouse, loaded_at))
         return
     load = LOAD_BY_FORMAT[args.format]
-    documents = read_documents(spark, args.files).withColumn("source_id", F.lit(None).cast("long"))
-    load(documents, warehouse, loaded_at)
+    load(read_documents(spark, args.files), warehouse, loaded_at)
     _show(load.audit(warehouse))
 
 
@@ -72,7 +70,7 @@ def _download(spark: SparkSession, args: argparse.Namespace) -> None:
     """Download every feed source and append its pets or foods."""
     sources = read_table(spark, args.input, "feed_sources")
     warehouse = Warehouse(spark, args.output)
-    loaded_at, load_id = nightly.load_time(args.run_date), f"download-{args.run_date}"
+    loaded_at, load_id = end_of_day(args.run_date), f"download-{args.run_date}"
     outcomes = download_and_load(sources, warehouse, loaded_at, load_id)
     _show(outcomes.groupBy("doc_format", "outcome").count())
 
@@ -102,9 +100,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     if job is ingest.clean_readings:
         options["history"] = read_table(spark, args.input, "reading_history")
     landed = read_landed_rows(spark, table_path(args.input, name), INPUT_TABLES[name])
-    started = job(landed, **options)
-    for query in started if isinstance(started, list) else [started]:
-        query.awaitTermination()
+    job(landed, **options).awaitTermination()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:

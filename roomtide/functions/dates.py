@@ -1,6 +1,6 @@
 """Zoneless dates and times. Nothing here consults the session's time zone."""
 
-from datetime import date, datetime, timedelta, timezone
+from datetime import date, datetime, time, timedelta, timezone
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -58,6 +58,11 @@ def utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
+def end_of_day(day: date) -> datetime:
+    """The midnight that ends a day."""
+    return datetime.combine(day + timedelta(days=1), time.min)
+
+
 def days_before(days: int, as_of: date | None = None) -> date:
     """The date ``days`` days before ``as_of``, which defaults to today in UTC."""
     return (as_of or utc_now().date()) - timedelta(days=days)

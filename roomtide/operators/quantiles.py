@@ -206,17 +206,18 @@ def _zoomed_quantiles(
 
 def _by_group_size(
     df: DataFrame, keys: Sequence[str], col: str, probs: dict[str, float], max_sorted_group: int
-) -> tuple[DataFrame, DataFrame, DataFrame | None]:
-    """The finite values, the quantiles of the small groups, and those of any large ones."""
+) -> tuple[DataFrame, DataFrame | None, DataFrame | None]:
+    """The quantiles of the small groups, and the quantiles and values of any large ones."""
     fractions = dict(zip(probs, _fractions(list(probs.values()))))
     values = df.where(is_finite(col)).select(*keys, F.col(col).cast("double").alias("value"))
     sizes = values.groupBy(*keys).agg(*_cell_summary())
     large = checkpointed(sizes.where(F.col("size") > max_sorted_group))
     large_keys = measured(large.select(*keys))
     if large_keys is None:
-        return values, _sorted_quantiles(values, keys, fractions), None
+        return _sorted_quantiles(values, keys, fractions), None, None
     small = _sorted_quantiles(lookup_join(values, large_keys, keys, "left_anti"), keys, fractions)
-    return values, small, _zoomed_quantiles(values, large, keys, fractions)
+    large_values = checkpointed(lookup_join(values, large_keys, keys, "left_semi"))
+    return small, _zoomed_quantiles(large_values, large, keys, fractions), large_values
 
 
 def grouped_quantiles(
@@ -231,7 +232,7 @@ def grouped_quantiles(
     There may be any number of groups of any size. They are counted first, and no task holds more
     than ``max_sorted_group`` values of one of them.
     """
-    _, small, large = _by_group_size(df, keys, col, probs, max_sorted_group)
+    small, large, _ = _by_group_size(df, keys, col, probs, max_sorted_group)
     small = small.drop("ordered")
     return small if large is None else small.unionByName(large)
 
@@ -247,8 +248,8 @@ def beside_group_quantiles(
 
     Small groups are unpacked where they were sorted. Only the few large ones need a join.
     """
-    values, small, large = _by_group_size(df, keys, col, probs, max_sorted_group)
+    small, large, large_values = _by_group_size(df, keys, col, probs, max_sorted_group)
     small = small.withColumn("value", F.explode("ordered")).drop("ordered")
     if large is None:
         return small
-    return small.unionByName(lookup_join(values, measured(large), keys, "inner"))
+    return small.unionByName(lookup_join(large_values, measured(large), keys, "inner"))

@@ -43,10 +43,10 @@ def download_and_load(
     """Append what every source serves to ``pets`` or ``foods``, and tell how each one fared.
 
     ``outcome`` is ``download_failed``, ``rejected`` or ``loaded``, and ``n_rows`` counts the rows
-    that this load stored. A download is known by its source and load, so it has no ``doc_id``.
+    that this load stored.
     """
     downloads = download_sources(sources, warehouse, load_id, downloader)
-    served = downloads.where(F.col("error").isNull()).withColumn("doc_id", F.lit(None).cast("long"))
+    served = downloads.where(F.col("error").isNull())
 
     traces = []
     for doc_format, load in LOAD_BY_FORMAT.items():

@@ -12,6 +12,7 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roomtide.functions.dates import end_of_day
 from roomtide.operators.filters import RECENT_DAYS
 from roomtide.operators.stats import audit_row_counts
 from roomtide.plans.foods import FOODS, load_foods
@@ -30,11 +31,6 @@ RETRIES = 1
 RETRY_DELAY = timedelta(minutes=5)
 
 
-def load_time(run_date: date) -> datetime:
-    """The midnight that ends a run date. Reruns stamp their rows with the same time."""
-    return datetime.combine(run_date + timedelta(days=1), datetime.min.time())
-
-
 @dataclass(frozen=True)
 class Run:
     """What a job needs to know about the night it works for."""
@@ -45,8 +41,8 @@ class Run:
 
     @property
     def loaded_at(self) -> datetime:
-        """The one load time of all tables written tonight."""
-        return load_time(self.run_date)
+        """The one load time of all tables written tonight, the same for every attempt."""
+        return end_of_day(self.run_date)
 
     @property
     def load_id(self) -> str:

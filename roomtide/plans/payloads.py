@@ -155,7 +155,7 @@ def extract_reports(extracts: DataFrame) -> DataFrame:
         .when(F.forall("elements.temp", F.isnull), "no_temp")
         .otherwise("ok")
     )
-    judged = compute_once(
+    checked = compute_once(
         with_json_array(spread(extracts, "extract_id"), "body", None, element),
         status=status,
         temps=F.array_compact(F.transform("elements.temp", json_number)),
@@ -170,4 +170,4 @@ def extract_reports(extracts: DataFrame) -> DataFrame:
     }.items():
         figures[name] = F.coalesce(format_fixed(value), F.lit("nan"))
     if_ok = {name: F.when(F.col("status") == "ok", value) for name, value in figures.items()}
-    return judged.select("extract_id", "status", *named(n_rows=n_rows, **if_ok))
+    return checked.select("extract_id", "status", *named(n_rows=n_rows, **if_ok))

@@ -2,13 +2,12 @@
 
 from datetime import date
 
-from roomtide.functions.dates import days_before
+from roomtide.functions.dates import days_before, end_of_day
 from roomtide.operators.filters import RECENT_DAYS
-from roomtide.plans.nightly import load_time
 
 # A fixed "today" makes results repeatable. Queries that depend on it also take a ``run_date``.
 RUN_DATE = date(2024, 1, 30)
-LOADED_AT = load_time(RUN_DATE)
+LOADED_AT = end_of_day(RUN_DATE)
 RECENT_FROM = days_before(RECENT_DAYS, RUN_DATE)
 
 

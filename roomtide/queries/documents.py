@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from roomtide.analytics import deliveries, nutrition, pets
+from roomtide.functions.dates import end_of_day
 from roomtide.functions.xml import xml_to_json
 from roomtide.operators.filters import filter_time_range
 from roomtide.operators.shaping import spread, union_labelled
@@ -17,7 +18,6 @@ from roomtide.plans.foods import (
     load_foods,
     merge_food_versions,
 )
-from roomtide.plans.nightly import load_time
 from roomtide.plans.pets import PETS, PETS_CURRENT, PETS_KEY, load_pets, upsert_pets, validate_pets
 from roomtide.queries.common import RECENT_FROM, RUN_DATE
 from roomtide.sources.tables import read_table
@@ -40,7 +40,7 @@ def pets_json_load(
 ) -> DataFrame:
     """Append the pets of every good JSON document to the pets table, and return that table."""
     warehouse = Warehouse(spark, output_dir)
-    load_pets(read_table(spark, data_dir, "pet_documents"), warehouse, load_time(run_date))
+    load_pets(read_table(spark, data_dir, "pet_documents"), warehouse, end_of_day(run_date))
     return warehouse[PETS].read().drop("source_id")
 
 
@@ -49,7 +49,7 @@ def foods_xml_load(
 ) -> DataFrame:
     """Append the foods of every good XML catalogue to the foods table, and return that table."""
     warehouse = Warehouse(spark, output_dir)
-    load_foods(read_table(spark, data_dir, "food_documents"), warehouse, load_time(run_date))
+    load_foods(read_table(spark, data_dir, "food_documents"), warehouse, end_of_day(run_date))
     return warehouse[FOODS].read().drop("source_id")
 
 
@@ -168,7 +168,7 @@ def split_load_payloads(
     """Route the three arrays of each load payload to three typed tables, and return all three."""
     warehouse = Warehouse(spark, output_dir)
     received = read_table(spark, data_dir, "load_payloads")
-    payloads.load_payloads(received, warehouse, load_time(run_date))
+    payloads.load_payloads(received, warehouse, end_of_day(run_date))
     log.info("payload tables hold %s", dict(payloads.load_payloads.audit(warehouse).collect()))
     sections = {
         section: warehouse[table].read().withColumnRenamed("avg_temp", "temp")
@@ -190,7 +190,7 @@ def decode_extract_payloads(
     """Decode extracts back into typed readings, quarantining bodies that are no JSON array."""
     warehouse = Warehouse(spark, output_dir)
     extracts = read_table(spark, data_dir, "extract_payloads")
-    payloads.load_extracts(extracts, warehouse, load_time(run_date))
+    payloads.load_extracts(extracts, warehouse, end_of_day(run_date))
     decoded = warehouse[payloads.EXTRACTED_READINGS].read()
     return decoded.drop("loaded_at").withColumnRenamed("first_loaded_at", "loaded_at")
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from roomtide.analytics import arrivals, timelines, trimming
-from roomtide.plans.nightly import load_time
+from roomtide.functions.dates import end_of_day
 from roomtide.queries.common import (
     BOUNDS_SQL,
     CLEANING_SQL,
@@ -123,14 +123,14 @@ REFRESH_CHANGE_SET_SQL = f"""{CLEANING_SQL},
 earlier AS (
     SELECT {BOUNDS_SQL}
     FROM (SELECT {SORTED_TEMPS_SQL} FROM indoor WHERE landed_at < DATE '{LAST_REFRESH}')),
-judged AS (
+checked AS (
     SELECT indoor.*, landed_at < DATE '{LAST_REFRESH}' AS was_there,
         was_there AND temp BETWEEN earlier.low AND earlier.high AS was_kept,
         temp BETWEEN bounds.low AND bounds.high AS is_kept
     FROM indoor, earlier, bounds)
 SELECT id, room_id, noted_date, temp, landed_at,
     CASE WHEN was_kept THEN 'dropped' WHEN was_there THEN 'admitted' ELSE 'new' END AS change_kind
-FROM judged WHERE was_kept <> is_kept"""
+FROM checked WHERE was_kept <> is_kept"""
 
 
 def indoor_outdoor_asof(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +151,7 @@ ASOF LEFT JOIN outdoor o ON i.room_id = o.room_id AND i.noted_at >= o.noted_at""
 
 def room_outages(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The periods in which a room logged nothing for more than a day."""
-    return timelines.outages(read_table(spark, data_dir, "sensor_readings"), load_time(run_date))
+    return timelines.outages(read_table(spark, data_dir, "sensor_readings"), end_of_day(run_date))
 
 
 ROOM_OUTAGES_SQL = f"""{CLEANING_SQL}

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.analytics import deliveries
-from roomtide.functions.dates import days_before
+from roomtide.functions.dates import days_before, end_of_day
 from roomtide.operators.filters import RECENT_DAYS
 from roomtide.operators.shaping import union_labelled
 from roomtide.operators.stats import summary_stats
-from roomtide.plans.nightly import load_time
 from roomtide.plans.reading_loads import load_typed_readings, number_new_readings, refresh_from_csv
 from roomtide.plans.sensor_refresh import (
     OVERLONG_READINGS,
@@ -31,7 +30,7 @@ def sensor_table_refresh(
     """Run the daily sensor job on the landed readings; return all that its three tables hold."""
     warehouse = Warehouse(spark, output_dir)
     readings = read_table(spark, data_dir, "sensor_readings")
-    refresh_sensor_tables(readings, warehouse, load_time(run_date))
+    refresh_sensor_tables(readings, warehouse, end_of_day(run_date))
     stored = {
         table.name: warehouse[table].read().withColumnRenamed("avg_temp", "temp")
         for table in SENSOR_TABLES
@@ -45,7 +44,7 @@ def sensor_csv_refresh(
     """Run the daily sensor job on the landed CSV files; return the stored day rankings."""
     warehouse = Warehouse(spark, output_dir)
     files = read_table(spark, data_dir, "sensor_files")
-    row_counts = refresh_from_csv(files, warehouse, load_time(run_date))
+    row_counts = refresh_from_csv(files, warehouse, end_of_day(run_date))
     n_kept = row_counts[READINGS_CLEAN.name] + row_counts[OVERLONG_READINGS.name]
     rankings = {kind: warehouse[table].read() for kind, table in RANKINGS.items()}
     return union_labelled(rankings, "kind").select(
@@ -63,7 +62,7 @@ def refresh_then_report(
     """Refresh the sensor tables and, once that has succeeded, summarise what they now hold."""
     warehouse = Warehouse(spark, output_dir)
     readings = read_table(spark, data_dir, "sensor_readings")
-    refresh_sensor_tables(readings, warehouse, load_time(run_date))
+    refresh_sensor_tables(readings, warehouse, end_of_day(run_date))
     scopes = {"full": None, "recent": days_before(RECENT_DAYS, run_date)}
     summaries = {
         scope: summary_stats(read_clean_readings(warehouse, since))
@@ -89,11 +88,11 @@ def readings_schema_quarantine(
     """Store the raw readings that fit the typed table, quarantine the rest, and tell which."""
     readings = read_table(spark, data_dir, "sensor_readings")
     warehouse = Warehouse(spark, output_dir)
-    return load_typed_readings(readings, warehouse, load_time(run_date), strict=strict)
+    return load_typed_readings(readings, warehouse, end_of_day(run_date), strict=strict)
 
 
 READINGS_SCHEMA_QUARANTINE_SQL = f"""{CLEANING_SQL},
-judged AS (
+checked AS (
     SELECT *, length(rtrim(id, ' ')) > 100 AS long_id,
         length(rtrim(room_id, ' ')) > 255 AS long_room,
         length(rtrim(out_in, ' ')) > 10 AS long_flag,
@@ -105,7 +104,7 @@ SELECT if(long_id, id, left(id, 100)) AS device_id, if(isfinite(temp), temp, NUL
     noted_day AS noted_date, if(long_room, room_id, left(room_id, 255)) AS location,
     if(long_flag, out_in, left(out_in, 10)) AS out_in,
     failed_columns IS NULL AS accepted, failed_columns
-FROM judged"""
+FROM checked"""
 
 
 def assign_reading_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -119,8 +119,7 @@ class StoredTable:
         folder_col = self._layout(ByPeriod, ByHash).field.name
         merge_id = merge_id or uuid4().hex
         self.ensure()
-        self._finish_stopped_merges()
-        if self._merges("applied").get(merge_id) is not None:
+        if self.has_merged(merge_id):
             return
 
         stored = self._read_files(self.folder)
@@ -140,6 +139,11 @@ class StoredTable:
         self._publish(stage.name)
         stage.discard()
 
+    def has_merged(self, merge_id: str) -> bool:
+        """Whether that merge has been applied, once any that stopped halfway are completed."""
+        self._finish_stopped_merges()
+        return self._merges("applied").get(merge_id) is not None
+
     def register(self, catalog_name: str) -> None:
         """Expose the table in the session's catalog, or bring the catalog up to date."""
         self.ensure()

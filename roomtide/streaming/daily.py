@@ -6,59 +6,62 @@ writing a batch a second time does no harm.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roomtide.functions.columns import named
 from roomtide.functions.dates import days_before
 from roomtide.operators.filters import RECENT_DAYS
 from roomtide.operators.ranking import TOP_DAYS, extreme_days
 from roomtide.operators.shaping import union_labelled
-from roomtide.operators.stats import TALLY, daily_mean, figures, summarise_days, tally
-from roomtide.schemas import BIGINT, DATE, DOUBLE, INT, READING_HISTORY, TEXT, columns
-from roomtide.storage.tables import ByLoad, ByPeriod, Table
+from roomtide.operators.stats import TALLY, daily_mean, summarise_days, tally
+from roomtide.schemas import BIGINT, DATE, DOUBLE, INT, columns
+from roomtide.storage.tables import ByPeriod, Table
 from roomtide.storage.warehouse import Warehouse
 from roomtide.streaming.runner import start
 
-_DAY_TALLY = columns(columns(noted_date=DATE), TALLY)
 _RANKED_DAY = columns(day_rank=INT, noted_date=DATE, avg_temp=DOUBLE, n_readings=BIGINT)
 
-DAILY_STATS = Table("daily_stats", _DAY_TALLY, ByPeriod("noted_date"))
-TIMELY_STATS = Table("timely_daily_stats", _DAY_TALLY, ByPeriod("noted_date"))
-UNTIMELY_READINGS = Table("untimely_readings", columns(READING_HISTORY, reason=TEXT), ByLoad())
+DAILY_STATS = Table("daily_stats", columns(columns(noted_date=DATE), TALLY), ByPeriod("noted_date"))
 LIVE_RANKINGS = {kind: Table(f"live_{kind}_days", _RANKED_DAY) for kind in ("hottest", "coldest")}
 
-# A day takes readings for this many days after it, and is then closed.
-CLOSE_AFTER_DAYS = 8
-
 _SECONDS_PER_DAY = 24 * 60 * 60
 # Only tallies per day are shuffled, and every state partition costs a file per batch.
 _SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
 
-def _upsert_days(
-    tallies: DataFrame, warehouse: Warehouse, table: Table, every: str | None
-) -> StreamingQuery:
-    def replace_days(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return stored.join(changed, "noted_date", "left_anti").unionByName(changed)
-
-    def write(changed: DataFrame, batch_id: str) -> None:
-        warehouse[table].merge(changed, replace_days, batch_id)
-
-    warehouse[table].ensure()
-    return start(tallies, warehouse, table.name, write, every, "update", _SMALL_STATE)
+def _replace_days(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    return stored.join(changed, "noted_date", "left_anti").unionByName(changed)
 
 
 def maintain_daily_stats(
-    readings: DataFrame, warehouse: Warehouse, every: str | None = None
+    readings: DataFrame,
+    warehouse: Warehouse,
+    watermark_days: int | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep ``daily_stats`` current, writing only the days that a batch changes.
 
-    There is no watermark: one far-future date would advance it and make good readings late.
+    With ``watermark_days``, days that much older than the newest date leave the state and take no
+    more readings. It is off by default: one far-future date would make all good readings late.
     """
+
+    def write(changed: DataFrame, batch_id: str) -> None:
+        warehouse[DAILY_STATS].merge(changed, _replace_days, batch_id)
+
     dated = readings.where(F.col("noted_date").isNotNull())
-    return _upsert_days(dated.groupBy("noted_date").agg(*tally()), warehouse, DAILY_STATS, every)
+    if watermark_days is None:
+        days = dated.groupBy("noted_date")
+    else:
+        midnight = F.timestamp_seconds(F.unix_date("noted_date").cast("bigint") * _SECONDS_PER_DAY)
+        days = (
+            dated.withColumn("midnight", midnight)
+            .withWatermark("midnight", f"{watermark_days} days")
+            .groupBy(F.window("midnight", "1 day"), "noted_date")
+        )
+    tallies = days.agg(*tally()).drop("window")
+    warehouse[DAILY_STATS].ensure()
+    return start(tallies, warehouse, DAILY_STATS.name, write, every, "update", _SMALL_STATE)
 
 
 def recent_stats(
@@ -90,68 +93,3 @@ def live_extreme_days(warehouse: Warehouse) -> DataFrame:
     """Both live rankings, told apart by ``kind``."""
     rankings = {kind: warehouse[table].read() for kind, table in LIVE_RANKINGS.items()}
     return union_labelled(rankings, "kind")
-
-
-def _untimely(close_after_days: int) -> Column:
-    age = F.datediff(F.col("loaded_at").cast("date"), "noted_date")
-    return (
-        F.when(age.isNull(), "undated")
-        .when(age < 0, "future")
-        .when(age > close_after_days, "late")
-    )
-
-
-def maintain_timely_stats(
-    readings: DataFrame,
-    warehouse: Warehouse,
-    close_after_days: int = CLOSE_AFTER_DAYS,
-    disorder_days: int = 1,
-    every: str | None = None,
-) -> list[StreamingQuery]:
-    """Keep ``timely_daily_stats`` with state for the open days only, and set other rows aside.
-
-    A reading is judged by its own load time, so batching does not matter: if it is ``undated``,
-    from the ``future`` or ``late`` it goes to ``untimely_readings``. Only the rest reach the
-    watermark, which forgets each day once it is closed. That drops nothing as long as the feed
-    is in order of ``loaded_at``, give or take ``disorder_days``.
-    """
-    judged = readings.withColumn("reason", _untimely(close_after_days))
-    midnight = F.timestamp_seconds(F.unix_date("noted_date").cast("bigint") * _SECONDS_PER_DAY)
-    tallies = (
-        judged.where(F.col("reason").isNull())
-        .withColumn("midnight", midnight)
-        .withWatermark("midnight", f"{close_after_days + disorder_days} days")
-        .groupBy(F.window("midnight", "1 day"), "noted_date")
-        .agg(*tally())
-        .drop("window")
-    )
-    aside = warehouse[UNTIMELY_READINGS]
-    aside.ensure()
-    untimely = judged.where(F.col("reason").isNotNull())
-    return [
-        _upsert_days(tallies, warehouse, TIMELY_STATS, every),
-        start(untimely, warehouse, UNTIMELY_READINGS.name, aside.append, every),
-    ]
-
-
-def timely_stats(
-    warehouse: Warehouse, as_of: date | None = None, close_after_days: int = CLOSE_AFTER_DAYS
-) -> DataFrame:
-    """Each day's figures, whether it is ``closed``, and how many of its rows were set aside."""
-    aside = (
-        warehouse[UNTIMELY_READINGS].read().groupBy("noted_date").agg(F.count("*").alias("n_aside"))
-    )
-    return (
-        warehouse[TIMELY_STATS]
-        .read()
-        .join(aside, "noted_date", "full")
-        .withColumn("n_rows", F.zeroifnull("n_rows"))
-        .select(
-            "noted_date",
-            *figures(),
-            *named(
-                n_set_aside=F.zeroifnull("n_aside"),
-                closed=F.col("noted_date") < days_before(close_after_days, as_of),
-            ),
-        )
-    )

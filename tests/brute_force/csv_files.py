@@ -40,7 +40,7 @@ def _value(record, index):
     return None if value in MISSING else value
 
 
-def _judged(header, records):
+def _checked(header, records):
     """(fault, five values) for each record."""
     for record in records:
         values = [_value(record, header.index(name)) for name in HEADER]
@@ -56,7 +56,7 @@ def scan(files):
         (file_id, *values)
         for file_id, status, header, records in opened
         if status == "ok"
-        for fault, values in _judged(header, records)
+        for fault, values in _checked(header, records)
         if fault is None
     ]
 
@@ -71,7 +71,7 @@ def audit(files):
         status, header, records = _opened(file)
         counts = (None,) * 4
         if status == "ok":
-            faults = [fault for fault, _ in _judged(header, records)]
+            faults = [fault for fault, _ in _checked(header, records)]
             short = sum(len(record) < len(header) for record in records)
             counts = len(records), short, faults.count("surplus_fields"), faults.count("bad_temp")
         same = [f["file_id"] for f in files if f["body"] == file["body"] and f["body"] is not None]

@@ -94,7 +94,7 @@ def test_a_late_catalogue_splits_a_version(spark, warehouse):
     )
 
 
-def test_sources_are_downloaded_once_and_judged_one_by_one(spark, warehouse, tmp_path):
+def test_sources_are_downloaded_once_and_checked_one_by_one(spark, warehouse, tmp_path):
     served = [
         ("json", '{"pets": [{}, {}]}', "loaded", 2),
         ("json", "{}", "loaded", 0),

@@ -5,7 +5,7 @@ from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
-from roomtide.functions.json import json_field_text, json_subtree, parse_json_column
+from roomtide.functions.json import json_field_text, json_paths, json_subtree, parse_json_column
 from roomtide.functions.xml import xml_paths, xml_to_json
 from roomtide.operators.json_rows import explode_json_array, rows_from_json, rows_to_json
 from roomtide.plans.payloads import bundle_room_days, split_json_sections
@@ -33,6 +33,15 @@ def test_equal_values_are_written_the_same_way(spark):
     assert evaluate(spark, normalise, list(spellings)) == list(spellings.values())
 
 
+def test_json_that_nests_too_deep_is_malformed_rather_than_fatal(spark):
+    deep, too_deep = ("[" * depth + "]" * depth for depth in (900, 100_000))
+    assert evaluate(spark, normalise, [deep, too_deep]) == [deep, None]
+    assert evaluate(spark, lambda text: F.array_size(json_paths(text)), [deep, too_deep]) == [
+        900,
+        None,
+    ]
+
+
 def test_json_null_is_text_only_as_a_subtree(spark):
     documents = ['{"a/b": null}', "{}", '{"a/b": "x"}', '{"a/b": [1]}', '{"A/B": 1}']
 
@@ -75,7 +84,9 @@ XML_AS_JSON = {
     "<r>lost<a>x</a>lost</r>": '{"a":"x"}',
     "<r>it's &amp; <![CDATA[<ok>]]></r>": '"it\'s & <ok>"',
     '<r xmlns:n="urn:x"><n:a>1</n:a></r>': '{"{urn:x}a":"1"}',
+    '\N{ZERO WIDTH NO-BREAK SPACE}<?xml version="1.0" encoding="Shift_JIS"?><r>é</r>': '"é"',
     "<r><a></r>": None,
+    "<r>\0</r>": None,
     '<!DOCTYPE r [<!ENTITY x SYSTEM "file:///etc/hostname">]><r>&x;</r>': None,
 }
 
