@@ -72,13 +72,18 @@ class Shape:
                 shape.repeated = True
             elif json_type != "null":
                 shape.types.add(json_type)
+        root._admit_strays()
         return root
 
+    def _admit_strays(self) -> None:
+        if self.below and self.types != {"object"}:
+            self.below[STRAY_KEY].types |= self.types - {"object"}
+        for shape in self.below.values():
+            shape._admit_strays()
+
     @cached_property
     def _members(self) -> list[_Member]:
         """The fields of this struct. Columns ignore case, so a taken name gets underscores."""
-        if self.below and self.types != {"object"}:
-            self.below[STRAY_KEY].types |= self.types - {"object"}
         taken, members = set(), []
         for key in sorted(self.below, key=str.swapcase):
             column = key or "_"
@@ -92,15 +97,14 @@ class Shape:
     def _is_scalar(self) -> bool:
         return not self.repeated and not self.below
 
-    def item_type(self, by_key: bool = False) -> DataType:
-        """The type of one value here, its fields named as columns or by their JSON keys."""
+    def item_type(self) -> DataType:
+        """The type of one value at this path."""
         if not self.below:
             return {("number",): DOUBLE, ("boolean",): BOOLEAN}.get(tuple(self.types), TEXT)
-        fields = {}
-        for key, column, shape in self._members:
-            item = shape.item_type(by_key)
-            fields[key if by_key else column] = ArrayType(item) if shape.repeated else item
-        return columns(**fields)
+        return columns(**{column: shape._column_type() for _, column, shape in self._members})
+
+    def _column_type(self) -> DataType:
+        return ArrayType(self.item_type()) if self.repeated else self.item_type()
 
     def convert_item(self, value: Column) -> Column:
         """Turn one variant into ``item_type``."""
@@ -131,12 +135,23 @@ class Shape:
         items = F.coalesce(json_array(value), F.when(_is_present(value), F.array(value)))
         return F.transform(items, lambda item: self.convert_item(item))
 
-    def widen(self, item: Column, narrower: "Shape") -> Column:
-        """Turn an item that was converted by an earlier shape into this shape's ``item_type``."""
-        if narrower.item_type(by_key=True) == self.item_type(by_key=True):
+    def widen_item(self, item: Column, narrower: "Shape") -> Column:
+        """Turn an item of an earlier, narrower shape into this shape's ``item_type``."""
+        if self == narrower:
             return item
-        as_json = F.to_json(F.array(item.cast(narrower.item_type(by_key=True))))
-        return self.convert_item(F.try_variant_get(F.parse_json(as_json), "$[0]", "variant"))
+        if not narrower.below:
+            return self.convert_item(json_array(F.parse_json(F.to_json(F.array(item))))[0])
+        fields = {wanted.name: F.lit(None).cast(wanted.dataType) for wanted in self.item_type()}
+        renamed = {key: column for key, column, _ in self._members}
+        for key, column, shape in narrower._members:
+            fields[renamed[key]] = self.below[key]._widen(item[column], shape)
+        return F.when(item.isNotNull(), record(**fields))
+
+    def _widen(self, value: Column, narrower: "Shape") -> Column:
+        if self == narrower or not self.repeated:
+            return self.widen_item(value, narrower)
+        items = value if narrower.repeated else F.when(value.isNotNull(), F.array(value))
+        return F.transform(items, lambda item: self.widen_item(item, narrower))
 
 
 def _is_present(value: Column) -> Column:

@@ -53,7 +53,7 @@ class InferredTable:
         for number, (folder, shape) in enumerate(loads, start=1):
             schema = columns(doc_id=BIGINT, pos=INT, record=shape.item_type(), malformed=TEXT)
             rows = self.warehouse.spark.read.schema(schema).parquet(self._path(folder))
-            widened = newest.widen(F.col("record"), shape)
+            widened = newest.widen_item(F.col("record"), shape)
             frames.append(rows.withColumns({"record": widened, "load_no": F.lit(number)}))
         return union_all(frames)
 
