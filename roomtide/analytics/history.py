@@ -5,22 +5,25 @@ from pyspark.sql import functions as F
 
 from roomtide.functions.columns import named
 from roomtide.operators.filters import RECENT_DAYS
-from roomtide.operators.stats import add_tallies, figures, summarise_days, tally
-
-_GRAINS = ("location_month", "location", "month", "total")
+from roomtide.operators.shaping import union_labelled
+from roomtide.operators.stats import add_tallies, summarise_days, tally
 
 
 def rollup(history: DataFrame) -> DataFrame:
     """The report's figures per room and month, per room, per month and in total."""
-    month_start = F.trunc("noted_date", "month")
-    daily = history.groupBy("location", "noted_date").agg(*tally())
-    grain = F.lit(list(_GRAINS))[F.grouping_id().cast("int")]
-    return (
-        daily.withColumn("month_start", month_start)
-        .cube("location", "month_start")
-        .agg(*add_tallies(), *named(grain=grain, n_days=F.count_distinct("noted_date")))
-        .select("grain", "location", "month_start", *figures(), "n_days")
+    room_days = (
+        history.groupBy("location", "noted_date")
+        .agg(*tally())
+        .withColumn("month_start", F.trunc("noted_date", "month"))
     )
+    days = room_days.groupBy("month_start", "noted_date").agg(*add_tallies())
+    grains = {
+        "location_month": summarise_days(room_days, ["location", "month_start"]),
+        "location": summarise_days(room_days, ["location"]),
+        "month": summarise_days(days, ["month_start"]),
+        "total": summarise_days(days),
+    }
+    return union_labelled(grains, "grain")
 
 
 def _last_load_day(history: DataFrame) -> Column:

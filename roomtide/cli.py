@@ -13,12 +13,15 @@ from roomtide.plans import nightly
 from roomtide.plans.feeds import LOAD_BY_FORMAT, download_and_load
 from roomtide.plans.reading_loads import refresh_from_csv
 from roomtide.plans.reports import store_report
+from roomtide.plans.sensor_refresh import refresh_sensor_tables
 from roomtide.queries.catalog import QUERIES
-from roomtide.schemas import INPUT_TABLES
+from roomtide.schemas import INPUT_TABLES, RAW_READING
 from roomtide.session import build_session
-from roomtide.sources.files import read_documents
+from roomtide.sources.csv_files import SENSOR_HEADER
+from roomtide.sources.files import csv_scan, read_documents
 from roomtide.sources.tables import read_table, table_path
 from roomtide.storage.database import DatabaseTable
+from roomtide.storage.scratch import staging
 from roomtide.storage.warehouse import Warehouse
 from roomtide.streaming import closing, daily, ingest, rooms
 from roomtide.streaming.runner import read_landed_rows
@@ -60,10 +63,14 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse, loaded_at = Warehouse(spark, args.output), utc_now()
     if args.format == "csv":
         print(refresh_from_csv(read_documents(spark, args.files, "file_id"), warehouse, loaded_at))
-        return
-    load = LOAD_BY_FORMAT[args.format]
-    load(read_documents(spark, args.files), warehouse, loaded_at)
-    _show(load.audit(warehouse))
+    elif args.format == "large-csv":
+        readings = csv_scan(spark, args.files, RAW_READING, SENSOR_HEADER)
+        with staging(spark) as stage:
+            print(refresh_sensor_tables(stage(readings), warehouse, loaded_at))
+    else:
+        load = LOAD_BY_FORMAT[args.format]
+        load(read_documents(spark, args.files), warehouse, loaded_at)
+        _show(load.audit(warehouse))
 
 
 def _download(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -144,7 +151,11 @@ def build_parser() -> argparse.ArgumentParser:
     )
 
     command = add("load", _load, "--output")
-    command.add_argument("format", choices=["csv", *LOAD_BY_FORMAT])
+    command.add_argument(
+        "format",
+        choices=["csv", "large-csv", *LOAD_BY_FORMAT],
+        help="large-csv splits each file among tasks; it needs one header and one record per line",
+    )
     command.add_argument("files", help="a file, folder or glob")
 
     add("download", _download, "--input", "--output", "--run-date")

@@ -45,9 +45,15 @@ def _spell_out_exponents(text: Column) -> Column:
     return F.when(text.rlike(_EXPONENT_SOMEWHERE), rewritten).otherwise(text)
 
 
-def parse_json_column(col: ColumnOrName) -> Column:
+def _member(value: ColumnOrName, key: str | None, dtype: str, root: str = "$") -> Column:
+    return F.try_variant_get(value, root if key is None else f'{root}["{key}"]', dtype)
+
+
+def parse_json_column(col: ColumnOrName, key: str | None = None, dtype: str = "variant") -> Column:
     """Parse text that is one well-formed JSON value as a whole; anything else gives null.
 
+    Asking for only the member ``key``, as the SQL type ``dtype``, saves a copy of the document.
+
     Spark stops reading after the first value and ignores what follows. The text is therefore
     parsed as the first element of a pair whose second is the text's own hash, which is reached
     only if nothing else came between.
@@ -58,15 +64,11 @@ def parse_json_column(col: ColumnOrName) -> Column:
 
     def unseal(parsed: Column) -> Column:
         is_sealed = F.try_variant_get(parsed, "$[1]", "string") == seal
-        return F.when(is_sealed, F.try_variant_get(parsed, "$[0]", "variant"))
+        return F.when(is_sealed, _member(parsed, key, dtype, root="$[0]"))
 
     return bind(F.try_parse_json(pair), unseal)
 
 
-def _member(value: ColumnOrName, key: str | None, dtype: str) -> Column:
-    return F.try_variant_get(value, "$" if key is None else f'$["{key}"]', dtype)
-
-
 def json_field_text(value: ColumnOrName, key: str | None = None) -> Column:
     """A scalar's unquoted text or a container's JSON; null if absent or JSON null."""
     return _member(value, key, "string")

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from roomtide.functions.columns import named
 from roomtide.functions.numbers import is_finite
-from roomtide.operators.lookups import lookup_join, measured
+from roomtide.operators.lookups import hot_keys, lookup_join, measured
 from roomtide.schemas import BIGINT, DOUBLE, INT, columns
 from roomtide.storage.scratch import checkpointed
 
@@ -55,39 +55,29 @@ def _clip_in_tasks(counts: DataFrame, keys: Sequence[str], sigmas: float) -> Dat
     return groups.select(*keys, clipped.alias("clipped")).select(*keys, "clipped.*")
 
 
-def _clip_in_passes(
-    counts: DataFrame, groups: DataFrame, keys: Sequence[str], sigmas: float
-) -> DataFrame:
+def _clip_in_passes(values: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
     """Clip large groups with one distributed aggregation per pass, until none changes."""
-    value, weight, mean = map(F.col, ("value", "weight", "mean"))
-
-    # Summing distances from the last mean, not the values themselves, avoids cancellation.
-    shift = F.sum(weight * (value - mean)) / F.sum(weight)
-    squares = F.sum(weight * (value - mean) ** 2) - F.sum(weight) * shift**2
-    deviation = F.sqrt(F.greatest(squares, F.lit(0.0)) / F.greatest(F.sum(weight) - 1, F.lit(1)))
+    value, mean, low, high, reach = map(F.col, ("value", "mean", "low", "high", "reach"))
     remainder = named(
-        n_kept=F.sum(weight),
-        new_mean=mean + shift,
+        n_kept=F.count("*"),
+        mean=F.avg(value),
         low=F.min(value),
         high=F.max(value),
-        reach=sigmas * deviation + TOLERANCE,
+        reach=sigmas * F.zeroifnull(F.stddev_samp(value)) + TOLERANCE,
     )
-    is_settled = F.greatest(F.col("high") - mean, mean - F.col("low")) <= F.col("reach")
-
-    settled = None
-    clipping = groups.withColumns({"n_passes": F.lit(-1), "reach": F.lit(np.inf)})
-    while clipping is not None:
-        state = (
-            lookup_join(counts, clipping, keys, "inner")
-            .where(F.abs(value - mean) <= F.col("reach"))
-            .groupBy(*keys, "n_values", "n_passes", "mean")
+    is_settled = F.greatest(high - mean, mean - low) <= reach
+
+    untouched = {"n_values": F.col("n_kept"), "n_passes": F.lit(0)}
+    groups = checkpointed(values.groupBy(*keys).agg(*remainder).withColumns(untouched))
+    while (unsettled := measured(groups.where(~is_settled))) is not None:
+        clipped = (
+            lookup_join(values, unsettled, keys, "inner")
+            .where(value.between(low, high) & (F.abs(value - mean) <= reach))
+            .groupBy(*keys, "n_values", (F.col("n_passes") + 1).alias("n_passes"))
             .agg(*remainder)
-            .withColumns({"n_passes": F.col("n_passes") + 1, "mean": F.col("new_mean")})
-            .drop("new_mean")
         )
-        state = checkpointed(state if settled is None else state.unionByName(settled))
-        settled, clipping = state.where(is_settled), measured(state.where(~is_settled))
-    return settled.select(*keys, *CLIPPED.names)
+        groups = checkpointed(groups.where(is_settled).unionByName(clipped))
+    return groups.select(*keys, *CLIPPED.names)
 
 
 def sigma_clip(
@@ -104,24 +94,13 @@ def sigma_clip(
     """
     if sigmas < 1:
         raise ValueError("clipping at less than one deviation could remove every value")
-    counts = (
-        df.where(is_finite(col))
-        .groupBy(*keys, F.col(col).cast("double").alias("value"))
-        .agg(F.count("*").alias("weight"))
-    )
-    sizes = counts.groupBy(*keys).agg(
-        *named(
-            n_distinct=F.count("*"),
-            n_values=F.sum("weight"),
-            mean=F.sum(F.col("weight") * F.col("value")) / F.sum("weight"),
-        )
-    )
-    large = sizes.where(F.col("n_distinct") > max_values_per_task).drop("n_distinct")
-    large = measured(checkpointed(large))
+    values = df.where(is_finite(col)).select(*keys, F.col(col).cast("double").alias("value"))
+    counts = values.groupBy(*keys, "value").agg(F.count("*").alias("weight"))
+    large = hot_keys(counts, keys, more_than=max_values_per_task)
     if large is None:
         return _clip_in_tasks(counts, keys, sigmas)
     in_small_groups = lookup_join(counts, large, keys, "left_anti")
-    in_large_groups = checkpointed(lookup_join(counts, large, keys, "left_semi"))
+    in_large_groups = checkpointed(lookup_join(values, large, keys, "left_semi"))
     return _clip_in_tasks(in_small_groups, keys, sigmas).unionByName(
-        _clip_in_passes(in_large_groups, large, keys, sigmas)
+        _clip_in_passes(in_large_groups, keys, sigmas)
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roomtide.functions.columns import named
-from roomtide.functions.json import json_array, parse_json_column
+from roomtide.functions.json import parse_json_column
 from roomtide.operators.shaping import compute_once, union_all
 from roomtide.session import configure
 
@@ -27,8 +27,9 @@ def with_document(df: DataFrame, col: str = "body") -> DataFrame:
 def with_json_array(
     df: DataFrame, col: str, key: str | None, element: str = "variant"
 ) -> DataFrame:
-    """Add ``document`` and ``elements``, its array under ``key``; see ``json_array``."""
-    return compute_once(with_document(df, col), elements=json_array("document", key, element))
+    """Add ``elements``, the array that a JSON column has under ``key``; see ``json_array``."""
+    configure(df.sparkSession)
+    return compute_once(df, elements=parse_json_column(col, key, f"array<{element}>"))
 
 
 def explode_json_array(

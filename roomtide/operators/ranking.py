@@ -22,10 +22,11 @@ def first_rows(
     rank_col: str = "rank",
 ) -> DataFrame:
     """The first ``k`` rows in the given order, overall or per key, numbered from 1."""
-    if not keys:
-        df = df.orderBy(*order_by).limit(k)
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
-    return df.withColumn(rank_col, rank).where(F.col(rank_col) <= k)
+    if keys:
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
+        return df.withColumn(rank_col, rank).where(F.col(rank_col) <= k)
+    best = df.orderBy(*order_by).limit(k).coalesce(1).sortWithinPartitions(*order_by)
+    return best.withColumn(rank_col, (F.monotonically_increasing_id() + 1).cast("int"))
 
 
 def top_k(

@@ -134,9 +134,8 @@ def _parse_extracts(extracts: DataFrame) -> DataFrame:
         .when(F.col("document").isNull(), "malformed")
         .when(F.col("elements").isNull(), "not_array")
     )
-    return with_json_array(extracts, "body", None, element).withColumns(
-        {"reason": reason, "readings": F.transform("elements", typed)}
-    )
+    parsed = compute_once(with_document(extracts), elements=json_array("document", None, element))
+    return parsed.withColumns({"reason": reason, "readings": F.transform("elements", typed)})
 
 
 load_extracts = DocumentLoad(

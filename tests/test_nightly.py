@@ -8,6 +8,7 @@ from roomtide.cli import main
 from roomtide.plans.nightly import NIGHTLY_TABLES, Job, JobsFailed, Run, run_nightly
 from roomtide.plans.pets import PETS
 from roomtide.plans.reports import REPORTS
+from roomtide.plans.sensor_refresh import read_clean_readings
 from roomtide.queries.common import LOADED_AT
 from roomtide.sources.tables import read_table
 from roomtide.storage.database import DatabaseTable, embedded_database
@@ -97,6 +98,15 @@ def test_the_load_command_reads_a_file(warehouse, tmp_path):
     assert warehouse[PETS].read().first().name == "Rex"
 
 
+@pytest.mark.parametrize("reader", ["csv", "large-csv"])
+def test_both_csv_readers_feed_the_sensor_job(warehouse, tmp_path, reader):
+    export = tmp_path / "export.csv"
+    export.write_text("id,room_id/id,noted_date,temp,out/in\na,Lab,1-3-2024 8:00,21,In\nb,,,NA,In")
+    main(["load", reader, str(export), "--output", warehouse.root.path])
+    stored = read_clean_readings(warehouse).drop("loaded_at")
+    assert_rows(stored, [(1, "a", 21.0, date(2024, 3, 1), "Lab", "In")])
+
+
 def test_the_stream_command_works_off_what_has_landed(spark, sample_dir, warehouse, tmp_path):
     history = read_table(spark, sample_dir, "reading_history")
     history.write.parquet(str(tmp_path / "reading_history.parquet"))

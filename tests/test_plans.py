@@ -34,6 +34,11 @@ def test_the_recent_report_filters_in_the_scan_and_sorts_nothing_in_full(plan_of
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
 
 
+@pytest.mark.parametrize("name", ["history_rollup", "room_extreme_days", "room_name_variants"])
+def test_branches_of_a_query_share_one_scan(plan_of, name):
+    assert plan_of(name).count("FileScan") == 1
+
+
 @pytest.mark.parametrize("name", ["room_extreme_days", "favourite_foods_by_species"])
 def test_tasks_keep_only_their_own_best_rows_before_a_ranking_shuffles(plan_of, name):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(name))
