@@ -21,11 +21,10 @@ from roomtide.operators.readings import (
     noted_day,
     side,
     sided_readings,
-    with_day,
+    sums_per_day,
 )
 from roomtide.operators.shaping import compute_once, small_frame
 from roomtide.operators.sketches import quantile_sketches, sketched_quantile
-from roomtide.operators.stats import daily_mean
 from roomtide.schemas import BIGINT, DOUBLE, INT, TEXT, columns
 
 PERCENTS = (0, 1, 5, 25, 50, 75, 95, 99, 100)
@@ -39,7 +38,8 @@ def _limits(bounds: Bounds) -> tuple[Column, Column]:
 
 def extreme_indoor_days(readings: DataFrame, k: int = TOP_DAYS) -> DataFrame:
     """The ``k`` hottest and coldest days by the mean of the indoor readings that the trim keeps."""
-    return extreme_days(daily_mean(with_day(kept_readings(readings))).drop("n_readings"), k)
+    days = sums_per_day(kept_readings(readings), total=F.col("temp"), n=F.lit(1))
+    return extreme_days(days.select("noted_date", F.try_divide("total", "n").alias("avg_temp")), k)
 
 
 def side_quantiles(readings: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
@@ -80,16 +80,11 @@ def daily_means(readings: DataFrame) -> DataFrame:
         "kept": is_indoor() & bounds.contain("temp"),
         "outdoor": is_outdoor(),
     }
-    temps = {kind: F.when(test, F.col("temp")) for kind, test in kinds.items()}
-    return (
-        with_day(sided_readings(readings))
-        .dropna(subset="noted_date")
-        .groupBy("noted_date")
-        .agg(
-            *(F.count(temp).alias(f"n_{kind}") for kind, temp in temps.items()),
-            *(F.avg(temp).alias(f"avg_{kind}") for kind, temp in temps.items()),
-        )
-    )
+    counts = {f"n_{kind}": test.cast("int") for kind, test in kinds.items()}
+    totals = {kind: F.when(test, F.col("temp")) for kind, test in kinds.items()}
+    means = (F.try_divide(kind, f"n_{kind}").alias(f"avg_{kind}") for kind in kinds)
+    days = sums_per_day(sided_readings(readings), **counts, **totals)
+    return days.select("noted_date", *counts, *means)
 
 
 def cleaning_funnel(readings: DataFrame) -> DataFrame:

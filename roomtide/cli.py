@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -121,6 +121,11 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         _show(result)
 
 
+def _menu(choices: Mapping[str, Callable]) -> str:
+    """Each name with the first line of its function's documentation."""
+    return "\n".join(f"{name}\n    {f.__doc__.splitlines()[0]}" for name, f in choices.items())
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser(prog="roomtide", description=__doc__)
@@ -137,7 +142,12 @@ def build_parser() -> argparse.ArgumentParser:
     }
 
     def add(name: str, command: Command, *options: str) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser = commands.add_parser(
+            name,
+            help=command.__doc__,
+            description=command.__doc__,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         subparser.set_defaults(command=command)
         for option in options:
             subparser.add_argument(option, **shared[option])
@@ -167,12 +177,14 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--url", required=True, help="JDBC address of the database")
 
     command = add("stream", _stream, "--input", "--output")
-    command.add_argument("name", choices=STREAMS)
+    command.epilog = _menu({name: job for name, (_, job) in STREAMS.items()})
+    command.add_argument("name", choices=STREAMS, metavar="name", help="one of the streams below")
     command.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
     command = add("query", _query, "--input", "--run-date")
     command.set_defaults(run_date=None)
-    command.add_argument("name", choices=QUERIES, metavar="name", help="one of %(choices)s")
+    command.epilog = _menu(QUERIES)
+    command.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
     command.add_argument("--save", help="new folder to write the result to, as Parquet")
     return parser
 

@@ -23,6 +23,16 @@ BYTES_PER_TASK = 64 * 2**20
 FILES_PER_TASK = 2000
 
 
+def _packed(files: DataFrame) -> DataFrame:
+    """Use fewer tasks for small files; left alone, Spark starts one for every 32 of them."""
+    tasks = max(
+        files.sparkSession.sparkContext.defaultParallelism,
+        estimated_bytes(files) // BYTES_PER_TASK,
+        count_input_files(files) // FILES_PER_TASK,
+    )
+    return files.coalesce(tasks)
+
+
 def as_documents(files: DataFrame, id_col: str) -> DataFrame:
     """Turn a batch or stream of Spark's ``binaryFile`` rows into ids, ``path`` and ``body``.
 
@@ -38,14 +48,7 @@ def as_documents(files: DataFrame, id_col: str) -> DataFrame:
 
 def read_documents(spark: SparkSession, path: str, id_col: str = "doc_id") -> DataFrame:
     """One row per file of a folder; see ``as_documents``. Spark skips files of zero bytes."""
-    files = configure(spark).read.format("binaryFile").load(path)
-    # Left alone, Spark would start a task for every 32 files, however small they are.
-    tasks = max(
-        spark.sparkContext.defaultParallelism,
-        estimated_bytes(files) // BYTES_PER_TASK,
-        count_input_files(files) // FILES_PER_TASK,
-    )
-    return as_documents(files.coalesce(tasks), id_col)
+    return as_documents(_packed(configure(spark).read.format("binaryFile").load(path)), id_col)
 
 
 def csv_scan(
@@ -73,7 +76,7 @@ def csv_scan(
 
 def json_scan(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """One row per JSON file, on one line or many. A malformed file fails the job."""
-    return spark.read.json(path, schema, multiLine=True, mode="FAILFAST")
+    return _packed(spark.read.json(path, schema, multiLine=True, mode="FAILFAST"))
 
 
 def xml_scan(
@@ -81,4 +84,4 @@ def xml_scan(
 ) -> DataFrame:
     """One row per ``row_tag`` element. Attributes are fields, with the text beside them."""
     options = {"rowTag": row_tag, "attributePrefix": "", "valueTag": TEXT_KEY, "mode": "FAILFAST"}
-    return spark.read.load(path, "xml", schema, **options)
+    return _packed(spark.read.load(path, "xml", schema, **options))

@@ -18,7 +18,7 @@ from roomtide.operators.stats import TALLY, daily_mean, summarise_days, tally
 from roomtide.schemas import BIGINT, DATE, DOUBLE, INT, columns
 from roomtide.storage.tables import ByPeriod, Table
 from roomtide.storage.warehouse import Warehouse
-from roomtide.streaming.runner import start
+from roomtide.streaming.runner import computed_once, start
 
 _RANKED_DAY = columns(day_rank=INT, noted_date=DATE, avg_temp=DOUBLE, n_readings=BIGINT)
 
@@ -46,6 +46,7 @@ def maintain_daily_stats(
     more readings. It is off by default: one far-future date would make all good readings late.
     """
 
+    @computed_once
     def write(changed: DataFrame, batch_id: str) -> None:
         warehouse[DAILY_STATS].merge(changed, _replace_days, batch_id)
 
@@ -78,6 +79,7 @@ def maintain_extreme_days(
 ) -> StreamingQuery:
     """Replace the live hottest and coldest days after every batch; late readings count."""
 
+    @computed_once
     def write(all_days: DataFrame, _: str) -> None:
         ranked = extreme_days(all_days, k)
         for kind, table in LIVE_RANKINGS.items():
