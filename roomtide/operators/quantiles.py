@@ -182,7 +182,12 @@ def _zoomed_quantiles(
         return rank.between(start, start + size - 1)
 
     is_wanted = reduce(or_, (holds(lower) | holds(upper) for lower, upper, _ in places.values()))
-    finer = F.when(size <= CELLS, value).otherwise(_finer_cell(value, low, high)).alias("cell")
+    finer = (
+        F.when(size <= CELLS, value)
+        .when(is_finite(high - low), _finer_cell(value, low, high))
+        .otherwise(_first_cell(value))
+        .alias("cell")
+    )
     in_parent = Window.partitionBy(*keys, "start").orderBy("cell")
 
     cells = groups.withColumns({"n_values": size, "start": F.lit(0).cast("bigint")})

@@ -39,7 +39,7 @@ def as_documents(files: DataFrame, id_col: str) -> DataFrame:
     A file named by a number, such as ``17.json``, has that id; any other a hash of its path.
     Bytes that are not UTF-8 become U+FFFD.
     """
-    number = F.regexp_extract("path", r"/(\d+)\.\w+\z", 1).try_cast("bigint")
+    number = F.regexp_extract("path", r"/(-?\d+)\.\w+\z", 1).try_cast("bigint")
     return files.select(
         F.coalesce(number, F.xxhash64("path")).alias(id_col),
         *named(path="path", body=F.make_valid_utf8(F.col("content").cast("string"))),

@@ -266,7 +266,7 @@ def _downloads(dice, odd_bodies, ordinary, first_source):
     for body in bodies:
         fetched = datetime(2023, 12, 28) + timedelta(hours=12 * dice.randrange(16))
         rows.append((first_source + dice.choice([0, 0, 1, 2]), fetched, body))
-    return [(number, *row) for number, row in enumerate(rows, 1)]
+    return [(number, *row) for number, row in enumerate(rows, -20)]
 
 
 def awkward_rows() -> dict[str, list[tuple]]:
