@@ -6,7 +6,7 @@ there is none that spans the whole write.
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from uuid import uuid4
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import VarcharType
@@ -14,17 +14,21 @@ from pyspark.sql.types import VarcharType
 from roomtide.operators.conform import conform_schema
 from roomtide.operators.shaping import small_frame
 from roomtide.schemas import without_lengths
+from roomtide.storage.scratch import new_folder
 from roomtide.storage.tables import Table
 
 
 def embedded_database(spark: SparkSession) -> str:
-    """The address of a new in-memory Derby database, for trying things out on a local session.
+    """The address of a new Derby database, for trying things out on a local session.
 
-    It lives inside one process, so the executors of a cluster cannot see it.
+    It runs inside one process, so the executors of a cluster cannot use it. Its files go to the
+    session's shared folder if that is an ordinary path, and stay in memory otherwise.
     """
     quiet_log = "java.io.OutputStream.nullOutputStream"
     spark._jvm.java.lang.System.setProperty("derby.stream.error.method", quiet_log)
-    return f"jdbc:derby:memory:roomtide_{uuid4().hex};create=true"
+    folder = urlsplit(new_folder(spark, "database"))
+    storage = "directory" if folder.scheme in ("", "file") else "memory"
+    return f"jdbc:derby:{storage}:{folder.path};create=true"
 
 
 @dataclass(frozen=True)
