@@ -60,8 +60,11 @@ def _json(top: Element) -> str:
     return rendered[top]
 
 
-def _children_json(children: list[Element]) -> str | None:
-    return _one_or_array([_json(child) for child in children]) if children else None
+def _member_json(parent: Element, tag: str) -> str | None:
+    values = [_json(child) for child in parent.findall(tag)]
+    if (own := parent.get(tag)) is not None:
+        values.insert(0, quote(own))
+    return _one_or_array(values) if values else None
 
 
 def child_text(tag: str) -> Field:
@@ -69,18 +72,20 @@ def child_text(tag: str) -> Field:
     return Field(TEXT, lambda parent: _text(parent.find(tag)))
 
 
-def child_json(tag: str) -> Field:
-    """All such children as JSON, by the rules of ``xml_to_json``; null if there is none."""
-    return Field(TEXT, lambda parent: _children_json(parent.findall(tag)))
+def member_json(name: str) -> Field:
+    """What ``xml_to_json`` makes of the attribute and children of that name; null if none."""
+    return Field(TEXT, lambda parent: _member_json(parent, name))
 
 
-def child_value(tag: str) -> Field:
-    """Like ``child_json``, except that a lone child holding only text gives that text unquoted."""
+def member_value(name: str) -> Field:
+    """Like ``member_json``, except that a single text is given unquoted."""
 
     def read(parent: Element) -> str | None:
-        found = parent.findall(tag)
-        is_plain = len(found) == 1 and not found[0].keys()
-        return (_text(found[0]) if is_plain else None) or _children_json(found)
+        own, children = parent.get(name), parent.findall(name)
+        if not children:
+            return own
+        is_plain = own is None and len(children) == 1 and not children[0].keys()
+        return (_text(children[0]) if is_plain else None) or _member_json(parent, name)
 
     return Field(TEXT, read)
 

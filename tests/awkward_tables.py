@@ -121,6 +121,8 @@ ODD_FOODS = [
     '<food><sodium units="mg">5</sodium><protein>2147483648</protein><carb><g>1</g></carb></food>',
     "".join(f"<food><saturated-fat>{fat}</saturated-fat></food>" for fat in ("1.5f", "NaN")),
     "".join(f"<food><saturated-fat>{fat}</saturated-fat></food>" for fat in ("1e50", "1e-50")),
+    '<food name="Kelp" mfr="" sodium=" 5" vitamins="none"><mfr>Sea</mfr></food>',
+    '<food carb="1"><carb>1</carb></food>',
     "<food><name>Salt</name><mfr>Mine</mfr><sodium>-2147483648</sodium></food>",
 ]
 FOOD_BODIES = [

@@ -85,9 +85,10 @@ def cast_failures(documents):
 
 def load(document):
     """A catalogue's rows without their doc_id; None if it is rejected."""
-    if parse(document) is None or cast_failures([document]):
-        return None
     foods = [json_documents.only(dict, convert(food)) or {} for food in foods_of(document)]
+    wholes = [integer(text(food[tag])) for food in foods for tag in INTEGERS if tag in food]
+    if parse(document) is None or cast_failures([document]) or None in wholes:
+        return None
     return [
         (
             pos,
