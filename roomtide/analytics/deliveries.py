@@ -130,7 +130,9 @@ def freshness(
     """
     keys = ["source_id", "doc_format"]
     fetched = union_labelled(documents, "doc_format")
-    downloads = fetched.where(F.col("body").isNotNull()).withColumn("digest", fingerprint("body"))
+    downloads = fetched.where(F.col("body").isNotNull()).select(
+        *keys, "fetched_at", "doc_id", fingerprint("body").alias("digest")
+    )
     is_unchanged = F.col("digest").eqNullSafe(F.col("previous.digest"))
     per_source = (
         in_sequence(downloads, keys, ["fetched_at", "doc_id"], hot_keys(fetched, keys), ["digest"])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roomtide.functions.columns import named
 from roomtide.operators.lookups import lookup_join
+from roomtide.storage.scratch import checkpointed
 
 
 def in_sequence(
@@ -19,10 +20,10 @@ def in_sequence(
     """Add each row's ``position`` from 1 among its key's rows, and its two neighbours.
 
     ``previous`` and ``next`` are structs of the ``order_by`` and ``carry`` columns, null at the
-    ends. ``order_by`` must start with a time, and rows that tie on it must be alike.
+    ends. Rows of one key that tie on ``order_by`` must be alike.
 
-    Most keys go through a plain window. Those in ``hot``, as found by ``hot_keys``, are sorted
-    day by day instead, and the days are stitched together from one summary row each.
+    Most keys go through a plain window. Those in ``hot``, as found by ``hot_keys``, are cut into
+    ranges of even size instead, which are stitched together from one summary row each.
     """
     row = F.struct(*order_by, *carry)
 
@@ -37,22 +38,23 @@ def in_sequence(
     if hot is None:
         return df.select("*", *neighbours(*keys))
 
-    key_day, day = [*keys, "_day"], F.col(order_by[0]).cast("date")
-    hot_rows = lookup_join(df, hot, keys, "left_semi").withColumn("_day", day)
-    days = Window.partitionBy(*keys).orderBy("_day")
+    # The cuts come from a sample, so they are stored before anything relies on them.
+    in_ranges = lookup_join(df, hot, keys, "left_semi").repartitionByRange(*keys, *order_by)
+    hot_rows = checkpointed(in_ranges.withColumn("_range", F.spark_partition_id()))
+    piece, ranges = [*keys, "_range"], Window.partitionBy(*keys).orderBy("_range")
     seams = (
-        hot_rows.groupBy(*key_day)
+        hot_rows.groupBy(*piece)
         .agg(*named(size=F.count("*"), first=F.min(row), last=F.max(row)))
         .select(
-            *key_day,
+            *piece,
             *named(
-                _rows_before=F.sum("size").over(days) - F.col("size"),
-                _before=F.lag("last").over(days),
-                _after=F.lead("first").over(days),
+                _rows_before=F.sum("size").over(ranges) - F.col("size"),
+                _before=F.lag("last").over(ranges),
+                _after=F.lead("first").over(ranges),
             ),
         )
     )
-    stitched = lookup_join(hot_rows.select("*", *neighbours(*key_day)), seams, key_day).select(
+    stitched = lookup_join(hot_rows.select("*", *neighbours(*piece)), seams, piece).select(
         *df.columns,
         *named(
             position=F.col("_rows_before") + F.col("position"),

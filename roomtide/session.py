@@ -14,6 +14,12 @@ REQUIRED_SETTINGS = {
     # A hot join key is split over several tasks even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+# Defaults for the sessions that the library starts itself.
+OWN_SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the call site of every column expression takes a tenth of a short job's time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -27,10 +33,10 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session; without ``master`` the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("roomtide").config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName("roomtide")
     if master:
         builder = builder.master(master)
-    return configure(builder.config("spark.ui.enabled", "false").getOrCreate())
+    return configure(builder.config(map={**OWN_SESSION_SETTINGS, **(settings or {})}).getOrCreate())
 
 
 @contextmanager

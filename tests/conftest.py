@@ -25,7 +25,6 @@ def spark(tmp_path_factory):
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
         ),
         "spark.sql.codegen.cache.maxEntries": "5000",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         # A zone with daylight saving time exposes any result that depends on it.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
