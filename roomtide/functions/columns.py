@@ -1,6 +1,6 @@
 """Helpers for composing column expressions."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,3 +31,9 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 def first_position(array: ColumnOrName, test: Callable[[Column], Column]) -> Column:
     """Position, from 0, of the first element that passes ``test``; null if none does."""
     return (F.nullifzero(F.array_position(F.transform(array, test), True)) - 1).cast("int")
+
+
+def number_array(numbers: Sequence[float], dtype: str) -> Column:
+    """A constant array of many numbers, which reaches the JVM as one text instead of one by one."""
+    texts = F.split(F.lit(",".join(map(str, numbers))), ",") if len(numbers) else F.array()
+    return texts.cast(f"array<{dtype}>")

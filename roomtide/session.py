@@ -13,6 +13,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # A hot join key is split over several tasks even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Documents reach Python in batches of bounded size, however long they are.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 # Defaults for the sessions that the library starts itself.
 OWN_SESSION_SETTINGS = {

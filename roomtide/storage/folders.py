@@ -26,6 +26,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def uri(self) -> str:
+        """The full address, under which a task on any machine finds the folder."""
+        system, path = hadoop_path(self.spark, self.path)
+        return system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether anything is stored at this path."""
         system, path = hadoop_path(self.spark, self.path)

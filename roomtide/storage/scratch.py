@@ -53,21 +53,25 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def _through_parquet(df: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    df.write.parquet(path, compression=compression)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but as Parquet, so that later passes read only what they need."""
+    return _through_parquet(df, new_folder(df.sparkSession, "stored"))
+
+
 @contextmanager
-def staging(spark: SparkSession) -> Iterator[Stage]:
+def staging(spark: SparkSession, compression: str | None = None) -> Iterator[Stage]:
     """Give a function that writes a frame to Parquet and returns it read back.
 
     Later passes then read only the columns they need. The files go when the block ends.
     """
     scratch = ScratchFolder(Folder(spark, shared_root(spark)))
-
-    def stage(df: DataFrame) -> DataFrame:
-        path = (scratch.folder / uuid4().hex).path
-        df.write.parquet(path)
-        return spark.read.schema(df.schema).parquet(path)
-
     try:
-        yield stage
+        yield lambda df: _through_parquet(df, (scratch.folder / uuid4().hex).path, compression)
     finally:
         scratch.discard()
 
