@@ -59,6 +59,20 @@ def measured(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFra
     return F.broadcast(lookup) if size <= max_bytes else lookup
 
 
+def measured_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    salt_by: Sequence[str],
+    max_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """Left-join a stored lookup: by broadcast if it is measured to be small, else salted."""
+    sized = measured(lookup, max_bytes)
+    if sized is lookup:
+        return salted_join(rows, lookup, keys, salt_by)
+    return lookup_join(rows, lookup.limit(0) if sized is None else sized, keys)
+
+
 def hot_keys(df: DataFrame, keys: Sequence[str], more_than: int = HOT_KEY_ROWS) -> DataFrame | None:
     """The keys with more than so many rows, as a ``measured`` lookup; None if there are none."""
     counts = df.groupBy(*keys).count()
