@@ -1,31 +1,36 @@
 """Guess whether a reading was taken indoors, from its temperature and time.
 
-The model is a table of indoor shares by whole degree, then also by month, then also by part of
-the day. Each level is shrunk towards the one before, so a thinly filled cell falls back on a
-coarser one. Training is one aggregation, and the table has a fixed largest size.
+The model is a table of indoor shares: by side of the best single threshold, then also by band of
+temperature, by month, and by part of the day. Each level is shrunk towards the one before, so a
+thinly filled cell falls back on a coarser one. The finer levels are used only if they beat the
+threshold alone on a part of the training rows.
 """
 
 import logging
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomtide.functions.columns import named
+from roomtide.functions.columns import named, number_array
 from roomtide.functions.numbers import is_finite
 from roomtide.operators.readings import INDOOR, OUTDOOR, side, timed
-from roomtide.storage.scratch import checkpointed
+from roomtide.operators.shaping import small_frame
+from roomtide.schemas import BIGINT, DOUBLE, INT, columns
+from roomtide.storage.scratch import checkpointed, staging
 
 log = logging.getLogger(__name__)
 
-# Temperatures beyond these share the outermost cells. With 12 months and 4 parts of the day that
-# makes at most 121 * 12 * 4 cells, which is what allows the model to be broadcast.
-COLDEST, HOTTEST = -60.0, 60.0
+# Bands hold equally many training readings. With the threshold, 12 months and 4 parts of the day
+# that makes at most 65 * 12 * 4 cells, which is what allows the model to be broadcast.
+BANDS = 64
 HOURS_PER_PART = 6
-LEVELS = (["degree"], ["degree", "month"], ["degree", "month", "part"])
+_CELL = ["above", "band", "month", "part"]
 # The coarser level's share counts as this many readings.
 PRIOR_WEIGHT = 4.0
-# Days of the month divisible by this are held out from training.
+# Days of the month divisible by this are held out from training. The days after them are training
+# days on which the finer levels have to prove themselves.
 HOLD_OUT_EVERY = 5
 
 
@@ -37,21 +42,89 @@ class Classification:
     accuracy: float | None
 
 
-def _with_cell(readings: DataFrame) -> DataFrame:
-    clamped = F.greatest(F.least("temp", F.lit(HOTTEST)), F.lit(COLDEST))
+def classify_flags(readings: DataFrame) -> Classification:
+    """Learn from most of the flagged readings, and classify the rest and the unflagged ones."""
+    fold = F.col("fold")
+    usable = timed(readings.where(is_finite("temp"))).withColumns(
+        {"label": side(), "fold": F.dayofmonth("noted_at") % HOLD_OUT_EVERY}
+    )
+    flagged = F.col("label").isNotNull()
+    usable = _with_cell(usable, *_cuts(usable.where(flagged & (fold != 0))))
+    counts = checkpointed(usable.where(flagged).groupBy(*_CELL, "fold").agg(*_tally()))
+
+    trial = [counts.where(fold == 1), counts.where(fold > 1)]
+    finer_is_better = (_accuracy(*trial, len(_CELL)) or 0) > (_accuracy(*trial, 1) or 0)
+    training, depth = counts.where(fold != 0), len(_CELL) if finer_is_better else 1
+    accuracy = _accuracy(counts.where(fold == 0), training, depth)
+    log.info("accuracy on the held-out flagged readings: %s", accuracy)
+
+    rows = _predict(usable.where(~flagged | (fold == 0)), training, depth)
+    shown = ["id", "room_id", "noted_at", "temp", "label", "p_indoor", "predicted"]
+    return Classification(rows.select(*shown), accuracy)
+
+
+def _tally() -> list[Column]:
+    return named(n=F.count("*"), n_indoor=F.count_if(F.col("label") == INDOOR))
+
+
+def _cuts(training: DataFrame) -> tuple[float, list[float]]:
+    """The threshold that classifies most readings rightly, and the upper edges of the bands.
+
+    Both come from running totals over the distinct temperatures. These are taken range by range,
+    and only one row per range is collected.
+    """
+    spark = training.sparkSession
+    per_temp = training.groupBy("temp").agg(*_tally()).repartitionByRange("temp")
+    lead = 2 * F.col("n_indoor") - F.col("n")
+    with staging(spark) as stage:
+        ranged = stage(per_temp.withColumns({"lead": lead, "range": F.spark_partition_id()}))
+        totals = ranged.groupBy("range").agg(F.sum("n"), F.sum("lead"), F.min("temp")).collect()
+        if not totals:
+            return 0.0, []
+        ranges, sizes, leads, lowest = zip(*sorted(totals), strict=True)
+        earlier = (accumulate(sums, initial=0) for sums in (sizes, leads))
+        seams = small_frame(
+            spark,
+            columns(range=INT, n_before=BIGINT, lead_before=BIGINT, following=DOUBLE),
+            list(zip(ranges, *earlier, [*lowest[1:], None], strict=False)),
+        )
+
+        rising = Window.partitionBy("range").orderBy("temp")
+        following = F.coalesce(F.lead("temp").over(rising), "following", "temp")
+        running = ranged.join(seams, "range").select(
+            "n",
+            *named(
+                cut=F.col("temp") / 2 + following / 2,
+                n_below=F.col("n_before") + F.sum("n").over(rising),
+                lead_below=F.col("lead_before") + F.sum("lead").over(rising),
+            ),
+        )
+
+        def band(n_below: Column) -> Column:
+            return F.floor(n_below * BANDS / (sum(sizes) + 1))
+
+        contrast = F.abs(sum(leads) - 2 * F.col("lead_below"))
+        ends_band = band(F.col("n_below")) > band(F.col("n_below") - F.col("n"))
+        threshold = F.min(F.struct(-contrast, "cut"))["cut"]
+        return running.agg(threshold, F.collect_list(F.when(ends_band, F.col("cut")))).first()
+
+
+def _with_cell(readings: DataFrame, threshold: float, edges: list[float]) -> DataFrame:
+    temp = F.col("temp")
     return readings.withColumns(
         {
-            "degree": F.floor(clamped),
+            "above": temp > threshold,
+            "band": F.size(F.filter(number_array(edges, "double"), lambda edge: edge < temp)),
             "month": F.month("noted_at"),
             "part": F.floor(F.hour("noted_at") / HOURS_PER_PART),
         }
     )
 
 
-def _predict(in_cells: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add ``p_indoor`` and ``predicted`` from the training ``counts`` of each cell."""
+def _predict(in_cells: DataFrame, counts: DataFrame, depth: int) -> DataFrame:
+    """Add ``p_indoor`` and ``predicted`` from the first levels of the training ``counts``."""
     scored = in_cells.withColumn("p_indoor", F.lit(0.5))
-    for level in LEVELS:
+    for level in (_CELL[: n + 1] for n in range(depth)):
         evidence = counts.groupBy(*level).agg(*named(seen=F.sum("n"), indoors=F.sum("n_indoor")))
         believed = F.zeroifnull("indoors") + PRIOR_WEIGHT * F.col("p_indoor")
         scored = (
@@ -63,26 +136,8 @@ def _predict(in_cells: DataFrame, counts: DataFrame) -> DataFrame:
     return scored.withColumn("predicted", verdict)
 
 
-def _is_held_out() -> Column:
-    return F.dayofmonth("noted_at") % HOLD_OUT_EVERY == 0
-
-
-def classify_flags(readings: DataFrame) -> Classification:
-    """Learn from most of the flagged readings, and classify the rest and the unflagged ones."""
-    usable = _with_cell(timed(readings.where(is_finite("temp")))).withColumn("label", side())
-    counts = checkpointed(
-        usable.where(F.col("label").isNotNull())
-        .groupBy(*LEVELS[-1], _is_held_out().alias("held_out"))
-        .agg(*named(n=F.count("*"), n_indoor=F.count_if(F.col("label") == INDOOR)))
-    )
-    training, held_out = counts.where(~F.col("held_out")), counts.where("held_out")
-
-    # All readings of a cell get the same answer, so the held-out counts suffice to score it.
+def _accuracy(tested: DataFrame, training: DataFrame, depth: int) -> float | None:
+    """All readings of a cell get the same answer, so the cells' counts suffice to score it."""
     n, n_indoor = F.col("n"), F.col("n_indoor")
     n_right = F.when(F.col("predicted") == INDOOR, n_indoor).otherwise(n - n_indoor)
-    (accuracy,) = _predict(held_out, training).agg(F.sum(n_right) / F.sum(n)).first()
-    log.info("accuracy on the held-out flagged readings: %s", accuracy)
-
-    rows = _predict(usable.where(F.col("label").isNull() | _is_held_out()), training)
-    shown = ["id", "room_id", "noted_at", "temp", "label", "p_indoor", "predicted"]
-    return Classification(rows.select(*shown), accuracy)
+    return _predict(tested, training, depth).agg(F.sum(n_right) / F.sum(n)).first()[0]

@@ -1,115 +1,110 @@
 """Repeatable k-means for points with few dimensions.
 
 A single k-means run often ends in a poor optimum, and MLlib's result also changes with the
-partitioning. Here Spark snaps the points to a grid of bounded size, many starts are tried on that
-small weighted summary, and the best is refined by Lloyd iterations over all the points.
+partitioning. Here many runs advance together: each pass over the points is one aggregation by run
+and cluster, and only centres are collected. Chance comes from hashes of the points themselves.
 """
 
+import json
 from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import groupby
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_GRID_CELLS = 4096
-STARTS = 40
-SEED = 0
-MAX_ITERATIONS = 100
-# Refining stops once an iteration lowers the squared error by less than this share.
-MIN_GAIN = 1e-3
-
-_FINEST_STEP = 2.0**-10
-_STEPS_PER_PASS = 20
-
-
-def _snap(points: DataFrame, dims: Sequence[str], step: float) -> DataFrame:
-    return points.select(*((F.rint(F.col(dim) / step) * step).alias(dim) for dim in dims))
-
-
-def _grid_summary(points: DataFrame, dims: Sequence[str], max_cells: int) -> np.ndarray:
-    """The occupied cells of the finest grid that has few enough: coordinates, then the count."""
-    cells = points.groupBy(*dims).count()
-    finest = _FINEST_STEP
-    while len(rows := cells.limit(max_cells + 1).collect()) > max_cells:
-        steps = [finest * 2**n for n in range(_STEPS_PER_PASS)]
-        grids = (F.xxhash64(*(F.rint(F.col(dim) / step) for dim in dims)) for step in steps)
-        sizes = points.agg(*map(F.approx_count_distinct, grids)).first()
-        step = next((s for s, size in zip(steps, sizes) if size <= 0.8 * max_cells), steps[-1])
-        cells, finest = _snap(points, dims, step).groupBy(*dims).count(), 2 * step
-    return np.array(sorted(rows), dtype=float).reshape(-1, len(dims) + 1)
-
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-
-def _one_start(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """Weighted k-means++ seeding, then Lloyd iterations that never leave a cluster empty."""
-    centres, odds = points[:0], weights
-    while len(centres) < k and odds.sum() > 0:
-        centres = np.vstack([centres, points[random.choice(len(points), p=odds / odds.sum())]])
-        odds = weights * _squared_distances(points, centres).min(axis=1)
-    nearest = _squared_distances(points, centres).argmin(axis=1)
-    for _ in range(MAX_ITERATIONS):
-        members = (nearest == np.arange(len(centres))[:, None]) * weights
-        moved = members @ points / members.sum(axis=1, keepdims=True)
-        reassigned = _squared_distances(points, moved).argmin(axis=1)
-        if np.array_equal(moved, centres) or len(np.unique(reassigned)) < len(centres):
-            break
-        centres, nearest = moved, reassigned
-    return float(weights @ _squared_distances(points, centres).min(axis=1)), centres
-
-
-def _to_centres(dims: Sequence[str], centres: np.ndarray) -> Column:
-    """The squared distance of a point to each centre."""
-    gaps = ([F.col(dim) - at for dim, at in zip(dims, centre)] for centre in centres.tolist())
-    return F.array(*(sum(gap * gap for gap in to_centre) for to_centre in gaps))
+from roomtide.functions.columns import named
+
+STARTS = 20
+# Rounding the means hides the order in which they were added up, so reruns agree.
+_DECIMALS = 9
+
+Centres = list[list[float]]
 
 
-def _assign(points: DataFrame, dims: Sequence[str], centres: np.ndarray) -> DataFrame:
-    measured = points.withColumn("_gaps", _to_centres(dims, centres))
-    nearest = (F.array_position("_gaps", F.array_min("_gaps")) - 1).cast("int")
-    cost = F.array_min("_gaps")
-    return measured.withColumns({"cluster_id": nearest, "_cost": cost}).drop("_gaps")
+@dataclass(frozen=True)
+class _Clustering:
+    """The clusters around some centres: their means, and their squared error about the centres."""
 
+    centres: Centres
+    means: Centres
+    cost: float
 
-def _cluster_means(
-    assigned: DataFrame, dims: Sequence[str]
-) -> tuple[np.ndarray, np.ndarray, float]:
-    """The means and sizes of the clusters that have points, and the total squared error."""
-    clusters = assigned.groupBy("cluster_id").agg(F.sum("_cost"), F.count("*"), *map(F.avg, dims))
-    table = np.array(sorted(clusters.collect()), dtype=float)
-    return table[:, 3:], table[:, 2], table[:, 1].sum()
+    @property
+    def next_centres(self) -> Centres:
+        return sorted([round(value, _DECIMALS) for value in mean] for mean in self.means)
 
 
-def kmeans(
-    points: DataFrame, dims: Sequence[str], k: int, max_cells: int = MAX_GRID_CELLS
-) -> DataFrame:
+def kmeans(points: DataFrame, dims: Sequence[str], k: int, starts: int = STARTS) -> DataFrame:
     """Add each point's ``cluster_id``, from 0, and its ``distance`` to that cluster's mean.
 
-    No cluster is empty; there are fewer than ``k`` only if there are fewer distinct points. The
-    points are read several times, so store or cache them first.
+    Every run goes on until a step no longer lowers its error, and the best is taken. No cluster is
+    empty; there are fewer than ``k`` only if there are fewer distinct points. The points are read
+    many times, so store or cache them first.
     """
-    summary = _grid_summary(points, dims, max_cells)
-    if not len(summary):
+    seeds = _seed(points, dims, k, starts)
+    if not seeds[0]:
         return points.withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
-    random = np.random.default_rng(SEED)
-    starts = [_one_start(summary[:, :-1], summary[:, -1], k, random) for _ in range(STARTS)]
-    _, centres = min(starts, key=lambda start: start[0])
-
-    assigned = _assign(points, dims, centres)
-    means, sizes, cost = _cluster_means(assigned, dims)
-    for _ in range(MAX_ITERATIONS):
-        # Rounding hides the order in which the means were added up, so reruns agree.
-        moved = means.round(9)
-        if sizes @ ((moved - centres) ** 2).sum(axis=1) <= MIN_GAIN * cost:
-            break
-        reassigned = _assign(points, dims, moved)
-        found = _cluster_means(reassigned, dims)
-        if len(found[0]) < len(centres):
-            break
-        assigned, centres, (means, sizes, cost) = reassigned, moved, found
-    distance = F.sqrt(_to_centres(dims, means)[F.col("cluster_id")])
-    return assigned.drop("_cost").withColumn("distance", distance)
+
+    running, finished = _cluster(points, dims, seeds), []
+    while running:
+        # Runs that have met go on as one.
+        running = list({json.dumps(run.next_centres): run for run in running}.values())
+        stepped = _cluster(points, dims, [run.next_centres for run in running])
+        pairs, running = zip(running, stepped, strict=True), []
+        for run, after in pairs:
+            gains = after.centres != run.centres and after.cost < run.cost
+            if gains and len(after.means) == len(run.means):
+                running.append(after)
+            else:
+                finished.append(run)
+
+    best = min(finished, key=lambda run: (float(f"{run.cost:.9g}"), run.centres))
+    assigned = points.withColumn("cluster_id", _nearest(_gaps(dims, _literal([best.centres])[0])))
+    distance = F.sqrt(_gaps(dims, _literal([best.means])[0])[F.col("cluster_id")])
+    return assigned.withColumn("distance", distance)
+
+
+def _literal(runs: list[Centres]) -> Column:
+    return F.from_json(F.lit(json.dumps(runs)), "array<array<array<double>>>")
+
+
+def _gaps(dims: Sequence[str], centres: Column) -> Column:
+    """The squared distance of a point to each centre."""
+    return F.transform(centres, lambda at: sum((F.col(d) - at[n]) ** 2 for n, d in enumerate(dims)))
+
+
+def _nearest(gaps: Column) -> Column:
+    return (F.array_position(gaps, F.array_min(gaps)) - 1).cast("int")
+
+
+def _per_run(points: DataFrame, dims: Sequence[str], runs: list[Centres]) -> DataFrame:
+    gaps = F.transform(_literal(runs), lambda centres: _gaps(dims, centres))
+    return points.select(F.array(*dims).alias("point"), F.posexplode(gaps).alias("run", "gaps"))
+
+
+def _seed(points: DataFrame, dims: Sequence[str], k: int, starts: int) -> list[Centres]:
+    """k-means++ for all runs: the next centre wins a race that favours far-away points."""
+    runs: list[Centres] = [[] for _ in range(starts)]
+    weight = F.coalesce(F.array_min("gaps"), F.lit(1.0))
+    for step in range(k):
+        chance = (F.pmod(F.xxhash64("point", "run", F.lit(step)), F.lit(2**52)) + 0.5) / 2**52
+        entrant = F.struct(-F.log(chance) / weight, "point")
+        candidates = _per_run(points, dims, runs).where(weight > 0)
+        for run, point in candidates.groupBy("run").agg(F.min(entrant)["point"]).collect():
+            runs[run].append(point)
+    return [sorted(centres) for centres in runs]
+
+
+def _cluster(points: DataFrame, dims: Sequence[str], runs: list[Centres]) -> list[_Clustering]:
+    mean = F.array(*(F.avg(F.col("point")[n]) for n in range(len(dims))))
+    clusters = (
+        _per_run(points, dims, runs)
+        .groupBy("run", _nearest(F.col("gaps")))
+        .agg(*named(mean=mean, cost=F.sum(F.array_min("gaps"))))
+    )
+    by_run = (list(rows) for _, rows in groupby(sorted(clusters.collect()), lambda row: row.run))
+    return [
+        _Clustering(centres, [row.mean for row in rows], sum(row.cost for row in rows))
+        for centres, rows in zip(runs, by_run, strict=True)
+    ]

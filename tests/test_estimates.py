@@ -14,6 +14,8 @@ from roomtide.models.forecast import forecast_daily_means
 from roomtide.models.indoor_flags import classify_flags
 from roomtide.models.kmeans import kmeans
 from roomtide.queries.catalog import QUERIES
+from roomtide.schemas import RAW_READING
+from roomtide.session import temporary_settings
 from roomtide.sources.tables import read_table
 from tests.brute_force import json_documents, readings
 from tests.brute_force.values import day_first_time, finite, grouped, mean
@@ -104,11 +106,11 @@ def test_rooms_are_clustered_about_as_well_as_by_many_random_starts(spark, data_
         assert (distances**2).sum() <= 1.05 * best_of_random_starts(shapes, k) + 1e-9
 
 
-def test_clusters_from_a_coarse_grid_are_good_and_do_not_depend_on_partitioning(spark):
+def test_clusters_are_good_and_do_not_depend_on_partitioning(spark):
     dice = random.Random(2)
     points = [(dice.gauss(n % 3 * 3, 1), dice.gauss(0, 1)) for n in range(1500)] + [(900.0, 900.0)]
     df = frame(spark, "x double, y double", points)
-    clusterings = (kmeans(df.repartition(n), ["x", "y"], 4, max_cells=40) for n in (1, 5))
+    clusterings = (kmeans(df.repartition(n), ["x", "y"], 4) for n in (1, 5))
     runs = [sorted(clustering.collect()) for clustering in clusterings]
     assert [row.cluster_id for row in runs[0]] == [row.cluster_id for row in runs[1]]
     cost = sum(row.distance**2 for row in runs[0])
@@ -159,6 +161,19 @@ def test_the_classifier_beats_the_best_threshold_without_seeing_held_out_flags(s
     assert_rows(blinded.rows.drop("label"), result.rows.drop("label").collect())
 
 
+@pytest.mark.parametrize(("threshold", "warm_side"), [(20.5, "In"), (75.0, "Out")])
+def test_flags_that_one_threshold_separates_are_all_recovered(spark, threshold, warm_side):
+    dice, cold_side = random.Random(4), {"In": "Out", "Out": "In"}[warm_side]
+    temps = [threshold + (dice.randrange(-40, 40) + 0.5) / 8 for _ in range(3000)]
+    rows = [
+        (None, None, f"{n % 28 + 1}-{n % 11 + 1}-2023 {n % 24}:00", temp, flag)
+        for n, temp in enumerate(temps)
+        for flag in [warm_side if temp > threshold else cold_side]
+    ]
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert classify_flags(frame(spark, RAW_READING, rows)).accuracy == 1
+
+
 def test_every_day_with_enough_history_gets_a_finite_forecast(spark, data_dir):
     usable, expected = readings.usable_history(table_rows(data_dir, "reading_history")), []
     for room, rows in grouped(usable, lambda row: row["location"]).items():
