@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roomtide.functions.columns import named
 from roomtide.functions.csv import missing_to_null
 from roomtide.functions.dates import days_before, timestamp_literal
-from roomtide.functions.json import json_field_text, json_paths, json_type
+from roomtide.functions.json import AS_JSON, AS_TEXT, entries_of, json_paths, json_type, several
 from roomtide.functions.numbers import parse_double, parse_integer
 from roomtide.functions.text import fingerprint
 from roomtide.functions.xml import xml_paths
@@ -18,6 +18,7 @@ from roomtide.operators.lookups import hot_keys, salted_join
 from roomtide.operators.sequences import in_sequence
 from roomtide.operators.shaping import compute_once, spread, union_labelled
 from roomtide.sources.csv_files import parse_sensor_csv, split_csv
+from roomtide.storage.scratch import stored
 
 
 def audit_csv_files(files: DataFrame) -> DataFrame:
@@ -30,13 +31,13 @@ def audit_csv_files(files: DataFrame) -> DataFrame:
         "n_bad_temp": F.count_if(F.col("reason") == "bad_temp"),
     }
     files = files.select("file_id", "body", fingerprint("body").alias("digest"))
-    audited = (
+    audited = stored(
         parse_sensor_csv(spread(files, "file_id"))
         .groupBy("file_id", "digest", "status")
         .agg(*named(**{name: F.when(F.col("status") == "ok", n) for name, n in counts.items()}))
     )
     repeated = (
-        files.where(F.col("body").isNotNull())
+        audited.where(F.col("digest").isNotNull())
         .groupBy("digest")
         .agg(*named(original=F.min("file_id"), copies=F.count("*")))
         .where(F.col("copies") > 1)
@@ -73,16 +74,12 @@ def infer_column_types(files: DataFrame) -> DataFrame:
 def element_fields(documents: DataFrame, key: str) -> DataFrame:
     """One row per member of each object in a document's ``key`` array, without a schema."""
     bodies = spread(documents.select("doc_id", "body"), "doc_id")
-    members = explode_json_array(bodies, "body", key, "map<string, variant>").select(
-        "doc_id", "pos", F.explode("element").alias("field", "value")
-    )
-    return compute_once(members, value_json=F.to_json("value")).select(
-        "doc_id",
-        "pos",
-        "field",
-        *named(json_type=json_type("value_json"), value_text=json_field_text("value")),
-        "value_json",
+    fields = entries_of(several(value_text=AS_TEXT, value_json=AS_JSON))
+    members = explode_json_array(bodies, "body", key, fields).select(
+        "doc_id", "pos", F.inline("element").alias("field", "value")
     )
+    kind = json_type("value.value_json").alias("json_type")
+    return members.select("doc_id", "pos", "field", kind, "value.*")
 
 
 def json_profile(documents: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.analytics.pets import DOWNLOAD_ORDER, food_names
+from roomtide.analytics.pets import DOWNLOAD_ORDER, FAVOURITES, food_names
 from roomtide.functions.columns import named, record
 from roomtide.functions.numbers import parse_double, parse_integer
 from roomtide.functions.text import strip_white_space
@@ -65,7 +65,7 @@ def sodium_per_pet(pet_documents: DataFrame, food_documents: DataFrame) -> DataF
         .agg(F.avg(parse_integer("sodium")).alias("sodium"))
     )
     bodies = spread(pet_documents.select("doc_id", "body"), "doc_id")
-    pets = explode_json_array(bodies, "body", PETS_KEY, "struct<favFoods:array<variant>>")
+    pets = explode_json_array(bodies, "body", PETS_KEY, FAVOURITES)
     foods = F.array_distinct(food_names("element.favFoods", strip_white_space))
     favourites = compute_once(pets.where(F.col("element").isNotNull()), foods=foods).select(
         "doc_id", "pos", F.explode_outer("foods").alias("food")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.functions.columns import ColumnOrName, record
-from roomtide.functions.json import json_string
+from roomtide.functions.json import AS_JSON, IF_STRING, Reader, array_of, members
 from roomtide.functions.text import fingerprint
 from roomtide.operators.json_rows import explode_json_array, with_json_array
 from roomtide.operators.lookups import hot_keys
@@ -21,15 +21,16 @@ DOWNLOAD_ORDER = ["fetched_at", "doc_id"]
 TOP_FOODS = 5
 # The members whose change makes a pet count as changed.
 TRACKED_MEMBERS = ("species", "favFoods", "birthYear", "photo")
+FAVOURITES = members(favFoods=array_of(IF_STRING))
 
 
 def food_names(favourites: ColumnOrName, strip: Callable[[Column], Column] = F.trim) -> Column:
-    """The non-blank strings of an array of JSON values, stripped and in lower case."""
-    names = F.transform(favourites, lambda food: F.lower(strip(json_string(food))))
+    """The non-blank names of an array, stripped and in lower case."""
+    names = F.transform(favourites, lambda food: F.lower(strip(food)))
     return F.filter(names, lambda name: name != "")
 
 
-def _snapshots(documents: DataFrame, pet: str, keep: Callable[[Column], Column]) -> DataFrame:
+def _snapshots(documents: DataFrame, pet: Reader, keep: Callable[[Column], Column]) -> DataFrame:
     """The documents that have a pets array, with ``keep`` of each element in ``pets``."""
     parsed = with_json_array(spread(documents, "doc_id"), "body", PETS_KEY, pet)
     return parsed.where(F.col("elements").isNotNull()).select(
@@ -41,10 +42,10 @@ def snapshot_changes(documents: DataFrame) -> DataFrame:
     """The pets ``added``, ``removed`` or ``changed`` since their source's previous list."""
 
     def name_and_state(pet: Column) -> Column:
-        members = (F.coalesce(F.to_json(pet[name]), F.lit("null")) for name in TRACKED_MEMBERS)
-        return record(name=json_string(pet["name"]), state=fingerprint(F.concat_ws(",", *members)))
+        values = (F.coalesce(pet[name], F.lit("null")) for name in TRACKED_MEMBERS)
+        return record(name=pet["name"], state=fingerprint(F.concat_ws(",", *values)))
 
-    pet = "struct<" + ", ".join(f"{name}:variant" for name in ("name", *TRACKED_MEMBERS)) + ">"
+    pet = members(dict.fromkeys(TRACKED_MEMBERS, AS_JSON), name=IF_STRING)
     snapshots = checkpointed(_snapshots(documents, pet, name_and_state))
     source = ["source_id"]
     ordered = in_sequence(snapshots, source, DOWNLOAD_ORDER, hot_keys(documents, source))
@@ -88,10 +89,11 @@ def favourite_foods(documents: DataFrame, k: int = TOP_FOODS) -> DataFrame:
     """Each species' ``k`` most named foods, over the newest list of every source."""
 
     def tastes(pet: Column) -> Column:
-        species = F.lower(F.trim(json_string(pet["species"])))
+        species = F.lower(F.trim(pet["species"]))
         return record(species=species, foods=F.array_distinct(food_names(pet["favFoods"])))
 
-    snapshots = _snapshots(documents, "struct<species:variant, favFoods:array<variant>>", tastes)
+    pet = members(species=IF_STRING, favFoods=array_of(IF_STRING))
+    snapshots = _snapshots(documents, pet, tastes)
     counts = (
         latest_per_key(snapshots, ["source_id"], DOWNLOAD_ORDER)
         .select(F.inline("pets"))
@@ -108,7 +110,7 @@ def favourite_foods(documents: DataFrame, k: int = TOP_FOODS) -> DataFrame:
 def frequent_foods(documents: DataFrame, share: float = 0.01) -> DataFrame:
     """The foods with at least ``share`` of all mentions, found by ``frequent_items``."""
     bodies = spread(documents.select("doc_id", "body"), "doc_id")
-    pets = explode_json_array(bodies, "body", PETS_KEY, "struct<favFoods:array<variant>>")
+    pets = explode_json_array(bodies, "body", PETS_KEY, FAVOURITES)
     mentions = compute_once(pets, foods=food_names("element.favFoods")).select(
         F.explode("foods").alias("food")
     )

@@ -10,19 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roomtide.functions.dates import end_of_day, utc_now
 from roomtide.plans import nightly
+from roomtide.plans.database_sync import database_report, publish_table
 from roomtide.plans.feeds import LOAD_BY_FORMAT, download_and_load
-from roomtide.plans.reading_loads import refresh_from_csv
+from roomtide.plans.foods import FOODS
+from roomtide.plans.pets import PETS
+from roomtide.plans.reading_loads import READINGS_RAW, refresh_from_csv
+from roomtide.plans.repairs import repair_audit, replay_repairs
 from roomtide.plans.reports import store_report
-from roomtide.plans.sensor_refresh import refresh_sensor_tables
+from roomtide.plans.sensor_refresh import READINGS_CLEAN, refresh_sensor_tables
 from roomtide.queries.catalog import QUERIES
-from roomtide.schemas import INPUT_TABLES, RAW_READING
+from roomtide.schemas import INPUT_TABLES, RAW_READING, READING_HISTORY
 from roomtide.session import build_session
 from roomtide.sources.csv_files import SENSOR_HEADER
 from roomtide.sources.files import csv_scan, read_documents
 from roomtide.sources.tables import read_table, table_path
 from roomtide.storage.database import DatabaseTable
 from roomtide.storage.scratch import staging
-from roomtide.storage.warehouse import Warehouse
+from roomtide.storage.tables import Table
+from roomtide.storage.warehouse import FILE_BYTES, Warehouse
 from roomtide.streaming import closing, daily, ingest, rooms
 from roomtide.streaming.runner import read_landed_rows
 
@@ -41,6 +46,10 @@ STREAMS = {
     "timely-stats": ("reading_history", closing.maintain_timely_stats),
     "extreme-days": ("reading_history", daily.maintain_extreme_days),
 }
+APPENDED_TABLES = {
+    table.name: table
+    for table in (PETS, FOODS, READINGS_RAW, ingest.READINGS_LIVE, ingest.READINGS_DISTINCT)
+}
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -83,8 +92,12 @@ def _download(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Print and store the report on the cleaned readings."""
-    report = store_report(Warehouse(spark, args.output), args.run_date, args.days)
+    """Print the report on the cleaned readings: from the warehouse, which keeps it, or a database."""
+    if args.url:
+        readings = DatabaseTable(spark, args.url, Table(args.table, READING_HISTORY))
+        report = database_report(readings, args.days, args.run_date)
+    else:
+        report = store_report(Warehouse(spark, args.output), args.run_date, args.days)
     if report is None:
         print("There are no readings to report on.")
         return
@@ -93,11 +106,22 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Copy the nightly tables into a relational database, replacing what it holds of them."""
+    """Send a relational database the current sensor tables, and the loads that it lacks."""
     warehouse = Warehouse(spark, args.output)
     for table in nightly.NIGHTLY_TABLES:
-        if warehouse[table].exists():
-            DatabaseTable(spark, args.url, table).replace(warehouse[table].read())
+        publish_table(warehouse, DatabaseTable(spark, args.url, table))
+
+
+def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the quarantined documents, files and records that have been mended."""
+    warehouse = Warehouse(spark, args.output)
+    replay_repairs(read_table(spark, args.input, "quarantine_repairs"), warehouse, utc_now())
+    _show(repair_audit(warehouse).groupBy("feed").agg({"*": "count", "repair_id": "count"}))
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fold a table's many small loads into few files, while its stream is stopped."""
+    Warehouse(spark, args.output)[APPENDED_TABLES[args.table]].compact(args.file_mb * 2**20)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -170,12 +194,22 @@ def build_parser() -> argparse.ArgumentParser:
 
     add("download", _download, "--input", "--output", "--run-date")
 
-    command = add("report", _report, "--output", "--run-date")
+    command = add("report", _report, "--run-date")
+    source = command.add_mutually_exclusive_group(required=True)
+    source.add_argument("--output", help=shared["--output"]["help"])
+    source.add_argument("--url", help="JDBC address of a database")
+    command.add_argument("--table", default=READINGS_CLEAN.name, help="the database's readings")
     command.add_argument("--days", type=int, help="cover only this many days before the run date")
 
     command = add("publish", _publish, "--output")
     command.add_argument("--url", required=True, help="JDBC address of the database")
 
+    add("replay", _replay, "--input", "--output")
+
+    command = add("compact", _compact, "--output")
+    command.add_argument("table", choices=APPENDED_TABLES)
+    command.add_argument("--file-mb", type=int, default=FILE_BYTES // 2**20, help="target file size")
+
     command = add("stream", _stream, "--input", "--output")
     command.epilog = _menu({name: job for name, (_, job) in STREAMS.items()})
     command.add_argument("name", choices=STREAMS, metavar="name", help="one of the streams below")

@@ -1,26 +1,33 @@
-"""JSON documents as Spark variants.
+"""Reading JSON documents by a declared ``Reader``.
 
-Keys are case-sensitive and the last repeated key wins, in a session prepared by
-``roomtide.session.configure``. JSON text comes out compact, with sorted keys, only necessary
-escapes, and numbers of up to 38 digits in their shortest plain form.
+Keys are case-sensitive and the last repeated key wins. JSON text comes out compact, with sorted keys,
+only necessary escapes, and numbers in their shortest plain form.
+
+Ordinary documents are parsed once, in the JVM, as variants. Those that Spark's parser refuses or
+would alter (very long strings, keys or numbers, exponents, very deep nesting) are read by
+``json_values`` instead, so every reader says what it takes in both forms.
 """
 
-import json
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from decimal import Decimal
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType, MapType, VariantType
 
-from roomtide.functions.columns import ColumnOrName, as_column, bind
+from roomtide.functions import json_values
+from roomtide.functions.columns import ColumnOrName, as_column, bind, record
+from roomtide.functions.json_values import ABSENT, WholeNumber
 from roomtide.functions.python import per_document
-from roomtide.schemas import BIGINT, TEXT, columns
+from roomtide.schemas import BIGINT, BOOLEAN, DOUBLE, TEXT, columns
 
-_EXPONENT_SOMEWHERE = r"\d[eE][+-]?\d++\s*+(?:[,}\]]|\z)"
-_EXPONENT_NUMBER = r"\A-?(?:0|[1-9]\d*+)(?:\.\d++)?[eE][+-]?\d++\z"
-_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"?|[\w.+-]++|[^"\w.+-]++'
-_DECIMAL_DIGITS = 38
+# A number with an exponent or over 38 digits, or the escape of a control character.
+_BEYOND_VARIANTS = r"\d(?:[eE][+-]?\d++\s*+(?:[,}\]]|\z)|[\d.]{38})|\\u00[01]"
+# The paths of one document must fit in one value of a row.
+_MAX_PATH_CHARACTERS = 2**28
+_VARIANT = VariantType()
 
 _TYPE_BY_FIRST_CHARACTER = {
     "{": "object",
@@ -32,27 +39,135 @@ _TYPE_BY_FIRST_CHARACTER = {
 }
 
 
-def _spell_out_exponents(text: Column) -> Column:
-    """Rewrite ``1e3`` as ``1000``, so that equal numbers give equal text however they came."""
-
-    def spell_out(token: Column) -> Column:
-        number = F.when(token.rlike(_EXPONENT_NUMBER), token.try_cast("double"))
-        plain = F.call_function("format_number", number, F.lit("0." + "#" * _DECIMAL_DIGITS))
-        return F.when(plain.try_cast("double") == number, plain).otherwise(token)
+class Reader(NamedTuple):
+    """What to take from a JSON value, as ``dtype``.
 
-    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
-    rewritten = F.array_join(F.transform(tokens, spell_out), "")
-    return F.when(text.rlike(_EXPONENT_SOMEWHERE), rewritten).otherwise(text)
+    In the JVM the variant is cast to ``picked`` and then passed through ``finish``, if there is one.
+    """
 
+    dtype: DataType
+    in_python: Callable[[Any], Any]
+    picked: DataType
+    finish: Callable[[Column], Column] | None = None
 
-def _member(value: ColumnOrName, key: str | None, dtype: str, root: str = "$") -> Column:
-    return F.try_variant_get(value, root if key is None else f'{root}["{key}"]', dtype)
+    def finished(self, picked: Column) -> Column:
+        """The result, from a value of the type ``picked``."""
+        return picked if self.finish is None else self.finish(picked)
 
+    def in_jvm(self, variant: Column) -> Column:
+        """The result, from a variant."""
+        if self.picked == _VARIANT:
+            return self.finished(variant)
+        picked = variant.try_cast(self.picked)
+        return picked if self.finish is None else bind(picked, self.finish)
 
-def parse_json_column(col: ColumnOrName, key: str | None = None, dtype: str = "variant") -> Column:
-    """Parse text that is one well-formed JSON value as a whole; anything else gives null.
 
-    Asking for only the member ``key``, as the SQL type ``dtype``, saves a copy of the document.
+def _text(value: Any) -> str | None:
+    if value is None or value is ABSENT:
+        return None
+    return json_values.storable(value) if isinstance(value, str) else json_values.dump(value)
+
+
+def _text_if(python_types: tuple[type, ...], *variant_types: str) -> Reader:
+    return Reader(
+        TEXT,
+        lambda value: _text(value) if isinstance(value, python_types) else None,
+        _VARIANT,
+        lambda value: F.when(F.schema_of_variant(value).isin(*variant_types), value.cast("string")),
+    )
+
+
+# A scalar's unquoted text or a container's JSON; null if absent or JSON null.
+AS_TEXT = Reader(TEXT, _text, TEXT)
+# The value as JSON, JSON null included; null only if absent.
+AS_JSON = Reader(
+    TEXT,
+    lambda value: None if value is ABSENT else json_values.dump(value),
+    _VARIANT,
+    lambda value: F.to_json(value),
+)
+# Whether the value is there and is not JSON null.
+IS_GIVEN = Reader(
+    BOOLEAN,
+    lambda value: value is not None and value is not ABSENT,
+    _VARIANT,
+    lambda value: value.isNotNull() & ~F.is_variant_null(value),
+)
+# The text of a string; null for every other kind of value.
+IF_STRING = _text_if((str,), "STRING")
+# The text of a string, or of a number that is written without fraction and exponent.
+IF_STRING_OR_WHOLE = _text_if((str, WholeNumber), "STRING", "BIGINT")
+# A number as a double; null for every other kind of value, numeric text included.
+IF_NUMBER = Reader(
+    DOUBLE,
+    lambda value: float(value) + 0.0 if isinstance(value, Decimal) else None,
+    _VARIANT,
+    lambda value: F.when(F.schema_of_variant(value).rlike("^(BIGINT|DEC)"), value.cast("double")),
+)
+
+
+def members(readers: Mapping[str, Reader] | None = None, **more: Reader) -> Reader:
+    """A struct of an object's members, named like their keys; null for any other value."""
+    readers = {**(readers or {}), **more}
+
+    def in_python(value: Any) -> dict | None:
+        if not isinstance(value, dict):
+            return None
+        return {key: reader.in_python(value.get(key, ABSENT)) for key, reader in readers.items()}
+
+    def finish(picked: Column) -> Column:
+        fields = {key: reader.finished(picked[key]) for key, reader in readers.items()}
+        return F.when(picked.isNotNull(), record(**fields))
+
+    return Reader(
+        columns(**{key: reader.dtype for key, reader in readers.items()}),
+        in_python,
+        columns(**{key: reader.picked for key, reader in readers.items()}),
+        finish if any(reader.finish for reader in readers.values()) else None,
+    )
+
+
+def array_of(element: Reader) -> Reader:
+    """The elements of an array; null for any other value."""
+    return Reader(
+        ArrayType(element.dtype),
+        lambda value: list(map(element.in_python, value)) if isinstance(value, list) else None,
+        ArrayType(element.picked),
+        element.finish and (lambda picked: F.transform(picked, element.finish)),
+    )
+
+
+def entries_of(member: Reader) -> Reader:
+    """All members of an object, as an array of ``key`` and ``value``; null for any other value."""
+
+    def in_python(value: Any) -> list | None:
+        if not isinstance(value, dict):
+            return None
+        return [(json_values.storable(key), member.in_python(value[key])) for key in sorted(value)]
+
+    def entry(picked: Column) -> Column:
+        return record(key=picked["key"], value=member.finished(picked["value"]))
+
+    return Reader(
+        ArrayType(columns(key=TEXT, value=member.dtype)),
+        in_python,
+        MapType(TEXT, member.picked),
+        lambda picked: F.transform(F.map_entries(picked), entry),
+    )
+
+
+def several(**readers: Reader) -> Reader:
+    """A struct of what each of the readers takes from the same value."""
+    return Reader(
+        columns(**{name: reader.dtype for name, reader in readers.items()}),
+        lambda value: {name: reader.in_python(value) for name, reader in readers.items()},
+        _VARIANT,
+        lambda value: record(**{name: reader.in_jvm(value) for name, reader in readers.items()}),
+    )
+
+
+def read_in_jvm(col: ColumnOrName, reader: Reader) -> Column:
+    """A struct whose ``value`` is what ``reader`` takes; null where variants cannot be relied on.
 
     Spark stops reading after the first value and ignores what follows. The text is therefore
     parsed as the first element of a pair whose second is the text's own hash, which is reached
@@ -60,48 +175,25 @@ def parse_json_column(col: ColumnOrName, key: str | None = None, dtype: str = "v
     """
     text = as_column(col)
     seal = F.xxhash64(text).cast("string")
-    pair = F.concat(F.lit("["), _spell_out_exponents(text), F.lit(","), seal, F.lit("]"))
+    pair = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
 
     def unseal(parsed: Column) -> Column:
         is_sealed = F.try_variant_get(parsed, "$[1]", "string") == seal
-        return F.when(is_sealed, _member(parsed, key, dtype, root="$[0]"))
-
-    return bind(F.try_parse_json(pair), unseal)
-
-
-def json_field_text(value: ColumnOrName, key: str | None = None) -> Column:
-    """A scalar's unquoted text or a container's JSON; null if absent or JSON null."""
-    return _member(value, key, "string")
-
+        value = bind(F.try_variant_get(parsed, "$[0]", "variant"), lambda root: reader.in_jvm(root))
+        return F.when(is_sealed, record(value=value))
 
-def json_subtree(value: ColumnOrName, key: str) -> Column:
-    """A member as JSON text, JSON null included; null only if the key is absent."""
-    return F.to_json(_member(value, key, "variant"))
+    return F.when(~text.rlike(_BEYOND_VARIANTS), bind(F.try_parse_json(pair), unseal))
 
 
-def json_array(value: ColumnOrName, key: str | None = None, element: str = "variant") -> Column:
-    """The array under ``key``, or ``value`` itself, with elements of the given SQL type.
-
-    Null where there is no such array. A struct type picks members by name and gives null for an
-    element that is no object; a string field follows ``json_field_text``.
-    """
-    return _member(value, key, f"array<{element}>")
-
-
-def holds_non_array(value: ColumnOrName, key: str, array: Column) -> Column:
-    """Whether ``key`` holds something other than null or ``array``, its ``json_array``."""
-    return array.isNull() & json_field_text(value, key).isNotNull()
+def read_in_python(col: ColumnOrName, reader: Reader) -> Column:
+    """The same struct for any well-formed document; null for a null or malformed one."""
+    take = reader.in_python
 
+    def read(text: str) -> dict | None:
+        root = json_values.parse(text)
+        return None if root is ABSENT else {"value": take(root)}
 
-def json_string(value: ColumnOrName) -> Column:
-    """The text of a JSON string; null for every other kind of value."""
-    return F.when(F.schema_of_variant(value) == "STRING", json_field_text(value))
-
-
-def json_number(value: ColumnOrName) -> Column:
-    """A JSON number as a double; null for every other kind of value, numeric text included."""
-    is_number = F.schema_of_variant(value).rlike("^(?:BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number, _member(value, None, "double"))
+    return per_document(read, columns(value=reader.dtype), col)
 
 
 def json_type(json_text: ColumnOrName) -> Column:
@@ -113,33 +205,28 @@ def json_type(json_text: ColumnOrName) -> Column:
     return kind.otherwise("number")
 
 
-def _refuse_constant(word: str) -> None:
-    raise ValueError(f"{word} is not JSON")
-
-
-def _count_paths(text: str, step: Callable[[str], str]) -> list[tuple[str, str, int]] | None:
-    names = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean"}
-    try:
-        pending = [("$", json.loads(text, parse_int=float, parse_constant=_refuse_constant))]
-    except (ValueError, RecursionError):
+def _count_paths(text: str) -> list[tuple[str, str, int]] | None:
+    if (root := json_values.parse(text)) is ABSENT:
         return None
+    pending, paths, characters = [("$", root)], {}, 0
     for path, value in pending:
-        if isinstance(value, dict):
-            pending.extend((path + step(key), member) for key, member in value.items())
-        elif isinstance(value, list):
-            pending.extend((path + "[]", element) for element in value)
-    counts = Counter((path, type(value)) for path, value in pending)
-    # An escape can put half a surrogate pair in a key, which UTF-8 cannot carry.
-    return [
-        (path.encode(errors="replace").decode(), names.get(kind, "null"), count)
-        for (path, kind), count in counts.items()
-    ]
-
-
-def json_paths(col: ColumnOrName, step: Callable[[str], str] = ".{}".format) -> Column:
+        for key, member in json_values.children(value):
+            step = "[]" if isinstance(key, int) else f".{key}"
+            if (path, step) not in paths:
+                paths[path, step] = path + json_values.storable(step)
+                characters += len(paths[path, step])
+            if characters > _MAX_PATH_CHARACTERS:
+                return [("$", "too_large", 1)]
+            pending.append((paths[path, step], member))
+    counts = Counter((path, json_values.type_name(value)) for path, value in pending)
+    return [(*key, count) for key, count in counts.items()]
+
+
+def json_paths(col: ColumnOrName) -> Column:
     """Count a document's values by path and JSON type, at any depth; null if it is malformed.
 
-    The root is ``$``, an array element adds ``[]`` and a member adds ``step(key)``.
+    The root is ``$``, an array element adds ``[]`` and a member adds a dot and its key. A document
+    whose paths together outgrow what a row can hold is counted as ``too_large`` at the root.
     """
     entries = ArrayType(columns(path=TEXT, json_type=TEXT, n_values=BIGINT))
-    return per_document(lambda text: _count_paths(text, step), entries, col)
+    return per_document(_count_paths, entries, col)

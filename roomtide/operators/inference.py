@@ -1,150 +1,200 @@
 """Infer a nested schema from JSON documents, and convert documents to it.
 
 Spark's own inference gives up on a member whose shape varies and makes it one string, which a
-single odd document is enough to cause. Here the *profile*, the JSON types seen at each path,
+single odd document is enough to cause. Here the *profile*, the kinds of value seen at each path,
 decides the schema by rules that keep every value:
 
 * where an array was ever seen, a lone value counts as an array of one;
 * where objects have members there is a struct, and any other value goes into its ``_value``;
-* only numbers or only booleans give a double or a boolean;
-* any other mix is text, with containers as JSON.
+* booleans, integers and decimals get their own type if it holds all values there exactly;
+* any other mix is text, with containers as JSON;
+* very wide or deep objects are such text too;
+* the rarest paths, beyond what a table can have columns for, go into the row's ``overflow``, a map
+  from path to JSON.
 """
 
-import json
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from decimal import Decimal
 from functools import cached_property
-from typing import NamedTuple
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, VariantType
-
-from roomtide.functions.columns import bind, record
-from roomtide.functions.json import json_array, json_paths
-from roomtide.schemas import BOOLEAN, DOUBLE, TEXT, columns
-
-# Documents with more distinct paths than this use keys as data, and make no sensible table.
-MAX_PATHS = 5000
+from pyspark.sql.types import ArrayType, DataType
+
+from roomtide.functions import json_values
+from roomtide.functions.columns import named, record
+from roomtide.functions.json_values import ABSENT, WholeNumber, dump
+from roomtide.functions.python import per_document
+from roomtide.schemas import BIGINT, BOOLEAN, DOUBLE, TEXT, columns
+
+# So many of the commonest paths get columns, which also bounds what is collected.
+MAX_COLUMNS = 1000
+# Objects with more members use keys as data, and deeper ones make no sensible columns.
+MAX_MEMBERS = 200
+MAX_DEPTH = 16
 STRAY_KEY = "_value"
 
-Profile = set[tuple[str, str]]
-
-
-class TooManyPaths(ValueError):
-    """The documents would need more columns than a table should have."""
-
-
-def profile_documents(documents: DataFrame, col: str = "body") -> Profile:
-    """Every pair of path and JSON type that occurs in any well-formed document."""
-    # A quoted key has no raw line break, so line breaks can frame it without ambiguity.
-    paths = json_paths(col, step=lambda key: f"\n{json.dumps(key)}\n")
-    seen = documents.select(F.inline(paths)).select("path", "json_type").distinct()
-    rows = seen.limit(MAX_PATHS + 1).collect()
-    if len(rows) > MAX_PATHS:
-        raise TooManyPaths(f"the documents have more than {MAX_PATHS} paths")
-    return set(map(tuple, rows))
-
-
-class _Member(NamedTuple):
-    key: str
-    column: str
-    shape: "Shape"
+# Each column type with the kinds of value that it holds exactly.
+_EXACT_TYPES = (
+    (BOOLEAN, {"boolean"}),
+    (BIGINT, {"integer", "long_integer"}),
+    (DOUBLE, {"integer", "decimal"}),
+)
+
+Path = tuple[str, ...]
+Profile = set[tuple[Path, str]]
+
+
+def _kind(value: Any) -> str:
+    if not isinstance(value, Decimal):
+        return json_values.type_name(value)
+    if isinstance(value, WholeNumber) and -(2**63) <= value < 2**63:
+        return "integer" if -(2**53) <= value <= 2**53 else "long_integer"
+    is_exact = value.is_finite() and Decimal(repr(float(value))) == value
+    return "decimal" if is_exact else "long_decimal"
+
+
+def _unfolds(members: dict, depth: int) -> bool:
+    """Whether an object's members can be columns."""
+    return len(members) <= MAX_MEMBERS and depth < MAX_DEPTH and "".join(members).isprintable()
+
+
+def _kinds_by_path(text: str) -> Profile:
+    seen, root = set(), json_values.parse(text)
+    pending = [] if root is ABSENT else [((), root)]
+    for path, value in pending:
+        if isinstance(value, list):
+            seen.add((path, "repeated"))
+        for item in value if isinstance(value, list) else [value]:
+            is_whole = isinstance(item, dict) and not _unfolds(item, len(path))
+            seen.add((path, "whole_object" if is_whole else _kind(item)))
+            if isinstance(item, dict) and not is_whole:
+                pending += [((*path, key), member) for key, member in item.items()]
+    return seen
+
+
+def profile_documents(
+    documents: DataFrame, col: str, known: Profile, max_columns: int = MAX_COLUMNS
+) -> Profile:
+    """Extend a profile by all well-formed documents: its own paths, then the commonest new ones."""
+    known_paths = {path for path, _ in known}
+
+    def describe(text: str) -> list[tuple[Path, str, bool]]:
+        unseen = _kinds_by_path(text) - known
+        return [(path, kind, path not in known_paths) for path, kind in unseen]
+
+    entries = ArrayType(columns(path=ArrayType(TEXT), kind=TEXT, is_new=BOOLEAN))
+    commonest = (
+        documents.select(F.inline(per_document(describe, entries, col)))
+        .groupBy("path", "kind", "is_new")
+        .count()
+        .groupBy("path", "is_new")
+        .agg(*named(kinds=F.collect_list("kind"), uses=F.sum("count")))
+        .orderBy("is_new", F.desc("uses"), F.size("path"), "path")
+        .limit(max_columns)
+    )
+    profile, paths = set(known), set(known_paths)
+    for row in sorted(commonest.collect(), key=lambda row: len(row.path)):
+        path = tuple(row.path)
+        has_parent = not path or path[:-1] in paths
+        if path in paths or (has_parent and len(paths) < max_columns):
+            paths.add(path)
+            profile.update((path, kind) for kind in row.kinds)
+    return profile
 
 
 @dataclass
 class Shape:
-    """The JSON types seen at one path, and the shapes of the members below it."""
+    """The kinds of value seen at one path, and the shapes of the members below it."""
 
-    types: set[str] = field(default_factory=set)
+    kinds: set[str] = field(default_factory=set)
     below: dict[str, "Shape"] = field(default_factory=lambda: defaultdict(Shape))
     repeated: bool = False
+    depth: int = field(default=0, compare=False)
 
     @classmethod
     def of(cls, profile: Profile) -> "Shape":
         """The shape of the documents' roots, each of which stands for one item or several."""
         root = cls(repeated=True)
-        for path, json_type in profile:
-            shape, steps = root, path.split("\n")
-            for key in steps[1::2]:
-                shape = shape.below[json.loads(key)]
-            if json_type == "array" and not steps[-1].endswith("[]"):
+        for path, kind in profile:
+            shape = root
+            for key in path:
+                shape = shape.below[key]
+            shape.depth = len(path)
+            if kind == "repeated":
                 shape.repeated = True
-            elif json_type != "null":
-                shape.types.add(json_type)
+            elif kind != "null":
+                shape.kinds.add(kind)
         root._admit_strays()
         return root
 
     def _admit_strays(self) -> None:
-        if self.below and self.types != {"object"}:
-            self.below[STRAY_KEY].types |= self.types - {"object"}
+        if self.below and self.kinds != {"object"}:
+            self.below[STRAY_KEY].kinds |= self.kinds - {"object"}
         for shape in self.below.values():
             shape._admit_strays()
 
     @cached_property
-    def _members(self) -> list[_Member]:
-        """The fields of this struct. Columns ignore case, so a taken name gets underscores."""
-        taken, members = set(), []
+    def _columns(self) -> dict[str, str]:
+        """The column of each key. Columns ignore case, so a taken name gets underscores."""
+        taken, names = set(), {}
         for key in sorted(self.below, key=str.swapcase):
-            column = key or "_"
-            while column.lower() in taken:
-                column += "_"
-            taken.add(column.lower())
-            members.append(_Member(key, column, self.below[key]))
-        return members
-
-    @property
-    def _is_scalar(self) -> bool:
-        return not self.repeated and not self.below
+            names[key] = key or "_"
+            while names[key].lower() in taken:
+                names[key] += "_"
+            taken.add(names[key].lower())
+        return names
 
+    @cached_property
     def item_type(self) -> DataType:
         """The type of one value at this path."""
-        if not self.below:
-            return {("number",): DOUBLE, ("boolean",): BOOLEAN}.get(tuple(self.types), TEXT)
-        return columns(**{column: shape._column_type() for _, column, shape in self._members})
+        if self.below:
+            return columns(**{name: self.below[key]._type for key, name in self._columns.items()})
+        exact = (dtype for dtype, kinds in _EXACT_TYPES if self.kinds and self.kinds <= kinds)
+        return next(exact, TEXT)
 
-    def _column_type(self) -> DataType:
-        return ArrayType(self.item_type()) if self.repeated else self.item_type()
+    @property
+    def _type(self) -> DataType:
+        return ArrayType(self.item_type) if self.repeated else self.item_type
 
-    def convert_item(self, value: Column) -> Column:
-        """Turn one variant into ``item_type``."""
+    def convert_item(self, value: Any, path: tuple, overflow: dict[str, str]) -> Any:
+        """Turn one parsed value into ``item_type``, adding to ``overflow`` what has no column."""
+        if value is None:
+            return None
         if not self.below:
-            return value.try_cast(self.item_type())
-
-        def build(given: Column) -> Column:
-            fields = {}
-            for key, column, shape in self._members:
-                fields[column] = given[column] if shape._is_scalar else shape.convert(given[column])
-                if key == STRAY_KEY:
-                    stray = F.when(given.isNull(), shape.convert(value))
-                    fields[column] = stray.otherwise(fields[column])
-            return F.when(_is_present(value), record(**fields))
-
-        # The first cast picks the members by their exact keys, and the second renames them.
-        picked = [
-            shape.item_type() if shape._is_scalar else VariantType() for *_, shape in self._members
-        ]
-        keys, names, _ = zip(*self._members)
-        by_key, by_name = (columns(**dict(zip(labels, picked))) for labels in (keys, names))
-        return bind(value.try_cast(by_key).cast(by_name), build)
-
-    def convert(self, value: Column) -> Column:
-        """Turn a variant into one item, or into an array of them where this path repeats."""
-        if not self.repeated:
-            return self.convert_item(value)
-        items = F.coalesce(json_array(value), F.when(_is_present(value), F.array(value)))
-        return F.transform(items, lambda item: self.convert_item(item))
+            if isinstance(value, str):
+                return json_values.storable(value)
+            return {BIGINT: int, DOUBLE: float, BOOLEAN: bool, TEXT: dump}[self.item_type](value)
+        fields, unfolds = {}, isinstance(value, dict) and _unfolds(value, self.depth)
+        for key, member in value.items() if unfolds else [(STRAY_KEY, value)]:
+            if key in self.below:
+                fields[self._columns[key]] = self.below[key]._convert(member, (*path, key), overflow)
+            else:
+                overflow[dump([*path, key])] = dump(member)
+        return fields
+
+    def _convert(self, value: Any, path: tuple, overflow: dict[str, str]) -> Any:
+        if value is None or not self.repeated:
+            return self.convert_item(value, path, overflow)
+        items = enumerate(value if isinstance(value, list) else [value])
+        return [self.convert_item(item, (*path, pos), overflow) for pos, item in items]
 
     def widen_item(self, item: Column, narrower: "Shape") -> Column:
         """Turn an item of an earlier, narrower shape into this shape's ``item_type``."""
         if self == narrower:
             return item
-        if not narrower.below:
-            return self.convert_item(json_array(F.parse_json(F.to_json(F.array(item))))[0])
-        fields = {wanted.name: F.lit(None).cast(wanted.dataType) for wanted in self.item_type()}
-        renamed = {key: column for key, column, _ in self._members}
-        for key, column, shape in narrower._members:
-            fields[renamed[key]] = self.below[key]._widen(item[column], shape)
+        if not self.below:
+            return item.cast(self.item_type)
+        fields = {wanted.name: F.lit(None).cast(wanted.dataType) for wanted in self.item_type}
+        for key, name in narrower._columns.items():
+            fields[self._columns[key]] = self.below[key]._widen(item[name], narrower.below[key])
+        if not narrower.below and STRAY_KEY in self.below:
+            stray = F.nullif(item, F.lit("{}")) if "object" in narrower.kinds else item
+            widened = self.below[STRAY_KEY]._widen(stray, Shape(narrower.kinds))
+            fields[self._columns[STRAY_KEY]] = widened
         return F.when(item.isNotNull(), record(**fields))
 
     def _widen(self, value: Column, narrower: "Shape") -> Column:
@@ -153,6 +203,13 @@ class Shape:
         items = value if narrower.repeated else F.when(value.isNotNull(), F.array(value))
         return F.transform(items, lambda item: self.widen_item(item, narrower))
 
-
-def _is_present(value: Column) -> Column:
-    return value.isNotNull() & ~F.is_variant_null(value)
+    def leaves(self, items: Column, path: str) -> Iterator[tuple[str, DataType, Column]]:
+        """For each leaf below an array of items: its path, its type, and its values there."""
+        if not self.below:
+            yield path, self.item_type, F.array_compact(items)
+        for key, name in self._columns.items():
+            if self.below[key].repeated:
+                flat = F.flatten(F.array_compact(items[name]))
+                yield from self.below[key].leaves(flat, f"{path}.{name}[]")
+            else:
+                yield from self.below[key].leaves(items[name], f"{path}.{name}")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roomtide.functions.columns import named
-from roomtide.functions.json import parse_json_column
+from roomtide.functions.json import AS_JSON, Reader, array_of, members, read_in_jvm, read_in_python
 from roomtide.operators.shaping import compute_once, union_all
 from roomtide.session import configure
 
@@ -18,23 +18,31 @@ LOSSLESS_JSON = {
 }
 
 
-def with_document(df: DataFrame, col: str = "body") -> DataFrame:
-    """Add ``document``, the column's JSON as a variant; null if it is missing or malformed."""
+def with_document(df: DataFrame, reader: Reader = AS_JSON, col: str = "body") -> DataFrame:
+    """Add ``well_formed``, and as ``document`` what ``reader`` takes from the column's JSON.
+
+    Only the texts that the JVM could not read are handed to Python.
+    """
     configure(df.sparkSession)
-    return compute_once(df, document=parse_json_column(col))
+    first, second = F.col("_first_try"), F.col("_second_try")
+    tried = compute_once(df, _first_try=read_in_jvm(col, reader)).withColumn(
+        "_second_try", read_in_python(F.when(first.isNull(), F.col(col)), reader)
+    )
+    found = F.coalesce(first, second)
+    read = compute_once(tried, well_formed=found.isNotNull(), document=found["value"])
+    return read.drop("_first_try", "_second_try")
 
 
-def with_json_array(
-    df: DataFrame, col: str, key: str | None, element: str = "variant"
-) -> DataFrame:
-    """Add ``elements``, the array that a JSON column has under ``key``; see ``json_array``."""
-    configure(df.sparkSession)
-    return compute_once(df, elements=parse_json_column(col, key, f"array<{element}>"))
+def with_json_array(df: DataFrame, col: str, key: str | None, element: Reader) -> DataFrame:
+    """Add ``elements``, the array that a JSON column has under ``key`` or at its root, or null."""
+    if key is None:
+        reader, elements = array_of(element), F.col("document")
+    else:
+        reader, elements = members({key: array_of(element)}), F.col("document")[key]
+    return with_document(df, reader, col).select(*df.columns, elements.alias("elements"))
 
 
-def explode_json_array(
-    df: DataFrame, col: str, key: str | None, element: str = "variant"
-) -> DataFrame:
+def explode_json_array(df: DataFrame, col: str, key: str | None, element: Reader) -> DataFrame:
     """Replace a JSON column by one row per ``pos`` and ``element`` of its array under ``key``.
 
     Documents that are malformed or have no such array give no rows.
@@ -56,18 +64,22 @@ def rows_from_json(df: DataFrame, col: str, schema: StructType) -> DataFrame:
     return compute_once(df, _decoded=decoded).select(*others, "_decoded.*")
 
 
-def bundle_json_sections(sections: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
+def bundle_json_sections(
+    sections: Mapping[str, DataFrame], keys: Sequence[str], always: DataFrame | None = None
+) -> DataFrame:
     """Pack several frames into one JSON ``document`` of named arrays per key.
 
     Each frame has the keys, a struct ``element`` and a ``position`` to order by. The arrays'
     lengths come along as ``n_<section>``. A document is one value, built by one task, so choose
-    keys fine enough to keep it well under Spark's limit of 2 GB.
+    keys fine enough to keep it well under Spark's limit of 2 GB. The keys in ``always`` get a
+    document even if all their arrays are empty.
     """
     entries = union_all(
         [
             rows.select(*keys, F.struct("position", "element").alias(name))
             for name, rows in sections.items()
         ]
+        + ([] if always is None else [always])
     )
     arrays: dict[str, Column] = {
         name: F.sort_array(F.collect_list(name))["element"] for name in sections

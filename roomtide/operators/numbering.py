@@ -5,15 +5,20 @@ number them differently, and shifted by the number of rows in the blocks before
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.functions.columns import ColumnOrName, named
+from roomtide.functions.columns import ColumnOrName, named, number_array
 from roomtide.operators.lookups import MAX_BROADCAST_BYTES, lookup_join
-from roomtide.storage.scratch import Stage, checkpointed
+from roomtide.operators.shaping import is_shuffled
+from roomtide.storage.scratch import Stage, stored
+
+# ``monotonically_increasing_id`` starts each partition at a multiple of this.
+_ROWS_PER_PARTITION = 2**33
 
 
 def number_blocks(
@@ -21,20 +26,18 @@ def number_blocks(
     block: Column,
     id_col: str,
     start: int = 1,
-    only: Column | None = None,
-    stage: Stage = checkpointed,
+    stage: Stage = stored,
 ) -> DataFrame:
     """Number rows by ``block``, and within a block in the order in which its task reads them.
 
     A block is an unbroken run of one task's rows, such as a partition or a file split. Only one
-    count per block is collected. Rows that fail the test ``only`` get null and use no number.
+    count per block is collected.
     """
     position = F.monotonically_increasing_id()
-    position = position if only is None else F.when(only, position)
-    stored = stage(df.withColumns({"_block": block, "_position": position}))
+    placed = stage(df.withColumns({"_block": block, "_position": position}))
 
     blocks = (
-        stored.groupBy("_block")
+        placed.groupBy("_block")
         .agg(*named(first=F.min("_position"), size=F.count("_position")))
         .toArrow()
         .sort_by("_block")
@@ -44,7 +47,7 @@ def number_blocks(
     shifts = df.sparkSession.createDataFrame(table)
     if table.nbytes <= MAX_BROADCAST_BYTES:
         shifts = F.broadcast(shifts)
-    shifted = lookup_join(stored, shifts, ["_block"])
+    shifted = lookup_join(placed, shifts, ["_block"])
     return shifted.select((F.col("_position") + F.col("_shift")).alias(id_col), *df.columns)
 
 
@@ -53,8 +56,7 @@ def assign_ids(
     id_col: str = "id",
     order_by: Sequence[ColumnOrName] = (),
     start: int = 1,
-    only: Column | None = None,
-    stage: Stage = checkpointed,
+    stage: Stage = stored,
 ) -> DataFrame:
     """Add a first column that counts up from ``start`` without gaps.
 
@@ -65,4 +67,24 @@ def assign_ids(
         ranged = df.withColumn("_origin", F.spark_partition_id())
         ranged = ranged.repartitionByRange(*order_by, "_origin")
         df = ranged.sortWithinPartitions(*order_by).drop("_origin")
-    return number_blocks(df, F.spark_partition_id(), id_col, start, only, stage)
+    return number_blocks(df, F.spark_partition_id(), id_col, start, stage)
+
+
+def number_as_read(df: DataFrame, stage: Stage, id_col: str = "id") -> tuple[DataFrame, int]:
+    """Number rows from 1 in open order without storing them, and also return how many there are.
+
+    A narrow pass counts the rows of each partition. Files are read in the same order every time, so
+    a task that is run again gives the same numbers. Only shuffled rows, whose order may vary, are
+    staged first. A partition that outgrows its count fails the job rather than repeat a number.
+    """
+    df = stage(df) if is_shuffled(df) else df
+    partition = F.spark_partition_id()
+    counts = dict(df.select(partition.alias("partition")).groupBy("partition").count().collect())
+    sizes = [counts.get(number, 0) for number in range(max(counts, default=0) + 1)]
+    before = number_array([0, *accumulate(sizes)], "bigint")
+
+    place = F.col("_position") % _ROWS_PER_PARTITION
+    number = F.when(place < F.get(number_array(sizes, "bigint"), partition), before[partition] + place)
+    number = number.otherwise(F.raise_error("the input changed while its rows were being numbered"))
+    placed = df.withColumn("_position", F.monotonically_increasing_id())
+    return placed.select((number + 1).alias(id_col), *df.columns), sum(sizes)

@@ -29,11 +29,24 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_shuffled(df: DataFrame) -> bool:
+    """Whether a frame's rows pass through a shuffle, after which their order may vary."""
+    return "Exchange" in df._jdf.queryExecution().executedPlan().toString()
+
+
 def count_input_files(df: DataFrame) -> int:
     """The number of files that a frame reads, without bringing their names into Python."""
     return len(df._jdf.inputFiles())
 
 
+def input_files(df: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that Spark has listed for a frame, without a trip through Python."""
+    spark, jvm = df.sparkSession, df.sparkSession._jvm
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(df._jdf.inputFiles())
+    texts = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(texts.toDF(), spark).toDF("uri")
+
+
 def spread(df: DataFrame, *keys: str, bytes_per_task: int = 16 * 2**10) -> DataFrame:
     """Share a small input of few files among the cores, before a step that is costly per row.
 

@@ -5,8 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.functions.columns import named
-from roomtide.functions.json import json_array, json_type
+from roomtide.functions.json import AS_JSON, IS_GIVEN, array_of, json_type, members, several
 from roomtide.functions.xml import attribute, child_count, child_text, xml_records
 from roomtide.operators.conform import stamp_load_time
 from roomtide.operators.json_rows import with_document
@@ -14,7 +13,7 @@ from roomtide.plans.foods import FOOD_TAG
 from roomtide.plans.pets import PETS_KEY
 from roomtide.schemas import BIGINT, TEXT, columns
 from roomtide.sources.files import read_documents
-from roomtide.storage.scratch import checkpointed
+from roomtide.storage.scratch import stored
 from roomtide.storage.tables import quarantine_table
 from roomtide.storage.warehouse import Warehouse
 
@@ -39,12 +38,13 @@ def _well_formed(
     files: DataFrame, parsed: str, warehouse: Warehouse, loaded_at: datetime, strict: bool
 ) -> DataFrame:
     """Keep the files whose ``parsed`` column is not null, reading the folder only once."""
-    files = checkpointed(files.drop("body"))
-    malformed = files.where(F.col(parsed).isNull()).withColumn("reason", F.lit("malformed"))
+    reason = F.when(F.col("body") == "", "empty").when(F.col(parsed).isNull(), "malformed")
+    files = stored(files.withColumn("reason", reason).drop("body"))
+    malformed = files.where(F.col("reason").isNotNull())
     if strict and (first := malformed.first()):
         raise MalformedFile(f"{first.path} is not well-formed")
     warehouse[MALFORMED_FILES].append(stamp_load_time(malformed, loaded_at))
-    return files.where(F.col(parsed).isNotNull()).drop("path")
+    return files.where(F.col("reason").isNull()).drop("path", "reason")
 
 
 def scan_json_folder(
@@ -52,13 +52,12 @@ def scan_json_folder(
 ) -> DataFrame:
     """Each well-formed file as a normalised ``document``, with its ``root_type`` and ``n_pets``.
 
-    Malformed files are quarantined; with ``strict`` they fail the scan.
+    Empty and malformed files are quarantined; with ``strict`` they fail the scan.
     """
-    files = with_document(read_documents(warehouse.spark, folder))
-    n_pets = F.array_size(json_array("document", PETS_KEY, "struct<>"))
-    normalised = files.select(
-        "doc_id", "path", *named(n_pets=n_pets, document=F.to_json("document"))
-    )
+    reader = several(text=AS_JSON, root=members({PETS_KEY: array_of(IS_GIVEN)}))
+    files = with_document(read_documents(warehouse.spark, folder), reader)
+    n_pets = F.array_size(F.col("document.root")[PETS_KEY])
+    normalised = files.withColumns({"n_pets": n_pets, "document": F.col("document.text")})
     return _well_formed(normalised, "document", warehouse, loaded_at, strict).select(
         "doc_id", json_type("document").alias("root_type"), "n_pets", "document"
     )
@@ -69,7 +68,7 @@ def scan_food_folder(
 ) -> DataFrame:
     """One row of ``FOOD_RECORD`` per outermost food element of each well-formed file.
 
-    Malformed files are quarantined; with ``strict`` they fail the scan.
+    Empty and malformed files are quarantined; with ``strict`` they fail the scan.
     """
     records = xml_records("body", FOOD_TAG, FOOD_RECORD, any_depth=True)
     files = read_documents(warehouse.spark, folder).withColumn("records", records)

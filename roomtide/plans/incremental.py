@@ -24,17 +24,17 @@ from roomtide.schemas import (
 from roomtide.storage.tables import ByPeriod, Table, quarantine_table
 from roomtide.storage.warehouse import Warehouse
 
-READINGS_LATEST = Table("readings_latest", SENSOR_READINGS, ByPeriod("landed_at"))
+READINGS_LATEST = Table("readings_latest", SENSOR_READINGS, ByPeriod("landed_at", "day"))
 READINGS_WITHOUT_ID = quarantine_table(READINGS_LATEST.name, SENSOR_READINGS)
 READINGS_CORRECTED = Table("readings_corrected", columns(READING_HISTORY, n_edits=BIGINT))
 UNMATCHED_EDITS = quarantine_table(READINGS_CORRECTED.name, READING_CORRECTIONS, layout=None)
 READINGS_MIRROR = Table(
-    "readings_mirror", columns(READING_HISTORY, last_synced=DATE), ByPeriod("noted_date")
+    "readings_mirror", columns(READING_HISTORY, last_synced=DATE), ByPeriod("noted_date", "day")
 )
 ROOM_DAILY_STATS = Table(
     "room_daily_stats",
     columns(columns(location=TEXT, noted_date=DATE), TALLY, last_increment=INT),
-    ByPeriod("noted_date"),
+    ByPeriod("noted_date", "day"),
 )
 
 # Which version of a reading wins. The later columns only make ties repeatable.
@@ -47,7 +47,7 @@ def upsert_readings(
     """Merge raw readings into ``readings_latest``, where each id keeps its newest version.
 
     Deliveries may come in any order, and one that comes again changes nothing. Readings without
-    an id are quarantined. Only the periods that gain or lose a reading are rewritten.
+    an id are quarantined. Only the days that gain or lose a reading are rewritten.
     """
 
     def keep_newest(stored: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def upsert_readings(
     delivery, has_id = delivery.select(*SENSOR_READINGS.names), F.col("id").isNotNull()
     nameless = delivery.where(~has_id).withColumn("reason", F.lit("no_id"))
     warehouse[READINGS_WITHOUT_ID].append(stamp_load_time(nameless, loaded_at), delivery_id)
-    warehouse[READINGS_LATEST].merge(delivery.where(has_id), keep_newest, delivery_id, ["id"])
+    warehouse[READINGS_LATEST].merge(delivery.where(has_id), keep_newest, moving_key=["id"])
 
 
 def corrected_readings(history: DataFrame, edits: DataFrame) -> DataFrame:
@@ -115,7 +115,7 @@ def sync_mirror(
 ) -> None:
     """Merge the recent rows loaded up to ``run_date`` into ``readings_mirror``, by id.
 
-    Successive extracts overlap; only the periods that one covers are rewritten. That relies on
+    Successive extracts overlap; only the days that one covers are rewritten. That relies on
     the history being append-only, so that a stored row never changes its date.
     """
 

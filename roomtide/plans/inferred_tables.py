@@ -9,14 +9,15 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
+from roomtide.functions import json_values
 from roomtide.functions.columns import named
-from roomtide.functions.json import json_paths
+from roomtide.functions.python import per_document
 from roomtide.functions.xml import xml_to_json
-from roomtide.operators.inference import Profile, Shape, profile_documents
-from roomtide.operators.json_rows import with_document
+from roomtide.operators.inference import MAX_COLUMNS, Profile, Shape, profile_documents
 from roomtide.operators.shaping import compute_once, spread, union_all
-from roomtide.schemas import BIGINT, INT, TEXT, columns
+from roomtide.schemas import BIGINT, BOOLEAN, INT, TEXT, columns
 from roomtide.storage.folders import Ledger
 from roomtide.storage.scratch import cached
 from roomtide.storage.warehouse import Warehouse
@@ -24,7 +25,7 @@ from roomtide.storage.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class InferredTable:
-    """A table of ``doc_id``, ``pos`` and a nested ``record``, one row per document.
+    """A table of ``doc_id``, ``pos``, a nested ``record`` and its ``overflow``, a row per document.
 
     A document whose root is an array gives a row per element. A malformed one gives one row
     with a null ``pos`` and its text in ``malformed``.
@@ -32,6 +33,7 @@ class InferredTable:
 
     warehouse: Warehouse
     name: str
+    max_columns: int = MAX_COLUMNS
 
     def load_json(self, documents: DataFrame) -> None:
         """Add JSON documents (``doc_id``, ``body``), widening the schema as far as they need."""
@@ -51,7 +53,7 @@ class InferredTable:
             raise LookupError(f"nothing has been loaded into {self.name}")
         frames, (_, newest) = [], loads[-1]
         for number, (folder, shape) in enumerate(loads, start=1):
-            schema = columns(doc_id=BIGINT, pos=INT, record=shape.item_type(), malformed=TEXT)
+            schema = columns(columns(doc_id=BIGINT, pos=INT), _row_type(shape), malformed=TEXT)
             rows = self.warehouse.spark.read.schema(schema).parquet(self._path(folder))
             widened = newest.widen_item(F.col("record"), shape)
             frames.append(rows.withColumns({"record": widened, "load_no": F.lit(number)}))
@@ -59,15 +61,18 @@ class InferredTable:
 
     def describe(self) -> DataFrame:
         """For each path of ``record`` that holds values: their type, counts and first load."""
-        path = F.regexp_replace("path", r"^\$\.", "").alias("path")
+        shape = Shape.of(_profile_in(self._loads.last()))
+        paths, dtypes, values = zip(*shape.leaves(F.array("record"), "record"), strict=True)
+        kinds = [{TEXT: "string", BOOLEAN: "boolean"}.get(dtype, "number") for dtype in dtypes]
         return (
             self.read()
-            .select("load_no", F.inline(json_paths(F.to_json(F.struct("record")))))
-            .where(~F.col("json_type").isin("object", "array", "null"))
-            .groupBy(path, "json_type")
-            .agg(
-                *named(n_values=F.sum("n_values"), n_records=F.count("*")),
-                F.min("load_no").alias("first_load"),
+            .select("load_no", F.posexplode(F.array(*map(F.size, values))).alias("leaf", "n"))
+            .where(F.col("n") > 0)
+            .groupBy("leaf")
+            .agg(*named(n_values=F.sum("n"), n_records=F.count("*"), first_load=F.min("load_no")))
+            .select(
+                *named(path=F.lit([*paths])[F.col("leaf")], json_type=F.lit(kinds)[F.col("leaf")]),
+                *("n_values", "n_records", "first_load"),
             )
         )
 
@@ -79,17 +84,30 @@ class InferredTable:
         return (self.warehouse.root / self.name / folder).path
 
     def _load(self, documents: DataFrame) -> None:
-        profile = profile_documents(documents, "json") | _profile_in(self._loads.last())
-        records = Shape.of(profile).convert(F.col("document"))
-        rows = with_document(documents, "json").select(
+        known = _profile_in(self._loads.last())
+        profile = profile_documents(documents, "json", known, self.max_columns)
+        shape = Shape.of(profile)
+
+        def convert(text: str) -> list[tuple] | None:
+            if (root := json_values.parse(text)) is json_values.ABSENT:
+                return None
+            items = [(item, {}) for item in (root if isinstance(root, list) else [root])]
+            return [(shape.convert_item(item, (), rest), [*rest.items()]) for item, rest in items]
+
+        converted = per_document(convert, ArrayType(_row_type(shape)), "json")
+        rows = compute_once(documents, rows=converted).select(
             "doc_id",
-            F.posexplode_outer(records).alias("pos", "record"),
-            F.when(F.col("document").isNull(), F.col("body")).alias("malformed"),
+            F.posexplode_outer("rows").alias("pos", "row"),
+            F.when(F.col("rows").isNull(), F.col("body")).alias("malformed"),
         )
         folder = f"load-{uuid4().hex}"
-        rows.write.parquet(self._path(folder))
+        rows.select("doc_id", "pos", "row.*", "malformed").write.parquet(self._path(folder))
         self._loads.append({"folder": folder, "profile": sorted(profile)})
 
 
+def _row_type(shape: Shape) -> StructType:
+    return columns(record=shape.item_type, overflow=MapType(TEXT, TEXT))
+
+
 def _profile_in(note: dict | None) -> Profile:
-    return set(map(tuple, note["profile"])) if note else set()
+    return {(tuple(path), kind) for path, kind in note["profile"]} if note else set()

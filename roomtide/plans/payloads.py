@@ -4,21 +4,37 @@ A load payload is an object of three arrays, one for each of the daily sensor jo
 extract is an array of stored readings.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from roomtide.functions.columns import named, record
+from roomtide.functions.columns import ColumnOrName, named, record
 from roomtide.functions.dates import ISO_TIMESTAMP, parse_date, parse_timestamp
-from roomtide.functions.json import holds_non_array, json_array, json_number, json_string
+from roomtide.functions.json import (
+    AS_JSON,
+    AS_TEXT,
+    IF_NUMBER,
+    IF_STRING,
+    IS_GIVEN,
+    array_of,
+    members,
+    several,
+)
 from roomtide.functions.numbers import format_fixed, is_finite, parse_double
 from roomtide.functions.text import is_missing
+from roomtide.operators.conform import conform_schema
 from roomtide.operators.json_rows import bundle_json_sections, with_document, with_json_array
 from roomtide.operators.ranking import TOP_DAYS, extreme_days
-from roomtide.operators.shaping import compute_once, spread
+from roomtide.operators.shaping import compute_once, spread, union_labelled
 from roomtide.operators.stats import daily_mean
 from roomtide.plans.documents import DocumentLoad
+from roomtide.plans.sensor_refresh import RANKINGS, READINGS_CLEAN
 from roomtide.schemas import BIGINT, DATE, DOUBLE, INT, READING, TEXT, TIMESTAMP, columns
+from roomtide.sources.files import json_scan
 from roomtide.storage.tables import ByLoad, Table, quarantine_table
+from roomtide.storage.warehouse import Warehouse
 
 # The JSON key of each column, for the readings and the day rankings of a load payload.
 READING_KEYS = {
@@ -44,6 +60,10 @@ SECTION_TABLES = {
 }
 REJECTED_PAYLOADS = quarantine_table("payloads", columns(payload_id=BIGINT, body=TEXT))
 
+READINGS_PER_PART = 1000
+_BUNDLE = columns(n_filtered=BIGINT, n_hottest=BIGINT, n_coldest=BIGINT, document=TEXT)
+HANDOVER_PAYLOADS = Table("handover_payloads", columns(columns(part_no=BIGINT, n_parts=BIGINT), _BUNDLE))
+
 # ``first_loaded_at`` is the sending site's load time, ``loaded_at`` our own.
 EXTRACTED_READINGS = Table(
     "extracted_readings",
@@ -70,22 +90,23 @@ def _with_section(payloads: DataFrame, section: str, keys: dict[str, str]) -> Da
         )
         return F.coalesce(*lost)
 
-    element = "struct<" + ", ".join(f"`{key}`:string" for key in keys.values()) + ">"
-    payloads = compute_once(payloads, _texts=json_array("document", section, element))
-    payloads = compute_once(payloads, **{section: F.transform("_texts", typed)})
-    found = F.when(holds_non_array("document", section, F.col("_texts")), "not_array").otherwise(
-        F.get(F.array_compact(F.zip_with("_texts", section, fault)), 0)
+    given, texts = (F.col("document")[section][part] for part in ("given", "texts"))
+    payloads = compute_once(payloads, **{section: F.transform(texts, typed)})
+    found = F.when(given & texts.isNull(), "not_array").otherwise(
+        F.get(F.array_compact(F.zip_with(texts, section, fault)), 0)
     )
     reason = F.coalesce("reason", F.concat(F.lit(f"{section}: "), found))
-    return payloads.withColumn("reason", reason).drop("_texts")
+    return payloads.withColumn("reason", reason)
 
 
 def split_json_sections(payloads: DataFrame) -> DataFrame:
     """Parse load payloads once, adding a typed array per section and a ``reason`` to reject."""
-    unreadable = F.when(F.col("body").isNull(), "missing").when(
-        F.col("document").isNull(), "malformed"
-    )
-    payloads = with_document(payloads).withColumn("reason", unreadable)
+    sections = {
+        section: several(given=IS_GIVEN, texts=array_of(members(dict.fromkeys(keys.values(), AS_TEXT))))
+        for section, keys in SECTION_KEYS.items()
+    }
+    unreadable = F.when(F.col("body").isNull(), "missing").when(~F.col("well_formed"), "malformed")
+    payloads = with_document(payloads, members(sections)).withColumn("reason", unreadable)
     for section, keys in SECTION_KEYS.items():
         payloads = _with_section(payloads, section, keys)
     return payloads
@@ -96,46 +117,89 @@ load_payloads = DocumentLoad(
 )
 
 
+def scan_payload_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every element of a folder of load payloads, by ``section``; one faulty file fails the job.
+
+    This is the all-or-nothing way to take over the parts of ``store_handover_payloads``.
+    """
+    arrays = {
+        section: ArrayType(columns(**dict.fromkeys(keys.values(), TEXT)))
+        for section, keys in SECTION_KEYS.items()
+    }
+
+    def rows_of(section: str) -> Column:
+        keys = {name.removeprefix("avg_"): key for name, key in SECTION_KEYS[section].items()}
+
+        def row(element: Column) -> Column:
+            texts = {n: element[keys[n]] if n in keys else F.lit(None).cast(TEXT) for n in READING.names}
+            return record(section=F.lit(section), **texts)
+
+        return F.transform(section, row)
+
+    rows = F.flatten(F.array_compact(F.array(*map(rows_of, SECTION_KEYS))))
+    elements = json_scan(spark, folder, columns(**arrays)).select(F.inline(rows))
+    return conform_schema(elements, columns(columns(section=TEXT), READING))
+
+
+def _section(rows: DataFrame, name: str, keys: Sequence[ColumnOrName], position: str) -> DataFrame:
+    element = record(**{key: column for column, key in SECTION_KEYS[name].items()})
+    return rows.select(*keys, *named(position=position, element=element))
+
+
 def bundle_room_days(history: DataFrame, k: int = TOP_DAYS) -> DataFrame:
-    """One load payload per room and day: its readings, and the day if it ranks for the room."""
+    """One load payload per room and day: its readings, and the day if it ranks for the room.
+
+    A payload grows with its room's day. ``store_handover_payloads`` makes ones of bounded size.
+    """
     keys = ["location", "noted_date"]
     readings = history.dropna(subset=keys).where(is_finite("temp"))
     ranked = extreme_days(daily_mean(readings, ["location"]), k, ["location"])
 
-    def section(rows: DataFrame, position: str, json_keys: dict[str, str]) -> DataFrame:
-        element = record(**{key: name for name, key in json_keys.items()})
-        return rows.select(*keys, *named(position=position, element=element))
-
-    sections = {"filtered_data": section(readings, "id", READING_KEYS)}
-    for kind in ("hottest", "coldest"):
+    sections = {"filtered_data": _section(readings, "filtered_data", keys, "id")}
+    for kind, table in RANKINGS.items():
         days = ranked.where(F.col("kind") == kind)
-        sections[f"{kind}_days"] = section(days, "day_rank", DAY_KEYS)
-    bundles = bundle_json_sections(sections, keys)
-    return bundles.toDF(*keys, "n_filtered", "n_hottest", "n_coldest", "document")
+        sections[table.name] = _section(days, table.name, keys, "day_rank")
+    return bundle_json_sections(sections, keys).toDF(*keys, *_BUNDLE.names)
 
 
-def _parse_extracts(extracts: DataFrame) -> DataFrame:
-    def typed(members: Column) -> Column:
-        return record(
-            device_id=json_string(members["device_id"]),
-            temp=json_number(members["temp"]),
-            noted_date=parse_date(members["noted_date"]),
-            location=json_string(members["location"]),
-            out_in=json_string(members["out_in"]),
-            first_loaded_at=parse_timestamp(members["loaded_at"], ISO_TIMESTAMP),
-        )
+def store_handover_payloads(warehouse: Warehouse, part_size: int = READINGS_PER_PART) -> None:
+    """Pack the three sensor tables into numbered load payloads of ``part_size`` readings each.
+
+    Parts follow the readings' dense ids, so a busy room or day is spread over many parts and tasks.
+    The day rankings go into part 1, which exists even without readings.
+    """
+    part_no = (F.expr(f"(id - 1) DIV {part_size:d}") + 1).alias("part_no")
+    first_part = F.lit(1).cast("bigint").alias("part_no")
+    readings = warehouse[READINGS_CLEAN].read()
+    n_parts = max(-(-readings.count() // part_size), 1)
+
+    sections = {"filtered_data": _section(readings, "filtered_data", [part_no], "id")}
+    for table in RANKINGS.values():
+        sections[table.name] = _section(warehouse[table].read(), table.name, [first_part], "id")
+    always = warehouse.spark.range(1, numPartitions=1).select(first_part)
+    parts = bundle_json_sections(sections, ["part_no"], always).toDF("part_no", *_BUNDLE.names)
+    warehouse[HANDOVER_PAYLOADS].replace(parts.withColumn("n_parts", F.lit(n_parts).cast("bigint")))
 
-    element = (
-        "struct<device_id:variant, temp:variant, noted_date:string, location:variant,"
-        " out_in:variant, loaded_at:string>"
+
+def _parse_extracts(extracts: DataFrame) -> DataFrame:
+    def typed(reading: Column) -> Column:
+        values = {name: reading[name] for name in READING.names}
+        values["noted_date"] = parse_date(reading["noted_date"])
+        return record(**values, first_loaded_at=parse_timestamp(reading["loaded_at"], ISO_TIMESTAMP))
+
+    reading = members(
+        dict.fromkeys(("device_id", "location", "out_in"), IF_STRING),
+        temp=IF_NUMBER,
+        noted_date=AS_TEXT,
+        loaded_at=AS_TEXT,
     )
     reason = (
         F.when(is_missing("body"), "missing")
-        .when(F.col("document").isNull(), "malformed")
-        .when(F.col("elements").isNull(), "not_array")
+        .when(~F.col("well_formed"), "malformed")
+        .when(F.col("document").isNull(), "not_array")
     )
-    parsed = compute_once(with_document(extracts), elements=json_array("document", None, element))
-    return parsed.withColumns({"reason": reason, "readings": F.transform("elements", typed)})
+    parsed = with_document(extracts, array_of(reading))
+    return parsed.withColumns({"reason": reason, "readings": F.transform("document", typed)})
 
 
 load_extracts = DocumentLoad(
@@ -145,19 +209,19 @@ load_extracts = DocumentLoad(
 
 def extract_reports(extracts: DataFrame) -> DataFrame:
     """The report figures of each extract, with two decimals, or a ``status`` saying why not."""
-    element = "struct<temp:variant, noted_date:string>"
+    element = members(temp=several(json=AS_JSON, number=IF_NUMBER), noted_date=AS_TEXT)
     temps, n_rows = F.col("temps"), F.array_size("elements").cast("bigint")
     status = (
         F.when(is_missing("body"), "missing")
         .when(n_rows.isNull(), "malformed")
         .when(n_rows == 0, "empty")
-        .when(F.forall("elements.temp", F.isnull), "no_temp")
+        .when(F.forall("elements.temp.json", F.isnull), "no_temp")
         .otherwise("ok")
     )
     checked = compute_once(
         with_json_array(spread(extracts, "extract_id"), "body", None, element),
         status=status,
-        temps=F.array_compact(F.transform("elements.temp", json_number)),
+        temps=F.array_compact("elements.temp.number"),
     )
     total = F.aggregate(temps, F.lit(0.0), lambda so_far, temp: so_far + temp)
     dates = F.array_distinct(F.array_compact("elements.noted_date"))

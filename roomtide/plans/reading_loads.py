@@ -4,11 +4,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.operators.conform import stamp_load_time
 from roomtide.operators.numbering import assign_ids
+from roomtide.operators.readings import is_indoor
 from roomtide.operators.shaping import spread
 from roomtide.plans.sensor_refresh import (
     STORED_READING,
@@ -19,14 +20,13 @@ from roomtide.plans.sensor_refresh import (
 )
 from roomtide.schemas import BIGINT, RAW_READING, READING_HISTORY, TEXT, TIMESTAMP, columns
 from roomtide.sources.csv_files import parse_sensor_csv
-from roomtide.storage.scratch import staging
+from roomtide.storage.scratch import staging, stored
 from roomtide.storage.tables import ByLoad, Table, quarantine_table
 from roomtide.storage.warehouse import Warehouse
 
-READINGS_RAW = Table(
-    "readings_raw", columns(columns(file_id=BIGINT), RAW_READING, loaded_at=TIMESTAMP), ByLoad()
-)
-UNREADABLE_CSV = quarantine_table("sensor_files", columns(file_id=BIGINT, record=TEXT))
+_CSV_RECORD = columns(file_id=BIGINT, record_no=BIGINT)
+READINGS_RAW = Table("readings_raw", columns(_CSV_RECORD, RAW_READING, loaded_at=TIMESTAMP), ByLoad())
+UNREADABLE_CSV = quarantine_table("sensor_files", columns(_CSV_RECORD, header_line=TEXT, record=TEXT))
 READINGS_TYPED = Table("readings_typed", columns(STORED_READING, loaded_at=TIMESTAMP), ByLoad())
 MISFIT_READINGS = quarantine_table(READINGS_TYPED.name, RAW_READING)
 READING_LOG = Table("reading_log", READING_HISTORY, ByLoad())
@@ -41,15 +41,15 @@ class MisfitReadings(ValueError):
 
 @contextmanager
 def _csv_readings(
-    files: DataFrame, warehouse: Warehouse, loaded_at: datetime, load_id: str | None
+    files: DataFrame, wanted: Column, warehouse: Warehouse, loaded_at: datetime, load_id: str | None
 ) -> Iterator[DataFrame]:
-    """Parse the files once, quarantine what is unreadable and lend out the rest."""
+    """Parse the files once, quarantine what is unreadable and lend out the ``wanted`` records."""
     is_rejected = F.col("reason").isNotNull()
     parsed = (
         parse_sensor_csv(spread(files.select("file_id", "body"), "file_id"))
-        .where(is_rejected | F.col("record").isNotNull())
-        .withColumn("record", F.when(is_rejected, F.col("record")))
-        .select("file_id", *RAW_READING.names, "record", "reason")
+        .where(is_rejected | (F.col("record").isNotNull() & wanted))
+        .withColumns({name: F.when(is_rejected, F.col(name)) for name in ("header_line", "record")})
+        .select(*_CSV_RECORD.names, *RAW_READING.names, "header_line", "record", "reason")
     )
     with staging(warehouse.spark) as stage:
         staged = stamp_load_time(stage(parsed), loaded_at)
@@ -61,7 +61,7 @@ def load_sensor_csv(
     files: DataFrame, warehouse: Warehouse, loaded_at: datetime, load_id: str | None = None
 ) -> None:
     """Append the records of CSV files (``file_id``, ``body``) to ``readings_raw``."""
-    with _csv_readings(files, warehouse, loaded_at, load_id) as readings:
+    with _csv_readings(files, F.lit(True), warehouse, loaded_at, load_id) as readings:
         warehouse[READINGS_RAW].append(readings, load_id)
 
 
@@ -69,7 +69,7 @@ def refresh_from_csv(
     files: DataFrame, warehouse: Warehouse, loaded_at: datetime, load_id: str | None = None
 ) -> dict[str, int]:
     """Run the daily sensor job straight from CSV files; return the tables' row counts."""
-    with _csv_readings(files, warehouse, loaded_at, load_id) as readings:
+    with _csv_readings(files, is_indoor(), warehouse, loaded_at, load_id) as readings:
         return refresh_sensor_tables(readings, warehouse, loaded_at)
 
 
@@ -85,7 +85,7 @@ def load_typed_readings(
     With ``strict``, one misfit fails the load before anything is written. Returns every reading
     with ``accepted`` and ``failed_columns``.
     """
-    fitted = fit_readings(readings, strict_dates=True)
+    fitted = stored(fit_readings(readings.select(*RAW_READING.names), strict_dates=True))
     misfits = refused(fitted, loaded_at)
     if strict and (misfit := misfits.first()):
         raise MisfitReadings(f"reading {misfit.id!r} {misfit.reason}")

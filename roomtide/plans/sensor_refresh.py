@@ -1,31 +1,33 @@
 """The daily sensor job: clean the indoor readings, rank the days and replace three tables.
 
-The percentile bounds depend on all readings, so the tables are rebuilt in full. Everything is
-computed, checked and staged before the first table is touched. The three replacements are not
-one transaction; a ledger tells readers whether the last refresh finished, and running the job
-again repairs one that did not.
+The percentile bounds depend on all readings, so the tables are rebuilt in full. They are written
+aside, each once, and published together. A run that fails at any point before that leaves the old
+tables as they were.
 """
 
 import logging
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VarcharType
 
 from roomtide.functions.columns import named
 from roomtide.functions.numbers import finite_or_null
+from roomtide.functions.text import exceeds_length
 from roomtide.operators.conform import (
     check_schema,
     conform_schema,
     require_columns,
     stamp_load_time,
 )
-from roomtide.operators.numbering import assign_ids
+from roomtide.operators.numbering import number_as_read
 from roomtide.operators.ranking import TOP_DAYS, extreme_days
-from roomtide.operators.readings import kept_readings, noted_day
+from roomtide.operators.readings import kept_readings, noted_day, with_day
+from roomtide.operators.shaping import small_frame, union_all
 from roomtide.operators.stats import audit_row_counts, daily_mean
 from roomtide.schemas import BIGINT, DATE, DOUBLE, RAW_READING, TIMESTAMP, columns
+from roomtide.session import temporary_settings
 from roomtide.storage.scratch import staging
 from roomtide.storage.tables import ByPeriod, Table, quarantine_table
 from roomtide.storage.warehouse import Warehouse
@@ -51,12 +53,6 @@ RANKINGS = {kind: Table(f"{kind}_days", RANKED_DAY) for kind in ("hottest", "col
 SENSOR_TABLES = (READINGS_CLEAN, *RANKINGS.values())
 OVERLONG_READINGS = quarantine_table(READINGS_CLEAN.name, RAW_READING, layout=None)
 
-_LEDGER = "sensor_refreshes"
-
-
-class RefreshIncomplete(RuntimeError):
-    """A refresh began to replace the tables and has not finished."""
-
 
 def fit_readings(readings: DataFrame, strict_dates: bool = False) -> DataFrame:
     """Rename, type and check raw readings for storing; see ``check_schema``.
@@ -99,37 +95,47 @@ def refresh_sensor_tables(
 
     Returns the number of rows stored in each of them and in the quarantine.
     A kept reading with an overlong id or room is quarantined, but still counts towards its day.
-    Input that lacks a column or has one of the wrong type is refused and changes nothing.
+    A run that is refused, or fails while writing, changes nothing.
     """
+    spark = warehouse.spark
     kept = kept_readings(conform_schema(readings, RAW_READING))
-    refreshes = warehouse.ledger(_LEDGER)
-
-    with staging(warehouse.spark) as stage:
-        fits = F.col("failed_columns").isNull()
-        fitted = assign_ids(fit_readings(kept), only=fits, stage=stage)
-        days = stage(extreme_days(daily_mean(fitted), k).withColumnRenamed("day_rank", "id"))
-        contents = {READINGS_CLEAN: accepted(fitted)}
-        contents |= {table: days.where(F.col("kind") == kind) for kind, table in RANKINGS.items()}
-        contents[OVERLONG_READINGS] = refused(fitted, loaded_at)
-        for table in contents:
-            warehouse[table].ensure()
-
-        refreshes.append({"finished": False, "loaded_at": loaded_at.isoformat()})
-        for table, rows in contents.items():
-            warehouse[table].replace(stamp_load_time(rows, loaded_at))
-
-    stored = {table.name: warehouse[table].read() for table in contents}
-    row_counts = dict(audit_row_counts(stored).collect())
-    refreshes.append({"finished": True, "loaded_at": loaded_at.isoformat(), "rows": row_counts})
+    overlong = _is_overlong()
+    # Files must be split in the same way by both passes, even if executors come or go in between.
+    setting = "spark.sql.files.minPartitionNum"
+    fixed_splits = {setting: spark.conf.get(setting, str(spark.sparkContext.defaultParallelism))}
+
+    with warehouse.together() as draft:
+        with temporary_settings(spark, fixed_splits), staging(spark) as stage:
+            numbered, n_rows = number_as_read(kept.where(~overlong), stage, "number")
+            clean = fit_readings(numbered).withColumnRenamed("number", "id")
+            draft[READINGS_CLEAN].replace(stamp_load_time(clean, loaded_at))
+        draft[OVERLONG_READINGS].replace(refused(fit_readings(kept.where(overlong)), loaded_at))
+
+        written = [draft[READINGS_CLEAN].staged(), with_day(draft[OVERLONG_READINGS].staged())]
+        daily = daily_mean(union_all([rows.select("noted_date", "temp") for rows in written]))
+        ranked = extreme_days(daily, k).collect()
+        for kind, table in RANKINGS.items():
+            days = [(d.day_rank, d.noted_date, d.avg_temp, loaded_at) for d in ranked if d.kind == kind]
+            draft[table].replace(small_frame(spark, RANKED_DAY, days).coalesce(1))
+
+        staged = {t.name: draft[t].staged() for t in (*SENSOR_TABLES, OVERLONG_READINGS)}
+        row_counts = dict(audit_row_counts(staged).collect())
+        if row_counts[READINGS_CLEAN.name] != n_rows:
+            raise RuntimeError("the readings changed during the refresh")
     log.info("refreshed the sensor tables: %s", row_counts)
     return row_counts
 
 
+def _is_overlong() -> Column:
+    stored_as = {"id": "device_id", "room_id": "location"}
+    long_id, long_room = (
+        exceeds_length(name, STORED_READING[stored].dataType.length)
+        for name, stored in stored_as.items()
+    )
+    return (long_id | long_room).eqNullSafe(True)
+
+
 def read_clean_readings(warehouse: Warehouse, since: date | None = None) -> DataFrame | None:
-    """The cleaned readings, or None before the first refresh. Refuses a half-refreshed table."""
-    last = warehouse.ledger(_LEDGER).last()
-    if last is None:
-        return None
-    if not last["finished"]:
-        raise RefreshIncomplete(f"the refresh of {last['loaded_at']} has not finished")
-    return warehouse[READINGS_CLEAN].read(since)
+    """The readings of the last refresh that succeeded, or None if none has ever been tried."""
+    table = warehouse[READINGS_CLEAN]
+    return table.read(since) if table.exists() else None

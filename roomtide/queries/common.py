@@ -28,6 +28,17 @@ def ranking_sql(daily: str, keys: str = "") -> str:
     QUALIFY day_rank <= 5"""
 
 
+def timed_sql(table: str) -> str:
+    """SQL for a table of raw readings with their ``side``, ``noted_at`` and ``noted_day``."""
+    return rf"""
+    SELECT *, translate(out_in, 'INOUT', 'inout') AS side,
+        CASE WHEN regexp_full_match(noted_date, '\d\d?-\d\d?-\d{{4}} ([01]?\d|2[0-3]):[0-5]?\d')
+              AND NOT contains(noted_date, '-0000 ')
+             THEN try_strptime(noted_date, '%d-%m-%Y %H:%M') END AS noted_at,
+        noted_at::DATE AS noted_day
+    FROM {table}"""
+
+
 BOUNDS_SQL = f"{quantile_sql(5)} AS low, {quantile_sql(95)} AS high"
 SORTED_TEMPS_SQL = "list(temp ORDER BY temp) AS temps"
 
@@ -43,14 +54,8 @@ AS_STORED_SQL = """left(id, 100) AS device_id, temp, noted_day AS noted_date,
     left(room_id, 255) AS location, out_in"""
 
 # The stages of the daily sensor job, as common table expressions.
-CLEANING_SQL = rf"""
-WITH raw AS (
-    SELECT *, translate(out_in, 'INOUT', 'inout') AS side,
-        CASE WHEN regexp_full_match(noted_date, '\d\d?-\d\d?-\d{{4}} ([01]?\d|2[0-3]):[0-5]?\d')
-              AND NOT contains(noted_date, '-0000 ')
-             THEN try_strptime(noted_date, '%d-%m-%Y %H:%M') END AS noted_at,
-        noted_at::DATE AS noted_day
-    FROM sensor_readings),
+CLEANING_SQL = f"""
+WITH raw AS ({timed_sql("sensor_readings")}),
 indoor AS (SELECT * FROM raw WHERE side = 'in' AND isfinite(temp)),
 bounds AS (SELECT {BOUNDS_SQL} FROM (SELECT {SORTED_TEMPS_SQL} FROM indoor)),
 kept AS (SELECT indoor.* FROM indoor, bounds WHERE temp BETWEEN low AND high),

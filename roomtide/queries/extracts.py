@@ -3,20 +3,18 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roomtide.functions.casts import cast_strict
-from roomtide.functions.columns import named
-from roomtide.functions.json import json_field_text, json_subtree
 from roomtide.operators.filters import RECENT_DAYS, filter_recent_days
 from roomtide.operators.json_rows import explode_json_array
 from roomtide.operators.ranking import newest_first
 from roomtide.operators.readings import kept_readings, noted_day
 from roomtide.operators.shaping import spread
 from roomtide.operators.stats import audit_row_counts
-from roomtide.plans.pets import PETS_KEY
+from roomtide.plans.pets import PET, PETS_KEY, typed_pet
 from roomtide.plans.reports import REPORT_COLUMNS
 from roomtide.queries.common import CLEANING_SQL, RECENT_FROM, RUN_DATE
-from roomtide.schemas import INPUT_TABLES, INT
+from roomtide.schemas import INPUT_TABLES
 from roomtide.sources.tables import read_table
 
 
@@ -58,17 +56,8 @@ ORDER BY noted_date DESC, device_id, id"""
 def pets_lenient_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pets of every readable document, also those that the load rejects; bad years are null."""
     documents = spread(read_table(spark, data_dir, "pet_documents"), "doc_id")
-    return explode_json_array(documents, "body", PETS_KEY).select(
-        "doc_id",
-        "pos",
-        *named(
-            name=json_field_text("element", "name"),
-            species=json_field_text("element", "species"),
-            fav_foods=json_subtree("element", "favFoods"),
-            birth_year=cast_strict(json_field_text("element", "birthYear"), INT, on_error="null"),
-            photo=json_field_text("element", "photo"),
-        ),
-    )
+    pets = explode_json_array(documents, "body", PETS_KEY, PET)
+    return pets.withColumn("pet", typed_pet(F.col("element"))).select("doc_id", "pos", "pet.*")
 
 
 def input_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roomtide.analytics import arrivals, timelines, trimming
+from roomtide.analytics import arrivals, probes, timelines, trimming
 from roomtide.functions.dates import end_of_day
 from roomtide.queries.common import (
     BOUNDS_SQL,
@@ -13,6 +13,7 @@ from roomtide.queries.common import (
     RUN_DATE,
     SORTED_TEMPS_SQL,
     quantile_sql,
+    timed_sql,
 )
 from roomtide.sources.tables import read_table
 
@@ -216,3 +217,27 @@ SELECT room_id,
     count(*) AS n_rows
 FROM sensor_readings WHERE room_id IS NOT NULL
 GROUP BY room_id QUALIFY room_id <> usual_name"""
+
+
+def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of three hours or more in which a room's probe repeats one value."""
+    return probes.stuck_runs(read_table(spark, data_dir, "probe_logs"))
+
+
+STUCK_SENSOR_RUNS_SQL = f"""
+WITH raw AS ({timed_sql("probe_logs")}),
+times AS (
+    SELECT room_id, side, noted_at, if(min(temp) = max(temp), min(temp), NULL) AS temp, count(*) AS n
+    FROM raw
+    WHERE room_id IS NOT NULL AND noted_at IS NOT NULL AND isfinite(temp) AND side IN ('in', 'out')
+    GROUP BY room_id, side, noted_at),
+marked AS (
+    SELECT *, temp = lag(temp) OVER w AND noted_at <= lag(noted_at) OVER w + INTERVAL 1 HOUR AS goes_on
+    FROM times WINDOW w AS (PARTITION BY room_id, side ORDER BY noted_at)),
+runs AS (
+    SELECT *, count_if(goes_on IS NOT TRUE) OVER (PARTITION BY room_id, side ORDER BY noted_at) AS run
+    FROM marked)
+SELECT room_id, side, min(noted_at) AS started_at, max(noted_at) AS ended_at,
+    date_diff('minute', started_at, ended_at) AS duration_minutes, min(temp) AS temp,
+    count(*) AS n_times, sum(n)::BIGINT AS n_readings
+FROM runs GROUP BY room_id, side, run HAVING duration_minutes >= 180"""

@@ -10,6 +10,7 @@ from roomtide.functions.dates import days_before, end_of_day
 from roomtide.operators.filters import RECENT_DAYS
 from roomtide.operators.shaping import union_labelled
 from roomtide.operators.stats import summary_stats
+from roomtide.plans.payloads import HANDOVER_PAYLOADS, READINGS_PER_PART, store_handover_payloads
 from roomtide.plans.reading_loads import load_typed_readings, number_new_readings, refresh_from_csv
 from roomtide.plans.sensor_refresh import (
     OVERLONG_READINGS,
@@ -78,6 +79,21 @@ WHERE scope = 'full' OR noted_date >= DATE '{RECENT_FROM}'
 GROUP BY scope"""
 
 
+def refresh_handover_payloads(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    part_size: int = READINGS_PER_PART,
+) -> DataFrame:
+    """Run the daily sensor job and store its whole result as JSON payloads of bounded size."""
+    warehouse = Warehouse(spark, output_dir)
+    readings = read_table(spark, data_dir, "sensor_readings")
+    refresh_sensor_tables(readings, warehouse, end_of_day(run_date))
+    store_handover_payloads(warehouse, part_size)
+    return warehouse[HANDOVER_PAYLOADS].read()
+
+
 def readings_schema_quarantine(
     spark: SparkSession,
     data_dir: str,

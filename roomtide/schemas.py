@@ -53,6 +53,13 @@ FEED_SOURCES = columns(source_id=BIGINT, url=TEXT, doc_format=TEXT)
 DOCUMENTS = columns(doc_id=BIGINT, source_id=BIGINT, fetched_at=TIMESTAMP, body=TEXT)
 LOAD_PAYLOADS = columns(payload_id=BIGINT, sent_at=TIMESTAMP, body=TEXT)
 EXTRACT_PAYLOADS = columns(extract_id=BIGINT, sent_at=TIMESTAMP, body=TEXT)
+PROBE_LOGS = columns(
+    log_no=BIGINT, room_id=TEXT, noted_date=TEXT, temp=DOUBLE, out_in=TEXT, landed_at=TIMESTAMP
+)
+QUARANTINE_REPAIRS = columns(
+    columns(repair_id=BIGINT, pet_doc_id=BIGINT, food_doc_id=BIGINT),
+    columns(file_id=BIGINT, record_no=BIGINT, mended_at=TIMESTAMP, body=TEXT),
+)
 
 INPUT_TABLES = {
     "sensor_readings": SENSOR_READINGS,
@@ -64,4 +71,6 @@ INPUT_TABLES = {
     "food_documents": DOCUMENTS,
     "load_payloads": LOAD_PAYLOADS,
     "extract_payloads": EXTRACT_PAYLOADS,
+    "probe_logs": PROBE_LOGS,
+    "quarantine_repairs": QUARANTINE_REPAIRS,
 }

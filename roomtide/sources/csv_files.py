@@ -30,13 +30,15 @@ def split_csv(files: DataFrame, required: Mapping[str, str] | None = None) -> Da
     """One row per record after the header; one with a null ``record`` for a file without any.
 
     ``body`` gives way to ``status`` (``empty``, ``cut_off``, ``bad_header`` or ``ok``),
-    ``header``, ``record`` and its ``fields``. Only files that are ``ok`` have records. For each
-    column of ``required``, ``<column>_at`` is the place of its header name.
+    ``header_line`` and its fields ``header``, and ``record`` with its ``record_no`` from 1 and its
+    ``fields``. Only files that are ``ok`` have records. For each column of ``required``,
+    ``<column>_at`` is the place of its header name.
     """
     required = required or {}
     records = F.col("_records")
     headed = compute_once(
         compute_once(files, _records=csv_records("body")).drop("body"),
+        header_line=F.get(records, 0),
         header=csv_fields(F.get(records, 0)),
     )
     places = {
@@ -52,7 +54,8 @@ def split_csv(files: DataFrame, required: Mapping[str, str] | None = None) -> Da
     after_header = F.when(F.col("status") == "ok", F.slice(records, 2, F.size(records)))
     expanded = (
         compute_once(headed, status=status, **places)
-        .withColumn("record", F.explode_outer(after_header))
+        .select("*", F.posexplode_outer(after_header).alias("record_no", "record"))
+        .withColumn("record_no", F.col("record_no").cast("bigint") + 1)
         .drop("_records")
     )
     return compute_once(expanded, fields=csv_fields(F.col("record")))

@@ -7,20 +7,25 @@ jobs that accept or reject files one by one.
 
 from collections.abc import Mapping
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roomtide.functions.columns import named
 from roomtide.functions.csv import missing_to_null
+from roomtide.functions.python import per_document
 from roomtide.functions.xml import TEXT_KEY
 from roomtide.operators.conform import conform_schema, require_columns
-from roomtide.operators.shaping import count_input_files, estimated_bytes
+from roomtide.operators.shaping import count_input_files, estimated_bytes, input_files, small_frame
+from roomtide.schemas import BINARY, TEXT, columns
 from roomtide.session import configure
+from roomtide.storage.folders import hadoop_path
 
 # How much of a folder of documents one task takes on.
 BYTES_PER_TASK = 64 * 2**20
 FILES_PER_TASK = 2000
+_SUCCESS_MARKER = "_SUCCESS"
 
 
 def _packed(files: DataFrame) -> DataFrame:
@@ -46,9 +51,39 @@ def as_documents(files: DataFrame, id_col: str) -> DataFrame:
     )
 
 
+def _read_bytes(uri: str) -> bytes:
+    system, path = FileSystem.from_uri(uri)
+    with system.open_input_file(path) as stream:
+        return stream.read()
+
+
+def _skipped_files(files: DataFrame, path: str) -> DataFrame:
+    """The files that Spark's reader passes over: empty ones, and names that start with ``_``."""
+    spark = files.sparkSession
+    system, pattern = hadoop_path(spark, f"{path.rstrip('/')}/_*")
+    underscored = [
+        (status.getPath().toString(), status.getPath().toUri().toASCIIString())
+        for status in system.globStatus(pattern) or ()
+        if status.isFile() and status.getPath().getName() != _SUCCESS_MARKER
+    ]
+    decoded = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    listed = input_files(files).select(F.regexp_replace(decoded, r"^(\w+):///", "$1:/").alias("path"))
+    skipped = listed.join(_packed(files).select("path"), "path", "left_anti")
+    skipped = skipped.withColumn("content", F.lit(b""))
+    if not underscored:
+        return skipped
+    hidden = small_frame(spark, columns(path=TEXT, uri=TEXT), underscored)
+    return skipped.union(hidden.select("path", per_document(_read_bytes, BINARY, "uri")))
+
+
 def read_documents(spark: SparkSession, path: str, id_col: str = "doc_id") -> DataFrame:
-    """One row per file of a folder; see ``as_documents``. Spark skips files of zero bytes."""
-    return as_documents(_packed(configure(spark).read.format("binaryFile").load(path)), id_col)
+    """One row per file of a folder, empty ones included; see ``as_documents``.
+
+    Only ``_SUCCESS`` and names that start with a dot, such as checksums, are left out.
+    """
+    files = configure(spark).read.format("binaryFile").load(path)
+    skipped = _skipped_files(files, path)
+    return as_documents(_packed(files).select("path", "content").union(skipped), id_col)
 
 
 def csv_scan(

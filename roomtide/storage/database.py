@@ -1,22 +1,33 @@
 """Tables in a relational database, reached through Spark's JDBC source.
 
-Values travel as statement parameters and never as SQL text. Each partition is one transaction;
-there is none that spans the whole write.
+Values travel as statement parameters and never as SQL text. Rows are checked against the table's
+types and lengths before the database is touched. A table takes one writer at a time.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
 from urllib.parse import urlsplit
+from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import VarcharType
 
 from roomtide.operators.conform import conform_schema
 from roomtide.operators.shaping import small_frame
-from roomtide.schemas import without_lengths
-from roomtide.storage.scratch import new_folder
+from roomtide.schemas import TEXT, columns, without_lengths
+from roomtide.storage.scratch import new_folder, staging
 from roomtide.storage.tables import Table
 
+# The session setting that names a database where no address is passed.
+DATABASE_URL_SETTING = "spark.roomtide.database.url"
+
+
+def database_url(spark: SparkSession, url: str | None = None) -> str:
+    """The given JDBC address, else the session's, else that of a new embedded database."""
+    return url or spark.conf.get(DATABASE_URL_SETTING, None) or embedded_database(spark)
+
 
 def embedded_database(spark: SparkSession) -> str:
     """The address of a new Derby database, for trying things out on a local session.
@@ -46,25 +57,58 @@ class DatabaseTable:
         no_rows = small_frame(self.spark, without_lengths(self.table.schema))
         self._writer(no_rows).mode("ignore").save()
 
-    def append(self, rows: DataFrame) -> None:
-        """Insert rows, matching columns by name."""
+    def exists(self) -> bool:
+        """Whether the database has the table."""
+        with self._connection() as (connection, options):
+            return self._jdbc_class("JdbcUtils").tableExists(connection, options)
+
+    def load_ids(self) -> set[str]:
+        """The ids of the loads that have been appended."""
+        loads = self._loads
+        return {row.load_id for row in loads.read().collect()} if loads.exists() else set()
+
+    def append(self, rows: DataFrame, load_id: str | None = None) -> None:
+        """Add rows, all or none, and leave earlier ones alone. A load lands once under its id.
+
+        The executors fill the table ``<name>_incoming``. One transaction then moves its rows over
+        and notes the id in ``<name>_loads``.
+        """
         self.ensure()
-        self._writer(rows).mode("append").save()
+        if load_id in self.load_ids():
+            return
+        incoming = replace(self, table=Table(f"{self.table.name}_incoming", self.table.schema))
+        incoming.replace(rows)
+        self._loads.ensure()
+        names, source = ", ".join(map(self._quoted, self.table.schema.names)), incoming.table.name
+        with self._connection() as (connection, _):
+            run = connection.createStatement().executeUpdate
+            run(f"INSERT INTO {self.table.name} ({names}) SELECT {names} FROM {source}")
+            note = connection.prepareStatement(f"INSERT INTO {self._loads.table.name} VALUES (?)")
+            note.setString(1, load_id or uuid4().hex)
+            note.executeUpdate()
+            connection.commit()
+        incoming.refill(rows.limit(0))
 
     def replace(self, rows: DataFrame, attempts: int = 2) -> None:
-        """Empty and refill the table, keeping its definition, indexes and grants.
+        """Make ``rows`` the table's content, keeping its definition, indexes and grants.
 
         An executor lost just after its commit has its rows inserted twice. The stored rows are
         therefore counted, and the load is repeated if the count is off.
         """
-        self.ensure()
-        expected = rows.count()
-        for _ in range(attempts):
-            self._writer(rows).option("truncate", True).mode("overwrite").save()
-            if self.count() == expected:
-                return
+        with staging(self.spark) as stage:
+            checked = stage(conform_schema(rows, self.table.schema))
+            expected = checked.count()
+            self.ensure()
+            for _ in range(attempts):
+                self.refill(checked)
+                if self.count() == expected:
+                    return
         raise RuntimeError(f"{self.table.name} does not hold the {expected} rows written to it")
 
+    def refill(self, rows: DataFrame) -> None:
+        """Empty the table and insert rows, each partition in a transaction of its own."""
+        self._writer(rows).option("truncate", True).mode("overwrite").save()
+
     def count(self) -> int:
         """The number of stored rows, counted by the database."""
         return self._ask("COUNT(*) AS n")[0]
@@ -87,9 +131,33 @@ class DatabaseTable:
                 )
         return conform_schema(reader.load(), without_lengths(self.table.schema))
 
+    @property
+    def _loads(self) -> "DatabaseTable":
+        return replace(self, table=Table(f"{self.table.name}_loads", columns(load_id=TEXT)))
+
+    @property
+    def _dialect(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+
+    def _jdbc_class(self, name: str) -> JavaObject:
+        return getattr(self.spark._jvm, f"org.apache.spark.sql.execution.datasources.jdbc.{name}")
+
+    @contextmanager
+    def _connection(self) -> Iterator[tuple[JavaObject, JavaObject]]:
+        """A connection like Spark's own, and its options. What is not committed is rolled back."""
+        settings = {"url": self.url, "dbtable": self.table.name, **self.options}
+        as_map = self.spark._jvm.PythonUtils.toScalaMap({k: str(v) for k, v in settings.items()})
+        options = self._jdbc_class("JdbcOptionsInWrite")(as_map)
+        connection = self._dialect.createConnectionFactory(options).apply(-1)
+        try:
+            connection.setAutoCommit(False)
+            yield connection, options
+        finally:
+            connection.rollback()
+            connection.close()
+
     def _quoted(self, name: str) -> str:
-        dialects = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects
-        return dialects.get(self.url).quoteIdentifier(name)
+        return self._dialect.quoteIdentifier(name)
 
     def _ask(self, aggregates: str) -> tuple:
         query = f"SELECT {aggregates} FROM {self.table.name}"

@@ -1,17 +1,23 @@
-"""Ordered JSON Lines exports."""
+"""Exports that read back without loss: ordered JSON Lines, and XML."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roomtide.functions.columns import ColumnOrName
+from roomtide.functions.columns import ColumnOrName, named
+from roomtide.operators.conform import conform_schema
 from roomtide.operators.json_rows import rows_from_json, rows_to_json
 from roomtide.operators.numbering import number_blocks
+from roomtide.schemas import TEXT, columns
+from roomtide.sources.files import xml_scan
 
 # Spark pads file numbers to five digits, so more files than this would sort wrongly by name.
 _MOST_FILES = 100_000
+# Text that XML 1.0 cannot carry, or that readers alter: empty, padded or with control characters.
+_FRAGILE_TEXT = r"\A\z|\A\s|\s\z|\A\p{javaWhitespace}|[\x00-\x1F\uFFFE\uFFFF]"
+_ENCODED = "{}_hex"
 
 
 def export_json_lines(
@@ -30,3 +36,27 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataF
     offset = F.lpad(F.col("_metadata.file_block_start").cast("string"), 20, "0")
     split = F.concat_ws(" ", "_metadata.file_name", offset)
     return rows_from_json(number_blocks(spark.read.text(path), split, "line_no"), "value", schema)
+
+
+def export_xml(df: DataFrame, path: str, root_tag: str, row_tag: str) -> None:
+    """Write a new folder of XML files, with one element per row and one child per non-null value.
+
+    Text that would not survive as it is goes into ``<column>_hex``, as hexadecimal UTF-8.
+    """
+    children = {}
+    for name in df.columns:
+        text = F.col(name).cast("string")
+        children[name] = F.when(~text.rlike(_FRAGILE_TEXT), text)
+        children[_ENCODED.format(name)] = F.when(text.rlike(_FRAGILE_TEXT), F.concat(F.lit("x"), F.hex(text)))
+    df.select(*named(**children)).write.save(path, "xml", rootTag=root_tag, rowTag=row_tag)
+
+
+def read_xml(spark: SparkSession, path: str, row_tag: str, schema: StructType) -> DataFrame:
+    """Read an XML export back. A malformed record, or a value of the wrong type, fails the job."""
+
+    def text(name: str) -> Column:
+        return F.coalesce(name, F.unhex(F.substr(_ENCODED.format(name), F.lit(2))).cast("string"))
+
+    children = columns(**dict.fromkeys([*schema.names, *map(_ENCODED.format, schema.names)], TEXT))
+    records = xml_scan(spark, path, row_tag, children)
+    return conform_schema(records.select(*(text(name).alias(name) for name in schema.names)), schema)

@@ -7,12 +7,13 @@ from urllib.parse import quote, unquote
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves ``path``, and the path in its terms."""
-    resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
+    resolved = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
 
 
@@ -48,6 +49,23 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
+    def data_names(self) -> list[str]:
+        """``names`` without the markers and checksums that readers ignore."""
+        return [name for name in self.names() if not name.startswith(("_", "."))]
+
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        system, path = hadoop_path(self.spark, self.path)
+        return system.getContentSummary(path).getLength()
+
+    def move_to(self, target: "Folder") -> None:
+        """Rename this folder or file to a path at which there is nothing yet."""
+        system, path = hadoop_path(self.spark, self.path)
+        _, new_path = hadoop_path(self.spark, target.path)
+        system.mkdirs(new_path.getParent())
+        if system.exists(new_path) or not system.rename(path, new_path):
+            raise OSError(f"could not rename {self.path} to {target.path}")
+
 
 @dataclass(frozen=True)
 class Ledger:
@@ -64,15 +82,24 @@ class Ledger:
         files = [name for name in self.folder.names() if name.endswith(".json")]
         return [unquote(name.removesuffix(".json")) for name in files]
 
+    def _entry(self, key: str) -> Folder:
+        return self.folder / f"{quote(key, safe='')}.json"
+
     def _file(self, key: str) -> tuple[JavaObject, JavaObject]:
-        return hadoop_path(self.folder.spark, (self.folder / f"{quote(key, safe='')}.json").path)
+        return hadoop_path(self.folder.spark, self._entry(key).path)
 
     def get(self, key: str) -> dict[str, Any] | None:
         """The record under ``key``, if there is one."""
         system, path = self._file(key)
         if not system.exists(path):
             return None
-        stream = system.open(path)
+        try:
+            stream = system.open(path)
+        except Py4JJavaError:
+            # The writer of another table may have handed the record over just now.
+            if system.exists(path):
+                raise
+            return None
         try:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
@@ -92,6 +119,10 @@ class Ledger:
         if not system.rename(draft, path):
             raise OSError(f"could not store the record {key} in {self.folder.path}")
 
+    def hand_over(self, key: str, other: "Ledger") -> None:
+        """Move a record to another ledger."""
+        self._entry(key).move_to(other._entry(key))
+
     def append(self, record: dict[str, Any]) -> None:
         """Store a record after all earlier ones."""
         self.put(f"{len(self.keys()) + 1:010d}", record)

@@ -35,7 +35,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 class ScratchFolder:
-    """A newly named folder, and the only kind that the library ever deletes."""
+    """A newly named folder, which may therefore be deleted again."""
 
     def __init__(self, parent: Folder) -> None:
         self.name = f"scratch-{uuid4().hex}"

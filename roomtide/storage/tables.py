@@ -31,16 +31,15 @@ class ByPeriod:
 
 @dataclass(frozen=True)
 class ByHash:
-    """A fixed number of folders, chosen by a key that says nothing about time."""
+    """As many folders as the warehouse says, chosen by a key that says nothing about time."""
 
     key: tuple[str, ...]
-    buckets: int = 8
 
     field = StructField("bucket", INT)
 
-    def value(self) -> Column:
+    def value(self, buckets: int) -> Column:
         """The folder that a row belongs in."""
-        return F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int")
+        return F.pmod(F.xxhash64(*self.key), F.lit(buckets)).cast("int")
 
 
 @dataclass(frozen=True)

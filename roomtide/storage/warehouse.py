@@ -1,13 +1,16 @@
 """Plain Parquet tables under one root folder, written so that every step can be run again.
 
-Each table takes one writer at a time. Parquet folders have no transactions: a reader that
-overlaps with a write may fail or miss rows.
+Every write goes to a stage and is published only once it has succeeded; see ``publishing``. Each
+table takes one writer at a time. A read that is under way while its files are replaced may fail.
 """
 
-from collections.abc import Callable, Sequence
+import copy
+import math
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
-from urllib.parse import quote
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,15 +18,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roomtide.operators.conform import conform_schema
-from roomtide.schemas import without_lengths
+from roomtide.operators.lookups import lookup_join
+from roomtide.operators.shaping import small_frame, union_all
+from roomtide.schemas import TEXT, without_lengths
 from roomtide.storage.folders import Folder, Ledger
+from roomtide.storage.publishing import Change, Publisher
 from roomtide.storage.scratch import ScratchFolder, new_folder
 from roomtide.storage.tables import ByHash, ByLoad, ByPeriod, Table
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+BUCKETS = 64
+FILE_BYTES = 128 * 2**20
 # What Spark calls the folder of the rows whose partition column is null.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# The column in which compacted files remember each row's load.
+_FOLDED_LOAD = "folded_load"
 
 
 class TableConflict(ValueError):
@@ -31,18 +41,47 @@ class TableConflict(ValueError):
 
 
 class Warehouse:
-    """A folder of tables. Without ``root`` it is a new one in the session's shared folder."""
+    """A folder of tables. Without ``root`` it is a new one in the session's shared folder.
 
-    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+    A table that is laid out by hash is created with ``buckets`` folders and keeps that number.
+    A merge rewrites whole folders, so a larger warehouse wants more of them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, buckets: int = BUCKETS) -> None:
         self.spark = spark
         self.root = Folder(spark, root or new_folder(spark, "warehouse"))
+        self.buckets = buckets
+        self.publisher = Publisher(self.root)
+        self._stages: list[ScratchFolder] = []
+        self._changes: dict[str, Change] | None = None
 
     def __getitem__(self, table: Table) -> "StoredTable":
         return StoredTable(self, table)
 
     def ledger(self, name: str) -> Ledger:
         """The progress records kept under ``name``."""
-        return Ledger(self.root / "_ledgers" / name)
+        return self.publisher.ledger(name)
+
+    @contextmanager
+    def together(self) -> Iterator["Warehouse"]:
+        """Give a view whose writes, one per table, all appear when the block ends, or none does."""
+        if self._changes is not None:
+            yield self
+            return
+        view = copy.copy(self)
+        view._stages, view._changes = [], {}
+        try:
+            yield view
+        except BaseException:
+            view._discard_stages()
+            raise
+        if view._changes:
+            self.publisher.publish(list(view._changes.values()))
+        view._discard_stages()
+
+    def _discard_stages(self) -> None:
+        for stage in self._stages:
+            stage.discard()
 
 
 @dataclass(frozen=True)
@@ -59,46 +98,65 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether the table has been created."""
-        return self.warehouse.ledger("tables").get(self.table.name) is not None
+        return self._definition() is not None
 
     def ensure(self) -> None:
         """Create the table if absent; never adopt another definition's or somebody's files."""
-        definitions = self.warehouse.ledger("tables")
         wanted = {"columns": self.table.schema.simpleString(), "layout": repr(self.table.layout)}
-        found = definitions.get(self.table.name)
+        found = self._definition()
         if found is None:
             if self.folder.names():
                 raise TableConflict(f"{self.folder.path} holds files that belong to no table")
-            definitions.put(self.table.name, wanted)
-        elif found != wanted:
+            definition = wanted | {"buckets": self.warehouse.buckets}
+            self.warehouse.ledger("tables").put(self.table.name, definition)
+        elif not wanted.items() <= found.items():
             raise TableConflict(f"{self.table.name} was created as {found}, not as {wanted}")
         if not self.folder.exists():
             self.folder.create()
+        self.warehouse.publisher.finish_stopped(self.table.name)
 
     def read(self, since: date | None = None, load_id: str | None = None) -> DataFrame:
         """The stored rows: all, those dated ``since`` or later, or those of one load."""
-        rows = self._read_files(self.folder)
+        rows = self._current_files()
         if since is not None:
             layout = self._layout(ByPeriod)
             rows = rows.where(F.col(layout.field.name) >= layout.start_of(F.lit(since)))
             rows = rows.where(F.col(layout.column).cast("date") >= since)
         if load_id is not None:
-            rows = rows.where(F.col(self._layout(ByLoad).field.name) == load_id)
+            own_folder = self._layout(ByLoad).field.name
+            is_folded = load_id in self._folded_loads()
+            rows = rows.where(F.col(_FOLDED_LOAD if is_folded else own_folder) == load_id)
         return rows.select(*self.table.schema.names)
 
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of just the folders in which ``rows`` would belong."""
+        return self._rows_in(self._folders_of(self._placed(rows))).select(*self.table.schema.names)
+
+    def load_ids(self) -> list[str]:
+        """The ids of all appended loads, compacted or not."""
+        self._layout(ByLoad)
+        self.ensure()
+        return sorted(self._entries().keys() - set(self._compactions.keys()) | self._folded_loads())
+
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add rows and leave other loads alone. A load that is repeated under its id lands once."""
-        folder_name = f"{self._layout(ByLoad).field.name}={quote(load_id or uuid4().hex, safe='')}"
+        load_id = load_id or uuid4().hex
         rows = conform_schema(rows, self.table.schema)
         self.ensure()
-        rows.write.mode("overwrite").parquet((self.folder / folder_name).path)
+        if load_id not in self._folded_loads():
+            self._write(rows.withColumn(self._layout(ByLoad).field.name, F.lit(load_id)), [load_id])
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        rows = self._in_layout(rows)
+        rows = conform_schema(rows, self.table.schema)
         self.ensure()
-        self._finish_stopped_merges()
-        self._overwrite(rows, "static")
+        self._write(self._in_layout(rows), list(self._entries()))
+
+    def staged(self) -> DataFrame:
+        """Inside ``Warehouse.together``, the rows that have been written and await publishing."""
+        change = self.warehouse._changes[self.table.name]
+        stage = self.warehouse.publisher.stages(self.table.name) / change.stage
+        return self._read_files(stage).select(*self.table.schema.names)
 
     def merge(
         self,
@@ -112,37 +170,54 @@ class StoredTable:
         Where an update can supersede a row in another folder, ``moving_key`` names the columns
         that the two share. Those folders are found by reading just these columns.
 
-        The new rows are staged in full before any folder is replaced, and a merge that stops
-        after that is completed from its stage by the next write. A ``merge_id`` is applied at
-        most once, so ``combine`` may add things up. ``updates`` is read more than once.
+        A ``merge_id`` is applied at most once, so ``combine`` may add things up. ``updates`` is
+        read more than once.
         """
-        folder_col = self._layout(ByPeriod, ByHash).field.name
-        merge_id = merge_id or uuid4().hex
         self.ensure()
-        if self.has_merged(merge_id):
+        if merge_id is not None and self.has_merged(merge_id):
             return
-
-        stored = self._read_files(self.folder)
-        affected = updates.select(self.table.layout.value().alias(folder_col))
+        affected = self._placed(updates)
         if moving_key:
             keys = updates.select(*moving_key).distinct()
-            superseded = stored.join(keys, list(moving_key), "left_semi")
-            affected = affected.union(superseded.select(folder_col))
-        touched = self._folders_of(affected)
-        if not touched:
-            return
-        stored = stored.where(self._folder_name().isin(touched)).drop(folder_col)
-
-        stage = ScratchFolder(self._stages)
-        self._in_layout(combine(stored, updates)).write.parquet(stage.folder.path)
-        self._merges("staged").put(stage.name, {"merge_id": merge_id, "folders": touched})
-        self._publish(stage.name)
-        stage.discard()
+            superseded = self._current_files().join(keys, list(moving_key), "left_semi")
+            affected = union_all([affected, superseded])
+        if touched := self._folders_of(affected):
+            stored = self._rows_in(touched).select(*self.table.schema.names)
+            merged = conform_schema(combine(stored, updates), self.table.schema)
+            notes = [] if merge_id is None else [(self._merges, merge_id, {})]
+            self._write(self._in_layout(merged), touched, notes)
 
     def has_merged(self, merge_id: str) -> bool:
-        """Whether that merge has been applied, once any that stopped halfway are completed."""
-        self._finish_stopped_merges()
-        return self._merges("applied").get(merge_id) is not None
+        """Whether that merge has been applied, once any that stopped halfway is completed."""
+        self.warehouse.publisher.finish_stopped(self.table.name)
+        return self.warehouse.ledger(self._merges).get(merge_id) is not None
+
+    def withdraw(self, keys: DataFrame) -> None:
+        """Take out the rows that equal a row of ``keys`` in its columns; null equals null."""
+        self.ensure()
+        found = lookup_join(self._current_files(), keys, keys.columns, "left_semi")
+        if touched := self._folders_of(found):
+            self._write(lookup_join(self._rows_in(touched), keys, keys.columns, "anti"), touched)
+
+    def compact(self, file_bytes: int = FILE_BYTES) -> None:
+        """Fold the loads' folders into one, with a file for every started ``file_bytes`` of them.
+
+        Earlier compactions that fill less than one file are folded in too. Without new loads
+        nothing happens. A folded load keeps its id, and repeating it adds nothing.
+        """
+        folder_col = self._layout(ByLoad).field.name
+        self.ensure()
+        sizes = {load: (self.folder / name).size() for load, name in self._entries().items()}
+        if not (new_loads := sizes.keys() - set(self._compactions.keys())):
+            return
+        folded = [load for load, size in sizes.items() if load in new_loads or size < file_bytes]
+        name = f"compacted-{uuid4().hex}"
+        rows = self._rows_in(folded).withColumns(
+            {_FOLDED_LOAD: F.coalesce(_FOLDED_LOAD, folder_col), folder_col: F.lit(name)}
+        )
+        n_files = max(math.ceil(sum(sizes[load] for load in folded) / file_bytes), 1)
+        note = (f"compactions/{self.table.name}", name, {"loads": sorted(new_loads)})
+        self._write(rows.coalesce(n_files), folded, [note])
 
     def register(self, catalog_name: str) -> None:
         """Expose the table in the session's catalog, or bring the catalog up to date."""
@@ -159,11 +234,18 @@ class StoredTable:
         spark.catalog.refreshTable(catalog_name)
 
     @property
-    def _stages(self) -> Folder:
-        return self.warehouse.root / "_stages" / self.table.name
+    def _merges(self) -> str:
+        return f"applied_merges/{self.table.name}"
+
+    @property
+    def _compactions(self) -> Ledger:
+        return self.warehouse.ledger(f"compactions/{self.table.name}")
+
+    def _folded_loads(self) -> set[str]:
+        return {load for note in self._compactions.records() for load in note["loads"]}
 
-    def _merges(self, state: str) -> Ledger:
-        return self.warehouse.ledger(f"{state}_merges/{self.table.name}")
+    def _definition(self) -> dict | None:
+        return self.warehouse.ledger("tables").get(self.table.name)
 
     def _layout(self, *kinds: type) -> ByPeriod | ByHash | ByLoad:
         if not isinstance(self.table.layout, kinds):
@@ -173,48 +255,58 @@ class StoredTable:
 
     def _file_schema(self) -> StructType:
         schema = without_lengths(self.table.schema)
+        if isinstance(self.table.layout, ByLoad):
+            schema.add(_FOLDED_LOAD, TEXT)
         return schema.add(self.table.layout.field) if self.table.layout else schema
 
-    def _read_files(self, folder: Folder) -> DataFrame:
-        return self.warehouse.spark.read.schema(self._file_schema()).parquet(folder.path)
+    def _entries(self) -> dict[str, str]:
+        """The names in the table's folder, by the partition value that each stands for."""
+        return {unquote(name.split("=", 1)[-1]): name for name in self.folder.data_names()}
 
-    def _in_layout(self, rows: DataFrame) -> DataFrame:
-        rows = conform_schema(rows, self.table.schema)
-        if self.table.layout is None:
-            return rows
+    def _read_files(self, folder: Folder, names: Sequence[str] | None = None) -> DataFrame:
+        spark, schema = self.warehouse.spark, self._file_schema()
+        paths = [folder.path] if names is None else [(folder / name).path for name in names]
+        if not paths:
+            return small_frame(spark, schema)
+        return spark.read.schema(schema).option("basePath", folder.path).parquet(*paths)
+
+    def _current_files(self) -> DataFrame:
+        places = self.warehouse.publisher.whereabouts(self.table.name) or {self.folder: None}
+        return union_all([self._read_files(folder, names) for folder, names in places.items()])
+
+    def _rows_in(self, values: Sequence[str]) -> DataFrame:
+        self.ensure()
+        entries = self._entries()
+        return self._read_files(self.folder, [entries[v] for v in values if v in entries])
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
         layout = self._layout(ByPeriod, ByHash)
+        if isinstance(layout, ByHash):
+            return rows.withColumn(layout.field.name, layout.value(self._definition()["buckets"]))
         return rows.withColumn(layout.field.name, layout.value())
 
-    def _overwrite(self, rows: DataFrame, mode: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
-        if self.table.layout:
-            writer = writer.partitionBy(self.table.layout.field.name)
-        writer.parquet(self.folder.path)
-
-    def _folder_name(self) -> Column:
-        folder_col = self.table.layout.field.name
-        value = F.coalesce(F.col(folder_col).cast("string"), F.lit(_NULL_FOLDER))
-        return F.concat(F.lit(f"{folder_col}="), value)
+    def _in_layout(self, rows: DataFrame) -> DataFrame:
+        """Gather each folder's rows in few tasks; otherwise every task writes a file to each."""
+        if self.table.layout is None:
+            return rows
+        return self._placed(rows).hint("rebalance", self.table.layout.field.name)
 
     def _folders_of(self, rows: DataFrame) -> list[str]:
-        folders = rows.select(self.table.layout.field.name).distinct()
-        return sorted(name for (name,) in folders.select(self._folder_name()).collect())
-
-    def _publish(self, stage_name: str) -> None:
-        merge = self._merges("staged").get(stage_name)
-        rows = self._read_files(self._stages / stage_name)
-        emptied = set(merge["folders"]) - set(self._folders_of(rows))
-        if isinstance(self.table.layout, ByPeriod):
-            # Periods are many and uneven, so every task would write a small file to each.
-            rows = rows.hint("rebalance", ByPeriod.field.name)
-        self._overwrite(rows, "dynamic")
-        for name in emptied:
-            no_rows = rows.select(*self.table.schema.names).limit(0)
-            no_rows.write.mode("overwrite").parquet((self.folder / name).path)
-        self._merges("applied").put(merge["merge_id"], {"stage": stage_name})
-
-    def _finish_stopped_merges(self) -> None:
-        for stage_name in self._stages.names():
-            merge = self._merges("staged").get(stage_name)
-            if merge and self._merges("applied").get(merge["merge_id"]) is None:
-                self._publish(stage_name)
+        values = rows.select(F.col(self.table.layout.field.name).cast("string")).distinct()
+        return [_NULL_FOLDER if value is None else value for (value,) in values.collect()]
+
+    def _write(self, rows: DataFrame, replaced: Sequence[str], notes: Sequence[tuple] = ()) -> None:
+        """Stage rows, to be published in place of the entries for the values ``replaced``."""
+        name, layout = self.table.name, self.table.layout
+        with self.warehouse.together() as view:
+            if name in view._changes:
+                raise ValueError(f"{name} has already been written in this block")
+            stage = ScratchFolder(view.publisher.stages(name))
+            view._stages.append(stage)
+            rows.write.parquet(stage.folder.path, partitionBy=layout and layout.field.name)
+
+            entries, incoming = self._entries(), stage.folder.data_names()
+            outgoing = [entries.pop(value) for value in replaced if value in entries]
+            if strays := set(incoming) & set(entries.values()):
+                raise ValueError(f"the rows of {name} would replace unread folders: {strays}")
+            view._changes[name] = Change(name, stage.name, outgoing, incoming, notes)

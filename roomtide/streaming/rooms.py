@@ -40,7 +40,7 @@ ROOM_STATE = Table(
 )
 _HOUR = columns(room_id=TEXT, hour_start=TIMESTAMP)
 _HOUR_SUMS = columns(n_indoor=BIGINT, n_outdoor=BIGINT, sum_indoor=DOUBLE, sum_outdoor=DOUBLE)
-ROOM_HOURS = Table("room_hours", columns(_HOUR, _HOUR_SUMS), ByPeriod("hour_start"))
+ROOM_HOURS = Table("room_hours", columns(_HOUR, _HOUR_SUMS), ByPeriod("hour_start", "day"))
 
 
 def _latest_two(stored: DataFrame, points: DataFrame) -> DataFrame:

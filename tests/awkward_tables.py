@@ -102,6 +102,9 @@ PET_BODIES = [
     json.dumps({"pets": [{"species": "s" * 101}, {"birthYear": "soon"}]}),
     '{"pets":[{"species":" CAT ","favFoods":["Kelp"," kelp","\\tKelp",""," ",7,["Oats"]]}]}',
     '{"pets": [{"species": "", "favFoods": ["Kelp"]}, {"species": "cat", "favFoods": "Kelp"}]}',
+    '{"pets": [{"name": "Rex", "birthYear": 2019.0}]}',
+    '{"pets": [{"name": 1e50, "favFoods": [1e-50, 1e400, "Oats", ' + "1234567890" * 4 + "1]}, 3]}",
+    json.dumps({"pets": [{"name": "Rex\x1f", "birthYear": 7, "k" * 60_000: 10**1100}]}),
 ]
 
 ODD_FOODS = [
@@ -271,6 +274,35 @@ def _downloads(dice, odd_bodies, ordinary, first_source):
     return [(number, *row) for number, row in enumerate(rows, -20)]
 
 
+def _probe_logs(dice):
+    """Probes that stick for hours or days, with pauses, repeats and the odd garbled record."""
+    rows = []
+    for room in ("Hall", "hall", "Lab", None):
+        noted, temp = datetime(2023, 3, 10, 22), 20.0
+        for _ in range(500):
+            noted += timedelta(minutes=_sometimes(dice, dice.choice([0, 30, 60, 60]), [61], 0.02))
+            temp = _sometimes(dice, temp, [20.0, 21.5, 0.0], 0.01 if room == "Lab" else 0.25)
+            text = _sometimes(dice, noted.strftime("%d-%m-%Y %H:%M"), ODD_TIMES, 0.01)
+            flag = _sometimes(dice, dice.choice(["In", "IN"]), [*ODD_FLAGS, "Out"], 0.01)
+            rows.append((len(rows), room, text, _sometimes(dice, temp, ODD_TEMPS, 0.02), flag, noted))
+    return dice.sample(rows, len(rows))
+
+
+def _repairs(dice):
+    """Sound and faulty repairs of quarantined, sound and unknown items."""
+    records = ["m,Hall,1-1-2024 7:5,21.5,In", "m,,,7\r\n", "m", "m,,,err", "m\nn", '"m', "", None]
+    targets = [
+        *((dice.randrange(-22, 30), None, None, None, body) for body in PET_BODIES * 3),
+        *((None, dice.randrange(-22, 15), None, 2, body) for body in FOOD_BODIES * 3),
+        *((None, None, dice.randrange(16), None, body) for body in CSV_BODIES * 3),
+        *((None, None, dice.choice([8, 10, 24]), dice.randrange(7), body) for body in records * 9),
+        (-20, -20, 0, None, "{}"),
+        (None, None, None, None, "{}"),
+    ]
+    days = [datetime(2023, 12, 31), datetime(2024, 1, 1), datetime(2024, 1, 2)]
+    return [(n, *item, dice.choice(days), body) for n, (*item, body) in enumerate(targets)]
+
+
 def awkward_rows() -> dict[str, list[tuple]]:
     """The rows of every input table; always the same ones."""
     dice, sent = random.Random(7), datetime(2024, 1, 1)
@@ -289,6 +321,8 @@ def awkward_rows() -> dict[str, list[tuple]]:
         "food_documents": _downloads(dice, FOOD_BODIES, _catalogue, 50),
         "load_payloads": [(n, sent, body) for n, body in enumerate(PAYLOAD_BODIES)],
         "extract_payloads": [(n, sent, body) for n, body in enumerate(EXTRACT_BODIES)],
+        "probe_logs": _probe_logs(dice),
+        "quarantine_repairs": _repairs(dice),
     }
 
 

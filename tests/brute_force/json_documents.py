@@ -2,7 +2,7 @@
 
 import json
 from collections import Counter
-from decimal import Decimal
+from decimal import Context, Decimal
 
 from tests.brute_force.values import (
     cut,
@@ -16,7 +16,11 @@ from tests.brute_force.values import (
 )
 
 MALFORMED = object()
-TYPES = {dict: "object", list: "array", str: "string", Decimal: "number", bool: "boolean"}
+TYPES = {dict: "object", list: "array", str: "string", type(None): "null", bool: "boolean"}
+
+
+class Fractional(Decimal):
+    """A number that is written with a point or an exponent."""
 
 
 def parse(body):
@@ -24,13 +28,15 @@ def parse(body):
         raise ValueError(word)
 
     try:
-        return json.loads(body or "", parse_int=Decimal, parse_float=Decimal, parse_constant=refuse)
+        return json.loads(
+            body or "", parse_int=Decimal, parse_float=Fractional, parse_constant=refuse
+        )
     except ValueError:
         return MALFORMED
 
 
 def type_of(value):
-    return TYPES.get(type(value), "null")
+    return TYPES.get(type(value), "number")
 
 
 def dump(value):
@@ -39,7 +45,7 @@ def dump(value):
     if isinstance(value, list):
         return "[" + ",".join(map(dump, value)) + "]"
     if isinstance(value, Decimal):
-        return format(value.normalize() + 0, "f")
+        return format(value.normalize(Context(prec=9999)), "f") if value else "0"
     return json.dumps(value, ensure_ascii=False)
 
 
@@ -47,6 +53,10 @@ def text(value):
     return value if value is None or isinstance(value, str) else dump(value)
 
 
+def year(value):
+    return None if isinstance(value, Fractional) else integer(text(value))
+
+
 def only(kind, value):
     return value if isinstance(value, kind) else None
 
@@ -68,11 +78,10 @@ def validate(document):
         return "malformed", None, None
     if pets is None:
         return "no_pets" if member(root, "pets") is None else "not_array", None, None
-    years, names, species = (
-        [text(member(pet, key)) for pet in pets] for key in ("birthYear", "name", "species")
-    )
+    years = [member(pet, "birthYear") for pet in pets]
+    names, species = ([text(member(pet, key)) for pet in pets] for key in ("name", "species"))
     faults = {
-        "bad_year": [year is not None and integer(year) is None for year in years],
+        "bad_year": [given is not None and year(given) is None for given in years],
         "too_long": [too_long(n, 255) or too_long(s, 100) for n, s in zip(names, species)],
     }
     for status, found in faults.items():
@@ -97,7 +106,7 @@ def lenient(document):
             text(pet.get("name")),
             text(pet.get("species")),
             dump(pet["favFoods"]) if "favFoods" in pet else None,
-            integer(text(pet.get("birthYear"))),
+            year(pet.get("birthYear")),
             text(pet.get("photo")),
         )
         for pos, pet in enumerate(pets)
@@ -152,8 +161,8 @@ def current_pets(documents):
     for key, seen in grouped(named, lambda s: (s[0]["source_id"], s[2]["name"])).items():
         document, _, pet = seen[-1]
         species, photo = only(str, pet.get("species")), only(str, pet.get("photo"))
-        year, first_seen = integer(text(pet.get("birthYear"))), seen[0][0]["fetched_at"]
-        yield *key, document["doc_id"], species, year, photo, first_seen, document["fetched_at"]
+        born, first_seen = year(pet.get("birthYear")), seen[0][0]["fetched_at"]
+        yield *key, document["doc_id"], species, born, photo, first_seen, document["fetched_at"]
 
 
 def _snapshots_by_source(documents):

@@ -6,16 +6,15 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from roomtide.operators.inference import MAX_PATHS, TooManyPaths
 from roomtide.plans.feeds import download_and_load, download_sources
-from roomtide.plans.foods import FOOD_VERSIONS, load_foods, merge_food_versions
+from roomtide.plans.foods import FOOD_SIGHTINGS, FOOD_VERSIONS, load_foods, merge_food_versions
 from roomtide.plans.inferred_tables import InferredTable
 from roomtide.plans.payloads import load_extracts, load_payloads
 from roomtide.plans.pets import PETS, PETS_CURRENT, load_pets, upsert_pets
 from roomtide.queries.common import LOADED_AT
 from roomtide.schemas import DOCUMENTS, FEED_SOURCES
 from roomtide.sources.downloads import Downloader
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, stored_files
 
 REJECTED = [
     (
@@ -124,13 +123,13 @@ def records(table):
 def test_an_inferred_table_widens_without_losing_earlier_values(spark, warehouse):
     table = InferredTable(warehouse, "things")
     table.load_json(documents(spark, {1: '{"Name": "a", "n": 1, "tag": {"k": true}}', 2: "{"}))
-    first = "struct<n:double,tag:struct<k:boolean>,Name:string>"
+    first = "struct<n:bigint,tag:struct<k:boolean>,Name:string>"
     assert table.read().schema["record"].dataType.simpleString() == first
 
     table.load_json(documents(spark, {3: '[{"name": "b", "n": "many", "tag": [{"j": 2}, null]}]'}))
     assert records(table) == [
         {"n": "1", "name": None, "Name_": "a", "tag": [{"j": None, "k": True}]},
-        {"n": "many", "name": "b", "Name_": None, "tag": [{"j": 2.0, "k": None}, None]},
+        {"n": "many", "name": "b", "Name_": None, "tag": [{"j": 2, "k": None}, None]},
     ]
     assert_rows(table.read().where("pos IS NULL").select("doc_id", "malformed"), [(2, "{")])
 
@@ -154,7 +153,36 @@ def test_a_lone_xml_element_joins_the_array_of_its_repeated_kind(spark, warehous
     assert_rows(table.describe(), [("record.food[]", "string", 3, 2, 1)])
 
 
-def test_documents_that_use_keys_as_data_are_refused(spark, warehouse):
-    sprawling = json.dumps(dict.fromkeys(map(str, range(MAX_PATHS))))
-    with pytest.raises(TooManyPaths):
-        InferredTable(warehouse, "things").load_json(documents(spark, {1: sprawling}))
+def test_objects_that_use_keys_as_data_are_kept_whole_beside_the_others(spark, warehouse):
+    table, sprawling = InferredTable(warehouse, "things"), {f"k{n}": n for n in range(5001)}
+    table.load_json(documents(spark, {1: '{"a": 1}', 2: json.dumps(sprawling)}))
+    ordinary, wide = records(table)
+    assert ordinary == {"_value": None, "a": 1} and json.loads(wide["_value"]) == sprawling
+
+
+def test_paths_beyond_the_last_column_go_into_the_overflow(spark, warehouse):
+    table = InferredTable(warehouse, "things", max_columns=3)
+    table.load_json(documents(spark, {1: '{"a": [{"b": 1}]}', 2: '{"a": [{"b": 2, "c": [3]}]}'}))
+    table.load_json(documents(spark, {3: '{"a": [{"b": 0.5}], "d": "new"}'}))
+    assert [record["a"] for record in records(table)] == [[{"b": 1}], [{"b": 2}], [{"b": 0.5}]]
+    overflows = [row.overflow for row in table.read().orderBy("doc_id").collect()]
+    assert overflows == [{}, {'["a",0,"c"]': "[3]"}, {'["d"]': '"new"'}]
+
+
+def test_inferred_numbers_are_exact(spark, warehouse):
+    table = InferredTable(warehouse, "things")
+    exact = {"id": 2**53 + 1, "mixed": [2**53 + 1, 0.5], "share": [1, 0.1], "vast": 10**40 + 1}
+    table.load_json(documents(spark, {1: json.dumps(exact)}))
+    assert records(table) == [exact | {"mixed": [str(2**53 + 1), "0.5"], "vast": str(10**40 + 1)}]
+
+
+def test_one_sources_document_rewrites_only_that_sources_folder(spark, warehouse):
+    def merge(sources, day):
+        pets = [(s + day, s, on_day(day), '{"pets": [{"name": "a"}, {"name": "b"}]}') for s in sources]
+        upsert_pets(frame(spark, DOCUMENTS, pets), warehouse)
+        foods = [(*row[:3], "<p><food><name>a</name></food></p>") for row in pets]
+        merge_food_versions(frame(spark, DOCUMENTS, foods), warehouse, f"day {day}")
+        return [stored_files(warehouse[t]) for t in (PETS_CURRENT, FOOD_SIGHTINGS, FOOD_VERSIONS)]
+
+    for before, after in zip(merge(range(0, 200, 10), 1), merge([30], 2)):
+        assert len(before) > 10 and len(before - after) == len(after - before) == 1

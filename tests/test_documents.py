@@ -1,27 +1,36 @@
 """Reading and writing JSON and XML. The malformed documents are made up for the tests."""
 
 import json
+import re
 from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
-from roomtide.functions.json import json_field_text, json_paths, json_subtree, parse_json_column
-from roomtide.functions.xml import xml_paths, xml_to_json
-from roomtide.operators.json_rows import explode_json_array, rows_from_json, rows_to_json
+from roomtide.functions import json as readers
+from roomtide.functions.json import AS_JSON, AS_TEXT, json_paths, members
+from roomtide.functions.xml import child_text, xml_paths, xml_records, xml_to_json
+from roomtide.operators.json_rows import (
+    explode_json_array,
+    rows_from_json,
+    rows_to_json,
+    with_document,
+)
 from roomtide.plans.payloads import bundle_room_days, split_json_sections
 from roomtide.plans.reports import REPORT_COLUMNS
 from roomtide.sources.tables import read_table
+from tests.awkward_tables import PET_BODIES
 from tests.brute_force.readings import usable_history
 from tests.support import assert_rows, evaluate, frame, table_rows
 
 
-def normalise(text):
-    return F.to_json(parse_json_column(text))
+def read(spark, bodies, reader=AS_JSON):
+    documents = with_document(frame(spark, "n int, body string", enumerate(bodies)), reader)
+    return [row.document for row in sorted(documents.select("n", "document").collect())]
 
 
 def test_a_document_must_be_well_formed_as_a_whole(spark):
     broken = ["", "{} x", "{}]", "1,2", "1]", "[1", '"a', "NaN", "01", "[1,]", "01e1", "{'a':1}"]
-    assert evaluate(spark, normalise, [*broken, None]) == [None] * (len(broken) + 1)
+    assert read(spark, [*broken, None]) == [None] * (len(broken) + 1)
 
 
 def test_equal_values_are_written_the_same_way(spark):
@@ -30,32 +39,60 @@ def test_equal_values_are_written_the_same_way(spark):
         "[1.50, 2.0, 1e3, 25E-1, 1e-7, 1e21, -0]": f"[1.5,2,1000,2.5,0.0000001,{10**21},0]",
         r'["é\/", "1e3,", "\"1e3]", 1e1]': r'["é/","1e3,","\"1e3]",10]',
     }
-    assert evaluate(spark, normalise, list(spellings)) == list(spellings.values())
+    assert read(spark, list(spellings)) == list(spellings.values())
 
 
-def test_json_that_nests_too_deep_is_malformed_rather_than_fatal(spark):
-    deep, too_deep = ("[" * depth + "]" * depth for depth in (900, 100_000))
-    assert evaluate(spark, normalise, [deep, too_deep]) == [deep, None]
-    assert evaluate(spark, lambda text: F.array_size(json_paths(text)), [deep, too_deep]) == [
-        900,
-        None,
-    ]
+def test_numbers_keep_every_digit(spark):
+    spellings = {
+        "1e50": str(10**50),
+        "-1.50e-50": "-0." + "0" * 49 + "15",
+        "1e400": str(10**400),
+        "7" * 41: "7" * 41,
+        "7" * 5000 + ".10": "7" * 5000 + ".1",
+        "0e999999999": "0",
+        "1e999999999": "1E+999999999",
+        "1e" + "9" * 30: "1e" + "9" * 30,
+    }
+    assert read(spark, list(spellings)) == list(spellings.values())
+
+
+def test_well_formed_json_is_read_at_any_size_and_depth(spark):
+    nested = ["[" * depth + "]" * depth for depth in (900, 1200, 12_000, 100_000)]
+    bodies = [*nested, '"' + "s" * 21_000_000 + '"', '{"' + "k" * 60_000 + '":1}']
+    assert read(spark, [*bodies, nested[-1] + "]"]) == [*bodies, None]
+    kinds = evaluate(spark, lambda text: json_paths(text)["json_type"], nested)
+    assert kinds == [["array"] * 900, ["array"] * 1200, ["array"] * 12_000, ["too_large"]]
+
+
+def test_both_parsers_take_the_same_and_ordinary_documents_stay_in_the_jvm(spark):
+    leaves = {n: r for n, r in vars(readers).items() if isinstance(r, readers.Reader)}
+    pet = readers.several(
+        whole=AS_TEXT,
+        fields=readers.entries_of(readers.several(**leaves)),
+        picked=members(name=readers.several(**leaves), favFoods=readers.array_of(readers.IF_STRING)),
+    )
+    reader = members(pets=readers.array_of(pet))
+    in_jvm = evaluate(spark, lambda body: readers.read_in_jvm(body, reader), PET_BODIES)
+    in_python = evaluate(spark, lambda body: readers.read_in_python(body, reader), PET_BODIES)
+    for body, first, second in zip(PET_BODIES, in_jvm, in_python, strict=True):
+        is_ordinary = not re.search(r"\d[eE]|\d{39}", body or "")
+        assert first == (second if is_ordinary else None), body
 
 
 def test_json_null_is_text_only_as_a_subtree(spark):
     documents = ['{"a/b": null}', "{}", '{"a/b": "x"}', '{"a/b": [1]}', '{"A/B": 1}']
 
-    def member(read):
-        return evaluate(spark, lambda text: read(parse_json_column(text), "a/b"), documents)
+    def member(reader):
+        return [found["a/b"] for found in read(spark, documents, members({"a/b": reader}))]
 
-    assert member(json_field_text) == [None, None, "x", "[1]", None]
-    assert member(json_subtree) == ["null", None, '"x"', "[1]", None]
+    assert member(AS_TEXT) == [None, None, "x", "[1]", None]
+    assert member(AS_JSON) == ["null", None, '"x"', "[1]", None]
 
 
 def test_only_arrays_are_expanded(spark):
     bodies = ['{"k": ["a", null]}', '{"k": {"a": 1}}', '{"k": null}', '{"k": []}', "{}", "["]
     documents = frame(spark, "n int, body string", enumerate(bodies))
-    assert_rows(explode_json_array(documents, "body", "k", "string"), [(0, 0, "a"), (0, 1, None)])
+    assert_rows(explode_json_array(documents, "body", "k", AS_TEXT), [(0, 0, "a"), (0, 1, None)])
 
 
 def test_rows_survive_a_trip_through_json(spark):
@@ -100,3 +137,9 @@ def test_xml_depth_is_unlimited(spark):
     deep = "<a>" * (depth + 1) + "x" + "</a>" * (depth + 1)
     assert evaluate(spark, xml_to_json, [deep]) == ['{"a":' * depth + '"x"' + "}" * depth]
     assert evaluate(spark, lambda body: F.size(xml_paths(body)), [deep]) == [depth]
+
+
+def test_a_field_with_child_elements_has_no_text_as_in_the_conversion_to_json(spark):
+    body = "<p><food><name>Oat bar<note>x</note></name></food></p>"
+    fields = {"name": child_text("name")}
+    assert evaluate(spark, lambda xml: xml_records(xml, "food", fields), [body]) == [[(None,)]]

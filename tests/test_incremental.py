@@ -82,3 +82,14 @@ def test_a_stopped_increment_is_finished_without_counting_twice(
         [("Hall", MAY, 1, 10.0, 10.0, 10.0, 1), ("Hall", JUNE, 3, 25.0, 20.0, 30.0, 3)],
     )
     assert may_files and may_files < stored_files(table)
+
+
+def test_a_delivery_rewrites_only_the_days_that_gain_or_lose_a_reading(spark, warehouse):
+    def deliver(name, landed):
+        rows = [(id_, None, None, 1.0, None, datetime(2024, 1, day)) for id_, day in landed.items()]
+        delivery = frame(spark, incremental.READINGS_LATEST.schema, rows)
+        incremental.upsert_readings(delivery, warehouse, LOADED_AT, name)
+        return stored_files(warehouse[incremental.READINGS_LATEST])
+
+    changed = deliver("first", {f"r{day}": day for day in range(1, 20)}) ^ deliver("next", {"r3": 19})
+    assert {file.parent.name for file in changed} == {"period=2024-01-03", "period=2024-01-19"}

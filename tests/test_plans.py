@@ -47,9 +47,18 @@ def test_tasks_keep_only_their_own_best_rows_before_a_ranking_shuffles(plan_of,
 @pytest.mark.parametrize(
     "name", ["pet_document_validation", "json_element_fields", "guarded_payload_reports"]
 )
-def test_json_is_parsed_once_and_without_python(plan_of, name):
+def test_json_is_parsed_once_and_only_what_the_jvm_refused_reaches_python(plan_of, name):
     plan = plan_of(name)
-    assert plan.count("parseJson") == 1 and "Python" not in plan
+    (handed_over,) = re.findall(r"EvalPython \[(.*)", plan)
+    assert plan.count("parseJson") == 1 and "CASE WHEN isnull(_first_try" in handed_over
+
+
+@pytest.mark.parametrize(
+    "name", ["readings_schema_quarantine", "sensor_csv_file_audit", "assign_reading_ids"]
+)
+def test_results_come_from_staged_parquet_instead_of_a_second_parse(plan_of, name):
+    plan = plan_of(name)
+    assert "/stored-" in plan and not re.search(r"sensor_\w+\.parquet|ExistingRDD", plan)
 
 
 @pytest.mark.parametrize("name", ["maker_nutrition_summary", "food_cast_failures"])

@@ -1,12 +1,14 @@
 """The daily sensor job and its reports, on a dozen readings that can be checked by hand."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from roomtide.operators.conform import MissingColumns
+from roomtide.plans.payloads import HANDOVER_PAYLOADS, split_json_sections, store_handover_payloads
 from roomtide.plans.reading_loads import (
     MISFIT_READINGS,
     READING_LOG,
@@ -19,19 +21,19 @@ from roomtide.plans.reading_loads import (
     load_typed_readings,
     refresh_from_csv,
 )
+from roomtide.plans.repairs import repair_audit, replay_repairs
 from roomtide.plans.reports import REPORTS, history_report, store_report
 from roomtide.plans.sensor_refresh import (
     OVERLONG_READINGS,
     RANKINGS,
     READINGS_CLEAN,
     SENSOR_TABLES,
-    RefreshIncomplete,
     read_clean_readings,
     refresh_sensor_tables,
 )
 from roomtide.queries.common import LOADED_AT
 from roomtide.queries.history import full_history_report
-from roomtide.schemas import RAW_READING, READING_HISTORY
+from roomtide.schemas import QUARANTINE_REPAIRS, RAW_READING, READING_HISTORY
 from roomtide.storage.warehouse import StoredTable, Warehouse
 from tests.support import assert_rows, frame, stored_files
 
@@ -124,18 +126,35 @@ def test_invalid_input_touches_no_table(spark, refreshed):
     assert read_clean_readings(refreshed).count() == 6
 
 
-def test_a_stopped_refresh_blocks_reports_until_it_is_run_again(spark, warehouse, monkeypatch):
+def test_many_input_partitions_give_one_file_per_month_and_dense_ids(spark, warehouse):
+    raw = spark.range(0, 600, numPartitions=16).selectExpr(
+        "string(id) AS id",
+        "'Hall' AS room_id",
+        "concat('1-', id % 6 + 1, '-2024 8:00') AS noted_date",
+        "21D AS temp",
+        "'In' AS out_in",
+    )
+    refresh_sensor_tables(raw, warehouse, LOADED_AT)
+    assert len(stored_files(warehouse[READINGS_CLEAN])) == 6
+    assert_rows(warehouse[READINGS_CLEAN].read().select("id"), [(n + 1,) for n in range(600)])
+
+
+@pytest.mark.parametrize("last_written", SENSOR_TABLES, ids=lambda table: table.name)
+def test_a_stopped_refresh_leaves_the_old_tables(spark, warehouse, monkeypatch, last_written):
     replace = StoredTable.replace
 
-    def replace_and_stop(table, rows):
-        replace(table, rows)
-        raise InterruptedError
+    def replace_and_stop(stored, rows):
+        replace(stored, rows)
+        if stored.table == last_written:
+            raise InterruptedError
 
+    refresh_sensor_tables(readings(spark, "old", "older"), warehouse, LOADED_AT)
+    before = set(Path(warehouse.root.path).rglob("*.parquet"))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(StoredTable, "replace", replace_and_stop)
-        refresh_sensor_tables(readings(spark, "old"), warehouse, LOADED_AT)
-    with pytest.raises(RefreshIncomplete):
-        store_report(warehouse, march(9))
+        refresh_sensor_tables(readings(spark, "lost"), warehouse, LOADED_AT)
+    assert set(Path(warehouse.root.path).rglob("*.parquet")) == before
+    assert store_report(warehouse, march(9)).summary["n_rows"] == 2
 
     refresh_sensor_tables(readings(spark, "new", day=5), warehouse, LOADED_AT)
     only_the_new = [(1, "new", 21.0, march(5), "Hall", "In", LOADED_AT)]
@@ -147,15 +166,15 @@ def test_unreadable_files_and_records_are_quarantined_with_a_reason(spark, wareh
     # These files are corrupted on purpose.
     bodies = [None, "id,temp\na,1", f'{HEADER}\n"cut', HEADER, f"{HEADER}\na\nb,,,err\nc,,,,,"]
     load_sensor_csv(files(spark, *bodies), warehouse, LOADED_AT)
-    assert_rows(warehouse[READINGS_RAW].read(), [(4, "a", None, None, None, None, LOADED_AT)])
+    assert_rows(warehouse[READINGS_RAW].read(), [(4, 1, "a", None, None, None, None, LOADED_AT)])
     assert_rows(
         warehouse[UNREADABLE_CSV].read().drop("loaded_at"),
         [
-            (0, None, "empty"),
-            (1, None, "bad_header"),
-            (2, None, "cut_off"),
-            (4, "b,,,err", "bad_temp"),
-            (4, "c,,,,,", "surplus_fields"),
+            (0, None, None, None, "empty"),
+            (1, None, "id,temp", None, "bad_header"),
+            (2, None, HEADER, None, "cut_off"),
+            (4, 2, HEADER, "b,,,err", "bad_temp"),
+            (4, 3, HEADER, "c,,,,,", "surplus_fields"),
         ],
     )
 
@@ -179,3 +198,42 @@ def test_appended_readings_carry_the_time_of_their_load(spark, warehouse):
     for time in times:
         append_readings(frame(spark, READING_HISTORY, [(*row, LOADED_AT)]), warehouse, time)
     assert_rows(warehouse[READING_LOG].read(), [(*row, time) for time in times])
+
+
+@pytest.mark.parametrize("n_readings", [0, 20, 25])
+def test_one_rooms_day_is_handed_over_in_parts_of_bounded_size(spark, warehouse, n_readings):
+    refresh_sensor_tables(readings(spark, *["same", None] * 20).limit(n_readings), warehouse, LOADED_AT)
+    store_handover_payloads(warehouse, part_size=10)
+    parts = warehouse[HANDOVER_PAYLOADS].read()
+    sizes = [min(10, n_readings - done) for done in range(0, n_readings, 10)] or [0]
+    days = [min(n_readings, 1), 0, 0]
+    expected = [(n + 1, len(sizes), size, days[n], days[n]) for n, size in enumerate(sizes)]
+    assert_rows(parts.drop("document"), expected)
+
+    split = split_json_sections(parts.select(F.col("document").alias("body")))
+    unpacked = split.select(F.inline("filtered_data"))
+    assert_rows(unpacked, warehouse[READINGS_CLEAN].read().select(*unpacked.columns).collect())
+
+
+def test_mended_records_and_files_are_loaded_once_and_released(spark, warehouse):
+    # These files are corrupted on purpose.
+    load_sensor_csv(files(spark, "", None, f"{HEADER}\na,,,1\nb,,,err"), warehouse, LOADED_AT)
+    attempts = [
+        (0, None, f"{HEADER}\nc,,,2\nd,,,3"),
+        (1, None, f"{HEADER}\ne,,,4\nf,,,err"),
+        (2, 1, "never damaged,,,9"),
+        (2, 2, "b,,,5\ntwo records"),
+        (2, 2, "b,,,6"),
+        (2, 2, "b,,,7"),
+    ]
+    rows = [(n, None, None, *item, LOADED_AT, body) for n, (*item, body) in enumerate(attempts)]
+    earlier = stored_files(warehouse[READINGS_RAW])
+    for _ in range(2):
+        replay_repairs(frame(spark, QUARANTINE_REPAIRS, rows), warehouse, LOADED_AT)
+
+    stored = warehouse[READINGS_RAW].read().select("file_id", "record_no", "temp")
+    assert_rows(stored, [(0, 1, 2.0), (0, 2, 3.0), (2, 1, 1.0), (2, 2, 6.0)])
+    assert earlier < stored_files(warehouse[READINGS_RAW])
+    assert_rows(warehouse[UNREADABLE_CSV].read().select("file_id", "reason"), [(1, "empty")])
+    audit = [(0, None, 0, 2, 5.0), (1, None, None, 0, None), (2, 2, 4, 1, 6.0)]
+    assert_rows(repair_audit(warehouse).drop("feed"), audit)

@@ -1,6 +1,7 @@
 """Warehouse tables, ledgers, scratch space, databases and exports."""
 
 import json
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 from unittest.mock import Mock
@@ -10,13 +11,17 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import VarcharType
 
+from roomtide.plans.database_sync import database_report, publish_table
+from roomtide.plans.reports import recent_report
 from roomtide.schemas import BIGINT, DATE, READING_HISTORY, TEXT, columns
 from roomtide.session import temporary_settings
+from roomtide.storage import publishing
 from roomtide.storage.database import DatabaseTable, embedded_database
-from roomtide.storage.exports import export_json_lines, read_json_lines
+from roomtide.storage.exports import export_json_lines, export_xml, read_json_lines, read_xml
+from roomtide.storage.folders import Folder
 from roomtide.storage.scratch import shared_root, staging
 from roomtide.storage.tables import ByHash, ByLoad, ByPeriod, Table
-from roomtide.storage.warehouse import StoredTable, TableConflict
+from roomtide.storage.warehouse import TableConflict, Warehouse
 from tests.support import assert_rows, final_plan, frame, stored_files
 
 COUNTS = columns(day=DATE, n=BIGINT)
@@ -33,6 +38,20 @@ def add_up(stored, updates):
     return stored.unionByName(updates).groupBy("day").agg(F.sum("n").alias("n"))
 
 
+@contextmanager
+def dying_after_renames(monkeypatch, n_renames):
+    move_to, allowed = Folder.move_to, iter(range(n_renames))
+
+    def move_or_die(folder, target):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        move_to(folder, target)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "move_to", move_or_die)
+        yield
+
+
 def test_a_new_table_is_empty_and_an_existing_one_is_left_alone(spark, warehouse):
     table = warehouse[LOG]
     assert not table.exists()
@@ -92,7 +111,7 @@ def test_recent_rows_are_read_without_opening_older_periods(spark, warehouse):
     assert_rows(table.read(since=MARCH), [(MARCH, 3)])
 
 
-@pytest.mark.parametrize("layout", [ByPeriod("day"), ByPeriod("day", "day"), ByHash(("day",), 64)])
+@pytest.mark.parametrize("layout", [ByPeriod("day"), ByPeriod("day", "day"), ByHash(("day",))])
 def test_a_merge_rewrites_only_the_folders_it_touches_and_applies_once(spark, warehouse, layout):
     table = warehouse[Table("totals", COUNTS, layout)]
     table.merge(counts(spark, (JANUARY, 1)), add_up, "first")
@@ -119,21 +138,105 @@ def test_a_row_that_moves_leaves_its_old_folder_even_if_that_empties_it(spark, w
 def test_a_merge_that_stops_while_swapping_folders_is_completed(
     spark, warehouse, monkeypatch, next_merges
 ):
-    def lose_the_old_files(table, *_):
-        for file in stored_files(table):
-            file.unlink()
-        raise InterruptedError
-
     table = warehouse[MONTHLY]
     table.merge(counts(spark, (JANUARY, 100)), add_up, "first")
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(StoredTable, "_overwrite", lose_the_old_files)
+    with dying_after_renames(monkeypatch, 0):
         table.merge(counts(spark, (JANUARY, 1)), add_up, "second")
     for merge_id in next_merges:
         table.merge(counts(spark, (JANUARY, 1)), add_up, merge_id)
     assert_rows(table.read(), [(JANUARY, 102)])
 
 
+@pytest.mark.parametrize("layout", [None, ByLoad()])
+def test_a_refused_write_leaves_the_stored_rows(spark, warehouse, layout):
+    table = warehouse[Table("names", columns(name=VarcharType(3)), layout)]
+    write = table.replace if layout is None else lambda rows: table.append(rows, "same load")
+    write(frame(spark, "name string", [("old",)]))
+    with pytest.raises(PySparkException, match="longer than 3"):
+        write(spark.range(0, 1001, numPartitions=4).select(F.expr("string(id) AS name")))
+    assert_rows(table.read(), [("old",)])
+
+
+@pytest.mark.parametrize("n_renames", range(4))
+def test_tables_published_together_never_show_different_runs(spark, warehouse, monkeypatch, n_renames):
+    tables, new = [MONTHLY, Table("flat", COUNTS)], [(JANUARY, 2), (None, 2)]
+    for table in tables:
+        warehouse[table].replace(counts(spark, (JANUARY, 1), (MARCH, 1)))
+    with dying_after_renames(monkeypatch, n_renames), warehouse.together() as draft:
+        for table in tables:
+            draft[table].replace(counts(spark, *new))
+    for _ in ("as the dead writer left them", "after the next writer has finished the job"):
+        for table in tables:
+            assert_rows(warehouse[table].read(), new)
+        warehouse[MONTHLY].ensure()
+    assert_rows(spark.read.parquet(warehouse[tables[1]].folder.path), new)
+
+
+def test_files_of_an_earlier_run_are_set_aside_instead_of_deleted(spark, warehouse, monkeypatch):
+    warehouse[MONTHLY].replace(counts(spark, (JANUARY, 1)))
+    (old,) = stored_files(warehouse[MONTHLY])
+    monkeypatch.setattr(publishing, "_writes_of_this_run", set())
+    warehouse[MONTHLY].replace(counts(spark, (JANUARY, 2)))
+    assert_rows(warehouse[MONTHLY].read(), [(JANUARY, 2)])
+    assert list(Path(warehouse.root.path, "_superseded").rglob(old.name))
+
+
+def test_a_table_keeps_the_number_of_buckets_it_was_created_with(spark, warehouse):
+    table, days = Table("totals", COUNTS, ByHash(("day",))), [date(2024, 1, n) for n in range(1, 30)]
+    for buckets in (3, 50):
+        stored = Warehouse(spark, warehouse.root.path, buckets)[table]
+        stored.merge(counts(spark, *((day, 1) for day in days)), add_up)
+    assert len(stored_files(stored)) == 3
+    assert_rows(stored.read(), [(day, 2) for day in days])
+
+
+def test_compaction_changes_no_row_and_remembers_the_loads(spark, warehouse, monkeypatch):
+    table, loads = warehouse[LOG], [f"batch {n}/5" for n in range(5)]
+    for n, load in enumerate(loads[:4]):
+        table.append(counts(spark, (JANUARY, n), (JANUARY, n)), load)
+    with dying_after_renames(monkeypatch, 0):
+        table.compact()
+    assert table.read().count() == 8
+    for n, load in enumerate(loads):
+        table.append(counts(spark, (JANUARY, n), (JANUARY, n)), load)
+    table.compact()
+
+    (file,) = Path(warehouse.root.path).rglob("*.parquet")
+    assert_rows(table.read(), [(JANUARY, n) for n in range(5)] * 2)
+    assert_rows(table.read(load_id=loads[1]), [(JANUARY, 1)] * 2)
+    table.compact()
+    assert stored_files(table) == {file} and table.load_ids() == loads
+
+
+def test_each_load_reaches_the_database_once_and_bad_rows_not_at_all(spark, warehouse, monkeypatch):
+    table = Table("labels", columns(id=BIGINT, label=VarcharType(3)), ByLoad())
+    target, rows = DatabaseTable(spark, embedded_database(spark), table), [(1, "é "), (2, None)]
+    for night in ("first", "second"):
+        warehouse[table].append(frame(spark, "id long, label string", rows), night)
+        publish_table(warehouse, target)
+    with pytest.raises(PySparkException, match="longer than 3"):
+        target.replace(spark.range(1001).selectExpr("id", "string(id) AS label"))
+    monkeypatch.delattr(DatabaseTable, "refill")
+    publish_table(warehouse, target)
+    assert_rows(target.read(), rows * 2)
+
+
+def test_a_report_from_the_database_equals_that_from_the_files(spark, awkward_dir):
+    table = DatabaseTable(spark, embedded_database(spark), Table("readings", READING_HISTORY))
+    assert database_report(table) is None
+    history = spark.read.parquet(f"{awkward_dir}/reading_history.parquet").where("abs(temp) < 99")
+    table.replace(history)
+    expected = recent_report(history, 7, JANUARY).table().collect()
+    assert_rows(database_report(table, 7, JANUARY).table(), expected)
+
+
+def test_any_text_survives_an_xml_export(spark, tmp_path):
+    texts = [None, "", " ", "a ", "<r>&amp;]]></r>", "a\r\nb", "\0\x0b\uffff", "007", "🐈'\"", "\u2003"]
+    schema, folder = columns(id=BIGINT, text=TEXT), str(tmp_path / "export")
+    export_xml(frame(spark, schema, enumerate(texts)), folder, "all", "r")
+    assert_rows(read_xml(spark, folder, "r", schema), enumerate(texts))
+
+
 def test_a_registered_table_can_be_queried_by_name(spark, warehouse):
     table = warehouse[MONTHLY]
     for row in [(JANUARY, 1), (MARCH, 2)]:
