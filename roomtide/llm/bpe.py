@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding, with texts split at forced boundaries.
 
 A merge can join two neighbouring bytes only if some token of the vocabulary contains that pair.
-Every other pair is a certain cut. The fragments between cuts are encoded on their own, each distinct
-one once, and their ids are concatenated.
+Every other pair is a certain cut. The fragments between cuts are encoded on their own, each
+distinct one once, and their ids are concatenated.
 
 The ids equal those of the ``tokenizers`` library for the same vocabulary file, and travel packed as
 ``tokenizing`` describes.
@@ -126,7 +126,7 @@ class Vocabulary:
             return [self._special[fragment]]
         merges = self._merges
         ids: list[int | None] = [self._byte_ids[byte] for byte in fragment]
-        waiting = [(merges[pair], left) for left, pair in enumerate(pairwise(ids)) if pair in merges]
+        waiting = [(merges[pair], at) for at, pair in enumerate(pairwise(ids)) if pair in merges]
         heapq.heapify(waiting)
         # The empty place at the end is the neighbour of both the last and the first token.
         ids.append(None)

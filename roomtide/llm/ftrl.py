@@ -24,8 +24,8 @@ def prior_log_odds(labels: np.ndarray) -> float:
 class Ftrl:
     """The learner's settings.
 
-    A coordinate's learning rate is ``alpha / (beta + norm)``, with the norm of its gradients so far.
-    Its weight is exactly zero while its adjusted gradient sum is within ``l1`` of zero.
+    A coordinate's learning rate is ``alpha / (beta + norm)``, with the norm of its gradients so
+    far. Its weight is exactly zero while its adjusted gradient sum is within ``l1`` of zero.
     """
 
     alpha: float = 2.0

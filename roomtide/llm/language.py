@@ -1,8 +1,8 @@
 """Language identification by prediction by partial matching (PPM).
 
 Each language has a tree of byte contexts with the counts of the bytes that followed them. A text
-belongs to the language whose frozen tree codes it in the fewest bits. A byte is coded in the longest
-context that has seen it, after an escape from each longer one (method C, with exclusion).
+belongs to the language whose frozen tree codes it in the fewest bits. A byte is coded in the
+longest context that has seen it, after an escape from each longer one (method C, with exclusion).
 """
 
 from collections.abc import Iterator

@@ -1,8 +1,8 @@
 """Groups of near-duplicate documents, by banded circulant MinHash and exact Jaccard verification.
 
 Two documents are linked if their shingle sets are similar enough, and a group is all that links
-connect. Pairing all members of a bucket would take quadratic time where many documents are copies or
-share a passage. Instead:
+connect. Pairing all members of a bucket would take quadratic time where many documents are copies
+or share a passage. Instead:
 
 1. Documents with equal sets are linked by their digest, and one of them goes on.
 2. Each document is verified against the bucket leader with which it shares most bands. That
@@ -151,7 +151,10 @@ def _rare_shingles(sets: DataFrame, min_percent: int) -> DataFrame:
     its group's, is listed nowhere.
     """
     held = sets.select(
-        "doc_id", "version", "component", *named(size=F.size("shingles"), shingle=F.explode("shingles"))
+        "doc_id",
+        "version",
+        "component",
+        *named(size=F.size("shingles"), shingle=F.explode("shingles")),
     )
     crossing = _first_of_several(held, "shingle", "component", F.count("*").alias("holders"))
     commonest_first = Window.partitionBy("doc_id", "version").orderBy(F.desc("holders"), "shingle")
@@ -182,7 +185,7 @@ def _settle(
 
 
 def _still_open(lists: DataFrame, min_percent: int) -> DataFrame:
-    """Drop lists of one component, and entries that even their list's smallest set is too big for."""
+    """Drop lists of one component, and entries that cannot even match their list's smallest set."""
     mixed = _first_of_several(lists, "shingle", "component", F.min("size").alias("smallest"))
     hopeful = _enough(F.col("reach"), F.col("size") + F.col("smallest"), min_percent)
     return lookup_join(lists, mixed, ["shingle"], "inner").where(hopeful).select(*lists.columns)

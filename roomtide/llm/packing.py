@@ -3,7 +3,7 @@
 The ids of all documents form one stream in ascending order of ``doc_id``. A sequence may end where
 a document ends, which is free, or where a sentence ends, which costs a penalty for the context that
 the rest of the document loses. Dynamic programming finds the cuts with the least padding plus
-penalties. Each shard of the stream is packed by its own task, which costs half a sequence per shard.
+penalties. Each shard of the stream is packed by its own task, at half a sequence's padding each.
 """
 
 import re
@@ -108,9 +108,9 @@ def cheapest_cuts(positions: np.ndarray, penalties: np.ndarray, max_tokens: int)
     """Choose cuts from the first position to the last with the least padding plus penalties.
 
     Padding is ``max_tokens`` per sequence less the ids, whose number is fixed. So the cost of
-    reaching a cut is ``max_tokens``, its penalty, and the least cost within reach before it. A queue
-    of rising costs holds that minimum at its front, which makes the search linear. Of equally cheap
-    earlier cuts the latest is taken, so that earlier sequences are the fuller ones.
+    reaching a cut is ``max_tokens``, its penalty, and the least cost within reach before it. A
+    queue of rising costs holds that minimum at its front, which makes the search linear. Of equally
+    cheap earlier cuts the latest is taken, so that earlier sequences are the fuller ones.
     """
     places, fines = positions.tolist(), penalties.tolist()
     previous = [0] * len(places)

@@ -17,7 +17,7 @@ from roomtide.functions.columns import bind, named, number_array, record
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 BUCKETS = 2**15
-# Added to every trusted count, and in proportion to every raw one, so that thin evidence weighs little.
+# Added to each trusted count, and in proportion to each raw one, so thin evidence weighs little.
 PSEUDO_COUNT = 5.0
 # In nats per n-gram. Text that is as likely under either model scores 0, give or take some noise.
 MIN_SCORE = -0.25

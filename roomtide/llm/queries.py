@@ -49,7 +49,9 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     return fit_toxicity_model(join_by_id(texts, labels.select("doc_id", "toxic"), "inner"))
 
 
-def token_file_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def token_file_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the documents as token files, and report where each lies in them as read back."""
     folder = output_dir or new_folder(spark, "tokens")
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -81,7 +83,7 @@ FROM referring"""
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each document's words, symbols and repeats, and tell whether it is good enough to keep."""
+    """Count each document's words, symbols and repeats, and tell whether it is worth keeping."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return judge_quality(docs, quality_model(docs, data_dir))
 

@@ -1,7 +1,7 @@
 """Toxicity scores from a sparse logistic model of hashed words, word pairs and skip-grams.
 
-The L1 penalty of FTRL-proximal leaves few weights, so the model is broadcast and every whole text is
-scored where it lies. A score depends on the text alone.
+The L1 penalty of FTRL-proximal leaves few weights, so the model is broadcast and every whole text
+is scored where it lies. A score depends on the text alone.
 """
 
 from dataclasses import dataclass
@@ -81,7 +81,9 @@ def fit_toxicity_model(
     return ToxicityModel(recurring[weights != 0], weights[weights != 0], intercept)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """One row per input row: ``doc_id``, ``score``, and ``predicted`` (1 from ``threshold`` on).
 
     A null or empty text gets the score of the intercept alone.

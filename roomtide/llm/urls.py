@@ -63,7 +63,7 @@ class UrlModel:
 
 
 def label_by_host_words(urls: DataFrame, words: Sequence[str] = ABUSE_WORDS) -> DataFrame:
-    """Weak labels, for when no reviewed ones exist: ``blocked`` if the host has one of the words."""
+    """Weak labels, for want of reviewed ones: ``blocked`` if the host has one of the words."""
     host_words = F.split("host", "[^a-z]+")
     blocked = F.arrays_overlap(host_words, F.lit(list(words)))
     return _parsed(urls).select("url", blocked.alias("blocked"))
@@ -175,7 +175,7 @@ def _suffix_statistics(labelled: DataFrame) -> SuffixStatistics:
     rate = (F.sum("blocked") + _PRIOR_URLS * block_rate) / (F.count("*") + _PRIOR_URLS)
     share = F.count("*") / max(total, 1)
     tables = {
-        key: stored(labelled.groupBy(key).agg(rate.alias(f"{key}_rate"), share.alias(f"{key}_share")))
+        key: stored(labelled.groupBy(key).agg(rate, share).toDF(key, f"{key}_rate", f"{key}_share"))
         for key in _SUFFIXES
     }
     return SuffixStatistics(block_rate, tables)

@@ -118,7 +118,7 @@ def read_archives(
 
 
 def salvage_archives(spark: SparkSession, path: str, output: str) -> tuple[DataFrame, DataFrame]:
-    """Read the archives once into a new Parquet table; return its records and its quarantined gaps."""
+    """Read archives once into a new Parquet table; return its records and quarantined gaps."""
     entries = read_archives(spark, path).withColumn("quarantined", F.col("damage").isNotNull())
     entries.write.partitionBy("quarantined").parquet(output)
     table = spark.read.schema(entries.schema).parquet(output)

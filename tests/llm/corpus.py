@@ -53,7 +53,8 @@ def frame(spark, rows, schema="doc_id long, text string"):
 def odd_rows():
     """Odd texts under scattered ids, a repeated row, a repeated id and a missing id."""
     rows = [((-1) ** n * n**9, text) for n, text in enumerate(ODD_TEXTS)]
-    return [*rows, (5, "same row"), (5, "same row"), (6, "one text"), (6, "another"), (None, "no id")]
+    repeated = [(5, "same row"), (5, "same row"), (6, "one text"), (6, "another")]
+    return [*rows, *repeated, (None, "no id")]
 
 
 def library_ids(vocabulary, texts):

@@ -38,7 +38,8 @@ def code_length(training, text):
         for context in contexts:
             offered = {b: n for b, n in counts[context].items() if b not in excluded}
             if offered:
-                bits -= math.log2(offered.get(byte, len(offered)) / (sum(offered.values()) + len(offered)))
+                total = sum(offered.values()) + len(offered)
+                bits -= math.log2(offered.get(byte, len(offered)) / total)
             if byte in offered:
                 break
             excluded |= offered.keys()
@@ -76,7 +77,7 @@ def test_short_unseen_texts_are_identified(spark, model):
 def test_texts_without_letters_are_undetermined(spark, model):
     rows = odd_rows()
     predicted = identify_languages(frame(spark, rows), model).collect()
-    assert Counter((row.doc_id, row.lang_pred != "und", row.score > 0) for row in predicted) == Counter(
+    assert Counter((r.doc_id, r.lang_pred != "und", r.score > 0) for r in predicted) == Counter(
         (n, *[any(map(str.isalpha, text or ""))] * 2) for n, text in rows
     )
 

@@ -61,7 +61,8 @@ def test_a_signature_is_the_minimum_under_each_circular_shift():
 
 
 def test_signatures_agree_as_often_as_their_sets_overlap():
-    hashes, minhash = np.random.default_rng(0).integers(0, 2**64, 400, np.uint64), CirculantMinHash()
+    hashes = np.random.default_rng(0).integers(0, 2**64, 400, np.uint64)
+    minhash = CirculantMinHash()
     agree = minhash.signature(hashes[:350]) == minhash.signature(hashes[50:])
     assert agree.mean() == pytest.approx(0.75, abs=0.08)
 

@@ -32,7 +32,8 @@ def test_the_queue_finds_the_same_optimum_as_trying_every_transition(steps):
     penalty = dict(zip(positions, [0, *(fine for _, fine in steps)], strict=True))
     best = {0: 0}
     for end in positions[1:]:
-        best[end] = penalty[end] + min(c + 10 - (end - at) for at, c in best.items() if end - at <= 10)
+        options = (cost + 10 - (end - at) for at, cost in best.items() if end - at <= 10)
+        best[end] = penalty[end] + min(options)
 
     cuts = cheapest_cuts(np.array(positions), np.array(list(penalty.values())), 10).tolist()
     assert (cuts[0], cuts[-1], max(np.diff(cuts)) <= 10) == (0, positions[-1], True)
@@ -41,7 +42,8 @@ def test_the_queue_finds_the_same_optimum_as_trying_every_transition(steps):
 
 def test_only_overlong_sentences_may_be_cut_inside():
     positions, penalties = allowed_cuts(np.array([0, 5, 9]), np.array([3, 5]), CutCosts(3, 1, 7))
-    assert dict(zip(positions, penalties, strict=True)) == {0: 0, 3: 1, 5: 0, 6: 7, 7: 7, 8: 7, 9: 0}
+    assert positions.tolist() == [0, 3, 5, 6, 7, 8, 9]
+    assert penalties.tolist() == [0, 1, 0, 7, 7, 7, 0]
 
 
 def test_pieces_hold_every_id_once_and_in_order(spark, monkeypatch):

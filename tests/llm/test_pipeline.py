@@ -50,7 +50,8 @@ def test_archived_pages_match_their_sql(spark, sample_dir):
     database = duckdb.connect()
     database.read_parquet(f"{sample_dir}/pages.parquet").create_view("pages")
     expected = database.sql(queries.ARCHIVED_PAGES_SQL).fetchall()
-    assert Counter(map(tuple, queries.archived_pages(spark, sample_dir).collect())) == Counter(expected)
+    archived = queries.archived_pages(spark, sample_dir).collect()
+    assert Counter(map(tuple, archived)) == Counter(expected)
 
 
 @pytest.mark.parametrize(
@@ -62,5 +63,6 @@ def test_archived_pages_match_their_sql(spark, sample_dir):
 )
 def test_held_out_accuracy_on_the_largest_sample(spark, sample_dir, query, table, right, least):
     folder = sample_dir.replace("sf0.001", "sf0.1")
-    judged = query(spark, folder).where("held_out").join(read_corpus_table(spark, folder, table), "doc_id")
+    truth = read_corpus_table(spark, folder, table)
+    judged = query(spark, folder).where("held_out").join(truth, "doc_id")
     assert judged.selectExpr(f"avg(int({right}))").first()[0] >= least

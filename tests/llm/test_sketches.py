@@ -44,7 +44,8 @@ def test_sketches_of_parts_merge_into_that_of_the_whole(spark):
 def test_containment_in_a_whole_corpus(spark):
     corpus = frame(spark, [(1, BOOK[:9015]), (2, BOOK[9000:]), (2, BOOK[9000:]), (3, None)])
     probes = frame(spark, [(1, BOOK[8000:10_000]), (2, prose(3, 500, "zu qa xo")), (3, None)])
-    found = sketches.containment_in(*(t.withColumn("sketch", sketch("text")) for t in (probes, corpus)))
+    sketched = (table.withColumn("sketch", sketch("text")) for table in (probes, corpus))
+    found = sketches.containment_in(*sketched)
     assert dict(found.collect()) == {1: 1, 2: 0, 3: None}
 
 

@@ -85,7 +85,8 @@ def test_the_end_of_a_long_text_counts(model):
 
 def test_the_bounded_sample_does_not_depend_on_partitioning(training):
     first, second = (
-        fit_toxicity_model(training.repartition(n), max_examples=200, max_bytes=30_000) for n in (1, 5)
+        fit_toxicity_model(training.repartition(n), max_examples=200, max_bytes=30_000)
+        for n in (1, 5)
     )
     assert first.weights.tolist() == second.weights.tolist() != []
 

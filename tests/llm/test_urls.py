@@ -68,7 +68,8 @@ def test_equal_rules_and_empty_tables(spark, untrained):
 
 def test_unseen_urls_are_judged_by_their_looks(spark):
     odd = [(1, None, True), (2, "http://a.org/", None), labelled(3)]
-    model = fit_url_model(frame(spark, [*map(labelled, range(700)), *odd], LABELLED), max_examples=500)
+    training = frame(spark, [*map(labelled, range(700)), *odd], LABELLED)
+    model = fit_url_model(training, max_examples=500)
     judged = judge_urls(frame(spark, map(labelled, range(700, 1000)), LABELLED), model).collect()
     assert sum((row.verdict == "block") == (row.page_id % 7 >= 3) for row in judged) >= 297
 

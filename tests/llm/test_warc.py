@@ -20,7 +20,7 @@ BOTH_FORMATS = pytest.mark.parametrize("level", [None, 6])
 
 
 def record(number, level, block=None):
-    fields = {"WARC-Type": "resource", "WARC-Record-ID": number, "WARC-Date": "2024-01-01T00:00:00Z"}
+    fields = {"WARC-Type": "resource", "WARC-Record-ID": number, "WARC-Date": "2024-01-01"}
     return format_record(fields, prose(number, 40).encode() if block is None else block, level)
 
 
