@@ -12,6 +12,7 @@ from roomtide.operators.readings import side, sided_readings, timed_in_rooms
 MAX_GAP_MINUTES = 60
 MIN_STUCK_MINUTES = 180
 _PROBE = ("room_id", "side")
+_RUN = ("started_at", "ended_at", "duration_minutes", "temp", "n_times", "n_readings")
 
 
 def stuck_runs(
@@ -38,7 +39,7 @@ def stuck_runs(
         _join_neighbours(promising, _PROBE, max_gap)
         .withColumn("duration_minutes", duration)
         .where(F.col("temp").isNotNull() & (F.col("duration_minutes") >= min_duration))
-        .select(*_PROBE, "started_at", "ended_at", "duration_minutes", "temp", "n_times", "n_readings")
+        .select(*_PROBE, *_RUN)
     )
 
 

@@ -92,7 +92,7 @@ def _download(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Print the report on the cleaned readings: from the warehouse, which keeps it, or a database."""
+    """Print the report on the cleaned readings of a database, or of a warehouse that keeps it."""
     if args.url:
         readings = DatabaseTable(spark, args.url, Table(args.table, READING_HISTORY))
         report = database_report(readings, args.days, args.run_date)
@@ -208,7 +208,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = add("compact", _compact, "--output")
     command.add_argument("table", choices=APPENDED_TABLES)
-    command.add_argument("--file-mb", type=int, default=FILE_BYTES // 2**20, help="target file size")
+    command.add_argument("--file-mb", type=int, default=FILE_BYTES // 2**20, help="size of a file")
 
     command = add("stream", _stream, "--input", "--output")
     command.epilog = _menu({name: job for name, (_, job) in STREAMS.items()})

@@ -1,7 +1,7 @@
 """Reading JSON documents by a declared ``Reader``.
 
-Keys are case-sensitive and the last repeated key wins. JSON text comes out compact, with sorted keys,
-only necessary escapes, and numbers in their shortest plain form.
+Keys are case-sensitive and the last repeated key wins. JSON text comes out compact, with sorted
+keys, only necessary escapes, and numbers in their shortest plain form.
 
 Ordinary documents are parsed once, in the JVM, as variants. Those that Spark's parser refuses or
 would alter (very long strings, keys or numbers, exponents, very deep nesting) are read by
@@ -42,7 +42,7 @@ _TYPE_BY_FIRST_CHARACTER = {
 class Reader(NamedTuple):
     """What to take from a JSON value, as ``dtype``.
 
-    In the JVM the variant is cast to ``picked`` and then passed through ``finish``, if there is one.
+    In the JVM the variant is cast to ``picked`` and then passed through any ``finish``.
     """
 
     dtype: DataType

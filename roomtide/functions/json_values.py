@@ -50,7 +50,7 @@ def parse(text: str) -> Any:
         try:
             return decoder.decode(text)
         except RecursionError:
-            # The library's scanner in Python, unlike the one in C, can nest as deep as memory allows.
+            # The scanner in Python, unlike the one in C, can nest as deep as memory allows.
             decoder.scan_once = py_make_scanner(decoder)
             sys.setrecursionlimit(min(limit + 2 * len(text), 2**30))
             return decoder.decode(text)
@@ -74,7 +74,7 @@ def children(value: Any) -> Iterable[tuple[str | int, Any]]:
 
 
 def storable(text: str) -> str:
-    """The text with ``?`` for half a surrogate pair, which JSON can escape but UTF-8 cannot hold."""
+    """The text with ``?`` for half a surrogate pair, which JSON can hold but UTF-8 cannot."""
     return text.encode(errors="replace").decode()
 
 

@@ -171,7 +171,8 @@ class Shape:
         fields, unfolds = {}, isinstance(value, dict) and _unfolds(value, self.depth)
         for key, member in value.items() if unfolds else [(STRAY_KEY, value)]:
             if key in self.below:
-                fields[self._columns[key]] = self.below[key]._convert(member, (*path, key), overflow)
+                converted = self.below[key]._convert(member, (*path, key), overflow)
+                fields[self._columns[key]] = converted
             else:
                 overflow[dump([*path, key])] = dump(member)
         return fields

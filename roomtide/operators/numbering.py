@@ -84,7 +84,8 @@ def number_as_read(df: DataFrame, stage: Stage, id_col: str = "id") -> tuple[Dat
     before = number_array([0, *accumulate(sizes)], "bigint")
 
     place = F.col("_position") % _ROWS_PER_PARTITION
-    number = F.when(place < F.get(number_array(sizes, "bigint"), partition), before[partition] + place)
+    is_counted = place < F.get(number_array(sizes, "bigint"), partition)
+    number = F.when(is_counted, before[partition] + place)
     number = number.otherwise(F.raise_error("the input changed while its rows were being numbered"))
     placed = df.withColumn("_position", F.monotonically_increasing_id())
     return placed.select((number + 1).alias(id_col), *df.columns), sum(sizes)

@@ -27,7 +27,7 @@ from roomtide.functions.text import is_missing
 from roomtide.operators.conform import conform_schema
 from roomtide.operators.json_rows import bundle_json_sections, with_document, with_json_array
 from roomtide.operators.ranking import TOP_DAYS, extreme_days
-from roomtide.operators.shaping import compute_once, spread, union_labelled
+from roomtide.operators.shaping import compute_once, spread
 from roomtide.operators.stats import daily_mean
 from roomtide.plans.documents import DocumentLoad
 from roomtide.plans.sensor_refresh import RANKINGS, READINGS_CLEAN
@@ -62,7 +62,8 @@ REJECTED_PAYLOADS = quarantine_table("payloads", columns(payload_id=BIGINT, body
 
 READINGS_PER_PART = 1000
 _BUNDLE = columns(n_filtered=BIGINT, n_hottest=BIGINT, n_coldest=BIGINT, document=TEXT)
-HANDOVER_PAYLOADS = Table("handover_payloads", columns(columns(part_no=BIGINT, n_parts=BIGINT), _BUNDLE))
+_PART = columns(part_no=BIGINT, n_parts=BIGINT)
+HANDOVER_PAYLOADS = Table("handover_payloads", columns(_PART, _BUNDLE))
 
 # ``first_loaded_at`` is the sending site's load time, ``loaded_at`` our own.
 EXTRACTED_READINGS = Table(
@@ -102,7 +103,9 @@ def _with_section(payloads: DataFrame, section: str, keys: dict[str, str]) -> Da
 def split_json_sections(payloads: DataFrame) -> DataFrame:
     """Parse load payloads once, adding a typed array per section and a ``reason`` to reject."""
     sections = {
-        section: several(given=IS_GIVEN, texts=array_of(members(dict.fromkeys(keys.values(), AS_TEXT))))
+        section: several(
+            given=IS_GIVEN, texts=array_of(members(dict.fromkeys(keys.values(), AS_TEXT)))
+        )
         for section, keys in SECTION_KEYS.items()
     }
     unreadable = F.when(F.col("body").isNull(), "missing").when(~F.col("well_formed"), "malformed")
@@ -131,7 +134,8 @@ def scan_payload_files(spark: SparkSession, folder: str) -> DataFrame:
         keys = {name.removeprefix("avg_"): key for name, key in SECTION_KEYS[section].items()}
 
         def row(element: Column) -> Column:
-            texts = {n: element[keys[n]] if n in keys else F.lit(None).cast(TEXT) for n in READING.names}
+            texts = dict.fromkeys(READING.names, F.lit(None).cast(TEXT))
+            texts |= {name: element[key] for name, key in keys.items()}
             return record(section=F.lit(section), **texts)
 
         return F.transform(section, row)
@@ -185,7 +189,8 @@ def _parse_extracts(extracts: DataFrame) -> DataFrame:
     def typed(reading: Column) -> Column:
         values = {name: reading[name] for name in READING.names}
         values["noted_date"] = parse_date(reading["noted_date"])
-        return record(**values, first_loaded_at=parse_timestamp(reading["loaded_at"], ISO_TIMESTAMP))
+        values["first_loaded_at"] = parse_timestamp(reading["loaded_at"], ISO_TIMESTAMP)
+        return record(**values)
 
     reading = members(
         dict.fromkeys(("device_id", "location", "out_in"), IF_STRING),

@@ -25,8 +25,12 @@ from roomtide.storage.tables import ByLoad, Table, quarantine_table
 from roomtide.storage.warehouse import Warehouse
 
 _CSV_RECORD = columns(file_id=BIGINT, record_no=BIGINT)
-READINGS_RAW = Table("readings_raw", columns(_CSV_RECORD, RAW_READING, loaded_at=TIMESTAMP), ByLoad())
-UNREADABLE_CSV = quarantine_table("sensor_files", columns(_CSV_RECORD, header_line=TEXT, record=TEXT))
+READINGS_RAW = Table(
+    "readings_raw", columns(_CSV_RECORD, RAW_READING, loaded_at=TIMESTAMP), ByLoad()
+)
+UNREADABLE_CSV = quarantine_table(
+    "sensor_files", columns(_CSV_RECORD, header_line=TEXT, record=TEXT)
+)
 READINGS_TYPED = Table("readings_typed", columns(STORED_READING, loaded_at=TIMESTAMP), ByLoad())
 MISFIT_READINGS = quarantine_table(READINGS_TYPED.name, RAW_READING)
 READING_LOG = Table("reading_log", READING_HISTORY, ByLoad())

@@ -1,7 +1,7 @@
 """Loading mended documents, CSV files and CSV records out of the quarantine tables.
 
-A replay appends an item's rows, notes its repair and releases it in one step. So a replay that stops
-has changed nothing, and one that is repeated finds nothing left to mend.
+A replay appends an item's rows, notes its repair and releases it in one step. So a replay that
+stops has changed nothing, and one that is repeated finds nothing left to mend.
 """
 
 from collections.abc import Callable
@@ -40,8 +40,8 @@ RELEASED_ITEMS = Table(
 class Feed:
     """A typed table with its quarantine.
 
-    ``key`` names an item in both, and ``named_by`` in a repair. ``parse`` turns each attempt into at
-    least one row, and marks the rows to store with ``is_row`` and any fault with a ``reason``.
+    ``key`` names an item in both, and ``named_by`` in a repair. ``parse`` turns each attempt into
+    at least one row, and marks the rows to store with ``is_row`` and any fault with a ``reason``.
     """
 
     table: Table
@@ -61,7 +61,8 @@ class Feed:
         """Each quarantined item once, however many loads have refused it."""
         warehouse[self.quarantine].ensure()
         items = self.items(warehouse[self.quarantine].read(), self.key).dropna(subset="item_id")
-        return items.drop("body", "record", "record_no", "reason", "loaded_at").dropDuplicates(_ITEM)
+        context = items.drop("body", "record", "record_no", "reason", "loaded_at")
+        return context.dropDuplicates(_ITEM)
 
 
 def _parse_documents(load: DocumentLoad, attempts: DataFrame) -> DataFrame:
@@ -73,7 +74,8 @@ def _parse_documents(load: DocumentLoad, attempts: DataFrame) -> DataFrame:
 
 def _parse_csv(attempts: DataFrame) -> DataFrame:
     of_record, is_row = F.col("item_record").isNotNull(), F.col("record").isNotNull()
-    body = F.when(of_record, F.concat("header_line", F.lit("\r\n"), "body")).otherwise(F.col("body"))
+    under_header = F.concat("header_line", F.lit("\r\n"), "body")
+    body = F.when(of_record, under_header).otherwise(F.col("body"))
     parsed = parse_sensor_csv(attempts.withColumn("body", body).drop("header_line"))
     miscounted = F.when(of_record & ~F.col("record_no").eqNullSafe(1), "not_one_record")
     return parsed.withColumns(
@@ -105,14 +107,14 @@ def replay_repairs(repairs: DataFrame, warehouse: Warehouse, loaded_at: datetime
     anything that is not in quarantine are ignored.
     """
     for name, feed in FEEDS.items():
-        offered = feed.items(repairs, feed.named_by).select(*_ITEM, "repair_id", "mended_at", "body")
+        offered = feed.items(repairs, feed.named_by).select(*_ITEM, *_REPAIR_ORDER, "body")
         attempts = lookup_join(offered, feed.quarantined(warehouse), _ITEM, "inner")
         with staging(warehouse.spark) as stage, warehouse.together() as draft:
             parsed = stamp_load_time(stage(feed.parse(attempts)), loaded_at)
             faults = parsed.groupBy(*_ITEM, "repair_id", "mended_at", "loaded_at").agg(
                 F.count("reason").alias("faults")
             )
-            chosen = stage(first_rows(faults.where("faults = 0"), ["mended_at", "repair_id"], 1, _ITEM))
+            chosen = stage(first_rows(faults.where("faults = 0"), _REPAIR_ORDER, 1, _ITEM))
             if chosen.isEmpty():
                 continue
             draft[feed.table].append(parsed.where("is_row").join(chosen, "repair_id", "semi"))

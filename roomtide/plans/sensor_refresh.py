@@ -115,7 +115,8 @@ def refresh_sensor_tables(
         daily = daily_mean(union_all([rows.select("noted_date", "temp") for rows in written]))
         ranked = extreme_days(daily, k).collect()
         for kind, table in RANKINGS.items():
-            days = [(d.day_rank, d.noted_date, d.avg_temp, loaded_at) for d in ranked if d.kind == kind]
+            own = (day for day in ranked if day.kind == kind)
+            days = [(day.day_rank, day.noted_date, day.avg_temp, loaded_at) for day in own]
             draft[table].replace(small_frame(spark, RANKED_DAY, days).coalesce(1))
 
         staged = {t.name: draft[t].staged() for t in (*SENSOR_TABLES, OVERLONG_READINGS)}

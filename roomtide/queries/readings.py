@@ -227,15 +227,18 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 STUCK_SENSOR_RUNS_SQL = f"""
 WITH raw AS ({timed_sql("probe_logs")}),
 times AS (
-    SELECT room_id, side, noted_at, if(min(temp) = max(temp), min(temp), NULL) AS temp, count(*) AS n
+    SELECT room_id, side, noted_at, count(*) AS n,
+        if(min(temp) = max(temp), min(temp), NULL) AS temp
     FROM raw
     WHERE room_id IS NOT NULL AND noted_at IS NOT NULL AND isfinite(temp) AND side IN ('in', 'out')
     GROUP BY room_id, side, noted_at),
 marked AS (
-    SELECT *, temp = lag(temp) OVER w AND noted_at <= lag(noted_at) OVER w + INTERVAL 1 HOUR AS goes_on
+    SELECT *,
+        temp = lag(temp) OVER w AND noted_at <= lag(noted_at) OVER w + INTERVAL 1 HOUR AS goes_on
     FROM times WINDOW w AS (PARTITION BY room_id, side ORDER BY noted_at)),
 runs AS (
-    SELECT *, count_if(goes_on IS NOT TRUE) OVER (PARTITION BY room_id, side ORDER BY noted_at) AS run
+    SELECT *,
+        count_if(goes_on IS NOT TRUE) OVER (PARTITION BY room_id, side ORDER BY noted_at) AS run
     FROM marked)
 SELECT room_id, side, min(noted_at) AS started_at, max(noted_at) AS ended_at,
     date_diff('minute', started_at, ended_at) AS duration_minutes, min(temp) AS temp,

@@ -67,7 +67,8 @@ def _skipped_files(files: DataFrame, path: str) -> DataFrame:
         if status.isFile() and status.getPath().getName() != _SUCCESS_MARKER
     ]
     decoded = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-    listed = input_files(files).select(F.regexp_replace(decoded, r"^(\w+):///", "$1:/").alias("path"))
+    as_read = F.regexp_replace(decoded, r"^(\w+):///", "$1:/")
+    listed = input_files(files).select(as_read.alias("path"))
     skipped = listed.join(_packed(files).select("path"), "path", "left_anti")
     skipped = skipped.withColumn("content", F.lit(b""))
     if not underscored:

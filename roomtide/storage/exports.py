@@ -47,7 +47,8 @@ def export_xml(df: DataFrame, path: str, root_tag: str, row_tag: str) -> None:
     for name in df.columns:
         text = F.col(name).cast("string")
         children[name] = F.when(~text.rlike(_FRAGILE_TEXT), text)
-        children[_ENCODED.format(name)] = F.when(text.rlike(_FRAGILE_TEXT), F.concat(F.lit("x"), F.hex(text)))
+        encoded = F.concat(F.lit("x"), F.hex(text))
+        children[_ENCODED.format(name)] = F.when(text.rlike(_FRAGILE_TEXT), encoded)
     df.select(*named(**children)).write.save(path, "xml", rootTag=root_tag, rowTag=row_tag)
 
 
@@ -59,4 +60,5 @@ def read_xml(spark: SparkSession, path: str, row_tag: str, schema: StructType) -
 
     children = columns(**dict.fromkeys([*schema.names, *map(_ENCODED.format, schema.names)], TEXT))
     records = xml_scan(spark, path, row_tag, children)
-    return conform_schema(records.select(*(text(name).alias(name) for name in schema.names)), schema)
+    texts = records.select(*(text(name).alias(name) for name in schema.names))
+    return conform_schema(texts, schema)

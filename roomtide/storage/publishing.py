@@ -1,8 +1,8 @@
 """Putting finished files in place of old ones, for several tables at once.
 
 New files are written aside and published by renaming, so rows are written once and a write that
-fails has touched nothing. One small record decides a publication. If the process dies while renaming,
-readers follow the record to where the files are, and the next writer finishes the job.
+fails has touched nothing. One small record decides a publication. If the process dies while
+renaming, readers follow the record to where the files are, and the next writer finishes the job.
 
 Replaced files are deleted only if this very run wrote them. Those of earlier runs are kept under
 ``_superseded``, for the warehouse's owner to restore or expire.

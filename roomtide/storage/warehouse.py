@@ -13,7 +13,7 @@ from datetime import date
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -47,7 +47,9 @@ class Warehouse:
     A merge rewrites whole folders, so a larger warehouse wants more of them.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, buckets: int = BUCKETS) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str | None = None, buckets: int = BUCKETS
+    ) -> None:
         self.spark = spark
         self.root = Folder(spark, root or new_folder(spark, "warehouse"))
         self.buckets = buckets

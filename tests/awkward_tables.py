@@ -284,7 +284,8 @@ def _probe_logs(dice):
             temp = _sometimes(dice, temp, [20.0, 21.5, 0.0], 0.01 if room == "Lab" else 0.25)
             text = _sometimes(dice, noted.strftime("%d-%m-%Y %H:%M"), ODD_TIMES, 0.01)
             flag = _sometimes(dice, dice.choice(["In", "IN"]), [*ODD_FLAGS, "Out"], 0.01)
-            rows.append((len(rows), room, text, _sometimes(dice, temp, ODD_TEMPS, 0.02), flag, noted))
+            logged = _sometimes(dice, temp, ODD_TEMPS, 0.02)
+            rows.append((len(rows), room, text, logged, flag, noted))
     return dice.sample(rows, len(rows))
 
 

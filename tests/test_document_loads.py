@@ -178,7 +178,8 @@ def test_inferred_numbers_are_exact(spark, warehouse):
 
 def test_one_sources_document_rewrites_only_that_sources_folder(spark, warehouse):
     def merge(sources, day):
-        pets = [(s + day, s, on_day(day), '{"pets": [{"name": "a"}, {"name": "b"}]}') for s in sources]
+        body = '{"pets": [{"name": "a"}, {"name": "b"}]}'
+        pets = [(source + day, source, on_day(day), body) for source in sources]
         upsert_pets(frame(spark, DOCUMENTS, pets), warehouse)
         foods = [(*row[:3], "<p><food><name>a</name></food></p>") for row in pets]
         merge_food_versions(frame(spark, DOCUMENTS, foods), warehouse, f"day {day}")

@@ -69,7 +69,7 @@ def test_both_parsers_take_the_same_and_ordinary_documents_stay_in_the_jvm(spark
     pet = readers.several(
         whole=AS_TEXT,
         fields=readers.entries_of(readers.several(**leaves)),
-        picked=members(name=readers.several(**leaves), favFoods=readers.array_of(readers.IF_STRING)),
+        picked=members(name=readers.several(**leaves), favFoods=readers.array_of(AS_JSON)),
     )
     reader = members(pets=readers.array_of(pet))
     in_jvm = evaluate(spark, lambda body: readers.read_in_jvm(body, reader), PET_BODIES)

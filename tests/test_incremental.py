@@ -91,5 +91,6 @@ def test_a_delivery_rewrites_only_the_days_that_gain_or_lose_a_reading(spark, wa
         incremental.upsert_readings(delivery, warehouse, LOADED_AT, name)
         return stored_files(warehouse[incremental.READINGS_LATEST])
 
-    changed = deliver("first", {f"r{day}": day for day in range(1, 20)}) ^ deliver("next", {"r3": 19})
+    before = deliver("first", {f"r{day}": day for day in range(1, 20)})
+    changed = before ^ deliver("next", {"r3": 19})
     assert {file.parent.name for file in changed} == {"period=2024-01-03", "period=2024-01-19"}

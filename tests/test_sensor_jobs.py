@@ -202,7 +202,8 @@ def test_appended_readings_carry_the_time_of_their_load(spark, warehouse):
 
 @pytest.mark.parametrize("n_readings", [0, 20, 25])
 def test_one_rooms_day_is_handed_over_in_parts_of_bounded_size(spark, warehouse, n_readings):
-    refresh_sensor_tables(readings(spark, *["same", None] * 20).limit(n_readings), warehouse, LOADED_AT)
+    raw = readings(spark, *["same", None] * 20).limit(n_readings)
+    refresh_sensor_tables(raw, warehouse, LOADED_AT)
     store_handover_payloads(warehouse, part_size=10)
     parts = warehouse[HANDOVER_PAYLOADS].read()
     sizes = [min(10, n_readings - done) for done in range(0, n_readings, 10)] or [0]

@@ -158,7 +158,7 @@ def test_a_refused_write_leaves_the_stored_rows(spark, warehouse, layout):
 
 
 @pytest.mark.parametrize("n_renames", range(4))
-def test_tables_published_together_never_show_different_runs(spark, warehouse, monkeypatch, n_renames):
+def test_tables_published_together_show_the_same_run(spark, warehouse, monkeypatch, n_renames):
     tables, new = [MONTHLY, Table("flat", COUNTS)], [(JANUARY, 2), (None, 2)]
     for table in tables:
         warehouse[table].replace(counts(spark, (JANUARY, 1), (MARCH, 1)))
@@ -182,7 +182,8 @@ def test_files_of_an_earlier_run_are_set_aside_instead_of_deleted(spark, warehou
 
 
 def test_a_table_keeps_the_number_of_buckets_it_was_created_with(spark, warehouse):
-    table, days = Table("totals", COUNTS, ByHash(("day",))), [date(2024, 1, n) for n in range(1, 30)]
+    table = Table("totals", COUNTS, ByHash(("day",)))
+    days = [date(2024, 1, n) for n in range(1, 30)]
     for buckets in (3, 50):
         stored = Warehouse(spark, warehouse.root.path, buckets)[table]
         stored.merge(counts(spark, *((day, 1) for day in days)), add_up)
@@ -231,7 +232,8 @@ def test_a_report_from_the_database_equals_that_from_the_files(spark, awkward_di
 
 
 def test_any_text_survives_an_xml_export(spark, tmp_path):
-    texts = [None, "", " ", "a ", "<r>&amp;]]></r>", "a\r\nb", "\0\x0b\uffff", "007", "🐈'\"", "\u2003"]
+    blanks = [None, "", " ", "a ", "a\r\nb", " "]
+    texts = [*blanks, "<r>&amp;]]></r>", "\0\x0b￿", "007", "🐈'\""]
     schema, folder = columns(id=BIGINT, text=TEXT), str(tmp_path / "export")
     export_xml(frame(spark, schema, enumerate(texts)), folder, "all", "r")
     assert_rows(read_xml(spark, folder, "r", schema), enumerate(texts))
