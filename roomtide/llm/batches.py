@@ -101,6 +101,19 @@ def chunks(values: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Arra
         yield values[first:end]
 
 
+def spans(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+    """Divide runs into spans of under twice ``size`` items.
+
+    Only a longer run is cut, and at multiples of ``size`` from its own start, so that a sum over a
+    run does not depend on its neighbours.
+    """
+    long_runs = np.flatnonzero(np.diff(offsets) > size)
+    inside = (np.arange(*offsets[run : run + 2], size) for run in long_runs)
+    places = distinct(np.concatenate([offsets, *inside]))
+    cuts = places[np.diff(places // size, prepend=-1) > 0]
+    return pairwise(distinct(np.append(cuts, offsets[-1])).tolist())
+
+
 def per_chunk(
     compute: Callable[[pa.Array], pa.Array],
     result: str,

@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from roomtide.functions.columns import named, record
 from roomtide.llm.batches import (
+    CHUNK_BYTES,
     Shared,
-    chunks,
     eight_byte_windows,
     find,
     offsets_of,
     per_chunk,
     run_sums,
+    spans,
     unpack,
 )
 from roomtide.llm.tables import whole_text
@@ -32,8 +33,6 @@ UNDETERMINED = "und"
 ORDER = 4
 # The most counts that all trees together may hold, and so the bound on the broadcast model.
 MAX_COUNTS = 4_000_000
-# UTF-8 never uses this byte, so it can stand for what comes before a text.
-_BEFORE_TEXT = 0xFF
 
 
 @dataclass(frozen=True)
@@ -94,13 +93,15 @@ class LanguageModel:
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits of each whole text (rows) under each language (columns)."""
-        coded = pa.array(_grams(texts, self.order)).dictionary_encode()
-        # Sorted grams are found several times faster.
-        distinct, place = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
-        places = place[coded.indices.to_numpy()]
-        offsets = unpack(texts)[1]
-        bits = [run_sums(tree.bits(distinct).take(places), offsets) for tree in self.trees.values()]
-        return np.stack(bits, axis=1)
+        bits = np.zeros((len(texts), len(self.trees)))
+        for grams, offsets in _grams(texts, self.order):
+            coded = pa.array(grams).dictionary_encode()
+            # Sorted grams are found several times faster.
+            distinct, place = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
+            places = place[coded.indices.to_numpy()]
+            for column, tree in enumerate(self.trees.values()):
+                bits[:, column] += run_sums(tree.bits(distinct).take(places), offsets)
+        return bits
 
     def identify(self, texts: pa.Array) -> pa.Array:
         """The language with the shortest code, and its posterior if all are equally likely."""
@@ -165,8 +166,8 @@ def _count_grams(docs: DataFrame, order: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang in batch["lang"].unique():
-                for texts in chunks(batch["text"].filter(pc.equal(batch["lang"], lang))):
-                    grams, n = pc.value_counts(_grams(texts, order)).flatten()
+                for every, _ in _grams(batch["text"].filter(pc.equal(batch["lang"], lang)), order):
+                    grams, n = pc.value_counts(every).flatten()
                     yield pa.record_batch({"lang": pa.repeat(lang, len(n)), "gram": grams, "n": n})
 
     labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
@@ -184,12 +185,21 @@ def _count_grams(docs: DataFrame, order: int) -> DataFrame:
     )
 
 
-def _grams(texts: pa.Array, order: int) -> np.ndarray:
-    """Every byte of the texts with the ``order`` bytes before it."""
+def _grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every byte of the texts with the ``order`` bytes before it, a bounded number at a time.
+
+    The offsets tell which of those grams belong to which text.
+    """
     data, offsets = unpack(texts)
-    padded = np.insert(data, np.repeat(offsets[:-1], 7), _BEFORE_TEXT)
-    windows = eight_byte_windows(padded).astype(np.uint64).view(np.int64)
-    return _last(windows, order + 1)[padded[7:] != _BEFORE_TEXT]
+    for start, end in spans(offsets, CHUNK_BYTES):
+        before = np.zeros(max(7 - start, 0), np.uint8)
+        windows = eight_byte_windows(np.concatenate([before, data[max(start - 7, 0) : end]]))
+        grams = windows.astype(np.uint64).view(np.int64)
+        # What lies before a text counts as 0xFF, a byte that UTF-8 never uses.
+        for n_own in range(1, order + 1):
+            early = offsets[:-1] + (n_own - 1)
+            grams[early[(start <= early) & (early < end)] - start] |= -1 << 8 * n_own
+        yield _last(grams, order + 1), offsets.clip(start, end) - start
 
 
 def _last(grams: np.ndarray, n_bytes: int) -> np.ndarray:

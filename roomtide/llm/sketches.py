@@ -7,7 +7,6 @@ containment without bias, even of a paragraph in a book.
 """
 
 from collections.abc import Sequence
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,7 @@ from roomtide.operators.lookups import lookup_join
 SCALE = 32
 SHINGLE_BYTES = 16
 # Hashing passes over eight-byte numbers many times, and is fastest while they stay in the cache.
-_CHUNK_BYTES = 2**16
+_STEP_BYTES = 2**16
 
 
 def sketch(text: ColumnOrName, scale: int = SCALE) -> Column:
@@ -33,24 +32,27 @@ def sketch(text: ColumnOrName, scale: int = SCALE) -> Column:
     A text shorter than a shingle is one shingle. A null or empty text has an empty sketch, and so
     may any text of few times ``scale`` bytes; a smaller scale tells those apart.
     """
-    return per_chunk(
-        lambda texts: sketch_texts(texts, scale), "array<long>", whole_text(text), _CHUNK_BYTES
-    )
+    return per_chunk(lambda texts: sketch_texts(texts, scale), "array<long>", whole_text(text))
 
 
 def sketch_texts(texts: pa.Array, scale: int) -> pa.Array:
     """``sketch`` for an Arrow array."""
     filled = pc.if_else(pc.equal(texts, ""), texts, pc.ascii_rpad(texts, SHINGLE_BYTES, "\0"))
     data, offsets = unpack(filled)
-    halves = eight_byte_windows(data).astype(np.uint64)
-    hashes = chain(scramble(halves[:-8]), halves[8:])
     highest = np.uint64((2**64 - 1) // scale)
-
-    sketches = []
-    for start, end in pairwise(offsets.tolist()):
-        own = hashes[start : max(end - SHINGLE_BYTES + 1, start)]
-        sketches.append(distinct(own[own <= highest]))
-    return hash_lists(sketches)
+    places, kept = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for start in range(0, len(data), _STEP_BYTES):
+        step = data[start : start + _STEP_BYTES + SHINGLE_BYTES - 1]
+        halves = eight_byte_windows(step).astype(np.uint64)
+        hashes = chain(scramble(halves[:-8]), halves[8:])
+        low = np.flatnonzero(hashes <= highest)
+        places.append(start + low)
+        kept.append(hashes[low])
+
+    # Shingles that run from one text into the next belong to neither.
+    starts, hashes = np.concatenate(places), np.concatenate(kept)
+    bounds = np.searchsorted(starts, [offsets[:-1], offsets[1:] - SHINGLE_BYTES + 1])
+    return hash_lists([distinct(hashes[first:end]) for first, end in bounds.T.tolist()])
 
 
 def fingerprint(hashes: ColumnOrName, scale: int = SCALE) -> Column:

@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from roomtide.llm import language
 from roomtide.llm.language import fit_language_model, identify_languages
 from tests.llm.corpus import ODD_TEXTS, frame, odd_rows, prose
 
@@ -48,7 +49,9 @@ def code_length(training, text):
     return bits
 
 
-def test_code_lengths_are_exact(model):
+@pytest.mark.parametrize("bytes_at_a_time", [3, 40, 2**21])
+def test_code_lengths_are_exact(model, monkeypatch, bytes_at_a_time):
+    monkeypatch.setattr(language, "CHUNK_BYTES", bytes_at_a_time)
     texts = [*ODD_TEXTS[1:12], *(prose(99, 30, parts) for parts in SYLLABLES.values())]
     expected = [
         [code_length([t for _, t, own in TRAINING if own == lang], text) for lang in SYLLABLES]
