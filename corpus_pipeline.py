@@ -6,6 +6,8 @@ columns. Each operator's docstring says what becomes of nulls, empty texts and r
 empty table passes through all stages as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roomtide.llm.near_duplicates import drop_near_duplicates
@@ -13,7 +15,7 @@ from roomtide.llm.quality import drop_low_quality
 from roomtide.llm.queries import piece_report, quality_model, toxicity_model
 from roomtide.llm.tables import read_corpus_table
 from roomtide.llm.toxicity import drop_toxic
-from roomtide.session import configure
+from roomtide.session import build_session, configure
 from roomtide.storage.scratch import staging, stored
 
 
@@ -55,3 +57,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, apply in filters:
             docs = stage(apply(spark, docs, sf_dir))
         return stored(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input", help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces, as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.input).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
