@@ -52,7 +52,9 @@ def measured(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFra
     Spark does not know a checkpoint's size, and would shuffle the other side to find it out.
     """
     texts = [F.octet_length(f.name) for f in lookup.schema if f.dataType in (TEXT, BINARY)]
-    row_bytes = sum(map(F.zeroifnull, texts), F.lit(8 * len(lookup.columns)).cast("bigint"))
+    numbers = [8 * F.array_size(name) for name, kind in lookup.dtypes if kind == "array<bigint>"]
+    fixed = F.lit(8 * len(lookup.columns)).cast("bigint")
+    row_bytes = sum(map(F.zeroifnull, texts + numbers), fixed)
     (size,) = lookup.agg(F.sum(row_bytes)).first()
     if size is None:
         return None

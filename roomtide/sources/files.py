@@ -51,7 +51,8 @@ def as_documents(files: DataFrame, id_col: str) -> DataFrame:
     )
 
 
-def _read_bytes(uri: str) -> bytes:
+def read_bytes(uri: str) -> bytes:
+    """The content of a file, for tasks that read one by its address."""
     system, path = FileSystem.from_uri(uri)
     with system.open_input_file(path) as stream:
         return stream.read()
@@ -74,7 +75,7 @@ def _skipped_files(files: DataFrame, path: str) -> DataFrame:
     if not underscored:
         return skipped
     hidden = small_frame(spark, columns(path=TEXT, uri=TEXT), underscored)
-    return skipped.union(hidden.select("path", per_document(_read_bytes, BINARY, "uri")))
+    return skipped.union(hidden.select("path", per_document(read_bytes, BINARY, "uri")))
 
 
 def read_documents(spark: SparkSession, path: str, id_col: str = "doc_id") -> DataFrame:
