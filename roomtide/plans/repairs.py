@@ -29,6 +29,7 @@ from roomtide.storage.warehouse import Warehouse
 
 # An item is a document or file, by its id, or one record of a file.
 _ITEM = ["item_id", "item_record"]
+_REPAIR_ORDER = ["mended_at", "repair_id"]
 RELEASED_ITEMS = Table(
     "released_items",
     columns(feed=TEXT, item_id=BIGINT, item_record=BIGINT, repair_id=BIGINT, loaded_at=TIMESTAMP),
@@ -111,7 +112,7 @@ def replay_repairs(repairs: DataFrame, warehouse: Warehouse, loaded_at: datetime
         attempts = lookup_join(offered, feed.quarantined(warehouse), _ITEM, "inner")
         with staging(warehouse.spark) as stage, warehouse.together() as draft:
             parsed = stamp_load_time(stage(feed.parse(attempts)), loaded_at)
-            faults = parsed.groupBy(*_ITEM, "repair_id", "mended_at", "loaded_at").agg(
+            faults = parsed.groupBy(*_ITEM, *_REPAIR_ORDER, "loaded_at").agg(
                 F.count("reason").alias("faults")
             )
             chosen = stage(first_rows(faults.where("faults = 0"), _REPAIR_ORDER, 1, _ITEM))

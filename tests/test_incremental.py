@@ -7,6 +7,7 @@ import pytest
 from roomtide.plans import incremental
 from roomtide.queries.common import LOADED_AT
 from roomtide.schemas import READING_CORRECTIONS, READING_HISTORY, SENSOR_READINGS
+from roomtide.storage.folders import Folder
 from roomtide.storage.warehouse import StoredTable
 from tests.support import assert_rows, frame, stored_files
 
@@ -60,7 +61,7 @@ def test_overlapping_and_repeated_syncs_leave_one_row_per_id(spark, warehouse):
     assert_rows(mirror.select("id", "last_synced"), [(0, date(2024, 6, 2))])
 
 
-@pytest.mark.parametrize("stop_in", ["_in_layout", "_publish"])
+@pytest.mark.parametrize("stop_in", [(StoredTable, "_in_layout"), (Folder, "move_to")])
 def test_a_stopped_increment_is_finished_without_counting_twice(
     spark, warehouse, monkeypatch, stop_in
 ):
@@ -72,7 +73,7 @@ def test_a_stopped_increment_is_finished_without_counting_twice(
     incremental.refresh_daily_stats(history(spark, *rows[:2]), warehouse)
     may_files = {file for file in stored_files(table) if "2024-05" in file.parent.name}
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(StoredTable, stop_in, stop)
+        patch.setattr(*stop_in, stop)
         incremental.refresh_daily_stats(history(spark, *rows[:3]), warehouse)
     for _ in range(2):
         incremental.refresh_daily_stats(history(spark, *rows), warehouse)

@@ -1,12 +1,12 @@
 """Retries and dependencies of the nightly run, and the command line from end to end."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from roomtide.cli import main
 from roomtide.plans.nightly import NIGHTLY_TABLES, Job, JobsFailed, Run, run_nightly
-from roomtide.plans.pets import PETS
+from roomtide.plans.pets import PETS, load_pets
 from roomtide.plans.reports import REPORTS
 from roomtide.plans.sensor_refresh import read_clean_readings
 from roomtide.queries.common import LOADED_AT
@@ -15,7 +15,7 @@ from roomtide.storage.database import DatabaseTable, embedded_database
 from roomtide.storage.warehouse import Warehouse
 from roomtide.streaming.daily import live_extreme_days
 from tests.brute_force import json_documents, readings, xml_documents
-from tests.support import assert_rows, table_rows
+from tests.support import assert_rows, stored_files, table_rows
 
 TONIGHT = date(2024, 1, 30)
 
@@ -85,12 +85,27 @@ def test_the_report_command_prints_preview_and_figures(loaded, capsys):
     assert "preview_rank" in printed and ", mean " in printed
 
 
-def test_the_publish_command_copies_the_tables_to_a_database(spark, loaded):
+def test_the_publish_command_copies_the_tables_to_a_database(spark, loaded, capsys):
     url = embedded_database(spark)
     main(["publish", "--output", loaded.root.path, "--url", url])
     for table in NIGHTLY_TABLES:
         assert_rows(DatabaseTable(spark, url, table).read(), loaded[table].read().collect())
 
+    reports = []
+    for source in (["--url", url], ["--output", loaded.root.path]):
+        main(["report", *source, "--run-date", str(TONIGHT), "--days", "7"])
+        reports.append(capsys.readouterr().out)
+    assert reports[0] == reports[1] and ", mean " in reports[0]
+
+
+def test_the_replay_and_compact_commands_keep_every_row(spark, sample_dir, warehouse):
+    load_pets(read_table(spark, sample_dir, "pet_documents"), warehouse, datetime(2024, 1, 1))
+    main(["replay", "--input", sample_dir, "--output", warehouse.root.path])
+    rows = warehouse[PETS].read().collect()
+    main(["compact", "pets", "--output", warehouse.root.path])
+    assert_rows(warehouse[PETS].read(), rows)
+    assert len(stored_files(warehouse[PETS])) == 1
+
 
 def test_the_load_command_reads_a_file(warehouse, tmp_path):
     (tmp_path / "pets.json").write_text('{"pets": [{"name": "Rex"}]}')
