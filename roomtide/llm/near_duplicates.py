@@ -23,7 +23,7 @@ from roomtide.llm.batches import Shared, hash_lists, per_chunk
 from roomtide.llm.components import connected_components
 from roomtide.llm.minhash import SUMMARY, CirculantMinHash, shingle_sets
 from roomtide.llm.tables import join_by_id, whole_text
-from roomtide.operators.lookups import lookup_join
+from roomtide.operators.lookups import lookup_join, measured, measured_join
 from roomtide.storage.scratch import Stage, staging, stored
 
 MIN_PERCENT = 75
@@ -55,7 +55,7 @@ def group_near_duplicates(
         favourites = stage(_favourite_leaders(members))
         sets = stage(_sets(join_by_id(texts, favourites, "semi"), minhash.shingle_words))
 
-        links = stage(_verified(favourites.dropna(), sets, min_percent))
+        links = stage(_verified(favourites.dropna(), sets, sets, min_percent))
         groups = connected_components(links.union(copies.select("doc_id", "original")), stage)
         unsettled = stage(_unsettled(members, groups))
         lists = _rare_shingles(join_by_id(sets, unsettled, "inner"), min_percent)
@@ -121,11 +121,11 @@ def _enough(shared: Column, both_sizes: Column, min_percent: int) -> Column:
     return 100 * shared.cast("long") >= min_percent * (both_sizes.cast("long") - shared)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, others: DataFrame, min_percent: int) -> DataFrame:
     """The pairs of ``doc_id`` and ``other_id`` that are linked, judged by their full sets."""
-    own = sets.select("doc_id", "shingles")
-    both = lookup_join(pairs, own, ["doc_id"], "inner")
-    both = lookup_join(both, own.toDF("other_id", "others"), ["other_id"], "inner")
+    others = others.select(*named(other_id="doc_id", others="shingles"))
+    both = lookup_join(pairs, sets.select("doc_id", "shingles"), ["doc_id"], "inner")
+    both = lookup_join(both, others, ["other_id"], "inner")
     shared = F.size(F.array_intersect("shingles", "others"))
     linked = _enough(shared, F.size("shingles") + F.size("others"), min_percent)
     return both.where(linked).select("doc_id", "other_id")
@@ -175,8 +175,10 @@ def _settle(
         lists = stage(_still_open(_with_component(lists, groups), min_percent))
         if lists.isEmpty():
             break
-        pivots = stage(_pivots(lists, n_pivots))
-        links = stage(_verified(_pivot_pairs(lists, pivots, min_percent), sets, min_percent))
+        pivots = stage(_pivots(lists, n_pivots, stage))
+        pivot_sets = measured(stage(join_by_id(sets, pivots.select("doc_id"), "semi")))
+        pairs = _pivot_pairs(lists, pivots, min_percent)
+        links = stage(_verified(pairs, sets, pivot_sets, min_percent))
         if not links.isEmpty():
             groups = connected_components(groups.union(links), stage)
         lists = stage(join_by_id(lists, pivots, "anti", lists.columns))
@@ -191,12 +193,23 @@ def _still_open(lists: DataFrame, min_percent: int) -> DataFrame:
     return lookup_join(lists, mixed, ["shingle"], "inner").where(hopeful).select(*lists.columns)
 
 
-def _pivots(lists: DataFrame, n_pivots: int) -> DataFrame:
-    """Each list's first entries: outsiders before its large groups, then the likeliest to link."""
-    peers = lists.groupBy("shingle", "component").count()
-    order = Window.partitionBy("shingle").orderBy("count", F.col("size") / F.col("reach"), "doc_id")
+def _pivots(lists: DataFrame, n_pivots: int, stage: Stage) -> DataFrame:
+    """The entries of each list that are verified next: those likeliest to link.
+
+    A pivot from the list's largest group meets only the outsiders, and may win many of them over. A
+    pivot from outside meets that whole group, so outsiders go first only where that finishes the
+    list, or once the cheap passes are used up.
+    """
+    groups = lists.groupBy("shingle", "component").count()
+    outsiders = F.sum("count") - F.max("count")
+    makeup = groups.groupBy("shingle").agg(
+        F.max(F.struct("count", "component"))["component"].alias("largest"),
+        ((outsiders <= n_pivots) | F.lit(n_pivots == _MOST_PIVOTS)).alias("outsiders_first"),
+    )
+    waits = (F.col("component") == F.col("largest")) == F.col("outsiders_first")
+    order = Window.partitionBy("shingle").orderBy(waits, F.col("size") / F.col("reach"), "doc_id")
     return (
-        lookup_join(lists, peers, ["shingle", "component"], "inner")
+        measured_join(lists, stage(makeup), ["shingle"], salt_by=["doc_id"])
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= n_pivots)
         .select(*lists.columns)
