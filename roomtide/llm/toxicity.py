@@ -4,6 +4,7 @@ The L1 penalty of FTRL-proximal leaves few weights, so the model is broadcast an
 is scored where it lies. A score depends on the text alone.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -14,11 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.functions.columns import named
-from roomtide.llm.batches import Shared, chunks, distinct, find, per_chunk
-from roomtide.llm.ftrl import Example, Ftrl, logistic
+from roomtide.llm.batches import Shared, chunks, find, offsets_of, pack, per_chunk
+from roomtide.llm.ftrl import Ftrl, logistic, prior_log_odds
 from roomtide.llm.hashing import chain, word_hashes
 from roomtide.llm.tables import whole_text
-from roomtide.storage.scratch import cached
+from roomtide.storage.scratch import cached, staging
 
 THRESHOLD = 0.5
 MAX_EXAMPLES = 12_000
@@ -28,6 +29,7 @@ _PAIR_DISTANCES = (1, 2)
 _PAIR_VALUE = 0.5
 _SHORT_TEXT_WORDS = 100
 _SIEVE_SIZE = 2**20
+_MODEL_COLUMNS = "features binary, weights binary, intercept double"
 
 
 @dataclass(frozen=True)
@@ -62,23 +64,13 @@ def fit_toxicity_model(
     all, half of either for each class, which also bounds the model. Texts are drawn by their hash,
     so copies count once and partitioning does not matter. Without examples nothing is toxic.
     """
-    sample = _draw_sample(examples, max_examples // 2, max_bytes // 2)
-    hashed: list[Example] = []
-    for texts in chunks(sample["text"].combine_chunks()):
-        rows, features, values = text_features(texts)
-        starts = np.searchsorted(rows, np.arange(len(texts)))
-        hashed += zip(np.split(features, starts)[1:], np.split(values, starts)[1:], strict=True)
-
-    # A feature that only one example has cannot generalise, and gets no coordinate.
-    seen = np.concatenate([np.zeros(0, np.uint32), *(features for features, _ in hashed)])
-    seen.sort()
-    recurring = distinct(seen[1:][seen[1:] == seen[:-1]])
-    for row, (features, values) in enumerate(hashed):
-        places, known = find(recurring, features)
-        hashed[row] = places[known].astype(np.int32), values[known]
-
-    weights, intercept = learner.fit(hashed, sample["toxic"].to_numpy(), len(recurring))
-    return ToxicityModel(recurring[weights != 0], weights[weights != 0], intercept)
+    spark = examples.sparkSession
+    with staging(spark) as stage:
+        sample = stage(_draw_sample(examples, max_examples // 2, max_bytes // 2))
+        if sample.isEmpty():
+            return ToxicityModel(np.zeros(0, np.uint32), np.zeros(0), prior_log_odds(np.zeros(0)))
+        coordinates = Shared(spark, _recurring_features(sample))
+        return _fit(sample.select("draw", "toxic", _vector(coordinates)), coordinates, learner)
 
 
 def score_toxicity(
@@ -137,7 +129,7 @@ def _score(docs: DataFrame, model: ToxicityModel) -> Column:
     return per_chunk(lambda texts: shared.value.probabilities(texts), "double", whole_text())
 
 
-def _draw_sample(examples: DataFrame, rows_per_class: int, bytes_per_class: int) -> pa.Table:
+def _draw_sample(examples: DataFrame, rows_per_class: int, bytes_per_class: int) -> DataFrame:
     labelled = examples.select(*named(text=whole_text(), toxic=F.col("toxic").cast("int")))
     labelled = labelled.withColumn("draw", F.xxhash64("text", "toxic"))
     drawn = []
@@ -150,4 +142,52 @@ def _draw_sample(examples: DataFrame, rows_per_class: int, bytes_per_class: int)
                     drawn.append(draw)
                     room -= size
     chosen = examples.sparkSession.createDataFrame(pa.table({"draw": pa.array(drawn, pa.int64())}))
-    return labelled.join(F.broadcast(chosen), "draw").distinct().toArrow().sort_by("draw")
+    return labelled.join(F.broadcast(chosen), "draw").distinct()
+
+
+def _recurring_features(sample: DataFrame) -> np.ndarray:
+    """The sorted features that several examples have. No other can generalise."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in chunks(batch["text"]):
+                features, n = np.unique(text_features(texts)[1], return_counts=True)
+                yield pa.record_batch({"feature": features.view(np.int32), "n": n})
+
+    counts = sample.select("text").mapInArrow(count, "feature int, n long")
+    recurring = counts.groupBy("feature").agg(F.sum("n").alias("n")).where("n > 1").drop("n")
+    return np.sort(recurring.toArrow()["feature"].to_numpy().view(np.uint32))
+
+
+def _vector(coordinates: Shared[np.ndarray]) -> Column:
+    """A text's places among the ``coordinates`` and its values there, each packed as bytes."""
+
+    def vectors(texts: pa.Array) -> pa.Array:
+        rows, features, values = text_features(texts)
+        places, known = find(coordinates.value, features)
+        offsets = offsets_of(np.bincount(rows[known], minlength=len(texts)))
+        packed = [pack(part[known], offsets) for part in (places.astype(np.int32), values)]
+        return pa.StructArray.from_arrays(packed, ["places", "values"])
+
+    return per_chunk(vectors, "places binary, values binary", F.col("text")).alias("vector")
+
+
+def _fit(vectors: DataFrame, coordinates: Shared[np.ndarray], learner: Ftrl) -> ToxicityModel:
+    """Online learning is sequential, so one task takes the sample and returns the few weights."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in batch.to_pylist()]
+        rows.sort(key=lambda row: row["draw"])
+        examples = [
+            (np.frombuffer(row["places"], np.int32), np.frombuffer(row["values"], np.float32))
+            for row in rows
+        ]
+        labels = np.array([row["toxic"] for row in rows])
+        weights, intercept = learner.fit(examples, labels, len(coordinates.value))
+        kept = ([part[weights != 0].tobytes()] for part in (coordinates.value, weights))
+        yield pa.record_batch([*kept, [intercept]], names=["features", "weights", "intercept"])
+
+    gathered = vectors.select("draw", "toxic", "vector.*").repartition(1)
+    (fitted,) = gathered.mapInArrow(fit, _MODEL_COLUMNS).collect()
+    features, weights = np.frombuffer(fitted.features, np.uint32), np.frombuffer(fitted.weights)
+    return ToxicityModel(features, weights, fitted.intercept)
