@@ -13,6 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from roomtide.llm.batches import as_lists, offsets_of
@@ -21,7 +22,7 @@ from roomtide.llm.hashing import split_words
 TOKEN_ID = np.dtype("<u4")
 CACHED_PIECES = 600_000
 # Every call hashes the cached pieces anew, so encoders take larger slices than other code.
-ENCODER_CHUNK_BYTES = 2**24
+ENCODER_CHUNK_BYTES = 5 * 2**20
 _WORDS_PER_CALL = 256
 _SPACING_PROBE = " It's  a\ttest ,\r\nisn 't it ?\x0b12 3\x0c. . e ́ ΟΔΟΣ Α \n"
 
@@ -43,15 +44,21 @@ class PieceCache:
 
     def encode(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces in one array, and the offsets at which each piece's start."""
-        known = len(self._pieces)
-        coded = pa.concat_arrays([self._pieces.cast(pieces.type), pieces]).dictionary_encode()
-        unseen = coded.dictionary[known:].to_numpy(zero_copy_only=False).tolist()
-        ids = pa.concat_arrays([self._ids, self._encode(unseen)])
-        places = coded.indices[known:]
-        uses = np.bincount(places.to_numpy(), minlength=len(ids))
-        uses[:known] += self._uses
-        self._remember(coded.dictionary, ids, uses)
-        encoded = ids.take(places)
+        coded, known = pieces.dictionary_encode(), self._pieces.cast(pieces.type)
+        # Looking the cache up in the distinct pieces needs a smaller table than the reverse.
+        found = pc.index_in(known, coded.dictionary)
+        slots = np.full(len(coded.dictionary), -1)
+        slots[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        unseen = coded.dictionary.filter(slots < 0)
+        slots[slots < 0] = len(known) + np.arange(len(unseen))
+
+        new_ids = self._encode(unseen.to_numpy(zero_copy_only=False).tolist())
+        ids = pa.concat_arrays([self._ids, new_ids])
+        uses = np.pad(self._uses, (0, len(unseen)))
+        uses[slots] += np.bincount(coded.indices.to_numpy())
+        self._remember(pa.concat_arrays([known, unseen]), ids, uses)
+        encoded = ids.take(slots).take(coded.indices)
+        pa.default_memory_pool().release_unused()
         return encoded.values.to_numpy(), encoded.offsets.to_numpy().astype(np.int64)
 
     def _remember(self, pieces: pa.Array, ids: pa.Array, uses: np.ndarray) -> None:
