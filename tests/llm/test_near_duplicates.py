@@ -77,7 +77,7 @@ def test_components_of_chains_stars_and_tangles(spark):
     assert sorted(found) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
 
 
-def test_groups_equal_those_of_comparing_all_pairs(spark):
+def test_groups_equal_those_of_comparing_all_pairs(spark, either_join):
     texts = hard_texts()
     ids = random.Random(0).sample(range(1000, 9000), len(texts))
     assert_same_as_all_pairs(spark, odd_rows() + list(zip(ids, texts, strict=True)))

@@ -66,7 +66,7 @@ def test_equal_rules_and_empty_tables(spark, untrained):
     assert judge_urls(frame(spark, [], PAGES), untrained).collect() == []
 
 
-def test_unseen_urls_are_judged_by_their_looks(spark):
+def test_unseen_urls_are_judged_by_their_looks(spark, either_join):
     odd = [(1, None, True), (2, "http://a.org/", None), labelled(3)]
     training = frame(spark, [*map(labelled, range(700)), *odd], LABELLED)
     model = fit_url_model(training, max_examples=500)

@@ -33,7 +33,7 @@ def salvaged(data, **options):
 
 
 @BOTH_FORMATS
-def test_pages_round_trip_with_equal_payloads_stored_once(spark, tmp_path, level):
+def test_pages_round_trip_with_equal_payloads_stored_once(spark, tmp_path, level, either_join):
     large, small = "é" * 50, "x" * 99
     nested = record(9, None).decode()
     rows = [
