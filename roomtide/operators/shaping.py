@@ -59,6 +59,16 @@ def spread(df: DataFrame, *keys: str, bytes_per_task: int = 16 * 2**10) -> DataF
     return df.repartition(tasks, *keys)
 
 
+def gather(df: DataFrame, key: str) -> DataFrame:
+    """Bring each key's rows to few tasks, splitting a large key over several.
+
+    Left to itself, Spark would give all keys of a small input to one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    is_small = estimated_bytes(df) <= cores * SMALL_BYTES_PER_CORE
+    return df.repartition(cores, key) if is_small else df.hint("rebalance", key)
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """Stack frames by column name, with nulls for the columns that a frame lacks."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

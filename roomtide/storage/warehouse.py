@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from roomtide.operators.conform import conform_schema
 from roomtide.operators.lookups import lookup_join
-from roomtide.operators.shaping import small_frame, union_all
+from roomtide.operators.shaping import gather, small_frame, union_all
 from roomtide.schemas import TEXT, without_lengths
 from roomtide.storage.folders import Folder, Ledger
 from roomtide.storage.publishing import Change, Publisher
@@ -291,7 +291,7 @@ class StoredTable:
         """Gather each folder's rows in few tasks; otherwise every task writes a file to each."""
         if self.table.layout is None:
             return rows
-        return self._placed(rows).hint("rebalance", self.table.layout.field.name)
+        return gather(self._placed(rows), self.table.layout.field.name)
 
     def _folders_of(self, rows: DataFrame) -> list[str]:
         values = rows.select(F.col(self.table.layout.field.name).cast("string")).distinct()
