@@ -28,7 +28,7 @@ class Ftrl:
     far. Its weight is exactly zero while its adjusted gradient sum is within ``l1`` of zero.
     """
 
-    alpha: float = 2.0
+    alpha: float = 1.0
     beta: float = 1.0
     l1: float = 4.0
     l2: float = 0.01

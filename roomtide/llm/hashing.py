@@ -35,10 +35,15 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(filled), offsets_of(filled)[parts.offsets.to_numpy()]
 
 
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """The hash of every string; equal ones are hashed once."""
+    coded = strings.cast(pa.binary()).dictionary_encode()
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
+    return hashes[coded.indices.to_numpy()]
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """``split_words`` with each word replaced by its hash."""
     words, offsets = split_words(texts)
-    coded = words.cast(pa.binary()).dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return hashes[coded.indices.to_numpy()], offsets
+    return string_hashes(words), offsets

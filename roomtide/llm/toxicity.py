@@ -1,5 +1,9 @@
 """Toxicity scores from a sparse logistic model of hashed words, word pairs and skip-grams.
 
+Most insults are rare, so a word also counts under its stems, which its inflections share, and the
+learner sees each feature scaled by how far it leans towards the toxic class (Wang and Manning,
+2012). A word met in a few toxic texts and no clean one then outweighs the common words around it.
+
 The L1 penalty of FTRL-proximal leaves few weights, so the model is broadcast and every whole text
 is scored where it lies. A score depends on the text alone.
 """
@@ -17,7 +21,7 @@ from pyspark.sql import functions as F
 from roomtide.functions.columns import named
 from roomtide.llm.batches import Shared, chunks, find, offsets_of, pack, per_chunk
 from roomtide.llm.ftrl import Ftrl, logistic, prior_log_odds
-from roomtide.llm.hashing import chain, word_hashes
+from roomtide.llm.hashing import chain, split_words, string_hashes
 from roomtide.llm.tables import whole_text
 from roomtide.storage.scratch import cached, staging
 
@@ -27,6 +31,8 @@ MAX_SAMPLE_BYTES = 40 * 2**20
 # Neighbouring words, and words with one skipped between them.
 _PAIR_DISTANCES = (1, 2)
 _PAIR_VALUE = 0.5
+# Stemming by truncation, to so many characters, needs no rules for any language.
+_STEM_LENGTHS = (4, 6)
 _SHORT_TEXT_WORDS = 100
 _SIEVE_SIZE = 2**20
 _MODEL_COLUMNS = "features binary, weights binary, intercept double"
@@ -52,6 +58,14 @@ class ToxicityModel:
         return pa.array(logistic(self.intercept + np.bincount(rows[known], terms, len(texts))))
 
 
+@dataclass(frozen=True)
+class _Coordinates:
+    """The ascending feature hashes that may get a weight, and the factor on each one's values."""
+
+    features: np.ndarray
+    scales: np.ndarray
+
+
 def fit_toxicity_model(
     examples: DataFrame,
     learner: Ftrl = Ftrl(),
@@ -62,14 +76,15 @@ def fit_toxicity_model(
 
     The model is fitted on a sample of at most ``max_examples`` whole texts and ``max_bytes`` in
     all, half of either for each class, which also bounds the model. Texts are drawn by their hash,
-    so copies count once and partitioning does not matter. Without examples nothing is toxic.
+    so copies count once and partitioning does not matter. Without examples nothing is toxic, and
+    with examples of one class every text gets that class.
     """
     spark = examples.sparkSession
     with staging(spark) as stage:
         sample = stage(_draw_sample(examples, max_examples // 2, max_bytes // 2))
         if sample.isEmpty():
             return ToxicityModel(np.zeros(0, np.uint32), np.zeros(0), prior_log_odds(np.zeros(0)))
-        coordinates = Shared(spark, _recurring_features(sample))
+        coordinates = Shared(spark, _toxic_leaning_features(sample))
         return _fit(sample.select("draw", "toxic", _vector(coordinates)), coordinates, learner)
 
 
@@ -98,14 +113,22 @@ def text_features(
     count and shrinks with the root of the text's length. With a ``sieve``, only the hashes whose
     remainder by its length it marks are counted.
     """
-    words, offsets = word_hashes(
+    spelled, offsets = split_words(
         pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pN\pM ]+", " ")
     )
+    coded = spelled.dictionary_encode()
+    vocabulary, entry_of = coded.dictionary, coded.indices.to_numpy()
+    words = string_hashes(vocabulary)[entry_of]
     n_words = np.diff(offsets)
     row_of = np.repeat(np.arange(len(texts)), n_words)
 
     # The lowest bit of a feature's hash tells pairs from single words.
     found = [row_of << 32 | _short(words) & ~1]
+    for length in _STEM_LENGTHS:
+        stems = string_hashes(pc.utf8_slice_codeunits(vocabulary, 0, length))
+        stems = _short(chain(stems, np.uint64(length))) & ~1
+        long_enough = pc.utf8_length(vocabulary).to_numpy() >= length
+        found.append((row_of << 32 | stems[entry_of])[long_enough[entry_of]])
     for distance in _PAIR_DISTANCES:
         pairs = chain(words[:-distance] + np.uint64(distance), words[distance:])
         in_one_text = row_of[:-distance] == row_of[distance:]
@@ -145,34 +168,55 @@ def _draw_sample(examples: DataFrame, rows_per_class: int, bytes_per_class: int)
     return labelled.join(F.broadcast(chosen), "draw").distinct()
 
 
-def _recurring_features(sample: DataFrame) -> np.ndarray:
-    """The sorted features that several examples have. No other can generalise."""
+def _feature_counts(sample: DataFrame) -> DataFrame:
+    """For each ``feature``, the number of ``toxic`` and of ``clean`` examples that have it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in chunks(batch["text"]):
-                features, n = np.unique(text_features(texts)[1], return_counts=True)
-                yield pa.record_batch({"feature": features.view(np.int32), "n": n})
+            for label in (0, 1):
+                for texts in chunks(batch["text"].filter(pc.equal(batch["toxic"], label))):
+                    features, n = np.unique(text_features(texts)[1], return_counts=True)
+                    by_class = {"toxic": n * label, "clean": n * (1 - label)}
+                    yield pa.record_batch({"feature": features.view(np.int32), **by_class})
+
+    counts = sample.select("text", "toxic").mapInArrow(count, "feature int, toxic long, clean long")
+    return counts.groupBy("feature").agg(*named(toxic=F.sum("toxic"), clean=F.sum("clean")))
+
 
-    counts = sample.select("text").mapInArrow(count, "feature int, n long")
-    recurring = counts.groupBy("feature").agg(F.sum("n").alias("n")).where("n > 1").drop("n")
-    return np.sort(recurring.toArrow()["feature"].to_numpy().view(np.uint32))
+def _toxic_leaning_features(sample: DataFrame) -> _Coordinates:
+    """The features that several examples have, and toxic ones more often than their share.
+
+    A scale is the log of that excess, smoothed by one example divided between the classes. Features
+    that lean the other way are left out, so harmless words cannot excuse an insult beside them.
+    """
+    toxic, clean = F.col("toxic"), F.col("clean")
+    with cached(_feature_counts(sample).where(toxic + clean > 1)) as counts:
+        (share,) = counts.agg(F.sum(toxic) / F.sum(toxic + clean)).first()
+        if share in (None, 0, 1):
+            return _Coordinates(np.zeros(0, np.uint32), np.zeros(0, np.float32))
+        scale = F.log((toxic / share + 1) / (clean / (1 - share) + 1)).cast("float")
+        leaning = counts.select("feature", scale.alias("scale")).where("scale > 0").toArrow()
+    features = leaning["feature"].to_numpy().view(np.uint32)
+    order = np.argsort(features)
+    return _Coordinates(features[order], leaning["scale"].to_numpy()[order])
 
 
-def _vector(coordinates: Shared[np.ndarray]) -> Column:
-    """A text's places among the ``coordinates`` and its values there, each packed as bytes."""
+def _vector(coordinates: Shared[_Coordinates]) -> Column:
+    """A text's places among the ``coordinates`` and its scaled values, each packed as bytes."""
 
     def vectors(texts: pa.Array) -> pa.Array:
         rows, features, values = text_features(texts)
-        places, known = find(coordinates.value, features)
+        places, known = find(coordinates.value.features, features)
+        places = places[known].astype(np.int32)
+        scaled = values[known] * coordinates.value.scales[places]
         offsets = offsets_of(np.bincount(rows[known], minlength=len(texts)))
-        packed = [pack(part[known], offsets) for part in (places.astype(np.int32), values)]
+        packed = [pack(part, offsets) for part in (places, scaled)]
         return pa.StructArray.from_arrays(packed, ["places", "values"])
 
     return per_chunk(vectors, "places binary, values binary", F.col("text")).alias("vector")
 
 
-def _fit(vectors: DataFrame, coordinates: Shared[np.ndarray], learner: Ftrl) -> ToxicityModel:
+def _fit(vectors: DataFrame, coordinates: Shared[_Coordinates], learner: Ftrl) -> ToxicityModel:
     """Online learning is sequential, so one task takes the sample and returns the few weights."""
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,8 +227,9 @@ def _fit(vectors: DataFrame, coordinates: Shared[np.ndarray], learner: Ftrl) ->
             for row in rows
         ]
         labels = np.array([row["toxic"] for row in rows])
-        weights, intercept = learner.fit(examples, labels, len(coordinates.value))
-        kept = ([part[weights != 0].tobytes()] for part in (coordinates.value, weights))
+        features, scales = coordinates.value.features, coordinates.value.scales
+        weights, intercept = learner.fit(examples, labels, len(features))
+        kept = ([part[weights != 0].tobytes()] for part in (features, weights * scales))
         yield pa.record_batch([*kept, [intercept]], names=["features", "weights", "intercept"])
 
     gathered = vectors.select("draw", "toxic", "vector.*").repartition(1)

@@ -57,7 +57,7 @@ def test_archived_pages_match_their_sql(spark, sample_dir):
 @pytest.mark.parametrize(
     ("query", "table", "right", "least"),
     [
-        (queries.document_toxicity, "labels", "predicted = toxic", 0.96),
+        (queries.document_toxicity, "labels", "predicted = toxic", 0.985),
         (queries.document_languages, "documents", "lang_pred = lang", 0.97),
     ],
 )

@@ -77,6 +77,39 @@ def test_held_out_texts_are_told_apart_by_few_weights(spark, model):
     assert {row.doc_id for row in kept.collect()} == {r.doc_id for r in scored if not r.predicted}
 
 
+def test_inflections_share_the_stems_of_their_word():
+    rows, features, _ = text_features(pa.array(["gröbnik", "GRÖBNIKS", "gröbel", "grö"]))
+    word, plural, kindred, short = (set(features[rows == row]) for row in range(4))
+    assert [len(word & other) for other in (word, plural, kindred, short)] == [3, 2, 1, 0]
+
+
+def test_an_unseen_inflection_of_an_insult_is_caught(model):
+    texts = [prose(n, 30) + ending for n in range(20) for ending in ("", " grobniks" * 2)]
+    assert [p >= 0.5 for p in model.probabilities(pa.array(texts)).to_pylist()] == [0, 1] * 20
+
+
+def test_insults_met_in_only_a_few_texts_are_learnt(spark):
+    rng = random.Random(1)
+    insults = ["".join(rng.choices("bcfgjqwxz", k=7)) for _ in range(40)]
+
+    def example(n):
+        toxic = int(n % 8 == 0)
+        return n, " ".join([prose(n, 150), *rng.sample(insults, 4 * toxic)]), toxic
+
+    fitted = fit_toxicity_model(frame(spark, map(example, range(400)), LABELLED))
+    _, texts, labels = zip(*map(example, range(400, 800)), strict=True)
+    predicted = fitted.probabilities(pa.array(texts)).to_numpy() >= 0.5
+    assert (predicted != labels).sum() <= 4
+
+
+@pytest.mark.parametrize("label", [0, 1])
+@pytest.mark.parametrize("n_examples", [1, 20])
+def test_examples_of_one_class_give_every_text_that_class(spark, label, n_examples):
+    examples = frame(spark, [(n, prose(n, 30), label) for n in range(n_examples)], LABELLED)
+    chances = fit_toxicity_model(examples).probabilities(pa.array(["", prose(99, 30)]))
+    assert [chance >= 0.5 for chance in chances.to_pylist()] == [label, label]
+
+
 def test_the_end_of_a_long_text_counts(model):
     long = prose(0, 5000)
     clean, toxic = model.probabilities(pa.array([long, long + " grobnik" * 99])).to_pylist()
