@@ -4,9 +4,12 @@ A sketch holds every hash of a text's 16-byte shingles that lies in the lowest `
 hash range. It grows with the text, and a shingle is kept in all texts or in none. So the sketch of
 many texts is the union of their sketches, and the share of one sketch found in another estimates
 containment without bias, even of a paragraph in a book.
+
+A text of a few words may have no hash that low. Its sketch then holds its lowest hash as a
+stand-in, so that unrelated short texts do not look alike. Containment ignores stand-ins.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +27,13 @@ SCALE = 32
 SHINGLE_BYTES = 16
 # Hashing passes over eight-byte numbers many times, and is fastest while they stay in the cache.
 _STEP_BYTES = 2**16
+_SIGN_BIT = -(2**63)
 
 
 def sketch(text: ColumnOrName, scale: int = SCALE) -> Column:
     """The sketch of a whole text, as distinct hashes in ascending unsigned order.
 
-    A text shorter than a shingle is one shingle. A null or empty text has an empty sketch, and so
-    may any text of few times ``scale`` bytes; a smaller scale tells those apart.
+    A text shorter than a shingle is one shingle. Only a null or empty text has an empty sketch.
     """
     return per_chunk(lambda texts: sketch_texts(texts, scale), "array<long>", whole_text(text))
 
@@ -39,12 +42,9 @@ def sketch_texts(texts: pa.Array, scale: int) -> pa.Array:
     """``sketch`` for an Arrow array."""
     filled = pc.if_else(pc.equal(texts, ""), texts, pc.ascii_rpad(texts, SHINGLE_BYTES, "\0"))
     data, offsets = unpack(filled)
-    highest = np.uint64((2**64 - 1) // scale)
+    highest = np.uint64(_threshold(scale))
     places, kept = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-    for start in range(0, len(data), _STEP_BYTES):
-        step = data[start : start + _STEP_BYTES + SHINGLE_BYTES - 1]
-        halves = eight_byte_windows(step).astype(np.uint64)
-        hashes = chain(scramble(halves[:-8]), halves[8:])
+    for start, hashes in _shingle_hashes(data):
         low = np.flatnonzero(hashes <= highest)
         places.append(start + low)
         kept.append(hashes[low])
@@ -52,7 +52,11 @@ def sketch_texts(texts: pa.Array, scale: int) -> pa.Array:
     # Shingles that run from one text into the next belong to neither.
     starts, hashes = np.concatenate(places), np.concatenate(kept)
     bounds = np.searchsorted(starts, [offsets[:-1], offsets[1:] - SHINGLE_BYTES + 1])
-    return hash_lists([distinct(hashes[first:end]) for first, end in bounds.T.tolist()])
+    sketches = [
+        distinct(hashes[first:end]) if first < end else _stand_in(data[offsets[n] : offsets[n + 1]])
+        for n, (first, end) in enumerate(bounds.T.tolist())
+    ]
+    return hash_lists(sketches)
 
 
 def fingerprint(hashes: ColumnOrName, scale: int = SCALE) -> Column:
@@ -60,14 +64,20 @@ def fingerprint(hashes: ColumnOrName, scale: int = SCALE) -> Column:
     return F.concat(F.lit(f"{scale}:"), F.array_join(F.transform(hashes, lambda h: F.hex(h)), ","))
 
 
-def merge(first: ColumnOrName, second: ColumnOrName) -> Column:
-    """The sketch of two texts' shingles together. The scales must be equal, and 2 or more."""
-    return F.sort_array(F.array_union(first, second))
+def merge(first: ColumnOrName, second: ColumnOrName, scale: int = SCALE) -> Column:
+    """The sketch of two texts' shingles together, from their sketches at this ``scale``."""
+    ascending = F.sort_array(F.transform(F.array_union(first, second), _flip_sign))
+    return F.filter(
+        F.transform(ascending, _flip_sign), lambda one, at: (at == 0) | _sampled(one, scale)
+    )
 
 
-def containment(part: ColumnOrName, whole: ColumnOrName) -> Column:
-    """The estimated share of ``part``'s shingles that ``whole`` has; null for an empty sketch."""
-    return F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
+def containment(part: ColumnOrName, whole: ColumnOrName, scale: int = SCALE) -> Column:
+    """The estimated share of ``part``'s shingles that ``whole`` has; null if none was sampled."""
+    return bind(
+        _without_stand_in(part, scale),
+        lambda hashes: F.try_divide(F.size(F.array_intersect(hashes, whole)), F.size(hashes)),
+    )
 
 
 def resemblance(first: ColumnOrName, second: ColumnOrName) -> Column:
@@ -79,23 +89,55 @@ def resemblance(first: ColumnOrName, second: ColumnOrName) -> Column:
     )
 
 
-def merge_groups(sketches: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def merge_groups(sketches: DataFrame, keys: Sequence[str] = (), scale: int = SCALE) -> DataFrame:
     """The union of the column ``sketch`` per group, as one row of ``keys`` and ``hash`` per hash.
 
-    Rows rather than arrays keep a group of any size spread over many tasks.
+    Rows rather than arrays keep a group of any size spread over many tasks. Stand-ins are left out.
     """
-    return sketches.select(*keys, F.explode("sketch").alias("hash")).distinct()
+    hashes = F.explode(_without_stand_in("sketch", scale))
+    return sketches.select(*keys, hashes.alias("hash")).distinct()
 
 
-def containment_in(sketches: DataFrame, corpus: DataFrame) -> DataFrame:
+def containment_in(sketches: DataFrame, corpus: DataFrame, scale: int = SCALE) -> DataFrame:
     """For each ``doc_id``, the share of its ``sketch`` that occurs in any sketch of ``corpus``.
 
-    Rows that share an id are counted together, and an empty sketch gives null.
+    Rows that share an id are counted together, and a text without a sampled shingle gives null.
     """
-    hashes = sketches.select("doc_id", F.explode_outer("sketch").alias("hash"))
-    known = merge_groups(corpus).withColumn("found", F.lit(True))
+    sampled = _without_stand_in("sketch", scale)
+    hashes = sketches.select("doc_id", F.explode_outer(sampled).alias("hash"))
+    known = merge_groups(corpus, scale=scale).withColumn("found", F.lit(True))
     return (
         lookup_join(hashes, known, ["hash"])
         .groupBy("doc_id")
         .agg(*named(containment=F.try_divide(F.count("found"), F.count("hash"))))
     )
+
+
+def _threshold(scale: int) -> int:
+    return (2**64 - 1) // scale
+
+
+def _shingle_hashes(data: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The hashes of all shingles, in steps, each with the position of its first shingle."""
+    for start in range(0, len(data) - SHINGLE_BYTES + 1, _STEP_BYTES):
+        step = data[start : start + _STEP_BYTES + SHINGLE_BYTES - 1]
+        halves = eight_byte_windows(step).astype(np.uint64)
+        yield start, chain(scramble(halves[:-8]), halves[8:])
+
+
+def _stand_in(text: np.ndarray) -> np.ndarray:
+    lowest = sorted(hashes.min() for _, hashes in _shingle_hashes(text))
+    return np.array(lowest[:1], np.uint64)
+
+
+def _flip_sign(one: Column) -> Column:
+    """Spark's numbers are signed; with this bit flipped, they sort as unsigned ones would."""
+    return one.bitwiseXOR(F.lit(_SIGN_BIT))
+
+
+def _sampled(one: Column, scale: int) -> Column:
+    return _flip_sign(one) <= _threshold(scale) + _SIGN_BIT
+
+
+def _without_stand_in(hashes: ColumnOrName, scale: int) -> Column:
+    return F.filter(hashes, lambda one: _sampled(one, scale))

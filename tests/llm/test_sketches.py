@@ -41,12 +41,33 @@ def test_sketches_of_parts_merge_into_that_of_the_whole(spark):
     assert [merged] == sketch_texts(pa.array([BOOK]), sketches.SCALE).to_pylist()
 
 
+def test_a_text_without_a_sampled_shingle_keeps_its_lowest_hash():
+    texts = pa.array([*(f"a note, number {n}" for n in range(200)), "ab" * 100_000 + "c"])
+    everything, kept = (sketch_texts(texts, scale).to_pylist() for scale in (1, 2**20))
+    assert kept == [hashes[:1] for hashes in everything]
+
+
+def test_unrelated_short_texts_are_not_alike(spark):
+    alike = sketches.resemblance("a", "b")
+    assert compared(spark, "yes", "no", alike) == compared(spark, "yes", None, alike) == 0
+    assert compared(spark, "yes", "yes", alike) == 1
+    assert compared(spark, "yes", BOOK, sketches.containment("a", "b")) is None
+
+
+def test_merging_keeps_a_stand_in_only_while_it_is_the_lowest(spark):
+    yes, no, book = sketch_texts(pa.array(["yes", "no", BOOK]), sketches.SCALE).to_pylist()
+    merged = sketches.merge("a", "b")
+    assert compared(spark, "yes", BOOK, merged) == book
+    assert compared(spark, "yes", "no", merged) == [min(yes + no, key=lambda h: h % 2**64)]
+
+
 def test_containment_in_a_whole_corpus(spark):
     corpus = frame(spark, [(1, BOOK[:9015]), (2, BOOK[9000:]), (2, BOOK[9000:]), (3, None)])
-    probes = frame(spark, [(1, BOOK[8000:10_000]), (2, prose(3, 500, "zu qa xo")), (3, None)])
+    texts = [BOOK[8000:10_000], prose(3, 500, "zu qa xo"), None, "yes"]
+    probes = frame(spark, enumerate(texts, 1))
     sketched = (table.withColumn("sketch", sketch("text")) for table in (probes, corpus))
     found = sketches.containment_in(*sketched)
-    assert dict(found.collect()) == {1: 1, 2: 0, 3: None}
+    assert dict(found.collect()) == {1: 1, 2: 0, 3: None, 4: None}
 
 
 def test_odd_rows_and_empty_tables(spark):
