@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roomtide.functions.dates import end_of_day, utc_now
 from roomtide.plans import nightly
-from roomtide.plans.database_sync import database_report, publish_table
+from roomtide.plans.database_sync import database_report, publish_tables
 from roomtide.plans.feeds import LOAD_BY_FORMAT, download_and_load
 from roomtide.plans.foods import FOODS
 from roomtide.plans.pets import PETS
@@ -107,9 +107,8 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Send a relational database the current sensor tables, and the loads that it lacks."""
-    warehouse = Warehouse(spark, args.output)
-    for table in nightly.NIGHTLY_TABLES:
-        publish_table(warehouse, DatabaseTable(spark, args.url, table))
+    targets = [DatabaseTable(spark, args.url, table) for table in nightly.NIGHTLY_TABLES]
+    publish_tables(Warehouse(spark, args.output), *targets)
 
 
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -4,7 +4,7 @@ Values travel as statement parameters and never as SQL text. Rows are checked ag
 types and lengths before the database is touched. A table takes one writer at a time.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from urllib.parse import urlsplit
@@ -76,24 +76,45 @@ class DatabaseTable:
         self.ensure()
         if load_id in self.load_ids():
             return
-        incoming = replace(self, table=Table(f"{self.table.name}_incoming", self.table.schema))
-        incoming.replace(rows)
+        self._incoming.replace(rows)
         self._loads.ensure()
-        names, source = ", ".join(map(self._quoted, self.table.schema.names)), incoming.table.name
         with self._connection() as (connection, _):
-            run = connection.createStatement().executeUpdate
-            run(f"INSERT INTO {self.table.name} ({names}) SELECT {names} FROM {source}")
+            self._insert_incoming(connection)
             note = connection.prepareStatement(f"INSERT INTO {self._loads.table.name} VALUES (?)")
             note.setString(1, load_id or uuid4().hex)
             note.executeUpdate()
             connection.commit()
-        incoming.refill(rows.limit(0))
+        self._incoming.refill(rows.limit(0))
+
+    @staticmethod
+    def replace_together(contents: Sequence[tuple["DatabaseTable", DataFrame]]) -> None:
+        """Give several tables of one database new rows, so that all of them change or none does.
+
+        The executors fill each table's ``<name>_incoming``, while the old rows stay readable. One
+        transaction then exchanges them all.
+        """
+        if not contents:
+            return
+        tables = [table for table, _ in contents]
+        if len({table.url for table in tables}) > 1:
+            raise ValueError("tables that change together must be in one database")
+        for table, rows in contents:
+            table.ensure()
+            table._incoming.replace(rows)
+        with tables[0]._connection() as (connection, _):
+            for table in tables:
+                connection.createStatement().executeUpdate(f"DELETE FROM {table.table.name}")
+                table._insert_incoming(connection)
+            connection.commit()
+        for table, rows in contents:
+            table._incoming.refill(rows.limit(0))
 
     def replace(self, rows: DataFrame, attempts: int = 2) -> None:
         """Make ``rows`` the table's content, keeping its definition, indexes and grants.
 
         An executor lost just after its commit has its rows inserted twice. The stored rows are
-        therefore counted, and the load is repeated if the count is off.
+        therefore counted, and the load is repeated if the count is off. The table is incomplete
+        meanwhile; ``replace_together`` avoids that, at the price of a second copy.
         """
         with staging(self.spark) as stage:
             checked = stage(conform_schema(rows, self.table.schema))
@@ -131,6 +152,16 @@ class DatabaseTable:
                 )
         return conform_schema(reader.load(), without_lengths(self.table.schema))
 
+    @property
+    def _incoming(self) -> "DatabaseTable":
+        return replace(self, table=Table(f"{self.table.name}_incoming", self.table.schema))
+
+    def _insert_incoming(self, connection: JavaObject) -> None:
+        names = ", ".join(map(self._quoted, self.table.schema.names))
+        rows = f"SELECT {names} FROM {self._incoming.table.name}"
+        statement = f"INSERT INTO {self.table.name} ({names}) {rows}"
+        connection.createStatement().executeUpdate(statement)
+
     @property
     def _loads(self) -> "DatabaseTable":
         return replace(self, table=Table(f"{self.table.name}_loads", columns(load_id=TEXT)))

@@ -7,11 +7,12 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import VarcharType
 
-from roomtide.plans.database_sync import database_report, publish_table
+from roomtide.plans.database_sync import database_report, publish_tables
 from roomtide.plans.reports import recent_report
 from roomtide.schemas import BIGINT, DATE, READING_HISTORY, TEXT, columns
 from roomtide.session import temporary_settings
@@ -214,14 +215,43 @@ def test_each_load_reaches_the_database_once_and_bad_rows_not_at_all(spark, ware
     target, rows = DatabaseTable(spark, embedded_database(spark), table), [(1, "é "), (2, None)]
     for night in ("first", "second"):
         warehouse[table].append(frame(spark, "id long, label string", rows), night)
-        publish_table(warehouse, target)
+        publish_tables(warehouse, target)
     with pytest.raises(PySparkException, match="longer than 3"):
         target.replace(spark.range(1001).selectExpr("id", "string(id) AS label"))
     monkeypatch.delattr(DatabaseTable, "refill")
-    publish_table(warehouse, target)
+    publish_tables(warehouse, target)
     assert_rows(target.read(), rows * 2)
 
 
+def test_replaced_tables_reach_the_database_together_or_not_at_all(spark, warehouse):
+    url = embedded_database(spark)
+    targets = [DatabaseTable(spark, url, Table(name, COUNTS)) for name in ("loose", "guarded")]
+
+    def publish(n):
+        for target in targets:
+            warehouse[target.table].replace(counts(spark, (JANUARY, n)))
+        publish_tables(warehouse, *targets)
+
+    def published():
+        return [[row.n for row in target.read().collect()] for target in targets]
+
+    publish(1)
+    with targets[1]._connection() as (connection, _):
+        connection.createStatement().executeUpdate('ALTER TABLE guarded ADD CHECK ("n" > 0)')
+        connection.commit()
+    with pytest.raises(Py4JJavaError, match="check constraint"):
+        publish(-1)
+    assert published() == [[1], [1]]
+    publish(2)
+    assert published() == [[2], [2]]
+
+
+def test_tables_of_two_databases_cannot_change_together(spark):
+    tables = [DatabaseTable(spark, embedded_database(spark), MONTHLY) for _ in range(2)]
+    with pytest.raises(ValueError, match="one database"):
+        DatabaseTable.replace_together([(table, counts(spark)) for table in tables])
+
+
 def test_a_report_from_the_database_equals_that_from_the_files(spark, awkward_dir):
     table = DatabaseTable(spark, embedded_database(spark), Table("readings", READING_HISTORY))
     assert database_report(table) is None
