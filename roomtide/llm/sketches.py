@@ -5,8 +5,8 @@ hash range. It grows with the text, and a shingle is kept in all texts or in non
 many texts is the union of their sketches, and the share of one sketch found in another estimates
 containment without bias, even of a paragraph in a book.
 
-A text of a few words may have no hash that low. Its sketch then holds its lowest hash as a
-stand-in, so that unrelated short texts do not look alike. Containment ignores stand-ins.
+A short text has too few hashes that low to be told from others, or none. Its sketch is topped up to
+its ``MIN_HASHES`` lowest ones, which serve resemblance only; containment ignores them.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.functions.columns import ColumnOrName, as_column, bind, named
+from roomtide.functions.columns import ColumnOrName, bind, named
 from roomtide.llm.batches import distinct, eight_byte_windows, hash_lists, per_chunk, unpack
 from roomtide.llm.hashing import chain, scramble
 from roomtide.llm.tables import whole_text
@@ -25,6 +25,7 @@ from roomtide.operators.lookups import lookup_join
 
 SCALE = 32
 SHINGLE_BYTES = 16
+MIN_HASHES = 16
 # Hashing passes over eight-byte numbers many times, and is fastest while they stay in the cache.
 _STEP_BYTES = 2**16
 _SIGN_BIT = -(2**63)
@@ -52,10 +53,10 @@ def sketch_texts(texts: pa.Array, scale: int) -> pa.Array:
     # Shingles that run from one text into the next belong to neither.
     starts, hashes = np.concatenate(places), np.concatenate(kept)
     bounds = np.searchsorted(starts, [offsets[:-1], offsets[1:] - SHINGLE_BYTES + 1])
-    sketches = [
-        distinct(hashes[first:end]) if first < end else _stand_in(data[offsets[n] : offsets[n + 1]])
-        for n, (first, end) in enumerate(bounds.T.tolist())
-    ]
+    sketches = [distinct(hashes[first:end]) for first, end in bounds.T.tolist()]
+    for row, sampled in enumerate(sketches):
+        if len(sampled) < MIN_HASHES:
+            sketches[row] = _lowest_hashes(data[offsets[row] : offsets[row + 1]])
     return hash_lists(sketches)
 
 
@@ -68,33 +69,38 @@ def merge(first: ColumnOrName, second: ColumnOrName, scale: int = SCALE) -> Colu
     """The sketch of two texts' shingles together, from their sketches at this ``scale``."""
     ascending = F.sort_array(F.transform(F.array_union(first, second), _flip_sign))
     return F.filter(
-        F.transform(ascending, _flip_sign), lambda one, at: (at == 0) | _sampled(one, scale)
+        F.transform(ascending, _flip_sign), lambda one, at: (at < MIN_HASHES) | _sampled(one, scale)
     )
 
 
 def containment(part: ColumnOrName, whole: ColumnOrName, scale: int = SCALE) -> Column:
     """The estimated share of ``part``'s shingles that ``whole`` has; null if none was sampled."""
     return bind(
-        _without_stand_in(part, scale),
+        _sampled_only(part, scale),
         lambda hashes: F.try_divide(F.size(F.array_intersect(hashes, whole)), F.size(hashes)),
     )
 
 
-def resemblance(first: ColumnOrName, second: ColumnOrName) -> Column:
-    """The estimated Jaccard similarity; 1 for equal sketches, also for empty ones."""
-    sizes = F.size(as_column(first)) + F.size(as_column(second))
-    return bind(
-        F.size(F.array_intersect(first, second)),
-        lambda shared: F.when(sizes == 0, 1.0).otherwise(shared / (sizes - shared)),
-    )
+def resemblance(first: ColumnOrName, second: ColumnOrName, scale: int = SCALE) -> Column:
+    """The estimated Jaccard similarity: the share of the merged sketch that both texts have.
+
+    It is 1 for equal sketches, also for empty ones.
+    """
+
+    def shared_part(merged: Column) -> Column:
+        shared = F.array_intersect(F.array_intersect(first, second), merged)
+        return F.when(F.size(merged) == 0, 1.0).otherwise(F.size(shared) / F.size(merged))
+
+    return bind(merge(first, second, scale), shared_part)
 
 
 def merge_groups(sketches: DataFrame, keys: Sequence[str] = (), scale: int = SCALE) -> DataFrame:
     """The union of the column ``sketch`` per group, as one row of ``keys`` and ``hash`` per hash.
 
-    Rows rather than arrays keep a group of any size spread over many tasks. Stand-ins are left out.
+    Rows rather than arrays keep a group of any size spread over many tasks. Hashes that only top
+    up a short text's sketch are left out.
     """
-    hashes = F.explode(_without_stand_in("sketch", scale))
+    hashes = F.explode(_sampled_only("sketch", scale))
     return sketches.select(*keys, hashes.alias("hash")).distinct()
 
 
@@ -103,7 +109,7 @@ def containment_in(sketches: DataFrame, corpus: DataFrame, scale: int = SCALE) -
 
     Rows that share an id are counted together, and a text without a sampled shingle gives null.
     """
-    sampled = _without_stand_in("sketch", scale)
+    sampled = _sampled_only("sketch", scale)
     hashes = sketches.select("doc_id", F.explode_outer(sampled).alias("hash"))
     known = merge_groups(corpus, scale=scale).withColumn("found", F.lit(True))
     return (
@@ -125,9 +131,11 @@ def _shingle_hashes(data: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield start, chain(scramble(halves[:-8]), halves[8:])
 
 
-def _stand_in(text: np.ndarray) -> np.ndarray:
-    lowest = sorted(hashes.min() for _, hashes in _shingle_hashes(text))
-    return np.array(lowest[:1], np.uint64)
+def _lowest_hashes(text: np.ndarray) -> np.ndarray:
+    lowest = np.zeros(0, np.uint64)
+    for _, hashes in _shingle_hashes(text):
+        lowest = distinct(np.concatenate([lowest, hashes]))[:MIN_HASHES]
+    return lowest
 
 
 def _flip_sign(one: Column) -> Column:
@@ -139,5 +147,5 @@ def _sampled(one: Column, scale: int) -> Column:
     return _flip_sign(one) <= _threshold(scale) + _SIGN_BIT
 
 
-def _without_stand_in(hashes: ColumnOrName, scale: int) -> Column:
+def _sampled_only(hashes: ColumnOrName, scale: int) -> Column:
     return F.filter(hashes, lambda one: _sampled(one, scale))

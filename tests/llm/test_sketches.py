@@ -41,10 +41,10 @@ def test_sketches_of_parts_merge_into_that_of_the_whole(spark):
     assert [merged] == sketch_texts(pa.array([BOOK]), sketches.SCALE).to_pylist()
 
 
-def test_a_text_without_a_sampled_shingle_keeps_its_lowest_hash():
-    texts = pa.array([*(f"a note, number {n}" for n in range(200)), "ab" * 100_000 + "c"])
+def test_a_text_without_a_sampled_shingle_keeps_its_lowest_hashes():
+    texts = pa.array([*(f"a note, number {n**9}" for n in range(200)), "ab" * 100_000 + "c"])
     everything, kept = (sketch_texts(texts, scale).to_pylist() for scale in (1, 2**20))
-    assert kept == [hashes[:1] for hashes in everything]
+    assert kept == [hashes[: sketches.MIN_HASHES] for hashes in everything]
 
 
 def test_unrelated_short_texts_are_not_alike(spark):
@@ -54,11 +54,17 @@ def test_unrelated_short_texts_are_not_alike(spark):
     assert compared(spark, "yes", BOOK, sketches.containment("a", "b")) is None
 
 
-def test_merging_keeps_a_stand_in_only_while_it_is_the_lowest(spark):
-    yes, no, book = sketch_texts(pa.array(["yes", "no", BOOK]), sketches.SCALE).to_pylist()
-    merged = sketches.merge("a", "b")
-    assert compared(spark, "yes", BOOK, merged) == book
-    assert compared(spark, "yes", "no", merged) == [min(yes + no, key=lambda h: h % 2**64)]
+def test_the_resemblance_of_very_short_texts_is_exact(spark):
+    first, second = BOOK[:24], BOOK[:20] + "1234"
+    alike = compared(spark, first, second, sketches.resemblance("a", "b"))
+    a, b = shingles(first), shingles(second)
+    assert alike == len(a & b) / len(a | b)
+
+
+@pytest.mark.parametrize("end", [28, 90, 9000])
+def test_topped_up_sketches_merge_into_that_of_the_whole(spark, end):
+    merged = compared(spark, BOOK[:25], BOOK[10:end], sketches.merge("a", "b"))
+    assert [merged] == sketch_texts(pa.array([BOOK[:end]]), sketches.SCALE).to_pylist()
 
 
 def test_containment_in_a_whole_corpus(spark):
