@@ -3,6 +3,9 @@
 Each language has a tree of byte contexts with the counts of the bytes that followed them. A text
 belongs to the language whose frozen tree codes it in the fewest bits. A byte is coded in the
 longest context that has seen it, after an escape from each longer one (method C, with exclusion).
+
+Every count is kept. Trees that are measured to be small are broadcast; larger ones stay in a table
+that is joined by gram, which gives the same code lengths.
 """
 
 from collections.abc import Iterator
@@ -27,11 +30,12 @@ from roomtide.llm.batches import (
     unpack,
 )
 from roomtide.llm.tables import whole_text
-from roomtide.storage.scratch import staging
+from roomtide.operators.lookups import lookup_join
+from roomtide.storage.scratch import staging, stored
 
 UNDETERMINED = "und"
 ORDER = 4
-# The most counts that all trees together may hold, and so the bound on the broadcast model.
+# The most counts that are broadcast. A model with more is joined instead.
 MAX_COUNTS = 4_000_000
 
 
@@ -111,48 +115,98 @@ class LanguageModel:
         return pa.StructArray.from_arrays([best, pa.array(posterior)], ["lang", "score"])
 
 
+@dataclass(frozen=True)
+class StoredLanguageModel:
+    """Trees too large to broadcast, as tables by ``lang``, ``length`` and gram or context."""
+
+    order: int
+    languages: list[str]
+    counts: DataFrame
+    contexts: DataFrame
+
+    def bits(self, grams: DataFrame) -> DataFrame:
+        """``ContextTree.bits`` by joins: each distinct ``gram`` with its ``bits`` per language."""
+        coded = grams.select(F.col("gram").alias("whole")).distinct()
+        coded = coded.withColumn("lang", F.explode(F.lit(self.languages))).select(
+            "*",
+            *named(chance=F.lit(1.0), waiting=F.lit(True), out_count=F.lit(0), out_kinds=F.lit(0)),
+        )
+        chance, waiting = F.col("chance"), F.col("waiting")
+        for length in range(self.order, -1, -1):
+            gram = F.col("whole") % 256 ** (length + 1)
+            coded = coded.withColumns({"gram": gram, "context": F.shiftright(gram, 8)})
+            for table, key in ((self.counts, "gram"), (self.contexts, "context")):
+                level = table.where(F.col("length") == length).drop("length")
+                coded = lookup_join(coded, level, ["lang", key])
+            kinds = F.zeroifnull(F.col("kinds") - F.col("out_kinds"))
+            share = F.coalesce("n", kinds) / (F.col("total") - F.col("out_count") + kinds)
+            coded = coded.select(
+                "whole",
+                "lang",
+                *named(
+                    chance=chance * F.when(waiting & (kinds > 0), share).otherwise(1.0),
+                    waiting=waiting & F.col("n").isNull(),
+                    out_count=F.zeroifnull("ruled_out"),
+                    out_kinds=F.zeroifnull("kinds"),
+                ),
+            )
+        bits = -F.log2(chance / F.when(waiting, 256 - F.col("out_kinds")).otherwise(1))
+        by_language = F.sort_array(F.collect_list(record(lang=F.col("lang"), bits=bits)))
+        return coded.groupBy(F.col("whole").alias("gram")).agg(by_language["bits"].alias("bits"))
+
+    def code_lengths(self, texts: DataFrame) -> DataFrame:
+        """The ``bits`` per language of each non-empty ``text``, by its unique number ``row``."""
+        grams = _text_grams(texts, self.order)
+        sums = [F.sum(F.col("n") * F.col("bits")[at]) for at in range(len(self.languages))]
+        coded = lookup_join(grams, self.bits(grams), ["gram"])
+        return coded.groupBy("row").agg(F.array(*sums).alias("bits"))
+
+
 def fit_language_model(
     docs: DataFrame, order: int = ORDER, max_counts: int = MAX_COUNTS
-) -> LanguageModel:
+) -> LanguageModel | StoredLanguageModel:
     """Count contexts of up to ``order`` bytes over every ``text`` that has a ``lang``.
 
-    The trees are of variable depth: a byte stays in a context only if that gram makes up a large
-    enough share of its language for ``max_counts`` to hold. Rarer ones are coded in a shorter
-    context, whose counts include them.
+    ``max_counts`` only decides where the counts live: up to so many in memory, and more than that
+    in the shared folder.
     """
     if not 1 <= order <= 6:
         raise ValueError("the order must be from 1 to 6")
     with staging(docs.sparkSession) as stage:
         counts = stage(_count_grams(docs, order))
-        sizes = counts.where(F.col("length") == 0).groupBy("lang").agg(F.sum("n").alias("size"))
-        n_languages = sizes.count()
-        per_level = (max_counts // max(n_languages, 1) - 256) // order
-        if per_level < 1:
-            raise ValueError(f"{max_counts} counts are too few for {n_languages} languages")
-        frequent = (F.col("length") == 0) | (F.col("n") >= F.col("size") / per_level)
-        kept = counts.join(F.broadcast(sizes), "lang").where(frequent).drop("size").toArrow()
-
-    trees = {}
-    for lang in sorted(kept["lang"].unique().to_pylist()):
-        own = kept.filter(pc.field("lang") == lang).sort_by("gram")
-        levels = [own.filter(pc.field("length") == length) for length in range(order + 1)]
-        trees[lang] = ContextTree([(x["gram"].to_numpy(), x["n"].to_numpy()) for x in levels])
+        sizes = dict(counts.groupBy("lang").count().collect())
+        if sum(sizes.values()) > max_counts:
+            contexts = stored(_sum_contexts(counts))
+            return StoredLanguageModel(order, sorted(sizes), stored(counts), contexts)
+        trees = {lang: _collect_tree(counts, lang, order) for lang in sorted(sizes)}
     return LanguageModel(order, trees)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel | StoredLanguageModel) -> DataFrame:
     """One row per input row: ``doc_id``, ``lang_pred`` and its probability ``score``.
 
     A tie goes to the language that sorts first. A text that is null or has no letter is ``und``
     with score 0, as is every text if the model has learnt no language.
     """
+    lettered = F.col("text").rlike(r"\p{L}")
+    if isinstance(model, StoredLanguageModel):
+        row = F.monotonically_increasing_id()
+        with staging(docs.sparkSession) as stage:
+            # Ids may repeat or be null, so rows get numbers, which are fixed by being written.
+            numbered = docs.select("doc_id", *named(row=row, text=whole_text(), lettered=lettered))
+            texts = stage(numbered)
+            coded = texts.drop("text").join(model.code_lengths(texts), "row", "left")
+            return stored(_verdicts(_with_best(coded, model.languages)))
     if not model.trees:
         return docs.select("doc_id", *named(lang_pred=F.lit(UNDETERMINED), score=F.lit(0.0)))
     shared = Shared(docs.sparkSession, model)
     best = per_chunk(
         lambda texts: shared.value.identify(texts), "lang string, score double", whole_text()
     )
-    judged = docs.select("doc_id", *named(best=best, lettered=F.col("text").rlike(r"\p{L}")))
+    return _verdicts(docs.select("doc_id", *named(best=best, lettered=lettered)))
+
+
+def _verdicts(judged: DataFrame) -> DataFrame:
     return judged.select(
         "doc_id",
         F.when(F.col("lettered"), F.col("best.lang")).otherwise(UNDETERMINED).alias("lang_pred"),
@@ -160,6 +214,49 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _with_best(coded: DataFrame, languages: list[str]) -> DataFrame:
+    """``LanguageModel.identify`` for a column of ``bits`` per language."""
+    least = F.col("least")
+    lang = F.element_at(F.lit(languages), F.array_position("bits", least).cast("int"))
+    odds = F.aggregate("bits", F.lit(0.0), lambda total, bits: total + F.pow(2.0, least - bits))
+    coded = coded.withColumn("least", F.array_min("bits"))
+    return coded.withColumn("best", record(lang=lang, score=1 / odds))
+
+
+def _collect_tree(counts: DataFrame, lang: str, order: int) -> ContextTree:
+    own = counts.where(F.col("lang") == lang).drop("lang").toArrow().sort_by("gram")
+    levels = [own.filter(pc.field("length") == length) for length in range(order + 1)]
+    return ContextTree([(x["gram"].to_numpy(), x["n"].to_numpy()) for x in levels])
+
+
+def _sum_contexts(counts: DataFrame) -> DataFrame:
+    """Each context's ``total``, ``kinds`` and ``ruled_out``, as in a ``_Level``."""
+    shorter = counts.select(
+        "lang", *named(length=F.col("length") + 1, end=F.col("gram"), in_shorter=F.col("n"))
+    )
+    ended = counts.withColumn("end", F.expr("gram % shiftleft(1L, 8 * length)"))
+    return (
+        lookup_join(ended, shorter, ["lang", "length", "end"])
+        .groupBy("lang", "length", F.shiftright("gram", 8).alias("context"))
+        .agg(*named(total=F.sum("n"), kinds=F.count("*"), ruled_out=F.sum("in_shorter")))
+    )
+
+
+def _text_grams(texts: DataFrame, order: int) -> DataFrame:
+    """How often (``n``) each ``row`` has each longest ``gram``; a long text reports in parts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for grams, offsets in _grams(batch["text"], order):
+                coded = pa.array(grams).dictionary_encode()
+                owners = np.repeat(np.arange(len(batch)), np.diff(offsets))
+                keys, n = np.unique(owners << 32 | coded.indices.to_numpy(), return_counts=True)
+                row, gram = batch["row"].take(keys >> 32), coded.dictionary.take(_last(keys, 4))
+                yield pa.record_batch({"row": row, "gram": gram, "n": n})
+
+    return texts.select("row", "text").mapInArrow(count, "row long, gram long, n long")
+
+
 def _count_grams(docs: DataFrame, order: int) -> DataFrame:
     """Tasks count the longest grams; the shorter ones are their ends, and are summed from them."""
 

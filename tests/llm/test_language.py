@@ -21,6 +21,11 @@ def model(spark):
     return fit_language_model(frame(spark, TRAINING + ignored, LABELLED))
 
 
+@pytest.fixture(scope="module")
+def stored_model(spark):
+    return fit_language_model(frame(spark, TRAINING, LABELLED), max_counts=100)
+
+
 def in_context(text, order=4):
     data = b"\xff" * order + text.encode()
     for at in range(order, len(data)):
@@ -61,12 +66,37 @@ def test_code_lengths_are_exact(model, monkeypatch, bytes_at_a_time):
     assert model.code_lengths(pa.array(texts)) == pytest.approx(np.array(expected))
 
 
-def test_probabilities_add_up_to_one_also_in_pruned_trees(spark, model):
-    pruned = fit_language_model(frame(spark, TRAINING, LABELLED), max_counts=3000)
-    for tree in (model.trees["aa"], pruned.trees["aa"]):
-        for context in (b"kalo", b"n. k", b"????", b"??ka"):
-            grams = int.from_bytes(context) * 256 + np.arange(256)
-            assert np.exp2(-tree.bits(grams)).sum() == pytest.approx(1)
+def test_probabilities_add_up_to_one_also_in_stored_trees(spark, model, stored_model):
+    contexts = [int.from_bytes(context) for context in (b"kalo", b"n. k", b"????", b"??ka")]
+    grams = np.array([context * 256 + np.arange(256) for context in contexts])
+    table = spark.createDataFrame(pa.table({"gram": grams.ravel()}))
+    joined = dict(stored_model.bits(table).collect())
+    for choices in grams:
+        for bits in (model.trees["aa"].bits(choices), np.array([joined[g][0] for g in choices])):
+            assert np.exp2(-bits).sum() == pytest.approx(1)
+
+
+def test_rare_grams_of_a_large_corpus_count(spark):
+    corpus = {lang: [prose(1, 70_000, parts), f"quiz {lang}"] for lang, parts in SYLLABLES.items()}
+    assert all(len(known[0].encode()) > 350_000 for known in corpus.values())
+    docs = frame(spark, [(0, text, lang) for lang in corpus for text in corpus[lang]], LABELLED)
+    texts = ["quiz aa", "kalo quiz, ner? 日本"]
+    expected = np.array([[code_length(known, text) for known in corpus.values()] for text in texts])
+    assert fit_language_model(docs).code_lengths(pa.array(texts)) == pytest.approx(expected)
+
+    numbered = frame(spark, enumerate(texts), "row long, text string")
+    joined = fit_language_model(docs, max_counts=100).code_lengths(numbered)
+    assert np.array([bits for _, bits in sorted(joined.collect())]) == pytest.approx(expected)
+
+
+def test_stored_trees_give_the_same_verdicts(spark, model, stored_model, either_join):
+    docs = frame(spark, odd_rows() + [(7, prose(7, 2, parts)) for parts in SYLLABLES.values()])
+    broadcast, joined = (
+        identify_languages(docs, either).orderBy("doc_id", "lang_pred", "score").collect()
+        for either in (model, stored_model)
+    )
+    assert [row[:2] for row in joined] == [row[:2] for row in broadcast]
+    assert [row.score for row in joined] == pytest.approx([row.score for row in broadcast])
 
 
 def test_short_unseen_texts_are_identified(spark, model):
@@ -88,5 +118,7 @@ def test_texts_without_letters_are_undetermined(spark, model):
 def test_ties_and_empty_tables(spark, model):
     docs = frame(spark, [(1, "same", "y"), (2, "same", "x")], LABELLED)
     assert identify_languages(docs, fit_language_model(docs)).first()[1:] == ("x", 0.5)
+    joined = identify_languages(docs, fit_language_model(docs, max_counts=0))
+    assert joined.first()[1:] == ("x", 0.5)
     assert identify_languages(docs, fit_language_model(docs.limit(0))).first()[1:] == ("und", 0)
     assert identify_languages(frame(spark, []), model).collect() == []
