@@ -5,7 +5,9 @@ import hashlib
 import io
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from dataclasses import dataclass, replace
 from typing import BinaryIO
 
@@ -21,6 +23,9 @@ _REQUIRED_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"
 _DIGESTS = {"md5", "sha1", "sha256", "sha512"}
 _MAX_HEADER_BYTES = 2**24
 _READ_BYTES = 2**13
+# A gzip member is inflated in segments of about this size, of which a few stay in memory.
+_SEGMENT_BYTES = 2**24
+_HELD_SEGMENTS = 3
 
 
 @dataclass(frozen=True)
@@ -46,6 +51,88 @@ class _Damage(Exception):
     """A failed check; its message is the reason."""
 
 
+class _Member(io.RawIOBase):
+    """The ``size`` bytes that a gzip member inflates to, up to its ``end`` or its ``damage``.
+
+    A first pass notes the inflater's state before each segment, so that any position can be read
+    by inflating one segment again.
+    """
+
+    def __init__(self, stream: BinaryIO, start: int) -> None:
+        self._stream, self._position, self._marks, self._held = stream, 0, [], {}
+        self.size, self.end, self.damage = 0, start, None
+        inflater = zlib.decompressobj(_GZIP_FORMAT)
+        while not (inflater.eof or self.damage):
+            self._marks.append((self.size, self.end, inflater.copy()))
+            content, self.damage = self._inflate(len(self._marks) - 1, inflater)
+            self.size += len(content)
+            self.end = stream.tell() - len(inflater.unused_data)
+
+    def content(self) -> BinaryIO:
+        """The inflated bytes as a buffered stream."""
+        return io.BytesIO(self._held[0]) if len(self._marks) == 1 else io.BufferedReader(self)
+
+    def source_of(self, position: int) -> int:
+        """The offset of the archive's byte that completes the inflated byte at ``position``."""
+        number = self._segment_of(position)
+        reached, offset, _ = self._marks[number]
+        for piece in self._bytewise(number):
+            if (reached := reached + len(piece)) > position:
+                break
+            offset += 1
+        return offset
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        self._position = (0, self._position, self.size)[whence] + offset
+        return self._position
+
+    def readinto(self, buffer: memoryview) -> int:
+        number = self._segment_of(self._position)
+        first, _, inflater = self._marks[number]
+        if number not in self._held:
+            self._inflate(number, inflater.copy())
+        data = memoryview(self._held[number])[self._position - first :][: len(buffer)]
+        buffer[: len(data)] = data
+        self._position += len(data)
+        return len(data)
+
+    def _segment_of(self, position: int) -> int:
+        return bisect_right(self._marks, position, key=lambda mark: mark[0]) - 1
+
+    def _inflate(self, number: int, inflater: "zlib._Decompress") -> tuple[bytes, str | None]:
+        self._stream.seek(self._marks[number][1])
+        content, damage = io.BytesIO(), None
+        try:
+            while not inflater.eof and content.tell() < _SEGMENT_BYTES:
+                if not (compressed := self._stream.read(_READ_BYTES)):
+                    damage = "truncated"
+                    break
+                content.write(inflater.decompress(compressed))
+        except zlib.error:
+            # The failed call withholds what it had inflated before the damage.
+            content, damage = io.BytesIO(), "bad_gzip"
+            content.writelines(self._bytewise(number))
+        if len(self._held) == _HELD_SEGMENTS:
+            del self._held[next(iter(self._held))]
+        self._held[number] = content.getvalue()
+        return self._held[number], damage
+
+    def _bytewise(self, number: int) -> Iterator[bytes]:
+        """What each byte of the archive inflates to, from a segment's start up to any damage."""
+        _, offset, inflater = self._marks[number]
+        inflater = inflater.copy()
+        self._stream.seek(offset)
+        with suppress(zlib.error):
+            while not inflater.eof and (byte := self._stream.read(1)):
+                yield inflater.decompress(byte)
+
+
 def format_record(fields: Mapping[str, object], block: bytes, gzip_level: int | None) -> bytes:
     """A WARC 1.1 record of the non-null fields, with the block's digest and length added."""
     fields = {
@@ -62,8 +149,12 @@ def salvage(stream: BinaryIO, max_bytes: int = MAX_RECORD_BYTES) -> Iterator[Rec
     """Every sound record of a plain or gzipped archive, and the gaps between them, in order.
 
     After a failed check, the search goes on from the next byte to the next gzip member or version
-    line that passes all checks. Every byte of the archive lies in a record or a gap. One record, or
-    one gzip member, is in memory at a time.
+    line that passes all checks. Every byte of the archive lies in a record or a gap. ``max_bytes``
+    bounds a record, not a gzip member: one record and a few inflated segments are in memory.
+
+    A member that is cut off or damaged keeps the sound records before that point. Gzip may notice
+    damage long after it, so in a damaged member only a block digest shows a record to be sound;
+    and if the member is just one record, the failed check counts against that record.
     """
     return _scan(stream, max_bytes, _ANY_START)
 
@@ -80,14 +171,14 @@ def _scan(stream: BinaryIO, max_bytes: int, starts: re.Pattern) -> Iterator[Reco
                 found = _read_member(stream, position, max_bytes)
             else:
                 found = [_read_record(stream, position, size, max_bytes)]
+            for item in found:
+                if gap:
+                    yield replace(gap, end=position)
+                yield item
+                position, gap = item.end, None
         except _Damage as damage:
             gap = gap or Gap(position, size, str(damage))
             position = _next_start(stream, position + 1, size, starts)
-            continue
-        if gap:
-            yield replace(gap, end=position)
-        yield from found
-        position, gap = found[-1].end, None
     if gap:
         yield gap
 
@@ -101,23 +192,31 @@ def _next_start(stream: BinaryIO, position: int, size: int, starts: re.Pattern)
     return size
 
 
-def _read_member(stream: BinaryIO, start: int, max_bytes: int) -> list[Record | Gap]:
-    stream.seek(start)
-    inflater, content = zlib.decompressobj(_GZIP_FORMAT), io.BytesIO()
-    while not inflater.eof:
-        if not (compressed := stream.read(_READ_BYTES)):
-            raise _Damage("truncated")
-        try:
-            content.write(inflater.decompress(compressed))
-        except zlib.error:
-            raise _Damage("bad_gzip") from None
-        if content.tell() > max_bytes:
-            raise _Damage("too_large")
-    end = stream.tell() - len(inflater.unused_data)
-    found = [replace(x, start=start, end=end) for x in _scan(content, max_bytes, _VERSION_LINE)]
-    if not any(isinstance(item, Record) for item in found):
-        raise _Damage(found[0].reason if found else "no_record_start")
-    return found
+def _read_member(stream: BinaryIO, start: int, max_bytes: int) -> Iterator[Record | Gap]:
+    """A member's records and inner gaps. Its own damage is raised after the last sound record."""
+    member = _Member(stream, start)
+    content, end, sound_bytes = member.content(), member.end, member.size
+
+    def items() -> Iterator[Record | Gap]:
+        for item in _scan(content, max_bytes, _VERSION_LINE):
+            if member.damage == "bad_gzip" and isinstance(item, Record):
+                algorithm, _ = _split_digest(item.fields.get("warc-block-digest", ""))
+                if algorithm not in _DIGESTS or item.end - item.start == member.size:
+                    item = Gap(item.start, item.end, member.damage)
+            yield item
+
+    if member.damage:
+        sound_bytes = max((item.end for item in items() if isinstance(item, Record)), default=0)
+    if not sound_bytes:
+        raise _Damage(member.damage or "no_record_start")
+    if member.damage:
+        end = member.source_of(sound_bytes - 1)
+    for item in items():
+        if isinstance(item, Gap) and item.end - item.start == member.size:
+            raise _Damage(item.reason)
+        yield replace(item, start=start, end=end)
+        if item.end == sound_bytes and member.damage:
+            raise _Damage(member.damage)
 
 
 def _read_record(stream: BinaryIO, start: int, size: int, max_bytes: int) -> Record:
@@ -165,10 +264,15 @@ def _read_fields(stream: BinaryIO, limit: int) -> dict[str, str]:
     return fields
 
 
+def _split_digest(labelled: str) -> tuple[str, str]:
+    algorithm, _, stated = labelled.lower().partition(":")
+    return algorithm.replace("-", ""), stated
+
+
 def _digest_fits(labelled: str, data: bytes) -> bool:
     """Check a digest in hexadecimal or Base32. One of an unknown kind, or none, passes."""
-    algorithm, _, stated = labelled.lower().partition(":")
-    if (algorithm := algorithm.replace("-", "")) not in _DIGESTS:
+    algorithm, stated = _split_digest(labelled)
+    if algorithm not in _DIGESTS:
         return True
     digest = hashlib.new(algorithm, data).digest()
     if stated == digest.hex():

@@ -5,12 +5,14 @@ import gzip
 import hashlib
 import io
 import random
+import zlib
 from collections import Counter
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from roomtide.llm import warc_records
 from roomtide.llm.warc import read_archives, salvage_archives, write_archives
 from roomtide.llm.warc_records import Gap, Record, format_record, salvage
 from tests.llm.corpus import frame, prose
@@ -124,6 +126,39 @@ def test_cut_off_whole_gzipped_and_oversized_archives():
     assert (numbers, [gap.reason for gap in gaps]) == (["2"], ["too_large"])
 
 
+@pytest.fixture(params=[1000, 2**24])
+def either_segment_size(request, monkeypatch):
+    monkeypatch.setattr(warc_records, "_SEGMENT_BYTES", request.param, raising=False)
+
+
+def test_the_size_bound_is_on_records_not_members(either_segment_size):
+    records = [record(n, None, bytes(10**5) if n == 7 else None) for n in range(600)]
+    numbers, gaps = salvaged(gzip.compress(b"".join(records)), max_bytes=10**4)
+    assert numbers == [str(n) for n in range(600) if n != 7]
+    assert [gap.reason for gap in gaps] == ["too_large"]
+
+
+@pytest.mark.parametrize("level", [0, 6])
+def test_a_member_keeps_the_records_before_its_damage(either_segment_size, level):
+    content, every = b"".join(record(n, None) for n in range(600)), [*map(str, range(600))]
+    packer = zlib.compressobj(level, wbits=31)
+    unfinished = packer.compress(content + b"WARC/1.1\r\n") + packer.flush(zlib.Z_SYNC_FLUSH)
+    for damaged, following, reason in [
+        (unfinished, [], "truncated"),
+        (unfinished + b"\xff" + record(600, 6), ["600"], "bad_gzip"),
+        (gzip.compress(content, level)[:-8] + bytes(8) + record(600, 6), ["600"], "bad_gzip"),
+    ]:
+        numbers, gaps = salvaged(damaged)
+        assert (numbers, [gap.reason for gap in gaps]) == (every + following, [reason])
+
+
+def test_records_without_digests_outlast_a_cut_but_not_a_failed_checksum():
+    content = b"".join(record(n, None) for n in range(3)).replace(b"Block-Digest", b"Note")
+    member = gzip.compress(content)
+    assert salvaged(member[:-8])[0] == ["0", "1", "2"]
+    assert salvaged(member[:-8] + bytes(8)) == ([], [Gap(0, len(member), "bad_gzip")])
+
+
 def test_records_of_other_writers_are_read():
     digest = base64.b32encode(hashlib.sha1(b"hello").digest())
     (found,) = salvage(
