@@ -5,7 +5,8 @@ learner sees each feature scaled by how far it leans towards the toxic class (Wa
 2012). A word met in a few toxic texts and no clean one then outweighs the common words around it.
 
 The L1 penalty of FTRL-proximal leaves few weights, so the model is broadcast and every whole text
-is scored where it lies. A score depends on the text alone.
+is scored where it lies. A score depends on the text alone. It is the highest among the whole text and
+its overlapping windows, so a toxic passage does not fade as the text around it grows.
 """
 
 from collections.abc import Iterator
@@ -34,10 +35,47 @@ _PAIR_VALUE = 0.5
 # Stemming by truncation, to so many characters, needs no rules for any language.
 _STEM_LENGTHS = (4, 6)
 _SHORT_TEXT_WORDS = 100
+# The narrowest windows; narrower ones raise false alarms in long clean texts.
+_WINDOW_WORDS = 200
 _SIEVE_SIZE = 2**20
 _MODEL_COLUMNS = "features binary, weights binary, intercept double"
 
 
+@dataclass(frozen=True)
+class _Occurrences:
+    """Each use of a feature by row and by its last word's position there, and each row's length."""
+
+    rows: np.ndarray
+    positions: np.ndarray
+    features: np.ndarray
+    n_words: np.ndarray
+
+    def values(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The row, hash and value of each row's distinct features."""
+        keys, counts = np.unique(self.rows << 32 | self.features, return_counts=True)
+        rows = keys >> 32
+        length_factor = np.sqrt(_SHORT_TEXT_WORDS / np.maximum(self.n_words, _SHORT_TEXT_WORDS))
+        values = (1 + np.log(counts)) * length_factor[rows] * np.where(keys & 1, _PAIR_VALUE, 1)
+        return rows, keys.astype(np.uint32), values.astype(np.float32)
+
+    def in_windows(self, width: int) -> tuple[np.ndarray, "_Occurrences"]:
+        """Cover rows of over ``width`` words with windows that overlap by half.
+
+        Gives the row that each window comes from, and the occurrences with a row per window.
+        """
+        step = width // 2
+        n_windows = np.where(self.n_words > width, (self.n_words - 1) // step, 0)
+        firsts, owners = offsets_of(n_windows), np.repeat(np.arange(len(n_windows)), n_windows)
+        starts = (np.arange(len(owners)) - firsts[owners]) * step
+        numbers = self.positions // step - np.array([[0], [1]])
+        inside = (numbers >= 0) & (numbers < n_windows[self.rows])
+        uses = np.nonzero(inside)[1]
+        windows = firsts[self.rows[uses]] + numbers[inside]
+        positions = self.positions[uses] - starts[windows]
+        n_words = np.minimum(self.n_words[owners] - starts, width)
+        return owners, _Occurrences(windows, positions, self.features[uses], n_words)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The non-zero weights, by ascending 32-bit feature hash."""
@@ -51,11 +89,23 @@ class ToxicityModel:
         return np.bincount(self.features % _SIEVE_SIZE, minlength=_SIEVE_SIZE) > 0
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
-        """The chance that each text is toxic."""
-        rows, features, values = text_features(texts, self._sieve)
+        """The chance that each text is toxic, as a whole or in its worst window.
+
+        Windows double in width up to the text's length, which also finds thinly spread insults.
+        """
+        found = _occurrences(texts, self._sieve)
+        margins, width = self._margins(found), _WINDOW_WORDS
+        while width < found.n_words.max(initial=0):
+            owners, windows = found.in_windows(width)
+            np.maximum.at(margins, owners, self._margins(windows))
+            width *= 2
+        return pa.array(logistic(margins))
+
+    def _margins(self, found: _Occurrences) -> np.ndarray:
+        rows, features, values = found.values()
         places, known = find(self.features, features)
         terms = self.weights[places[known]] * values[known]
-        return pa.array(logistic(self.intercept + np.bincount(rows[known], terms, len(texts))))
+        return self.intercept + np.bincount(rows[known], terms, len(found.n_words))
 
 
 @dataclass(frozen=True)
@@ -113,6 +163,10 @@ def text_features(
     count and shrinks with the root of the text's length. With a ``sieve``, only the hashes whose
     remainder by its length it marks are counted.
     """
+    return _occurrences(texts, sieve).values()
+
+
+def _occurrences(texts: pa.Array, sieve: np.ndarray | None) -> _Occurrences:
     spelled, offsets = split_words(
         pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pN\pM ]+", " ")
     )
@@ -121,26 +175,25 @@ def text_features(
     words = string_hashes(vocabulary)[entry_of]
     n_words = np.diff(offsets)
     row_of = np.repeat(np.arange(len(texts)), n_words)
+    at = np.arange(len(words))
 
     # The lowest bit of a feature's hash tells pairs from single words.
-    found = [row_of << 32 | _short(words) & ~1]
+    found = [at << 32 | _short(words) & ~1]
     for length in _STEM_LENGTHS:
         stems = string_hashes(pc.utf8_slice_codeunits(vocabulary, 0, length))
         stems = _short(chain(stems, np.uint64(length))) & ~1
         long_enough = pc.utf8_length(vocabulary).to_numpy() >= length
-        found.append((row_of << 32 | stems[entry_of])[long_enough[entry_of]])
+        found.append((at << 32 | stems[entry_of])[long_enough[entry_of]])
     for distance in _PAIR_DISTANCES:
         pairs = chain(words[:-distance] + np.uint64(distance), words[distance:])
         in_one_text = row_of[:-distance] == row_of[distance:]
-        found.append((row_of[distance:] << 32 | _short(pairs) | 1)[in_one_text])
+        found.append((at[distance:] << 32 | _short(pairs) | 1)[in_one_text])
     if sieve is not None:
         found = [keys[sieve[keys % len(sieve)]] for keys in found]
 
-    keys, counts = np.unique(np.concatenate(found), return_counts=True)
-    rows = keys >> 32
-    length_factor = np.sqrt(_SHORT_TEXT_WORDS / np.maximum(n_words, _SHORT_TEXT_WORDS))
-    values = (1 + np.log(counts)) * length_factor[rows] * np.where(keys & 1, _PAIR_VALUE, 1)
-    return rows, keys.astype(np.uint32), values.astype(np.float32)
+    keys = np.concatenate(found)
+    rows = row_of[keys >> 32]
+    return _Occurrences(rows, (keys >> 32) - offsets[rows], keys.astype(np.uint32), n_words)
 
 
 def _short(hashes: np.ndarray) -> np.ndarray:

@@ -9,7 +9,13 @@ import pyarrow as pa
 import pytest
 
 from roomtide.llm.ftrl import Ftrl, prior_log_odds
-from roomtide.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity, text_features
+from roomtide.llm.toxicity import (
+    ToxicityModel,
+    drop_toxic,
+    fit_toxicity_model,
+    score_toxicity,
+    text_features,
+)
 from tests.llm.corpus import frame, odd_rows, prose
 
 LABELLED = "doc_id long, text string, toxic int"
@@ -116,6 +122,36 @@ def test_the_end_of_a_long_text_counts(model):
     assert toxic > max(clean, 0.5)
 
 
+@pytest.mark.parametrize("n_words", [2000, 20_001])
+def test_a_toxic_passage_is_caught_anywhere_in_a_long_clean_text(model, n_words):
+    words, passage = prose(0, n_words).split(), "go away, grobnik, you old fool"
+    places = [0, 197, 298, n_words // 2, n_words]
+    texts = [" ".join([*words[:at], passage, *words[at:]]) for at in places]
+    repeated = f"{prose(1, 300)} {passage} " * 100
+    chances = model.probabilities(pa.array([" ".join(words), "", *texts, repeated])).to_pylist()
+    assert [chance >= 0.5 for chance in chances] == [False] * 2 + [True] * 6
+
+
+def test_a_score_is_the_highest_of_the_text_and_its_windows():
+    _, feature, _ = text_features(pa.array(["zub"]))
+    one_word, rng = ToxicityModel(feature, np.ones(1), -2.0), random.Random(2)
+    lengths = [0, 1, 199, 200, 201, 300, 301, 401, 1234, 5000] * 3
+    texts = [rng.choices(["zub", "ka"], [1, 80], k=n) for n in lengths]
+
+    def chance(words):
+        n = words.count("zub")
+        value = n and (1 + math.log(n)) * math.sqrt(100 / max(len(words), 100))
+        return 1 / (1 + math.exp(2 - value))
+
+    def windows(words):
+        yield words
+        for step in (100, 200, 400, 800, 1600):
+            yield from (words[at : at + 2 * step] for at in range(0, len(words) - step, step))
+
+    scores = one_word.probabilities(pa.array([" ".join(words) for words in texts])).to_pylist()
+    assert scores == pytest.approx([max(map(chance, windows(words))) for words in texts])
+
+
 def test_the_bounded_sample_does_not_depend_on_partitioning(training):
     first, second = (
         fit_toxicity_model(training.repartition(n), max_examples=200, max_bytes=30_000)
