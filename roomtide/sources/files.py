@@ -6,6 +6,7 @@ jobs that accept or reject files one by one.
 """
 
 from collections.abc import Mapping
+from uuid import uuid4
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
@@ -112,8 +113,13 @@ def csv_scan(
 
 
 def json_scan(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """One row per JSON file, on one line or many. A malformed file fails the job."""
-    return _packed(spark.read.json(path, schema, multiLine=True, mode="FAILFAST"))
+    """One row per JSON file, on one line or many. A malformed file fails the job.
+
+    With ``multiLine``, Spark goes back to the file for every number that it reads as text. A line
+    separator that no file holds makes each file one record instead, which is parsed in memory and,
+    like any row, must stay under 2 GB.
+    """
+    return _packed(spark.read.json(path, schema, lineSep=f"\x1e{uuid4().hex}", mode="FAILFAST"))
 
 
 def xml_scan(
