@@ -13,6 +13,8 @@ from roomtide.operators.numbering import number_blocks
 from roomtide.schemas import TEXT, columns
 from roomtide.sources.files import xml_scan
 
+# An XML file cannot be split, so one task reads all of it.
+ROWS_PER_XML_FILE = 50_000
 # Spark pads file numbers to five digits, so more files than this would sort wrongly by name.
 _MOST_FILES = 100_000
 # Text that XML 1.0 cannot carry, or that readers alter: empty, padded or with control characters.
@@ -38,10 +40,13 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataF
     return rows_from_json(number_blocks(spark.read.text(path), split, "line_no"), "value", schema)
 
 
-def export_xml(df: DataFrame, path: str, root_tag: str, row_tag: str) -> None:
+def export_xml(
+    df: DataFrame, path: str, root_tag: str, row_tag: str, rows_per_file: int = ROWS_PER_XML_FILE
+) -> None:
     """Write a new folder of XML files, with one element per row and one child per non-null value.
 
     Text that would not survive as it is goes into ``<column>_hex``, as hexadecimal UTF-8.
+    A new file starts after ``rows_per_file`` rows, so that a large export is read by many tasks.
     """
     children = {}
     for name in df.columns:
@@ -49,7 +54,8 @@ def export_xml(df: DataFrame, path: str, root_tag: str, row_tag: str) -> None:
         children[name] = F.when(~text.rlike(_FRAGILE_TEXT), text)
         encoded = F.concat(F.lit("x"), F.hex(text))
         children[_ENCODED.format(name)] = F.when(text.rlike(_FRAGILE_TEXT), encoded)
-    df.select(*named(**children)).write.save(path, "xml", rootTag=root_tag, rowTag=row_tag)
+    writer = df.select(*named(**children)).write.option("maxRecordsPerFile", rows_per_file)
+    writer.save(path, "xml", rootTag=root_tag, rowTag=row_tag)
 
 
 def read_xml(spark: SparkSession, path: str, row_tag: str, schema: StructType) -> DataFrame:

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 from unittest.mock import Mock
+from xml.etree import ElementTree
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -269,6 +270,15 @@ def test_any_text_survives_an_xml_export(spark, tmp_path):
     assert_rows(read_xml(spark, folder, "r", schema), enumerate(texts))
 
 
+def test_a_large_partition_is_exported_as_xml_that_several_tasks_read(spark, tmp_path):
+    folder, n_rows = str(tmp_path / "export"), 120_000
+    export_xml(spark.range(n_rows, numPartitions=1), folder, "all", "r")
+    files = [ElementTree.parse(file).getroot() for file in tmp_path.glob("export/*.xml")]
+    assert sorted(map(len, files)) == [20_000, 50_000, 50_000]
+    read_back = read_xml(spark, folder, "r", columns(id=BIGINT))
+    assert sorted(read_back.toArrow()["id"].to_pylist()) == [*range(n_rows)]
+
+
 def test_a_registered_table_can_be_queried_by_name(spark, warehouse):
     table = warehouse[MONTHLY]
     for row in [(JANUARY, 1), (MARCH, 2)]:
