@@ -14,7 +14,7 @@ decides the schema by rules that keep every value:
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from decimal import Decimal
 from functools import cached_property
@@ -63,16 +63,29 @@ def _unfolds(members: dict, depth: int) -> bool:
 
 
 def _kinds_by_path(text: str) -> Profile:
+    """The profile of one document. Each path is visited once, with all of its values."""
     seen, root = set(), json_values.parse(text)
-    pending = [] if root is ABSENT else [((), root)]
-    for path, value in pending:
-        if isinstance(value, list):
+    pending = [] if root is ABSENT else [((), [root])]
+    for path, items in pending:
+        if list in map(type, items):
             seen.add((path, "repeated"))
-        for item in value if isinstance(value, list) else [value]:
-            is_whole = isinstance(item, dict) and not _unfolds(item, len(path))
-            seen.add((path, "whole_object" if is_whole else _kind(item)))
-            if isinstance(item, dict) and not is_whole:
-                pending += [((*path, key), member) for key, member in item.items()]
+            items = [item for one in items for item in (one if type(one) is list else [one])]
+        kinds, members = set(), defaultdict(list)
+        for item in items:
+            if type(item) is str:
+                kinds.add("string")
+            elif type(item) is not dict:
+                kinds.add(_kind(item))
+            elif _unfolds(item, len(path)):
+                kinds.add("object")
+                for key, member in item.items():
+                    members[key].append(member)
+            else:
+                kinds.add("whole_object")
+        for kind in kinds:
+            seen.add((path, kind))
+        for key, values in members.items():
+            pending.append(((*path, key), values))
     return seen
 
 
@@ -160,6 +173,15 @@ class Shape:
     def _type(self) -> DataType:
         return ArrayType(self.item_type) if self.repeated else self.item_type
 
+    @cached_property
+    def _convert_leaf(self) -> Callable[[Any], Any]:
+        return {BIGINT: int, DOUBLE: float, BOOLEAN: bool, TEXT: dump}[self.item_type]
+
+    @cached_property
+    def _text_columns(self) -> dict[str, str]:
+        """Those of ``_columns`` that hold one text, and so take an ASCII string as it is."""
+        return {key: name for key, name in self._columns.items() if self.below[key]._type == TEXT}
+
     def convert_item(self, value: Any, path: tuple, overflow: dict[str, str]) -> Any:
         """Turn one parsed value into ``item_type``, adding to ``overflow`` what has no column."""
         if value is None:
@@ -167,10 +189,15 @@ class Shape:
         if not self.below:
             if isinstance(value, str):
                 return json_values.storable(value)
-            return {BIGINT: int, DOUBLE: float, BOOLEAN: bool, TEXT: dump}[self.item_type](value)
+            return self._convert_leaf(value)
+        text_columns = self._text_columns
+        if type(value) is str and STRAY_KEY in text_columns and value.isascii():
+            return {text_columns[STRAY_KEY]: value}
         fields, unfolds = {}, isinstance(value, dict) and _unfolds(value, self.depth)
         for key, member in value.items() if unfolds else [(STRAY_KEY, value)]:
-            if key in self.below:
+            if type(member) is str and key in text_columns and member.isascii():
+                fields[text_columns[key]] = member
+            elif key in self.below:
                 converted = self.below[key]._convert(member, (*path, key), overflow)
                 fields[self._columns[key]] = converted
             else:
@@ -180,8 +207,11 @@ class Shape:
     def _convert(self, value: Any, path: tuple, overflow: dict[str, str]) -> Any:
         if value is None or not self.repeated:
             return self.convert_item(value, path, overflow)
-        items = enumerate(value if isinstance(value, list) else [value])
-        return [self.convert_item(item, (*path, pos), overflow) for pos, item in items]
+        if type(value) is str and not self.below and value.isascii():
+            return [value]
+        if not isinstance(value, list):
+            return [self.convert_item(value, (*path, 0), overflow)]
+        return [self.convert_item(item, (*path, pos), overflow) for pos, item in enumerate(value)]
 
     def widen_item(self, item: Column, narrower: "Shape") -> Column:
         """Turn an item of an earlier, narrower shape into this shape's ``item_type``."""

@@ -37,7 +37,9 @@ class InferredTable:
 
     def load_json(self, documents: DataFrame) -> None:
         """Add JSON documents (``doc_id``, ``body``), widening the schema as far as they need."""
-        self._load(spread(documents, "doc_id").withColumn("json", F.col("body")))
+        bodies = spread(documents, "doc_id").select("doc_id", *named(json="body"))
+        with cached(bodies) as read_once:
+            self._load(read_once.withColumn("body", F.col("json")))
 
     def load_xml(self, documents: DataFrame) -> None:
         """Add XML documents in the same way, converted by the rules of ``xml_to_json``."""

@@ -6,6 +6,7 @@ jobs that accept or reject files one by one.
 """
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from uuid import uuid4
 
 from pyarrow.fs import FileSystem
@@ -39,6 +40,16 @@ def _packed(files: DataFrame) -> DataFrame:
     return files.coalesce(tasks)
 
 
+def _packed_by_size(files: DataFrame) -> DataFrame:
+    """Pack only the small ones among ``binaryFile`` rows.
+
+    Spark orders files by size, so packing them all would give the largest ones to a single task.
+    """
+    is_large = F.col("_metadata.file_size") > BYTES_PER_TASK // FILES_PER_TASK
+    large, small = (files.where(kind).select("path", "content") for kind in (is_large, ~is_large))
+    return large.union(_packed(small))
+
+
 def as_documents(files: DataFrame, id_col: str) -> DataFrame:
     """Turn a batch or stream of Spark's ``binaryFile`` rows into ids, ``path`` and ``body``.
 
@@ -59,20 +70,26 @@ def read_bytes(uri: str) -> bytes:
         return stream.read()
 
 
-def _skipped_files(files: DataFrame, path: str) -> DataFrame:
-    """The files that Spark's reader passes over: empty ones, and names that start with ``_``."""
-    spark = files.sparkSession
+def _underscored_files(spark: SparkSession, path: str) -> list[tuple[str, str]]:
+    """The path and address of each file whose name starts with ``_``."""
     system, pattern = hadoop_path(spark, f"{path.rstrip('/')}/_*")
-    underscored = [
+    return [
         (status.getPath().toString(), status.getPath().toUri().toASCIIString())
         for status in system.globStatus(pattern) or ()
         if status.isFile() and status.getPath().getName() != _SUCCESS_MARKER
     ]
+
+
+def _skipped_files(files: DataFrame, underscored: list[tuple[str, str]]) -> DataFrame:
+    """The files that Spark's reader passes over: empty ones, and names that start with ``_``."""
+    spark = files.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     decoded = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
     as_read = F.regexp_replace(decoded, r"^(\w+):///", "$1:/")
-    listed = input_files(files).select(as_read.alias("path"))
+    # Without the shuffle, Spark would decode all names on one core whenever it plans a job.
+    listed = input_files(files).repartition(cores, "uri").select(as_read.alias("path"))
     skipped = listed.join(_packed(files).select("path"), "path", "left_anti")
-    skipped = skipped.withColumn("content", F.lit(b""))
+    skipped = skipped.coalesce(cores).withColumn("content", F.lit(b""))
     if not underscored:
         return skipped
     hidden = small_frame(spark, columns(path=TEXT, uri=TEXT), underscored)
@@ -84,9 +101,12 @@ def read_documents(spark: SparkSession, path: str, id_col: str = "doc_id") -> Da
 
     Only ``_SUCCESS`` and names that start with a dot, such as checksums, are left out.
     """
-    files = configure(spark).read.format("binaryFile").load(path)
-    skipped = _skipped_files(files, path)
-    return as_documents(_packed(files).select("path", "content").union(skipped), id_col)
+    # Each of the two listings walks the whole folder, so they run side by side.
+    with ThreadPoolExecutor(1) as beside:
+        underscored = beside.submit(_underscored_files, spark, path)
+        files = configure(spark).read.format("binaryFile").load(path)
+    skipped = _skipped_files(files, underscored.result())
+    return as_documents(_packed_by_size(files).union(skipped), id_col)
 
 
 def csv_scan(

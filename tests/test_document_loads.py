@@ -6,13 +6,14 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from roomtide.functions.python import per_document
 from roomtide.plans.feeds import download_and_load, download_sources
 from roomtide.plans.foods import FOOD_SIGHTINGS, FOOD_VERSIONS, load_foods, merge_food_versions
 from roomtide.plans.inferred_tables import InferredTable
 from roomtide.plans.payloads import load_extracts, load_payloads
 from roomtide.plans.pets import PETS, PETS_CURRENT, load_pets, upsert_pets
 from roomtide.queries.common import LOADED_AT
-from roomtide.schemas import DOCUMENTS, FEED_SOURCES
+from roomtide.schemas import DOCUMENTS, FEED_SOURCES, TEXT
 from roomtide.sources.downloads import Downloader
 from tests.support import assert_rows, frame, stored_files
 
@@ -176,6 +177,32 @@ def test_inferred_numbers_are_exact(spark, warehouse):
     assert records(table) == [exact | {"mixed": [str(2**53 + 1), "0.5"], "vast": str(10**40 + 1)}]
 
 
+def test_an_inferred_table_fetches_each_document_once(spark, warehouse):
+    fetches = spark.sparkContext.accumulator(0)
+
+    def fetch(number):
+        fetches.add(1)
+        return f'{{"n": {number}}}'
+
+    body = per_document(fetch, TEXT, F.col("doc_id").cast("string"))
+    table = InferredTable(warehouse, "things")
+    table.load_json(spark.range(3).toDF("doc_id").withColumn("body", body))
+    assert records(table) == [{"n": 0}, {"n": 1}, {"n": 2}]
+    assert fetches.value == 3
+
+
+def test_texts_are_stored_alike_in_columns_arrays_and_as_strays(spark, warehouse):
+    texts = {'"a"': "a", '"Ёж"': "Ёж", '"a\\ud800"': "a?", "-0": "0", "-1200": "-1200"}
+    bodies = [f'{{"one": {text}, "many": {text}, "stray": {text}}}' for text in texts]
+    bodies.append('{"many": [], "stray": {"k": null}}')
+    table = InferredTable(warehouse, "things")
+    table.load_json(documents(spark, dict(enumerate(bodies, start=1))))
+    assert records(table)[:-1] == [
+        {"one": text, "many": [text], "stray": {"_value": text, "k": None}}
+        for text in texts.values()
+    ]
+
+
 def test_one_sources_document_rewrites_only_that_sources_folder(spark, warehouse):
     def merge(sources, day):
         body = '{"pets": [{"name": "a"}, {"name": "b"}]}'
